@@ -44,14 +44,14 @@ def emissions_regression(
     There are no rows if the total is constant or the fit is not unique.
     """
     fit = least_squares(facts, TOTAL, predictors)
-    fit = fit.where(filled("r_squared") & F.forall("terms", lambda term: term["coefficient"].isNotNull()))
+    is_unique = filled("r_squared") & F.forall("terms", lambda term: term["coefficient"].isNotNull())
     intercept = F.struct(
         F.lit("intercept").alias("term"),
         F.col("intercept").alias("coefficient"),
         F.lit(None).cast("double").alias("standardized"),
     )
     stronger = F.filter("terms", lambda term: F.abs(term["standardized"]) > F.abs("standardized"))
-    return fit.select("*", F.inline(F.array_prepend("terms", intercept))).select(
+    return fit.select("*", F.inline(F.when(is_unique, F.concat(F.array(intercept), "terms")))).select(
         "term",
         "coefficient",
         "standardized",

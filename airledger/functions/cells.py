@@ -4,8 +4,6 @@ Spark's CSV reader binds one schema to all files by position. Landed files each
 header, so they are split into arrays here and matched to their header by name afterwards.
 """
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,8 +35,7 @@ _SPELLINGS = {
 # A quote opens a quoted field only at the start of a field. The quantifiers are possessive,
 # which keeps matching linear and off the call stack however long a field is.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+[^,\n]*+'
-_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf'(?!\r(?:\n|\z))(?:[^"\n]++|(?<![^,\n]){_OPEN_QUOTE}"?+|")++'
 _CELL = rf'((?:{_OPEN_QUOTE}")?+[^,]*+),'
 _UNFINISHED = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
@@ -77,8 +74,8 @@ def null_if_missing(cell: Column) -> Column:
 def cast_cell(cell: Column, cell_type: str) -> Column:
     """The value of a cell that is known to fit its type. Text has tabs and line feeds as spaces."""
     if cell_type == "string":
-        return F.translate(cell, "\t\n", "  ")
-    return F.trim(cell).try_cast(SPARK_TYPES[cell_type])
+        return F.replace(F.replace(cell, F.lit("\t"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    return cell.try_cast(SPARK_TYPES[cell_type])
 
 
 def parse_cell(cell: Column, cell_type: str) -> Column:
@@ -86,27 +83,20 @@ def parse_cell(cell: Column, cell_type: str) -> Column:
     value = cast_cell(cell, cell_type)
     if cell_type == "string":
         return value
-    fits = cell.rlike(rf"\A *+{_SPELLINGS[cell_type]} *+\z")
     if cell_type == "double":
-        fits &= F.abs(value) <= sys.float_info.max
-    return F.when(fits, value)
-
-
-def is_unfit(cell: Column, cell_type: Column) -> Column:
-    """Whether a filled cell fails the type named beside it. Anything fits text or a null type."""
-    unfit = F.when(cell.isNull() | cell_type.isNull(), False)
-    for name in _SPELLINGS:
-        unfit = unfit.when(cell_type == name, parse_cell(cell, name).isNull())
-    return unfit.otherwise(False)
-
-
-def narrowest_type(cell: Column) -> Column:
-    """The first of bigint, double, boolean and string that a filled cell fits."""
-    fitting = [F.when(parse_cell(cell, name).isNotNull(), name) for name in ("bigint", "double", "boolean")]
-    return F.coalesce(*fitting, F.lit("string"))
-
-
-def common_type(types: Column) -> Column:
-    """The type that holds cells of all the given distinct types; double for a column without cells."""
-    numeric = F.size(F.array_except(types, F.lit(["bigint", "double"]))) == 0
-    return F.when(F.size(types) == 1, types[0]).when(numeric, "double").otherwise("string")
+        # "1e999" overflows to infinity. The remainder makes that NaN and leaves finite values as they are.
+        value = F.nanvl(value % float("inf"), F.lit(None))
+    return F.when(cell.rlike(rf"\A *+{_SPELLINGS[cell_type]} *+\z"), value)
+
+
+def common_type(cell: Column) -> Column:
+    """An aggregate over filled cells: the first of bigint, double, boolean and string that all of them fit."""
+    whole, decimal, boolean, text = 1, 2, 4, 8
+    sorts = {"bigint": whole, "double": decimal, "boolean": boolean}
+    seen = F.bit_or(F.coalesce(*(F.when(parse_cell(cell, name).isNotNull(), bit) for name, bit in sorts.items()), F.lit(text)))
+    return (
+        F.when(seen == whole, "bigint")
+        .when(seen.isin(decimal, whole | decimal), "double")
+        .when(seen == boolean, "boolean")
+        .otherwise("string")
+    )

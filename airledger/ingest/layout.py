@@ -62,6 +62,11 @@ LABEL_COLUMNS = (
 )
 
 
+def is_rating(kind: Column, column: Column) -> Column:
+    """In confidence files ``capacity`` is no number, but a rating such as "very high"."""
+    return (kind == "confidence") & (column == "capacity")
+
+
 @dataclass(frozen=True)
 class SectorLayout:
     """Which sector files to take, and how to read them.
@@ -91,9 +96,8 @@ class SectorLayout:
         return self.route(files).where(F.col("kind").isin(*self.kinds))
 
     def declared_type(self, kind: Column, column: Column) -> Column:
-        """A column's fixed type, or null. In confidence files ``capacity`` is a rating, so it is text."""
-        rating = (kind == "confidence") & (column == "capacity")
-        return F.when(rating, "string").otherwise(mapped(column, self.declared_types))
+        """A column's fixed type, or null."""
+        return F.when(is_rating(kind, column), "string").otherwise(mapped(column, self.declared_types))
 
 
 DEFAULT_LAYOUT = SectorLayout()

@@ -1,157 +1,29 @@
-"""Loading the sector CSV files into one typed raw table per sector and kind.
-
-Files differ in the spelling, order and number of their columns. Each record is therefore joined
-to its own file's header and read by column name, which lets one scan serve any mix of layouts and
-lets many tasks share one large file. A file loads whole or not at all.
-"""
-
-from __future__ import annotations
+"""Loading the sector CSV files into one typed raw table per sector and kind. A file loads whole or not at all."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from functools import cache, partial
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions import cells
-from airledger.ingest.layout import DEFAULT_LAYOUT, LABEL_COLUMNS, SectorLayout
+from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
+from airledger.ingest.sector_records import SectorFiles, source_file
 from airledger.operators.frames import empty, side_by_side, stack
-from airledger.operators.joins import broadcast_if_small
 from airledger.sources.landing import SECTORS_FOLDER, LandingZone
 from airledger.sources.schemas import SECTORS, sector_table
-from airledger.sources.scratch import checkpoint, stage
 from airledger.sources.tables import SECTOR_LOAD_REPORT, RawTables
 from airledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def cell_named(name: Column | str) -> Column:
-    """A record's cell under a cleaned header; null if it is missing or the file lacks the column."""
-    return F.get("cells", (F.array_position("columns", name) - 1).cast("int"))
-
-
-def typed_column(name: str, cell_type: str) -> Column:
-    """A record's value under a cleaned header."""
-    return cells.cast_cell(cell_named(name), cell_type).alias(name)
-
-
-def source_file() -> Column:
-    """The base name of a record's file, by which every stored row can be traced back."""
-    return F.substring_index("path", "/", -1).alias("_source_file")
-
-
-@dataclass(frozen=True)
-class SectorFiles:
-    """Parsed sector files.
-
-    Attributes:
-        headers: A row per file: ``path``, ``sector``, ``kind``, ``target_table``, its cleaned
-            ``columns``, their declared ``types``, and ``bad_header`` if two columns are equal.
-        records: A row per record after the header: the same, with ``line_no``, its ``cells``
-            (null where missing), their text as delivered in ``raw_cells``, and its ``fault``, which
-            is ``bad_header``, ``extra_fields``, ``bad_type`` or null.
-    """
-
-    headers: DataFrame
-    records: DataFrame
-
-    @classmethod
-    def read(cls, zone: LandingZone, layout: SectorLayout = DEFAULT_LAYOUT) -> SectorFiles:
-        """Find the sector files in a landing zone, and split and judge their records."""
-        lines = zone.records(SECTORS_FOLDER, layout.max_file_bytes)
-        lines = lines.select("path", "line_no", cells.split_cells(F.col("line")).alias("raw_cells"))
-        headers = checkpoint(
-            layout.wanted(lines.where(F.col("line_no") == 1))
-            .withColumn("columns", F.transform("raw_cells", cells.clean_header))
-            .withColumn("types", F.transform("columns", lambda name: layout.declared_type(F.col("kind"), name)))
-            .withColumn("bad_header", F.size(F.array_distinct("columns")) < F.size("columns"))
-            .drop("line_no", "raw_cells")
-        )
-        fault = (
-            F.when(F.col("bad_header"), "bad_header")
-            .when(F.size("cells") > F.size("columns"), "extra_fields")
-            .when(F.array_contains(F.zip_with("cells", "types", cells.is_unfit), True), "bad_type")
-        )
-        records = (
-            lines.where(F.col("line_no") > 1)
-            .join(broadcast_if_small(headers), "path")
-            .withColumn("cells", F.transform("raw_cells", cells.null_if_missing))
-            .withColumn("fault", fault)
-        )
-        return cls(headers, records)
-
-    def verdicts(self) -> DataFrame:
-        """Each file's ``status``, with its numbers of ``records`` and ``bad_records``."""
-        counts = self.records.groupBy("path").agg(F.count("*").alias("records"), F.count("fault").alias("bad_records"))
-        status = (
-            F.when(F.col("bad_header"), "bad_header").when(F.col("bad_records") > 0, "bad_records").otherwise("loaded")
-        )
-        return self.headers.join(counts, "path", "left").select(
-            "path",
-            "target_table",
-            status.alias("status"),
-            F.zeroifnull("records").alias("records"),
-            F.when(~F.col("bad_header"), F.zeroifnull("bad_records")).alias("bad_records"),
-        )
-
-    def validate(self) -> tuple[SectorFiles, DataFrame]:
-        """The files without any fault, and the verdicts on all files."""
-        verdicts = checkpoint(self.verdicts())
-        failed = broadcast_if_small(verdicts.where(F.col("status") != "loaded").select("path"))
-        good = SectorFiles(self.headers.join(failed, "path", "left_anti"), self.records.join(failed, "path", "left_anti"))
-        return good, verdicts
-
-    def column_types(self, by: str = "target_table") -> DataFrame:
-        """The type of each table's columns: the declared one, or else the narrowest that all cells fit."""
-        keys = [by, F.col("columns").alias("column_name")]
-        columns = (
-            self.headers.select(by, F.inline(F.arrays_zip("columns", "types")))
-            .groupBy(*keys)
-            .agg(F.count("*").alias("file_count"), F.max("types").alias("declared_type"))
-        )
-        undeclared = F.isnotnull("cells") & F.isnull("types")
-        seen = (
-            self.records.select(by, F.inline(F.arrays_zip("columns", "types", "cells")))
-            .groupBy(*keys, F.when(undeclared, cells.narrowest_type(F.col("cells"))).alias("cell_type"))
-            .agg(F.count("cells").alias("cells"))
-            .groupBy(by, "column_name")
-            .agg(F.sum("cells").alias("filled_cells"), F.collect_set("cell_type").alias("cell_types"))
-        )
-        inferred = cells.common_type(F.coalesce("cell_types", F.array()))
-        return columns.join(seen, [by, "column_name"], "left").select(
-            by,
-            "column_name",
-            F.coalesce("declared_type", inferred).alias("data_type"),
-            F.isnotnull("declared_type").alias("declared"),
-            "file_count",
-            F.zeroifnull("filled_cells").alias("filled_cells"),
-        )
-
-    def typed_tables(self, by: str = "target_table", origin: Mapping[str, Column] | None = None) -> dict[str, DataFrame]:
-        """The records as one typed DataFrame per table, with ``_source_file`` and any ``origin`` columns."""
-        origin = {"_source_file": source_file(), **(origin or {})}
-        column = cache(typed_column)
-        columns = defaultdict(list)
-        for table, name, data_type in sorted(self.column_types(by).select(by, "column_name", "data_type").collect()):
-            columns[table] += [] if name in origin else [column(name, "string" if name in LABEL_COLUMNS else data_type)]
-        added = [value.alias(name) for name, value in origin.items()]
-        return {table: self.records.where(F.col(by) == table).select(*own, *added) for table, own in columns.items()}
-
-
 def load_sector_files(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Replace the raw sector tables with the good files of the zone, and return the load report.
-
-    The records are parsed once and staged by table. Judging, typing and writing then all see the same
-    data even if files change meanwhile, and each table's write reads only its own records.
-    """
+    """Replace the raw sector tables with the good files of the zone, and return the load report."""
     if warehouse.is_done(SECTOR_LOAD_REPORT):
         return warehouse.read(SECTOR_LOAD_REPORT)
-    files = SectorFiles.read(zone, layout)
-    good, verdicts = SectorFiles(files.headers, stage(files.records.drop("raw_cells"), "target_table")).validate()
+    good, verdicts = SectorFiles.read(zone, layout).staged().validate()
 
     tables = good.typed_tables()
     for name in (sector_table(sector, kind) for sector in SECTORS for kind in layout.kinds):

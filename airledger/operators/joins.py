@@ -55,7 +55,8 @@ def join_sizes(inputs: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """
     tagged = stack(rows.select(*keys, F.lit(index).alias("_input")) for index, rows in enumerate(inputs))
     counts = F.array(*(F.count_if(F.col("_input") == index) for index in range(len(inputs))))
-    product = F.aggregate("counts", F.lit(1.0), lambda rows, count: rows * F.greatest(count, F.lit(1)))
+    in_result = F.signum(F.col("counts")[0])
+    product = F.aggregate("counts", in_result, lambda rows, count: rows * F.greatest(count, F.lit(1)))
     sizes = tagged.groupBy(*keys).agg(counts.alias("counts"))
     return sizes.withColumn("joined_rows", product)
 
@@ -74,11 +75,14 @@ def multiplying_join(
     size = F.col("joined_rows")
     exponent = F.log(F.least(size / rows_per_task, F.lit(_MAX_CELLS_PER_KEY))) / F.log(size)
     slices = F.transform("counts", lambda count: F.greatest(F.round(count**exponent), F.lit(1)).cast("bigint"))
-    oversized = checkpoint(join_sizes(inputs, keys).where(size > rows_per_task).select(*keys, slices.alias("_slices")))
+    # A hot key that the first input lacks gets no slices at all, which keeps its rows out of the shuffle.
+    slices = F.when(size > 0, slices).otherwise(F.lit([0] * len(inputs)))
+    oversized = join_sizes(inputs, keys).where(F.greatest(size, F.array_max("counts")) > rows_per_task)
+    oversized = checkpoint(oversized.select(F.struct(*keys).alias("_group"), slices.alias("_slices")))
     if oversized.isEmpty():
         return reduce(lambda joined, other: joined.join(other, list(keys), "left"), inputs)
 
-    oversized = broadcast_if_small(oversized.select(F.struct(*keys).alias("_group"), "_slices"))
+    oversized = broadcast_if_small(oversized)
     joined, *cells = (_in_cells(table, index, len(inputs), oversized, keys) for index, table in enumerate(inputs))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     joined = joined.repartition(partitions, *keys, "_cell")
@@ -93,7 +97,7 @@ def _in_cells(rows: DataFrame, index: int, count: int, oversized: DataFrame, key
     """Give each row of input ``index`` a slice, and copy it to every cell that includes the slice."""
     slices = [F.col("_slices")[position] for position in range(count)]
     rows = rows.withColumn("_group", F.struct(*keys)).join(oversized, "_group", "left").drop("_group")
-    rows = rows.withColumn("_slices", F.coalesce("_slices", F.lit([1] * count)))
+    rows = rows.withColumn("_slices", F.coalesce("_slices", F.lit([1] * count))).where(slices[index] > 0)
     # Only chance can part exact copies. The checkpoint keeps a retried task from dealing them anew.
     rows = checkpoint(rows.withColumn("_slice", F.floor(F.rand(index) * slices[index])))
     lower, higher = prod(slices[:index], start=F.lit(1)), prod(slices[index + 1 :], start=F.lit(1))

@@ -1,12 +1,12 @@
 """Ordinary least squares for every group of a table, from one aggregation over its rows."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.statistics import spread
+from airledger.functions.values import filled
 
 # A predictor adds nothing if the earlier ones leave less than this share of its variance.
 _TOLERANCE = 1e-10
@@ -21,56 +21,43 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str], by: S
     coefficients of 0 and no ``r_squared``.
 
     The normal equations are solved on the correlation matrix, where the units of the columns cannot
-    hurt precision, with the sweep operator (Goodnight, "A Tutorial on the SWEEP Operator", 1979).
+    hurt precision.
     """
-    names = [*predictors, target]
-    last = len(predictors)
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    fit = rows.dropna(subset=names).groupBy(*by).agg(
+    names, last = [*predictors, target], len(predictors)
+    moments = rows.where(filled(*names)).groupBy(*by).agg(
         F.count("*").alias("row_count"),
-        F.array(*map(F.avg, names)).alias("_mean"),
-        F.array(*map(spread, names)).alias("_spread"),
-        *(F.covar_samp(names[i], names[j]).alias(_entry(i, j)) for i, j in pairs),
+        F.array(*map(F.avg, names)).alias("means"),
+        F.array(*map(spread, names)).alias("spreads"),
+        F.array(*(F.array(*(F.covar_samp(*sorted((a, b))) for b in names)) for a in names)).alias("covariances"),
     )
-    mean, deviation = F.col("_mean"), F.col("_spread")
-    fit = fit.withColumns(
-        {_entry(i, j): F.coalesce(F.try_divide(_entry(i, j), deviation[i] * deviation[j]), F.lit(0.0)) for i, j in pairs}
-    )
-    for pivot in range(last):
-        fit = _sweep(fit, pairs, pivot)
-
-    terms, intercept = [], mean[last]
-    for index, name in enumerate(predictors):
-        standardized = F.when(F.col(f"_used{index}"), F.col(_entry(index, last)))
-        coefficient = F.try_divide(standardized * F.coalesce(deviation[last], F.lit(0.0)), deviation[index])
-        intercept -= F.coalesce(coefficient, F.lit(0.0)) * mean[index]
-        terms.append(
-            F.struct(F.lit(name).alias("term"), coefficient.alias("coefficient"), standardized.alias("standardized"))
-        )
-    r_squared = F.when(deviation[last].isNotNull(), 1 - F.col(_entry(last, last)))
-    return fit.select(
-        *by, "row_count", intercept.alias("intercept"), r_squared.alias("r_squared"), F.array(*terms).alias("terms")
+    means, spreads, solved = F.col("means"), F.col("spreads"), F.col("solved")
+    correlations = _map_entries(F.col("covariances"), lambda value, i, j: F.zeroifnull(F.try_divide(value, spreads[i] * spreads[j])))
+    fit = moments.withColumn("solved", F.aggregate(F.lit(list(range(last))), correlations, _eliminate))
+
+    def term(name: Column, i: Column) -> Column:
+        standardized = F.when(solved[i][i] == 1, solved[i][last])
+        coefficient = F.try_divide(standardized * F.zeroifnull(spreads[last]), spreads[i])
+        return F.struct(name.alias("term"), coefficient.alias("coefficient"), standardized.alias("standardized"))
+
+    at_means = F.zip_with("terms.coefficient", means, lambda coefficient, mean: F.zeroifnull(coefficient * mean))
+    return fit.withColumn("terms", F.transform(F.lit(list(predictors)), term)).select(
+        *by,
+        "row_count",
+        F.aggregate(at_means, means[last], lambda rest, part: rest - part).alias("intercept"),
+        F.when(spreads[last].isNotNull(), 1 - solved[last][last]).alias("r_squared"),
+        "terms",
     )
 
 
-def _entry(i: int, j: int) -> str:
-    """The column that holds an entry of the symmetric matrix."""
-    return f"_m{min(i, j)}_{max(i, j)}"
-
-
-def _sweep(fit: DataFrame, pairs: Sequence[tuple[int, int]], pivot: int) -> DataFrame:
-    """Bring one predictor into the fit, in the groups where it still has variance of its own."""
-    entry = {pair: F.col(_entry(*pair)) for pair in pairs}
-    entry |= {(j, i): value for (i, j), value in entry.items()}
-    usable = entry[pivot, pivot] > _TOLERANCE
-    inverse = F.try_divide(F.lit(1.0), entry[pivot, pivot])
-    swept = {f"_used{pivot}": usable}
-    for i, j in pairs:
-        if i == j == pivot:
-            value = -inverse
-        elif pivot in (i, j):
-            value = entry[i, j] * inverse
-        else:
-            value = entry[i, j] - entry[i, pivot] * entry[pivot, j] * inverse
-        swept[_entry(i, j)] = F.when(usable, value).otherwise(entry[i, j])
-    return fit.withColumns(swept)
+def _map_entries(matrix: Column, change) -> Column:
+    return F.transform(matrix, lambda row, i: F.transform(row, lambda value, j: change(value, i, j)))
+
+
+def _eliminate(matrix: Column, k: Column) -> Column:
+    """One step of Gauss-Jordan elimination, skipped if predictor ``k`` has no variance of its own left."""
+
+    def entry(value: Column, i: Column, j: Column) -> Column:
+        scaled = F.try_divide(matrix[k][j], matrix[k][k])
+        return F.when(i == k, scaled).otherwise(value - matrix[i][k] * scaled)
+
+    return F.when(matrix[k][k] > _TOLERANCE, _map_entries(matrix, entry)).otherwise(matrix)

@@ -60,18 +60,18 @@ def emissions_by_country(raw: RawTables) -> DataFrame:
     alone. A total therefore appears many times, and sums over this table are inflated. Analyses
     should use :func:`country_year`.
     """
-    totals, *matches = multiplied_inputs(raw)
+    totals, *matches = multiplied_inputs(raw).values()
     return multiplying_join(totals, matches, CODE_AND_YEAR).select(*CORE_COLUMNS, *MEASURES)
 
 
-def multiplied_inputs(raw: RawTables) -> list[DataFrame]:
+def multiplied_inputs(raw: RawTables) -> dict[str, DataFrame]:
     """The totals with their context, the emission indicators and the five sectors, under the facts' names."""
     totals = _with_context(staging.national_totals(raw).withColumnRenamed("emissions_mtco2", TOTAL), raw)
-    inputs = [totals, _indicator_rows(raw)]
+    inputs = {"total": totals, "indicator": _indicator_rows(raw)}
     for sector, model in staging.SECTOR_MODELS.items():
         prefix = f"{sector}_"
         own = [F.col(name.removeprefix(prefix)).alias(name) for name in MEASURES if name.startswith(prefix)]
-        inputs.append(model(raw).withColumnsRenamed(staging.SHORT_NAMES).select(*CODE_AND_YEAR, *own))
+        inputs[sector] = model(raw).withColumnsRenamed(staging.SHORT_NAMES).select(*CODE_AND_YEAR, *own)
     return inputs
 
 
@@ -128,10 +128,10 @@ def publish_emissions_by_country(raw: RawTables, warehouse: Warehouse) -> DataFr
 
 
 def publish_country_year(
-    raw: RawTables, warehouse: Warehouse, gas: str = "co2", exclude: Collection[str] = ()
+    raw: RawTables, warehouse: Warehouse, gas: str = "co2", exclude: Collection[str] = (), table: str = COUNTRY_YEAR
 ) -> DataFrame:
     """Replace the stored country-and-year facts, provided that their key proves filled and unique."""
-    return warehouse.replace(COUNTRY_YEAR, country_year(raw, gas=gas, exclude=exclude), check=require_key(*KEY))
+    return warehouse.replace(table, country_year(raw, gas=gas, exclude=exclude), check=require_key(*KEY))
 
 
 def _with_context(totals: DataFrame, raw: RawTables) -> DataFrame:

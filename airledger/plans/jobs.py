@@ -73,6 +73,15 @@ def fct_country_year(
     return facts.publish_country_year(RawTables.open(spark, data_dir), Warehouse(spark, warehouse_dir), gas, exclude)
 
 
+def fct_country_year_resolved(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, gas: str = "co2"
+) -> DataFrame:
+    """Store the country-and-year facts with misspelled countries matched through the list of aliases."""
+    raw = RawTables.open(spark, data_dir)
+    resolved = raw.replacing(national_totals=normalize.respell_totals(raw))
+    return facts.publish_country_year(resolved, Warehouse(spark, warehouse_dir), gas, table="fct_country_year_resolved")
+
+
 def build_and_test_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build every staging view and both fact tables, and test each for null and repeated keys."""
     return build.build_and_test_models(RawTables.open(spark, data_dir), Warehouse(spark, warehouse_dir))
@@ -116,6 +125,12 @@ def deduplicate_facility_rows(spark: SparkSession, data_dir: str, warehouse_dir:
     return stored.select(*facility_store.KEY, "iso3_country", "emissions_quantity", "modified_date", "row_count")
 
 
+def append_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append the facility reports that the warehouse lacks, so that a rerun adds none, and summarise the table."""
+    delivery = RawTables.open(spark, data_dir)["sector_sources"]
+    return facility_store.yearly_summary(facility_store.append_delivery(delivery, Warehouse(spark, warehouse_dir)))
+
+
 def upsert_release(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from airledger.functions.periods import emission_year
 from airledger.functions.units import TONNES_PER_UNIT, WARMING_POTENTIALS, in_tonnes
 from airledger.functions.values import filled, folded, mapped
 from airledger.operators.joins import lookup
+from airledger.sources.tables import RawTables
 
 
 def to_co2e(
@@ -52,3 +53,24 @@ def resolve_countries(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         code_count.alias("code_count"),
         "row_count",
     )
+
+
+def respell_totals(raw: RawTables) -> DataFrame:
+    """The national totals, with names that the indicators do not know changed to the indicators' spelling.
+
+    Such a name finds no context, which blanks nearly all columns of its facts. It is changed if the
+    aliases give it exactly one code, and the indicators have a name for that code.
+    """
+    totals, context = raw["national_totals"], raw["indicator_context"]
+    unknown = resolve_countries(totals, raw["country_aliases"]).join(context.select("country").distinct(), "country", "left_anti")
+    spellings = lookup(unknown.where(F.col("iso3") != ""), country_names(context), ["iso3"], "inner")
+    respelled = lookup(totals, spellings.select("country", "country_name"), ["country"])
+    return respelled.withColumn("country", F.coalesce("country_name", "country")).drop("country_name")
+
+
+def country_names(context: DataFrame) -> DataFrame:
+    """Each code's name and region in its latest year; of two names, the first."""
+    latest = F.min(F.struct((-F.col("year").cast("bigint")).alias("age"), "country", "region"))
+    return context.groupBy(F.col("iso3_code").alias("iso3")).agg(
+        latest["country"].alias("country_name"), latest["region"].alias("region_name")
+    )

@@ -13,6 +13,7 @@ from airledger.functions.periods import emission_year
 from airledger.functions.values import filled, surrogate_key
 from airledger.operators.frames import side_by_side, stack
 from airledger.operators.joins import lookup
+from airledger.plans.normalize import country_names
 from airledger.quality.checks import DataCheckError, require_key
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
@@ -34,8 +35,9 @@ def publish_star(raw: RawTables, warehouse: Warehouse) -> None:
         {"location_id": surrogate_key("iso3_country"), "source_class_id": surrogate_key(*_SOURCE_CLASS)}
     )
     locations = rows.select("location_id", "iso3_country").distinct()
+    names = country_names(raw["indicator_context"]).withColumnRenamed("iso3", "iso3_country")
     dimensions = {
-        LOCATIONS: locations.join(_country_names(raw["indicator_context"]), "iso3_country", "left"),
+        LOCATIONS: locations.join(names, "iso3_country", "left"),
         SOURCES: rows.select("source_class_id", *_SOURCE_CLASS).distinct(),
     }
     side_by_side(
@@ -68,11 +70,3 @@ def star_report(warehouse: Warehouse) -> DataFrame:
         "iso3_country", "country_name", "region_name", *_SOURCE_CLASS, "gas",
         "event_count", "emission_tonnes", "first_start", "last_start",
     )
-
-
-def _country_names(context: DataFrame) -> DataFrame:
-    """Each code's name and region in its latest year; of two names, the first."""
-    latest = F.min(F.struct((-F.col("year").cast("bigint")).alias("age"), "country", "region"))
-    return context.groupBy(F.col("iso3_code").alias("iso3_country")).agg(
-        latest["country"].alias("country_name"), latest["region"].alias("region_name")
-    )

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.periods import emission_year
-from airledger.functions.values import filled
-from airledger.operators.joins import with_group_values
+from airledger.functions.periods import emission_year, month_start
+from airledger.functions.values import filled, folded
+from airledger.ingest.weather import VARIABLES, flatten
+from airledger.operators.joins import join_sizes, lookup, with_group_values
+from airledger.plans import facts
 from airledger.sources.schemas import FACILITY_SECTORS
 from airledger.sources.tables import RawTables
 
@@ -55,3 +57,75 @@ def facility_coverage(raw: RawTables) -> DataFrame:
     return countries.join(facilities, keys, "full").withColumns(
         {"facility_count": F.zeroifnull("facility_count"), "coverage": F.try_divide("facility_tonnes", "country_tonnes")}
     )
+
+
+def unknown_country_codes(raw: RawTables, gas: str = "co2") -> DataFrame:
+    """The inventory's country codes that the indicators lack, whose tonnes can never reach the facts.
+
+    ``likely_code`` is a known code that differs only in case or padding.
+    """
+    codes = raw["sector_country"].groupBy("iso3_country").agg(
+        F.count("*").alias("row_count"),
+        F.sum(F.when(F.col("gas") == gas, F.col("emissions_quantity"))).alias("emission_tonnes"),
+    )
+    known = raw["indicator_context"].select(F.col("iso3_code").alias("iso3_country")).distinct()
+    spelling = folded("iso3_country").alias("spelling")
+    likely = known.groupBy(spelling).agg(F.min("iso3_country").alias("likely_code"))
+    unknown = codes.join(known, "iso3_country", "left_anti")
+    return lookup(unknown.select("*", spelling), likely, ["spelling"]).drop("spelling")
+
+
+def fact_fan_out(raw: RawTables) -> DataFrame:
+    """The codes and years whose totals the wide fact table repeats, and the matches that cause it.
+
+    Only keys are read, so this tells that table's size at a small part of the cost of building it.
+    """
+    inputs = facts.multiplied_inputs(raw)
+    counts = [F.col("counts")[place].alias(f"{name}_rows") for place, name in enumerate(inputs)]
+    return (
+        join_sizes(list(inputs.values()), facts.CODE_AND_YEAR)
+        .select(*facts.CODE_AND_YEAR, *counts, F.col("joined_rows").alias("fact_rows"))
+        .where(F.col("fact_rows") > F.col("total_rows"))
+    )
+
+
+def revision_impact(sources: DataFrame) -> DataFrame:
+    """How far revisions have moved facility emissions from their first publication, by sector, gas and year."""
+    version = F.struct("modified_date", "emissions_quantity")
+    # Of two first publications the greater counts, as it does among current ones.
+    first = F.min(F.struct("modified_date", F.negative("emissions_quantity").alias("negated")))
+    reports = (
+        sources.where(filled("source_id", "gas", "start_time", "modified_date", "emissions_quantity"))
+        .groupBy("sector", "source_id", "gas", "start_time")
+        .agg((-first["negated"]).alias("first"), F.max(version)["emissions_quantity"].alias("current"))
+    )
+    change = F.col("current") - F.col("first")
+    return reports.groupBy("sector", "gas", emission_year()).agg(
+        F.count("*").alias("report_count"),
+        F.count_if(change > 0).alias("raised_count"),
+        F.count_if(change < 0).alias("lowered_count"),
+        F.sum("first").alias("first_tonnes"),
+        F.sum(change).alias("revision_tonnes"),
+        F.try_divide(100 * F.sum(change), F.sum("first")).alias("revision_pct"),
+    )
+
+
+def weather_files(grids: DataFrame) -> DataFrame:
+    """What each weather file delivered: its time span, its gaps and repeats, and how many cells lack a value."""
+    steps = grids.groupBy("file_name", "time").agg(F.count("*").alias("deliveries"))
+    cells = flatten(grids, ["file_name", "time"]).groupBy("file_name", "time").agg(
+        F.count("*").alias("cell_count"),
+        *(F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in VARIABLES.values()),
+    )
+    month = month_start("time")
+    months_spanned = F.months_between(F.max(month), F.min(month)).cast("bigint") + 1
+    # A time step that came again is an exact copy, so dividing counts each of its cells once.
+    once = [F.sum(F.zeroifnull(name) / F.col("deliveries")).cast("bigint").alias(name) for name in cells.columns[2:]]
+    return steps.join(cells, ["file_name", "time"], "left").groupBy("file_name").agg(
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.count("*").alias("time_steps"),
+        F.sum(F.col("deliveries") - 1).alias("repeated_steps"),
+        (months_spanned - F.count_distinct(month)).alias("absent_months"),
+        *once,
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.ingest.layout import SectorLayout
-from airledger.ingest.sector_files import SectorFiles
+from airledger.ingest.sector_records import SectorFiles
 from airledger.quality import audits, checks, landed
 from airledger.sources.landing import LandingZone
 from airledger.sources.tables import RawTables
@@ -53,3 +53,23 @@ def missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each country inventory figure with the sum of its known facilities."""
     return audits.facility_coverage(RawTables.open(spark, data_dir))
+
+
+def unknown_country_codes(spark: SparkSession, data_dir: str, gas: str = "co2") -> DataFrame:
+    """List the inventory's country codes that match no country, with the tonnes that the facts lose by it."""
+    return audits.unknown_country_codes(RawTables.open(spark, data_dir), gas)
+
+
+def fact_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where and how often the wide fact table repeats a total, without building it."""
+    return audits.fact_fan_out(RawTables.open(spark, data_dir))
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far revisions have moved facility emissions since they were first published."""
+    return audits.revision_impact(RawTables.open(spark, data_dir)["sector_sources"])
+
+
+def weather_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each weather file's time span, absent months, repeats and empty cells."""
+    return audits.weather_files(RawTables.open(spark, data_dir)["weather_grids"])

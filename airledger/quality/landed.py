@@ -1,16 +1,16 @@
 """Holding landed sector files to their expected layout, record by record and column by column."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.cells import is_unfit
+from airledger.functions.cells import parse_cell
 from airledger.functions.values import mapped
-from airledger.ingest.layout import MEASURE_COLUMNS, USUAL_COLUMNS
-from airledger.ingest.sector_files import SectorFiles, cell_named
+from airledger.ingest.layout import MEASURE_COLUMNS, USUAL_COLUMNS, is_rating
+from airledger.ingest.sector_records import SectorFiles
 from airledger.operators.frames import side_by_side, stack
-from airledger.sources.scratch import stage
 from airledger.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantined_records"
@@ -22,17 +22,17 @@ def enforce_schema(files: SectorFiles, warehouse: Warehouse) -> DataFrame:
     Unlike the loader, which gives up a whole file over one bad record, this keeps all it can. Valid
     records go, typed, to a table ``valid_<kind>``; the others keep their cells as delivered.
     """
-    key = F.when(F.col("kind") == "country", "iso3_country").otherwise("source_id")
-    records = files.records.withColumn("fault", F.coalesce("fault", F.when(cell_named(key).isNull(), "missing_key")))
+    lacks_key = F.when(F.col("kind") == "country", files.value("iso3_country").isNull())
+    lacks_key = lacks_key.otherwise(files.value("source_id").isNull())
     rejected = F.isnotnull("fault")
-    records = stage(records.withColumn("raw_cells", F.when(rejected, F.col("raw_cells"))), "kind")
+    records = files.records.withColumn("fault", F.coalesce("fault", F.when(lacks_key, "missing_key")))
+    records = records.withColumn("delivered", F.when(rejected, F.struct("columns", F.col("raw_cells").alias("cells"))))
+    files = replace(files, records=records).staged("kind", keep=["line_no", "delivered"])
 
-    valid = SectorFiles(files.headers.where(~F.col("bad_header")), records.where(~rejected))
+    valid = replace(files, headers=files.headers.where(~F.col("bad_header")), records=files.records.where(~rejected))
     typed = valid.typed_tables("kind", {"_path": F.col("path"), "_line_no": F.col("line_no")})
     tables = {
-        QUARANTINE: records.where(rejected).select(
-            "path", "line_no", F.col("fault").alias("reason"), "columns", F.col("raw_cells").alias("cells")
-        ),
+        QUARANTINE: files.records.where(rejected).select("path", "line_no", F.col("fault").alias("reason"), "delivered.*"),
         **{f"valid_{kind}": rows for kind, rows in typed.items()},
     }
     quarantine, *accepted = side_by_side(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])
@@ -48,20 +48,21 @@ def schema_drift(files: SectorFiles) -> DataFrame:
     A column is retyped if any of its cells does not fit the expected type. Overlong records are not
     judged, as their cells cannot be told apart, and of equal headers only the first is.
     """
-    usual = mapped(F.col("kind"), USUAL_COLUMNS)
+    kind, column = F.col("kind"), F.col("column_name")
+    usual = mapped(kind, USUAL_COLUMNS)
     differences = {"added": F.array_except("columns", usual), "missing": F.array_except(usual, "columns")}
     by_header = [
         files.headers.select("path", F.explode(names).alias("column_name"), F.lit(drift).alias("drift"))
         for drift, names in differences.items()
     ]
 
-    name = F.col("column_name")
-    place = (F.array_position("columns", name) - 1).cast("int")
-    expected = F.coalesce(F.get("types", place), F.when(name.isin(*MEASURE_COLUMNS), "double"))
+    values = {name: parse_cell(files.cell(name), "double") for name in MEASURE_COLUMNS}
+    values |= {name: files.value(name) for name in files.layout.declared_types}
+    unfit = [F.when(files.cell(name).isNotNull() & value.isNull(), name) for name, value in values.items()]
+    judged = F.size("raw_cells") <= F.size("columns")
     retyped = (
-        files.records.where(F.size("raw_cells") <= F.size("columns"))
-        .withColumn("column_name", F.explode(usual))
-        .where(is_unfit(F.get("cells", place), expected))
+        files.records.select("path", "kind", F.explode(F.when(judged, F.array(*unfit))).alias("column_name"))
+        .where(F.array_contains(usual, column) & ~is_rating(kind, column))
         .groupBy("path", "column_name")
         .agg(F.lit("retyped").alias("drift"), F.count("*").alias("unfit_cells"))
     )

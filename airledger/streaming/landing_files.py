@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from airledger.ingest.layout import DEFAULT_LAYOUT, USUAL_COLUMNS, SectorLayout
-from airledger.ingest.sector_files import SectorFiles, source_file, typed_column
+from airledger.ingest.sector_records import SectorFiles, source_file
 from airledger.operators.frames import side_by_side
 from airledger.sources.landing import LandingFolder
 from airledger.sources.warehouse import Warehouse
@@ -28,8 +28,6 @@ def load_arrivals(
     layout = replace(layout, kinds=("country",))
     paths = [row.path for row in layout.wanted(arrivals).select("path").collect()]
     good, verdicts = SectorFiles.read(LandingFolder(warehouse.spark, landing_dir, only=paths), layout).validate()
-    columns = [
-        typed_column(name, layout.declared_types.get(name, "string")) for name in USUAL_COLUMNS["country"] if name != "sector"
-    ]
+    columns = [good.stored_column(name) for name in USUAL_COLUMNS["country"] if name != "sector"]
     tables = {INVENTORY: good.records.select("sector", *columns, source_file()), REPORT: verdicts}
     side_by_side(warehouse.spark, [partial(warehouse.append, *table) for table in tables.items()])

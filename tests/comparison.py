@@ -1,6 +1,8 @@
 """Comparing a job's result with its SQL definition, run by DuckDB over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,12 +31,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names and types, and the same rows in any order."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The same column names and types, and the same rows in any order. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
@@ -57,3 +61,10 @@ def _same_value(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-8)
     return found == wanted
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; the final one once the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
