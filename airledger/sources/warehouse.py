@@ -82,12 +82,12 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows, matched by column name, creating the table on first use."""
-        stored = self._folders_to_extend(table, rows, partition_by)
+        rows, stored = self._fit_to_table(table, rows, partition_by)
         return self._write(table, rows, partition_by, lambda written: stored + written)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions that the rows fall in. The others keep their files."""
-        stored = self._folders_to_extend(table, rows, partition_by)
+        rows, stored = self._fit_to_table(table, rows, partition_by)
 
         def swap(written: list[str]) -> list[str]:
             replaced = {folder.split("/")[-1] for folder in written}
@@ -128,14 +128,15 @@ class Warehouse:
         self.folder.create_text(_publication_file(table, number), json.dumps(asdict(publication)))
         return result
 
-    def _folders_to_extend(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _fit_to_table(self, table: str, rows: DataFrame, partition_by: str | None) -> tuple[DataFrame, list[str]]:
+        """The rows in the table's column order, and the folders that the table has so far."""
         if not self.has(table):
-            return []
+            return rows, []
         current = self.publication(table)
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(current.schema)}
         if stored != dict(rows.dtypes) or current.partition_by != partition_by:
             raise ValueError(f"The rows differ from table {table} in their columns or partitioning")
-        return current.folders
+        return rows.select(*map(quoted, stored)), current.folders
 
     def _scan(self, table: str, publication: Publication) -> DataFrame:
         schema = StructType.fromJson(publication.schema)
