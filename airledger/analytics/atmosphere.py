@@ -30,7 +30,7 @@ MIN_SPARE_COUNTRIES = 3
 _PREDICTORS = ["log_tonnes", "warmth", "wetness"]
 
 
-def validate_inventories(raw: RawTables, limit: float = 2) -> DataFrame:
+def validate_inventories(raw: RawTables, cells: DataFrame, limit: float = 2) -> DataFrame:
     """A row per country and measured pollutant, with the expected concentration and a ``verdict``.
 
     ``z_score`` is the measured minus the expected concentration, in residual standard errors. Beyond
@@ -38,7 +38,7 @@ def validate_inventories(raw: RawTables, limit: float = 2) -> DataFrame:
     Otherwise it is ``no_inventory`` or ``inconclusive``. ``inventory_correlation`` says how well
     inventories and measurements agree overall for the pollutant, and so how much a verdict is worth.
     """
-    countries = _with_inventory(_measurements(raw), raw["sector_country"])
+    countries = _with_inventory(_measurements(raw, cells), raw["sector_country"])
     countries = with_group_values(
         countries.withColumn("log_tonnes", F.log10("reported_tonnes")),
         ["pollutant"],
@@ -78,7 +78,7 @@ def validate_inventories(raw: RawTables, limit: float = 2) -> DataFrame:
     )
 
 
-def _measurements(raw: RawTables) -> DataFrame:
+def _measurements(raw: RawTables, cells: DataFrame) -> DataFrame:
     """Mean concentration and weather by country and pollutant.
 
     Every month of a sensor weighs the same, so that one that reports often does not drown the rest.
@@ -92,7 +92,7 @@ def _measurements(raw: RawTables) -> DataFrame:
     codes = raw["indicator_emissions"].where(F.col("iso3_code") != "")
     boxes = codes.select(F.lower("iso2_code").alias("country"), F.col("iso3_code").alias("iso3_country")).distinct()
     conditions = [F.avg(name).alias(name) for name in ("temperature_k", "precipitation_m")]
-    weather = lookup(boxes, country_months(raw["weather_grids"]), ["country"], "inner")
+    weather = lookup(boxes, country_months(cells), ["country"], "inner")
     weather = weather.groupBy("iso3_country", "month_start").agg(*conditions)
     return lookup(months, weather, ["iso3_country", "month_start"]).groupBy("iso3_country", "pollutant").agg(
         F.count_distinct("sensor_id").alias("sensor_count"),

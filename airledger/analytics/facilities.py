@@ -1,16 +1,23 @@
-"""Questions about single facilities. Each first sums the periods of a facility's year."""
+"""Questions about single facilities. Each first sums the periods of a facility's year.
+
+Every row of ``sources`` counts, repeats included. To count each report once, in its latest version,
+pass :func:`~airledger.plans.facility_store.current_reports` of them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.periods import emission_year, is_monthly_period
+from airledger.functions.periods import emission_year
 from airledger.functions.values import filled, folded
 from airledger.operators.frames import stack
-from airledger.operators.joins import lookup
+from airledger.operators.joins import lookup, with_group_values
 from airledger.operators.ranking import top_per_group
 
+# The facilities that are compared with each other unless a function says otherwise.
+MARKET = ["iso3_country", "sector", "emission_year"]
+
 # The confidence ratings, from lowest to highest.
 RATINGS = ["very low", "low", "medium", "high", "very high"]
 
@@ -30,26 +37,62 @@ def facility_years(sources: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def top_facilities(sources: DataFrame, gas: str = "co2", count: int = 10) -> DataFrame:
     """The greatest emitters of each country, sector and year, with their share of all its facilities' tonnes."""
-    group = ["iso3_country", "sector", "emission_year"]
-    facilities = facility_years(sources.where((F.col("gas") == gas) & filled("source_id", "iso3_country")), group[:2])
-    top = top_per_group(facilities, group, [F.round("emission_tonnes", 3).desc(), "source_id"], count)
-    totals = facilities.groupBy(*group).agg(F.sum("emission_tonnes").alias("group_tonnes"))
+    facilities = facility_years(_located(sources, gas), ["iso3_country", "sector"])
+    top = top_per_group(facilities, MARKET, [F.round("emission_tonnes", 3).desc(), "source_id"], count)
+    totals = facilities.groupBy(*MARKET).agg(F.sum("emission_tonnes").alias("group_tonnes"))
     share = F.try_divide(100 * F.col("emission_tonnes"), "group_tonnes").alias("share_pct")
-    return top.join(totals, group).select(*group, "position", "source_id", "emission_tonnes", share)
+    return top.join(totals, MARKET).select(*MARKET, "position", "source_id", "emission_tonnes", share)
 
 
-def seasonal_profile(sources: DataFrame) -> DataFrame:
-    """Mean monthly tonnes by calendar month. A ``seasonal_index`` of 1.2 is a fifth above the mean of all months."""
-    series = ["iso3_country", "sector", "gas"]
-    months = (
-        sources.where(filled("iso3_country", "gas", "emissions_quantity") & is_monthly_period())
-        .groupBy(*series, F.month("start_time").alias("month_of_year"))
-        .agg(F.count("*").alias("row_count"), F.sum("emissions_quantity").alias("tonnes"))
+def turnover(sources: DataFrame, gas: str = "co2") -> DataFrame:
+    """Each country's yearly change in a sector's facility tonnes, split by which facilities reported.
+
+    ``change_tonnes`` is ``new_tonnes`` less ``gone_tonnes`` plus ``continuing_change_tonnes``. The first
+    two may be no more than a change in coverage; the last compares like with like.
+    """
+    facilities = facility_years(_located(sources, gas), ["iso3_country", "sector"])
+    # Each facility-year counts towards two changes: as this year's figure, and as the next year's earlier one.
+    roles = facilities.withColumn("ahead", F.explode(F.lit([0, 1])))
+    pairs = roles.withColumn("emission_year", F.col("emission_year") + F.col("ahead")).groupBy(*MARKET, "source_id")
+    tonnes, earlier = F.col("tonnes"), F.col("earlier")
+    pairs = pairs.agg(
+        F.max(F.when(F.col("ahead") == 0, F.col("emission_tonnes"))).alias("tonnes"),
+        F.max(F.when(F.col("ahead") == 1, F.col("emission_tonnes"))).alias("earlier"),
+    )
+    changes = pairs.groupBy(*MARKET).agg(
+        F.count_if(earlier.isNull()).alias("new_count"),
+        F.count_if(tonnes.isNull()).alias("gone_count"),
+        F.zeroifnull(F.sum(F.when(earlier.isNull(), tonnes))).alias("new_tonnes"),
+        F.zeroifnull(F.sum(F.when(tonnes.isNull(), earlier))).alias("gone_tonnes"),
+        F.zeroifnull(F.sum(tonnes - earlier)).alias("continuing_change_tonnes"),
+        F.sum(F.zeroifnull(tonnes) - F.zeroifnull(earlier)).alias("change_tonnes"),
+        ((F.count(tonnes) > 0) & (F.count(earlier) > 0)).alias("has_both_years"),
+    )
+    return changes.where("has_both_years").drop("has_both_years")
+
+
+def intensity_outliers(sources: DataFrame, gas: str = "co2", factor: float = 1.25) -> DataFrame:
+    """The facility-years that emit over ``factor`` times as much per unit of activity as their peers together.
+
+    Peers have the same subsector, type, unit of activity and year. ``excess_tonnes`` is what the
+    facility would have saved at their intensity.
+    """
+    peers = ["sector", "subsector", "source_type", "activity_units", "emission_year"]
+    tonnes, activity = F.col("emission_tonnes"), F.col("activity")
+    facilities = (
+        sources.where((F.col("gas") == gas) & (activity > 0))
+        .where(filled("source_id", "subsector", "source_type", "activity_units", "start_time", "emissions_quantity"))
+        .select("*", emission_year())
+        .groupBy(*peers, "source_id")
+        .agg(F.sum("emissions_quantity").alias("emission_tonnes"), F.sum(activity).alias("activity"))
+        .withColumn("intensity", tonnes / activity)
+    )
+    usual = F.col("peer_intensity")
+    return (
+        with_group_values(facilities, peers, peer_intensity=F.sum(tonnes) / F.sum(activity))
+        .where((usual > 0) & (F.col("intensity") > factor * usual))
+        .withColumn("excess_tonnes", tonnes - usual * activity)
     )
-    twelve_months = Window.partitionBy(*series)
-    overall = F.sum("tonnes").over(twelve_months) / F.sum("row_count").over(twelve_months)
-    monthly = F.col("tonnes") / F.col("row_count")
-    return months.withColumns({"mean_tonnes": monthly, "seasonal_index": F.try_divide(monthly, overall)}).drop("tonnes")
 
 
 def by_confidence(sources: DataFrame, confidence: DataFrame) -> DataFrame:
@@ -100,3 +143,7 @@ def approximate_counts(sources: DataFrame, ownership: DataFrame) -> DataFrame:
         for name in ("facilities", "owners")
     ]
     return stack([facilities, owners]).rollup(*group).agg(F.sum("row_count").alias("row_count"), *estimates)
+
+
+def _located(sources: DataFrame, gas: str) -> DataFrame:
+    return sources.where((F.col("gas") == gas) & filled("source_id", "iso3_country"))

@@ -18,10 +18,12 @@ from airledger.analytics import (
     peers,
     rankings,
     relationships,
+    seasons,
     sectors,
     trends,
     weather,
 )
+from airledger.ingest.weather import open_cells
 from airledger.plans import staging
 from airledger.plans.facts import SECTOR_TONNES, TOTAL, country_year, latest_year, yearly_totals
 from airledger.sources.tables import RawTables
@@ -36,10 +38,15 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_totals(RawTables.open(spark, data_dir))
 
 
+def _yearly_weather(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
+    indicators = RawTables.open(spark, data_dir)["indicator_emissions"]
+    return weather.yearly_means(open_cells(spark, data_dir), indicators, measure)
+
+
 def top_emitters(spark: SparkSession, data_dir: str, year: int | None = None, count: int = 10) -> DataFrame:
     """Name the countries with the greatest CO2 totals in a year, by default the latest."""
     raw = RawTables.open(spark, data_dir)
-    top = rankings.top_emitters(country_year(raw, []), year or latest_year(raw), count)
+    top = rankings.top_emitters(country_year(raw, []), latest_year(raw) if year is None else year, count)
     return top.select("position", "country_name", "iso3", "region_name", "emission_year", TOTAL)
 
 
@@ -226,30 +233,38 @@ def dashboard_trend_lines(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def weather_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the weather grid up to monthly temperature, precipitation and temperature anomaly per country."""
-    return weather.country_months(RawTables.open(spark, data_dir)["weather_grids"])
+    return weather.country_months(open_cells(spark, data_dir))
 
 
 def weather_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the effect of warm and cold years out of the national totals, so that trends compare fairly."""
-    raw = RawTables.open(spark, data_dir)
-    return weather.weather_adjusted(yearly_totals(raw), weather.yearly_temperatures(raw))
+    return weather.weather_adjusted(_totals(spark, data_dir), _yearly_weather(spark, data_dir, "temperature_k"))
+
+
+def degree_days(spark: SparkSession, data_dir: str, base_celsius: float = 18) -> DataFrame:
+    """Measure each country's yearly need for heating and cooling, to tell a cold winter from more fuel use."""
+    return weather.degree_days(open_cells(spark, data_dir), base_celsius)
+
+
+def renewables_vs_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each country's swings in renewable electricity go with wet and dry years."""
+    return weather.renewables_vs_rainfall(_facts(spark, data_dir), _yearly_weather(spark, data_dir, "precipitation_m"))
 
 
 def power_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each power plant's monthly CO2 responds to the temperature where it stands."""
-    raw = RawTables.open(spark, data_dir)
-    return weather.plant_sensitivity(raw.sector("sources", "power"), raw["weather_grids"])
+    plants = RawTables.open(spark, data_dir).sector("sources", "power")
+    return weather.plant_sensitivity(plants, open_cells(spark, data_dir, distinct=False))
 
 
 def emission_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each country's yearly change in emissions into economic activity, weather and policy."""
-    raw = RawTables.open(spark, data_dir)
-    return attribution.attribute_changes(country_year(raw, []), weather.yearly_temperatures(raw))
+    return attribution.attribute_changes(_facts(spark, data_dir), _yearly_weather(spark, data_dir, "temperature_k"))
 
 
 def atmospheric_validation(spark: SparkSession, data_dir: str, limit: float = 2) -> DataFrame:
     """Flag countries whose air holds much more or less of a pollutant than their inventory suggests."""
-    return atmosphere.validate_inventories(RawTables.open(spark, data_dir), limit)
+    return atmosphere.validate_inventories(RawTables.open(spark, data_dir), open_cells(spark, data_dir), limit)
 
 
 def top_facilities(spark: SparkSession, data_dir: str, gas: str = "co2", count: int = 10) -> DataFrame:
@@ -259,7 +274,23 @@ def top_facilities(spark: SparkSession, data_dir: str, gas: str = "co2", count:
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show facility emissions by calendar month: the pattern that annual totals hide."""
-    return facilities.seasonal_profile(RawTables.open(spark, data_dir)["sector_sources"])
+    return seasons.seasonal_profile(RawTables.open(spark, data_dir)["sector_sources"])
+
+
+def monthly_inventory(spark: SparkSession, data_dir: str, gas: str = "co2") -> DataFrame:
+    """Split each yearly sector inventory into months, following the monthly reports of its facilities."""
+    raw = RawTables.open(spark, data_dir)
+    return seasons.monthly_inventory(raw["sector_country"], raw["sector_sources"], gas)
+
+
+def facility_turnover(spark: SparkSession, data_dir: str, gas: str = "co2") -> DataFrame:
+    """Tell yearly changes at continuing facilities apart from facilities entering and leaving the data."""
+    return facilities.turnover(RawTables.open(spark, data_dir)["sector_sources"], gas)
+
+
+def facility_intensity(spark: SparkSession, data_dir: str, gas: str = "co2", factor: float = 1.25) -> DataFrame:
+    """Find the facilities that emit much more per unit of output than others of their kind."""
+    return facilities.intensity_outliers(RawTables.open(spark, data_dir)["sector_sources"], gas, factor)
 
 
 def emissions_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +316,12 @@ def owner_attributed_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.attributed_emissions(raw["sector_sources"], raw["sector_ownership"])
 
 
+def owner_concentration(spark: SparkSession, data_dir: str, gas: str = "co2") -> DataFrame:
+    """Measure in how few hands each country's sector emissions lie."""
+    raw = RawTables.open(spark, data_dir)
+    return owners.concentration(raw["sector_sources"], raw["sector_ownership"], gas)
+
+
 def owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the owners that are linked through jointly owned facilities."""
     return owners.owner_groups(RawTables.open(spark, data_dir)["sector_ownership"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.analytics.facilities import facility_years
+from airledger.analytics.facilities import MARKET, facility_years
 from airledger.functions.values import filled
 from airledger.operators.components import connected_components
 from airledger.operators.joins import lookup, with_group_values
@@ -14,19 +14,38 @@ FACILITY = ["source_id", "sector"]
 
 def attributed_emissions(sources: DataFrame, ownership: DataFrame) -> DataFrame:
     """Each owner's tonnes by gas and year, in proportion to its stakes. Stakes are not rescaled to 100%."""
-    stakes = (
-        ownership.where(filled("source_id", "parent_name", "overall_share_percent"))
-        .groupBy(*FACILITY, "parent_name")
-        .agg(F.max("overall_share_percent").alias("share"))
-    )
     facilities = facility_years(sources.where(filled("gas")), ["sector", "gas", "iso3_country"])
-    return lookup(facilities, stakes, FACILITY, "inner").groupBy("parent_name", "gas", "emission_year").agg(
-        F.sum(F.col("emission_tonnes") * F.col("share") / 100).alias("attributed_tonnes"),
+    return _by_stake(facilities, ownership).groupBy("parent_name", "gas", "emission_year").agg(
+        F.sum("owned_tonnes").alias("attributed_tonnes"),
         F.count_distinct("source_id").alias("facility_count"),
         F.count_distinct("iso3_country").alias("country_count"),
     )
 
 
+def concentration(sources: DataFrame, ownership: DataFrame, gas: str = "co2") -> DataFrame:
+    """In how few hands each country's yearly sector emissions lie, over positive reports and stakes.
+
+    ``concentration_index`` is the Herfindahl-Hirschman index, the sum of the owners' squared shares in
+    percent: 10,000 for a single owner, and 10,000 / n for n equal ones. Unlike a count of owners it is
+    not swayed by many small stakes.
+    """
+    reports = sources.where((F.col("gas") == gas) & (F.col("emissions_quantity") > 0) & filled("iso3_country"))
+    facilities = facility_years(reports, ["iso3_country", "sector"])
+    owned = _by_stake(facilities, ownership.where(F.col("overall_share_percent") > 0))
+    tonnes = F.col("tonnes")
+    return (
+        owned.groupBy(*MARKET, "parent_name")
+        .agg(F.sum("owned_tonnes").alias("tonnes"))
+        .groupBy(*MARKET)
+        .agg(
+            F.count("*").alias("owner_count"),
+            F.sum(tonnes).alias("attributed_tonnes"),
+            F.try_divide(100 * F.max(tonnes), F.sum(tonnes)).alias("largest_share_pct"),
+            F.try_divide(F.sum((100 * tonnes) ** 2), F.sum(tonnes) ** 2).alias("concentration_index"),
+        )
+    )
+
+
 def owner_groups(ownership: DataFrame) -> DataFrame:
     """Each owner with the group that chains of jointly owned facilities link it to, named after its first owner.
 
@@ -43,3 +62,14 @@ def owner_groups(ownership: DataFrame) -> DataFrame:
     owners = owners.select("parent_name", F.coalesce("root", "parent_name").alias("group_name"), "facilities_led")
     sized = with_group_values(owners, ["group_name"], owner_count=F.count("*"), facility_count=F.sum("facilities_led"))
     return sized.drop("facilities_led")
+
+
+def _by_stake(facilities: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Each facility's row once per owner, with its ``owned_tonnes``. Of repeated stakes the greatest counts."""
+    stakes = (
+        ownership.where(filled("source_id", "parent_name", "overall_share_percent"))
+        .groupBy(*FACILITY, "parent_name")
+        .agg(F.max("overall_share_percent").alias("share"))
+    )
+    owned = F.col("emission_tonnes") * F.col("share") / 100
+    return lookup(facilities, stakes, FACILITY, "inner").withColumn("owned_tonnes", owned)

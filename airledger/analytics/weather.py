@@ -1,53 +1,90 @@
 """Weather by country, and its effect on emissions.
 
-A country's weather is that of the whole box around it; there is no border mask.
+``cells`` are rows of the weather table. A country's weather is that of the whole box around it; there
+is no border mask.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.analytics.trends import yearly_change
 from airledger.functions.periods import is_monthly_period, month_start
 from airledger.functions.statistics import correlation, mean, slope, weighted_mean
 from airledger.functions.values import filled
-from airledger.ingest.weather import country_cells, flatten
 from airledger.operators.joins import lookup
 from airledger.plans.facts import KEY, TOTAL
-from airledger.sources.tables import RawTables
 
 GRID_STEP_DEGREES = 0.25
+ZERO_CELSIUS_K = 273.15
 
 # A country needs this many years, this far apart in kelvin, before a temperature effect is fitted.
 MIN_YEARS = 3
 MIN_TEMPERATURE_RANGE = 1e-6
 
 
-def country_months(grids: DataFrame) -> DataFrame:
+def country_months(cells: DataFrame) -> DataFrame:
     """Monthly means per box, weighted by cell area, and the temperature's distance from that month's norm."""
-    area = F.cos(F.radians("latitude"))
-    months = country_cells(grids).groupBy("country", month_start("time").alias("month_start")).agg(
+    months = cells.groupBy("country", month_start("time").alias("month_start")).agg(
         F.count("*").alias("cell_count"),
-        weighted_mean(F.col("temperature_2m"), area).alias("temperature_k"),
-        weighted_mean(F.col("total_precipitation"), area).alias("precipitation_m"),
+        _area_mean(F.col("temperature_2m")).alias("temperature_k"),
+        _area_mean(F.col("total_precipitation")).alias("precipitation_m"),
     )
     norm = mean("temperature_k", Window.partitionBy("country", F.month("month_start")))
     return months.withColumn("temperature_anomaly", F.col("temperature_k") - norm)
 
 
-def yearly_temperatures(raw: RawTables) -> DataFrame:
-    """``temperature_k`` by country name and year, for years with all twelve months.
+def yearly_means(cells: DataFrame, indicators: DataFrame, measure: str = "temperature_k") -> DataFrame:
+    """A measure of :func:`country_months` by country name and year, for years with all twelve months.
 
-    Boxes carry two-letter codes, which the emission indicators link to names.
+    Boxes carry two-letter codes, which a raw indicator table links to names.
     """
     boxes = (
-        country_months(raw["weather_grids"])
+        country_months(cells)
         .groupBy(F.col("country").alias("box"), F.year("month_start").alias("emission_year"))
-        .agg(F.avg("temperature_k").alias("temperature_k"), F.count("temperature_k").alias("months"))
+        .agg(F.avg(measure).alias(measure), F.count(measure).alias("months"))
         .where(F.col("months") == 12)
     )
-    countries = raw["indicator_emissions"].select(
+    countries = indicators.select(
         F.col("country").alias("country_name"), F.col("year").alias("emission_year"), F.lower("iso2_code").alias("box")
     )
-    return lookup(countries, boxes, ["box", "emission_year"], "inner").select(*KEY, "temperature_k")
+    return lookup(countries, boxes, ["box", "emission_year"], "inner").select(*KEY, measure)
+
+
+def degree_days(cells: DataFrame, base_celsius: float = 18) -> DataFrame:
+    """How much heating and cooling each box's full years called for: degrees beyond a base, summed over days.
+
+    Each cell is held against the base on its own, so that a cold north and a warm south do not cancel
+    out. Monthly means hide single cold and hot days, which makes both figures lower bounds.
+    """
+    excess = F.col("temperature_2m") - (base_celsius + ZERO_CELSIUS_K)
+    demands = {"heating_degree_days": -excess, "cooling_degree_days": excess}
+    months = cells.where(filled("temperature_2m")).groupBy("country", month_start("time").alias("month_start"))
+    months = months.agg(*(_area_mean(F.greatest(gap, F.lit(0.0))).alias(name) for name, gap in demands.items()))
+    days = F.day(F.last_day("month_start"))
+    return (
+        months.groupBy("country", F.year("month_start").alias("year"))
+        .agg(F.count("*").alias("months"), *(F.sum(days * F.col(name)).alias(name) for name in demands))
+        .where(F.col("months") == 12)
+        .drop("months")
+    )
+
+
+def renewables_vs_rainfall(facts: DataFrame, precipitation: DataFrame) -> DataFrame:
+    """How each country's renewable share moves from year to year with its rainfall, as hydropower does.
+
+    Changes are compared instead of levels, so that the steady building of plants is not put down to rain.
+    """
+    share, rain = "share_change", "rain_change"
+    changes = facts.join(precipitation, KEY).select(
+        "country_name",
+        yearly_change("renewable_pct").alias(share),
+        (1000 * yearly_change("precipitation_m")).alias(rain),
+    )
+    return changes.where(filled(share, rain)).groupBy("country_name").agg(
+        F.count("*").alias("change_count"),
+        slope(share, rain).alias("points_per_daily_mm"),
+        correlation(share, rain).alias("correlation"),
+    )
 
 
 def response_to(temperature: Column, outcome: Column) -> Column:
@@ -69,14 +106,14 @@ def weather_adjusted(totals: DataFrame, temperatures: DataFrame) -> DataFrame:
     )
 
 
-def plant_sensitivity(plants: DataFrame, grids: DataFrame, gas: str = "co2") -> DataFrame:
+def plant_sensitivity(plants: DataFrame, cells: DataFrame, gas: str = "co2") -> DataFrame:
     """How each plant's monthly emissions move with the temperature of its grid cell.
 
     Plants are moved to the nearest grid point, which turns the spatial match into an equi-join.
     """
     point = ["latitude", "longitude", "month"]
     temperatures = (
-        flatten(grids, [month_start("time").alias("month")], ["t2m"])
+        cells.withColumn("month", month_start("time"))
         .where(filled("temperature_2m"))
         .groupBy(*point)
         .agg(F.max("temperature_2m").alias("temperature"))
@@ -98,6 +135,11 @@ def plant_sensitivity(plants: DataFrame, grids: DataFrame, gas: str = "co2") ->
     )
 
 
+def _area_mean(value: Column) -> Column:
+    """Cells of equal degrees shrink towards the poles with the cosine of the latitude."""
+    return weighted_mean(value, F.cos(F.radians("latitude")))
+
+
 def _nearest_grid_line(degrees: str) -> Column:
     """Halves go to the greater line, also below zero."""
     half_steps = F.floor(F.col(degrees) / (GRID_STEP_DEGREES / 2))

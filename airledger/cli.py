@@ -1,4 +1,4 @@
-"""The command line: ``python -m airledger list`` and ``python -m airledger run JOB FOLDER``."""
+"""The command line. ``python -m airledger --help`` lists its commands."""
 
 import argparse
 import inspect
@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from airledger.analytics import jobs as analytics
 from airledger.ingest import jobs as ingest
 from airledger.plans import jobs as plans
+from airledger.plans.views import register_views
 from airledger.quality import jobs as quality
 from airledger.session import build_session
 from airledger.sources import exports
+from airledger.sources.warehouse import Warehouse
 from airledger.streaming import jobs as streaming
 
+# Every public function of a ``jobs`` module is a job.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (ingest, plans, quality, streaming, analytics)
@@ -24,25 +27,61 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+class UsageError(Exception):
+    """The arguments do not fit the command."""
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or export its result."""
+    """Run the command that the arguments name."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-        return
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    try:
+        options.command(options)
+    except UsageError as error:
+        parser.error(str(error))
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    """list the jobs"""
+    for name, job in JOBS.items():
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+
 
+def _run_job(options: argparse.Namespace) -> None:
+    """run a job"""
     job, settings = JOBS[options.job], dict(options.set)
     if options.warehouse:
         settings["warehouse_dir"] = options.warehouse
     try:
         inspect.signature(job).bind(None, options.folder, **settings)
     except TypeError as error:
-        parser.error(f"{options.job}: {error}")
+        raise UsageError(f"{options.job}: {error}") from error
+    _deliver(job(build_session(options.master), options.folder, **settings), options)
 
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    result = job(build_session(options.master), options.folder, **settings)
+
+def _run_sql(options: argparse.Namespace) -> None:
+    """query a folder's raw tables, models and stored tables with Spark SQL"""
+    spark = build_session(options.master)
+    register_views(spark, options.folder)
+    _deliver(spark.sql(options.query), options)
+
+
+def _list_tables(options: argparse.Namespace) -> None:
+    """list a warehouse's tables with their row counts and the folders that they no longer use"""
+    warehouse = Warehouse(build_session(options.master), options.warehouse)
+    for table in warehouse.tables():
+        print(f"{table:40}{warehouse.read(table).count():>16,} rows")
+        for folder in warehouse.unused_folders(table):
+            print(f"    unused: {folder}")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """rewrite a table that many appends have scattered into few files"""
+    Warehouse(build_session(options.master), options.warehouse).compact(options.table)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         exports.to_files(result, options.output, options.format)
     elif options.database:
@@ -52,22 +91,41 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="the Spark master, unless spark-submit names it")
+
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    result.add_argument("--format", choices=exports.FILE_FORMATS, default="parquet", help="the format for --output")
+    target = result.add_mutually_exclusive_group()
+    target.add_argument("--output", metavar="FOLDER", help="write the whole result to a new folder")
+    target.add_argument("--database", nargs=2, metavar=("URL", "TABLE"), help="append the whole result over JDBC")
+
     parser = argparse.ArgumentParser("airledger", description="Load, model, check and analyse greenhouse-gas data.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run a job")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add_command(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, parents=shared)
+        added.set_defaults(command=command)
+        return added
+
+    add_command("list", _list_jobs)
+
+    run = add_command("run", _run_job, cluster, result)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("folder", help="the landing zone or the folder of raw tables that the job reads")
     run.add_argument("--warehouse", metavar="FOLDER", help="where a job that writes tables keeps them")
-    run.add_argument(
-        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
-    )
-    run.add_argument("--master", help="the Spark master, unless spark-submit names it")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    run.add_argument("--format", choices=exports.FILE_FORMATS, default="parquet", help="the format for --output")
-    target = run.add_mutually_exclusive_group()
-    target.add_argument("--output", metavar="FOLDER", help="write the whole result to a new folder")
-    target.add_argument("--database", nargs=2, metavar=("URL", "TABLE"), help="append the whole result over JDBC")
+    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
+
+    sql = add_command("sql", _run_sql, cluster, result)
+    sql.add_argument("folder", help="a warehouse or a folder of raw tables")
+    sql.add_argument("query")
+
+    add_command("tables", _list_tables, cluster).add_argument("warehouse")
+
+    compact = add_command("compact", _compact, cluster)
+    compact.add_argument("warehouse")
+    compact.add_argument("table")
     return parser
 
 

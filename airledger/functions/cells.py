@@ -32,6 +32,9 @@ _SPELLINGS = {
     "timestamp": r"\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?",
 }
 
+# The sorts of cell, as bits.
+_WHOLE, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8
+
 # A quote opens a quoted field only at the start of a field. The quantifiers are possessive,
 # which keeps matching linear and off the call stack however long a field is.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
@@ -89,14 +92,30 @@ def parse_cell(cell: Column, cell_type: str) -> Column:
     return F.when(cell.rlike(rf"\A *+{_SPELLINGS[cell_type]} *+\z"), value)
 
 
-def common_type(cell: Column) -> Column:
-    """An aggregate over filled cells: the first of bigint, double, boolean and string that all of them fit."""
-    whole, decimal, boolean, text = 1, 2, 4, 8
-    sorts = {"bigint": whole, "double": decimal, "boolean": boolean}
-    seen = F.bit_or(F.coalesce(*(F.when(parse_cell(cell, name).isNotNull(), bit) for name, bit in sorts.items()), F.lit(text)))
+def sort_of(cell: Column) -> Column:
+    """A bit for the first of bigint, double, boolean and string that a cell fits; null for a missing cell."""
+
+    def fits(cell_type: str) -> Column:
+        return parse_cell(cell, cell_type).isNotNull()
+
+    # Most text shows by its first letter what it is, which spares it the patterns.
+    may_be_number = cell < "A"
+    may_be_boolean = may_be_number | F.contains(F.lit("tTfF"), F.left(cell, F.lit(1)))
+    return (
+        F.when(cell.isNull(), None)
+        .when(may_be_number & fits("bigint"), _WHOLE)
+        .when(may_be_number & fits("double"), _DECIMAL)
+        .when(may_be_boolean & fits("boolean"), _BOOLEAN)
+        .otherwise(_TEXT)
+    )
+
+
+def common_type(sorts: Column) -> Column:
+    """The type that holds all cells of a column, given the union of their bits. Without cells it is double."""
+    sorts = F.zeroifnull(sorts)
     return (
-        F.when(seen == whole, "bigint")
-        .when(seen.isin(decimal, whole | decimal), "double")
-        .when(seen == boolean, "boolean")
+        F.when(sorts == _WHOLE, "bigint")
+        .when(sorts.isin(0, _DECIMAL, _WHOLE | _DECIMAL), "double")
+        .when(sorts == _BOOLEAN, "boolean")
         .otherwise("string")
     )

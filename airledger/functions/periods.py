@@ -25,6 +25,11 @@ def hour_start(time: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The seconds from one time to another by the clock, fractions included."""
+    return (later - earlier).cast("decimal(18, 6)").cast("double")
+
+
 def is_monthly_period() -> Column:
     """Whether a reporting period starts and ends in one calendar month."""
     return month_start("start_time") == month_start("end_time")

@@ -5,12 +5,10 @@ latest record wins: the one on the page with the greatest id, and there the last
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.frames import side_by_side
 from airledger.sources.landing import LandingZone
 from airledger.sources.schemas import SCHEMAS
 from airledger.sources.scratch import checkpoint
@@ -132,5 +130,5 @@ def load_indicators(
             values = checkpoint(values)
         for table in pending:
             outputs[table] = values.select(*SCHEMAS[table]).dropna("all", subset=list(INDICATORS[table].values()))
-    side_by_side(zone.spark, [partial(warehouse.replace, name, rows) for name, rows in outputs.items()])
+    warehouse.replace_all(outputs)
     return {table: warehouse.read(table) for table in tables}

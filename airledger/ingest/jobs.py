@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.ingest import indicators, landing_zone, national_totals, sector_files, weather
 from airledger.ingest.layout import SectorLayout, manifest
 from airledger.ingest.sector_records import SectorFiles
+from airledger.ingest.sector_validation import Validation
 from airledger.sources.landing import LandingZone
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
@@ -66,8 +67,8 @@ def landing_manifest(spark: SparkSession, landing_dir: str, **layout) -> DataFra
 
 def infer_column_types(spark: SparkSession, landing_dir: str, **layout) -> DataFrame:
     """Work out each raw sector table's column types from every cell of the files that would load."""
-    good, _ = SectorFiles.read(LandingZone.open(spark, landing_dir), SectorLayout(**layout)).validate()
-    return good.column_types()
+    files = SectorFiles.read(LandingZone.open(spark, landing_dir), SectorLayout(**layout))
+    return Validation.of(files, files.names).column_types()
 
 
 def country_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:

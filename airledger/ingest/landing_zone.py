@@ -1,32 +1,43 @@
 """Loading all CSV files of a landing zone in one go."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.ingest import national_totals
 from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
 from airledger.ingest.sector_files import load_sector_files
-from airledger.operators.frames import conform, stack
+from airledger.ingest.sector_validation import LOADED
+from airledger.operators.frames import side_by_side, stack
 from airledger.sources.landing import TOTALS_FOLDER, LandingZone
 from airledger.sources.warehouse import Warehouse
 
 
 def load_landing_zone(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Load the national totals and then the sector files, and describe each table as it was written."""
-    totals = national_totals.load_national_totals(zone, warehouse)
-    report = load_sector_files(zone, warehouse, layout)
+    """Load the national totals and the sector files, and describe each table as it was written.
 
-    tables = [_describe(national_totals.TABLE, totals, zone.files(TOTALS_FOLDER).count(), "emissions_mtco2")]
-    for name, files in report.where(F.col("status") == "loaded").groupBy("target_table").count().collect():
-        tables.append(_describe(name, warehouse.read(name), files, "emissions_quantity"))
-    return stack(tables)
+    ``emissions_sum`` adds up all gases and units. It is a control total for comparing loads, and nothing more.
+    """
+    _, totals_files, report = side_by_side(
+        zone.spark,
+        [
+            partial(national_totals.load_national_totals, zone, warehouse),
+            zone.files(TOTALS_FOLDER).count,
+            partial(load_sector_files, zone, warehouse, layout),
+        ],
+    )
+    sector_files = report.where(F.col("status") == LOADED).groupBy("target_table").count().collect()
+    totals = _describe(warehouse, national_totals.TABLE, totals_files, "emissions_mtco2")
+    return stack([totals, *(_describe(warehouse, name, files, "emissions_quantity") for name, files in sector_files)])
 
 
-def _describe(name: str, table: DataFrame, files: int, measure: str) -> DataFrame:
-    return conform(table, {measure: "double"}).select(
+def _describe(warehouse: Warehouse, name: str, files: int, measure: str) -> DataFrame:
+    table = warehouse.read(name)
+    return table.select(
         F.lit(name).alias("table_name"),
         F.lit(files).cast("bigint").alias("files_loaded"),
         F.count("*").alias("row_count"),
         F.lit(len(table.columns)).alias("column_count"),
-        F.sum(measure).alias("emissions_sum"),
+        (F.sum(measure) if measure in table.columns else F.lit(None)).cast("double").alias("emissions_sum"),
     )

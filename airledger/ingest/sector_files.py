@@ -3,39 +3,43 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
 from airledger.ingest.sector_records import SectorFiles, source_file
-from airledger.operators.frames import empty, side_by_side, stack
+from airledger.ingest.sector_validation import Validation
+from airledger.operators.frames import conform, empty, stack
 from airledger.sources.landing import SECTORS_FOLDER, LandingZone
-from airledger.sources.schemas import SECTORS, sector_table
+from airledger.sources.schemas import SCHEMAS, SECTORS, sector_table
 from airledger.sources.tables import SECTOR_LOAD_REPORT, RawTables
 from airledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+RELEASE = "facility_release"
+RELEASE_REPORT = "facility_release_report"
+
 
 def load_sector_files(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Replace the raw sector tables with the good files of the zone, and return the load report."""
     if warehouse.is_done(SECTOR_LOAD_REPORT):
         return warehouse.read(SECTOR_LOAD_REPORT)
-    good, verdicts = SectorFiles.read(zone, layout).staged().validate()
-
-    tables = good.typed_tables()
-    for name in (sector_table(sector, kind) for sector in SECTORS for kind in layout.kinds):
-        if name not in tables and warehouse.has(name):
-            log.warning("No landed file supplies %s any more, so it is now empty", name)
-            tables[name] = empty(zone.spark, {"_source_file": "string"})
-    written = side_by_side(zone.spark, [partial(warehouse.replace, name, rows) for name, rows in tables.items()])
+    with SectorFiles.read(zone, layout).staged() as files:
+        validation = Validation.of(files)
+        tables = validation.typed_tables()
+        for name in (sector_table(sector, kind) for sector in SECTORS for kind in layout.kinds):
+            if name not in tables and warehouse.has(name):
+                log.warning("No landed file supplies %s any more, so it is now empty", name)
+                tables[name] = empty(zone.spark, {"_source_file": "string"})
+        written = warehouse.replace_all(tables)
 
+    verdicts = validation.report()
     if layout.max_file_bytes is not None:
         skipped = layout.wanted(zone.files(SECTORS_FOLDER).where(F.col("size_bytes") > layout.max_file_bytes))
         verdicts = stack([verdicts, skipped.select("path", "target_table", F.lit("too_large").alias("status"))])
-    return warehouse.replace(SECTOR_LOAD_REPORT, _with_rows_loaded(verdicts, dict(zip(tables, written))))
+    return warehouse.replace(SECTOR_LOAD_REPORT, _with_rows_loaded(verdicts, written))
 
 
 def load_facility_rows(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -44,6 +48,16 @@ def load_facility_rows(zone: LandingZone, warehouse: Warehouse, layout: SectorLa
     return RawTables.loaded(warehouse)["sector_sources"]
 
 
+def load_release(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Load the good facility files of all sectors into one table, leaving the raw tables as they are."""
+    schema = SCHEMAS["sector_sources"]
+    with SectorFiles.read(zone, replace(layout, kinds=("sources",))).staged("sector") as files:
+        validation = Validation.of(files, profiled=[])
+        columns = [files.stored_column(name) for name in schema if name not in ("sector", "_source_file")]
+        rows = conform(validation.good_records().select("sector", source_file(), *columns), schema)
+        return warehouse.replace_all({RELEASE: rows, RELEASE_REPORT: validation.report()})[RELEASE]
+
+
 def _with_rows_loaded(verdicts: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
     """Count each file's rows in the written tables, as a check on the load that trusts nothing before it."""
     keys = {"target_table": "string", "_source_file": "string"}

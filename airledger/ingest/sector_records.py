@@ -1,4 +1,4 @@
-"""Reading sector CSV files by their own headers, and judging their records.
+"""Reading sector CSV files by their own headers, and judging each record.
 
 Files differ in the spelling, order and number of their columns. Each record is therefore joined to
 a note of where its own file keeps each column. One scan serves any mix of layouts that way, and
@@ -7,16 +7,15 @@ many tasks can share one large file.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import cells
-from airledger.ingest.layout import DEFAULT_LAYOUT, LABEL_COLUMNS, SectorLayout
+from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
 from airledger.operators.joins import broadcast_if_small
 from airledger.sources.landing import SECTORS_FOLDER, LandingZone
 from airledger.sources.scratch import checkpoint, stage
@@ -37,8 +36,9 @@ class SectorFiles:
         headers: A row per file: ``path``, ``sector``, ``kind``, ``target_table``, its cleaned
             ``columns``, and ``bad_header`` if two of those are equal.
         records: A row per record after the header: the same, with ``line_no``, its ``raw_cells`` and
-            its ``fault``, which is ``bad_header``, ``extra_fields``, ``bad_type`` or null. Its content
-            is reached through :meth:`cell` and :meth:`value`.
+            its ``fault``, which is ``bad_header``, ``extra_fields``, ``bad_type`` or null. Headers come
+            from the data and may be anything, so the content lies in numbered columns, which
+            :meth:`cell` and :meth:`value` find by name.
     """
 
     layout: SectorLayout
@@ -50,19 +50,15 @@ class SectorFiles:
     def read(cls, zone: LandingZone, layout: SectorLayout = DEFAULT_LAYOUT) -> SectorFiles:
         """Find the sector files in a landing zone, and split and judge their records."""
         lines = zone.records(SECTORS_FOLDER, layout.max_file_bytes)
-        raw_cells = cells.split_cells(F.col("line"))
-        headers = checkpoint(
-            layout.wanted(lines.where(F.col("line_no") == 1))
-            .withColumn("columns", F.transform(raw_cells, cells.clean_header))
-            .withColumn("bad_header", F.size(F.array_distinct("columns")) < F.size("columns"))
-            .drop("line_no", "line")
-        )
+        headers = _read_headers(lines, layout)
         names = sorted(name for (name,) in headers.select(F.explode("columns")).distinct().collect())
-        places = F.transform(F.lit(names), lambda name: (F.array_position("columns", name.cast("string")) - 1).cast("int"))
+
+        places = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("columns", name) - 1)
+        located = broadcast_if_small(headers.withColumn("places", places.cast("array<int>")))
         records = (
             lines.where(F.col("line_no") > 1)
-            .join(broadcast_if_small(headers.withColumn("places", places)), "path")
-            .withColumn("raw_cells", raw_cells)
+            .join(located, "path")
+            .withColumn("raw_cells", cells.split_cells(F.col("line")))
             .withColumn("cells", F.transform("places", lambda place: cells.null_if_missing(F.get("raw_cells", place))))
         )
         return cls(layout, names, headers, records)._judged()
@@ -82,93 +78,43 @@ class SectorFiles:
         value = self.value(name)
         return (value if name in self.layout.declared_types else cells.cast_cell(value, cell_type)).alias(name)
 
-    def staged(self, by: str = "target_table", keep: Collection[str] = ()) -> SectorFiles:
-        """The same files with their values parsed once and stored by table, without the cells' text.
+    @contextmanager
+    def staged(self, by: str = "target_table", keep: Collection[str] = ()) -> Iterator[SectorFiles]:
+        """For the length of a block, the same files parsed once and stored by table, without the records' text.
 
         Judging, typing and writing then all see the same data even if files change meanwhile, and each
         reads only the columns and the table that it needs.
         """
         columns = ["path", "fault", *keep, *map(self._value_column, self.names), by]
-        return replace(self, records=stage(self.records.select(*columns), by))
-
-    def validate(self) -> tuple[SectorFiles, DataFrame]:
-        """The files without any fault, and each file's ``status`` with its ``records`` and ``bad_records``."""
-        counts = self.records.groupBy("path").agg(F.count("*").alias("records"), F.count("fault").alias("bad_records"))
-        status = F.when(F.col("bad_header"), "bad_header").when(F.col("bad_records") > 0, "bad_records").otherwise("loaded")
-        verdicts = checkpoint(
-            self.headers.join(counts, "path", "left").withColumns(
-                {
-                    "status": status,
-                    "records": F.zeroifnull("records"),
-                    "bad_records": F.when(~F.col("bad_header"), F.zeroifnull("bad_records")),
-                }
-            )
-        )
-        is_good = F.col("status") == "loaded"
-        failed = broadcast_if_small(verdicts.where(~is_good).select("path"))
-        good = replace(self, headers=verdicts.where(is_good), records=self.records.join(failed, "path", "left_anti"))
-        return good, verdicts.select("path", "target_table", "status", "records", "bad_records")
-
-    def column_types(self, by: str = "target_table", unread: Collection[str] = ()) -> DataFrame:
-        """The type of each table's columns: the declared one, or else the narrowest that all cells fit.
-
-        A column without filled cells is a double. The ``unread`` columns count as having none.
-        """
-        declared_type = self.layout.declared_type(F.col("kind"), F.col("column_name"))
-        columns = (
-            self.headers.withColumn("column_name", F.explode("columns"))
-            .groupBy(by, "column_name", declared_type.alias("declared_type"))
-            .agg(F.count("*").alias("file_count"))
-        )
-        names = [name for name in self.names if name not in unread]
-        # Of a declared column it only matters which cells are filled.
-        texts = [
-            F.when(self.value(name).isNotNull(), "") if name in self.layout.declared_types else self.value(name) for name in names
-        ]
-        cell = F.col("col").cast("string")
-        seen = (
-            self.records.select(by, F.posexplode(F.array(*texts)))
-            .where(cell.isNotNull())
-            .groupBy(by, "pos")
-            .agg(F.count("*").alias("filled_cells"), cells.common_type(cell).alias("common_type"))
-            .withColumn("column_name", F.get(F.lit(names), "pos"))
-        )
-        return columns.join(seen, [by, "column_name"], "left").select(
-            by,
-            "column_name",
-            F.coalesce("declared_type", "common_type", F.lit("double")).alias("data_type"),
-            F.isnotnull("declared_type").alias("declared"),
-            "file_count",
-            F.zeroifnull("filled_cells").alias("filled_cells"),
-        )
-
-    def typed_tables(self, by: str = "target_table", origin: Mapping[str, Column] | None = None) -> dict[str, DataFrame]:
-        """The records as one typed DataFrame per table, with ``_source_file`` and any ``origin`` columns."""
-        origin = {"_source_file": source_file(), **(origin or {})}
-        types = self.column_types(by, unread={*self.layout.declared_types, *LABEL_COLUMNS})
-        stored_column, columns = cache(self.stored_column), defaultdict(list)
-        for table, name, data_type in sorted(types.select(by, "column_name", "data_type").collect()):
-            own = columns[table]
-            if name not in origin:
-                own.append(stored_column(name, "string" if name in LABEL_COLUMNS else data_type))
-        added = [value.alias(name) for name, value in origin.items()]
-        return {table: self.records.where(F.col(by) == table).select(*own, *added) for table, own in columns.items()}
+        with stage(self.records.select(*columns), by) as records:
+            yield replace(self, records=records)
 
     def _value_column(self, name: str) -> str:
-        """Headers come from the data and may be anything, so the records' columns go by number."""
         return f"value_{self.names.index(name)}"
 
     def _judged(self) -> SectorFiles:
-        declared = {name: cell_type for name, cell_type in self.layout.declared_types.items() if name in self.names}
-        texts = {name: self.cell(name) for name in self.names}
-        values = texts | {name: cells.parse_cell(texts[name], cell_type) for name, cell_type in declared.items()}
-        unfit = F.lit(False)
-        for name in declared:
-            unfit |= texts[name].isNotNull() & self.value(name).isNull()
+        values, unfit = {}, F.lit(False)
+        for name in self.names:
+            value = cell = self.cell(name)
+            if cell_type := self.layout.declared_types.get(name):
+                value = cells.parse_cell(cell, cell_type)
+                unfit |= cell.isNotNull() & self.value(name).isNull()
+            values[self._value_column(name)] = value
         fault = (
             F.when(F.col("bad_header"), "bad_header")
             .when(F.size("raw_cells") > F.size("columns"), "extra_fields")
             .when(unfit, "bad_type")
         )
-        records = self.records.withColumns({self._value_column(name): value for name, value in values.items()})
-        return replace(self, records=records.withColumn("fault", fault))
+        return replace(self, records=self.records.withColumns(values).withColumn("fault", fault))
+
+
+def _read_headers(lines: DataFrame, layout: SectorLayout) -> DataFrame:
+    headers = checkpoint(
+        layout.route(lines.where(F.col("line_no") == 1))
+        .withColumn("columns", F.transform(cells.split_cells(F.col("line")), cells.clean_header))
+        .withColumn("bad_header", F.size(F.array_distinct("columns")) < F.size("columns"))
+        .drop("line_no", "line")
+        .hint("rebalance")
+    )
+    # Filtered any earlier, the optimizer would repeat the routing of the path for every record joined to it.
+    return headers.where(F.col("kind").isin(*layout.kinds))

@@ -7,12 +7,14 @@ A file covers a box around one country, whose code starts the file's name.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.periods import in_years
 from airledger.functions.values import filled
+from airledger.operators.joins import lookup
 from airledger.operators.keyed import merge_partitions
+from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
 TABLE = "weather_cells"
@@ -20,7 +22,11 @@ TABLE = "weather_cells"
 # The variables of a weather file, and their column names: kelvin, and metres a day.
 VARIABLES = {"t2m": "temperature_2m", "tp": "total_precipitation"}
 
-CELL_KEY = ("country", "time", "latitude", "longitude")
+AXES = ("latitude", "longitude")
+
+# A grid fills one time step of a box, and a cell is one point of that.
+_STEP = ("country", "time")
+CELL_KEY = (*_STEP, *AXES)
 
 
 @dataclass(frozen=True)
@@ -54,27 +60,37 @@ def flatten(grids: DataFrame, carry: Sequence[Column | str], variables: Sequence
 
     def unnest(rows: DataFrame, axis: str) -> DataFrame:
         rows = rows.select("*", F.posexplode(axis)).where(F.isnotnull("col") & ~F.isnan("col"))
-        # Adding 0 turns -0.0 into 0.0, so that a coordinate has one spelling.
-        elements = {axis: F.col("col") + 0.0, **{name: F.get(name, "pos") for name in variables}}
+        elements = {axis: _unsigned_zero(F.col("col")), **{name: F.get(name, "pos") for name in variables}}
         return rows.withColumns(elements).drop("pos", "col")
 
-    cells = unnest(unnest(grids.select(*carry, "latitude", "longitude", *variables), "latitude"), "longitude")
+    cells = unnest(unnest(grids.select(*carry, *AXES, *variables), "latitude"), "longitude")
     return cells.withColumns({VARIABLES[name]: F.nanvl(name, F.lit(None)) for name in variables}).drop(*variables)
 
 
-def _greatest_values(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key. Taking each variable's greatest value makes the order of deliveries irrelevant."""
-    return cells.groupBy(*keys).agg(*(F.max(name).alias(name) for name in cells.columns if name not in keys))
+def country_cells(grids: DataFrame) -> DataFrame:
+    """One row per country box, date and cell, with each variable's greatest delivered value, if any.
 
+    Cells outnumber grids by far, and few can collide: those of grids that share a box and date, or
+    that repeat a coordinate. Only these are shuffled and merged. All others are simply unpacked.
+    """
+    grids = _by_box_and_date(grids)
+    shared = grids.groupBy(*_STEP).count().where(F.col("count") > 1)
+    grids = lookup(grids, shared, _STEP)
+    may_collide = F.isnotnull("count") | _repeats_a_coordinate("latitude") | _repeats_a_coordinate("longitude")
+    merged = _greatest_values(flatten(grids.where(may_collide), _STEP), CELL_KEY)
+    return flatten(grids.where(~may_collide), _STEP).unionByName(merged)
 
-def _delivered_cells(grids: DataFrame) -> DataFrame:
-    country = F.substring_index("file_name", "_", 1).alias("country")
-    return flatten(grids.where(filled("file_name", "time")), [country, F.to_date("time").alias("time")])
 
+def open_cells(spark: SparkSession, location: str, distinct: bool = True) -> DataFrame:
+    """A folder's weather cells: those of its loaded table if it has one, and else those of its grids.
 
-def country_cells(grids: DataFrame) -> DataFrame:
-    """One row per country box, date and cell, cells without values included."""
-    return _greatest_values(_delivered_cells(grids), CELL_KEY)
+    A reader that does not mind repeated cells can turn ``distinct`` off and save their merging.
+    """
+    warehouse = Warehouse(spark, location)
+    if warehouse.has(TABLE):
+        return warehouse.read(TABLE).drop("id", "year")
+    grids = RawTables.open(spark, location)["weather_grids"]
+    return country_cells(grids) if distinct else flatten(_by_box_and_date(grids), _STEP)
 
 
 def subset(grids: DataFrame, request: GridRequest) -> DataFrame:
@@ -88,7 +104,7 @@ def subset(grids: DataFrame, request: GridRequest) -> DataFrame:
     )
     cells = flatten(grids, ["file_name", "time"], request.variables)
     cells = cells.where(request.has_latitude(F.col("latitude")) & request.has_longitude(F.col("longitude")))
-    return _greatest_values(cells, ["file_name", "time", "latitude", "longitude"])
+    return _greatest_values(cells, ["file_name", "time", *AXES])
 
 
 def load_weather_grid(grids: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -99,8 +115,30 @@ def load_weather_grid(grids: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
 
     def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        cells = _greatest_values(stored.drop("id").unionByName(delivered), [*CELL_KEY, "year"])
-        return cells.select(F.concat_ws("_", *CELL_KEY).alias("id"), "*")
+        return _with_id(_greatest_values(stored.unionByName(delivered).drop("id"), [*CELL_KEY, "year"]))
 
-    delivered = _delivered_cells(grids).withColumn("year", F.year("time"))
+    delivered = _with_id(country_cells(grids)).withColumn("year", F.year("time"))
     return merge_partitions(warehouse, TABLE, delivered, "year", combine).drop("year")
+
+
+def _by_box_and_date(grids: DataFrame) -> DataFrame:
+    step = {"country": F.substring_index("file_name", "_", 1), "time": F.to_date("time")}
+    return grids.where(filled("file_name", "time")).withColumns(step)
+
+
+def _with_id(cells: DataFrame) -> DataFrame:
+    return cells.select(F.concat_ws("_", *CELL_KEY).alias("id"), "*")
+
+
+def _repeats_a_coordinate(axis: str) -> Column:
+    return F.size(F.array_distinct(F.transform(axis, _unsigned_zero))) < F.size(axis)
+
+
+def _unsigned_zero(degrees: Column) -> Column:
+    """Adding 0 turns -0.0 into 0.0, so that a coordinate has one spelling."""
+    return degrees + 0.0
+
+
+def _greatest_values(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key. Taking each variable's greatest value makes the order of deliveries irrelevant."""
+    return cells.groupBy(*keys).agg(*(F.max(name).alias(name) for name in cells.columns if name not in keys))

@@ -1,21 +1,15 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.values import filled
-from airledger.operators import ROWS_PER_TASK
-from airledger.operators.frames import stack
 from airledger.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 64
-_MAX_CELLS_PER_KEY = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -47,62 +41,3 @@ def with_group_values(rows: DataFrame, by: Sequence[str], **aggregates: Column)
     rows = checkpoint(rows)
     groups = rows.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
     return lookup(rows, groups, by)
-
-
-def join_sizes(inputs: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """What left-joining the others to the first input would do to each of its keys.
-
-    ``counts`` has the key's rows in each input, and ``joined_rows`` those in the result.
-    """
-    tagged = stack(rows.select(*keys, F.lit(index).alias("_input")) for index, rows in enumerate(inputs))
-    counts = F.array(*(F.count_if(F.col("_input") == index) for index in range(len(inputs))))
-    in_result = F.signum(F.col("counts")[0])
-    product = F.aggregate("counts", in_result, lambda rows, count: rows * F.greatest(count, F.lit(1)))
-    sizes = tagged.groupBy(*keys).agg(counts.alias("counts"))
-    return sizes.withColumn("joined_rows", product)
-
-
-def multiplying_join(
-    rows: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Left-join several tables in which the key repeats, giving every combination of matches.
-
-    Adaptive execution looks at input sizes and misses keys whose few rows multiply into very many.
-    So the result is sized first. Each input's rows of an oversized key are dealt into slices, and
-    every combination of slices, a cell, is joined on its own (Afrati and Ullman, "Optimizing Joins
-    in a Map-Reduce Environment", 2010). Each input is still shuffled only once for the join.
-    """
-    inputs = [rows, *(other.where(filled(*keys)) for other in others)]
-    size = F.col("joined_rows")
-    exponent = F.log(F.least(size / rows_per_task, F.lit(_MAX_CELLS_PER_KEY))) / F.log(size)
-    slices = F.transform("counts", lambda count: F.greatest(F.round(count**exponent), F.lit(1)).cast("bigint"))
-    # A hot key that the first input lacks gets no slices at all, which keeps its rows out of the shuffle.
-    slices = F.when(size > 0, slices).otherwise(F.lit([0] * len(inputs)))
-    oversized = join_sizes(inputs, keys).where(F.greatest(size, F.array_max("counts")) > rows_per_task)
-    oversized = checkpoint(oversized.select(F.struct(*keys).alias("_group"), slices.alias("_slices")))
-    if oversized.isEmpty():
-        return reduce(lambda joined, other: joined.join(other, list(keys), "left"), inputs)
-
-    oversized = broadcast_if_small(oversized)
-    joined, *cells = (_in_cells(table, index, len(inputs), oversized, keys) for index, table in enumerate(inputs))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = joined.repartition(partitions, *keys, "_cell")
-    for index, other in enumerate(cells, start=1):
-        joined = joined.join(other.drop("_slices").withColumn("_matched", F.lit(True)), [*keys, "_cell"], "left")
-        # An input is sliced only where it has matches, so an empty slice must not stand for "no match".
-        joined = joined.where(F.col("_matched") | (F.col("_slices")[index] == 1)).drop("_matched")
-    return joined.drop("_cell", "_slices")
-
-
-def _in_cells(rows: DataFrame, index: int, count: int, oversized: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row of input ``index`` a slice, and copy it to every cell that includes the slice."""
-    slices = [F.col("_slices")[position] for position in range(count)]
-    rows = rows.withColumn("_group", F.struct(*keys)).join(oversized, "_group", "left").drop("_group")
-    rows = rows.withColumn("_slices", F.coalesce("_slices", F.lit([1] * count))).where(slices[index] > 0)
-    # Only chance can part exact copies. The checkpoint keeps a retried task from dealing them anew.
-    rows = checkpoint(rows.withColumn("_slice", F.floor(F.rand(index) * slices[index])))
-    lower, higher = prod(slices[:index], start=F.lit(1)), prod(slices[index + 1 :], start=F.lit(1))
-    copy = F.col("_copy")
-    cell = (F.floor(copy / lower) * slices[index] + F.col("_slice")) * lower + copy % lower
-    copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), lower * higher - 1)))
-    return copies.withColumn("_cell", cell).drop("_copy", "_slice")

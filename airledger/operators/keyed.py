@@ -6,7 +6,7 @@ that a delivery falls in are read or rewritten, so their cost does not grow with
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.sources.warehouse import Warehouse
@@ -26,9 +26,10 @@ def keep_greatest(
     return winners.select(*columns, *([F.col("_count").alias(count_as)] if count_as else []))
 
 
-def in_partitions_of(delivery: DataFrame, partition_by: str) -> Column:
-    """A filter on the years or days that occur in a delivery, which a scan uses to skip the others."""
-    return F.col(partition_by).isin([row[0] for row in delivery.select(partition_by).distinct().collect()])
+def stored_beside(warehouse: Warehouse, table: str, delivery: DataFrame, partition_by: str) -> DataFrame:
+    """A table's rows in the years or days that occur in a delivery. Only the list of those is collected."""
+    values = delivery.select(partition_by).distinct().select(F.col(partition_by).cast("string")).collect()
+    return warehouse.read(table, {value for (value,) in values})
 
 
 def append_new_keys(
@@ -42,7 +43,7 @@ def append_new_keys(
     """Append one row for each delivered key that the table lacks. Doing it again adds nothing."""
     new = keep_greatest(delivery, keys, order)
     if warehouse.has(table):
-        stored = warehouse.read(table).where(in_partitions_of(delivery, partition_by))
+        stored = stored_beside(warehouse, table, delivery, partition_by)
         new = new.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*delivery.columns)
     return warehouse.append(table, new, partition_by)
 
@@ -54,12 +55,13 @@ def merge_partitions(
     partition_by: str,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Replace the partitions that a delivery falls in by ``combine(their stored rows, delivery)``."""
+    """Replace the partitions that a delivery falls in by ``combine(their stored rows, delivery)``.
+
+    An absent table is created from the delivery as it is.
+    """
     if warehouse.has(table):
-        stored = warehouse.read(table).where(in_partitions_of(delivery, partition_by))
-    else:
-        stored = delivery.limit(0)
-    return warehouse.replace_partitions(table, combine(stored, delivery), partition_by)
+        delivery = combine(stored_beside(warehouse, table, delivery, partition_by), delivery)
+    return warehouse.replace_partitions(table, delivery, partition_by)
 
 
 def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:

@@ -7,6 +7,7 @@ Clustering via Lightweight Coresets", 2018). The best start is then refined over
 one aggregation per pass.
 """
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.statistics import spread
-from airledger.functions.values import quoted
 from airledger.sources.scratch import checkpoint
 
 _STARTS = 100
@@ -27,55 +27,56 @@ _SETTLED = 0.002
 def cluster(rows: DataFrame, key: str, features: Sequence[str], k: int, seed: int = 0, draw: int = 256) -> DataFrame:
     """Add ``cluster_id``, ``cluster_size`` and the ``distance`` to the mean of the row's cluster.
 
-    The features, which must be filled, are replaced by their z-scores; a constant one by 0. There
+    The features must be filled. They count by their z-scores, and a constant one not at all. There
     are ``k`` non-empty clusters, or as many as there are distinct points. ``key`` names each row.
     """
-    points = _standardize(checkpoint(rows), features)
-    drawn, weights = _weighted_draw(points, key, features, draw, seed)
-    centres = _best_start(drawn, weights, k, np.random.default_rng(seed)) if len(drawn) else np.zeros((1, len(features)))
-    assigned_by, means, sizes = _refine(points, key, features, centres, k)
+    points = _with_point(checkpoint(rows), features)
+    drawn, weights = _weighted_draw(points, key, len(features), draw, seed)
+    if len(drawn):
+        start = _best_start(drawn, weights, k, np.random.default_rng(seed))
+        assigned_by, means, sizes = _refine(points, key, start, k)
+    else:
+        assigned_by, means, sizes = drawn, drawn, []
 
-    points = points.withColumn("cluster_id", _nearest(features, assigned_by))
-    return points.withColumns(
+    members = points.withColumn("cluster_id", _nearest(assigned_by))
+    return members.withColumns(
         {
             "cluster_size": F.get(F.lit(sizes).cast("array<bigint>"), "cluster_id"),
-            "distance": F.sqrt(F.get(_squared_distances(features, means), "cluster_id")),
+            "distance": F.sqrt(F.get(_squared_distances(means), "cluster_id")),
         }
-    )
+    ).drop("_point")
 
 
-def _standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def _with_point(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     means, deviations = rows.agg(F.array(*map(F.avg, features)), F.array(*map(spread, features))).first()
-    return rows.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, mean, deviation in zip(features, means, deviations)
-        }
-    )
+    scores = [
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, mean, deviation in zip(features, means, deviations)
+    ]
+    return rows.withColumn("_point", F.array(*scores))
 
 
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    def to(centre: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"pow({quoted(name)} - {value:.17e}, 2)" for name, value in zip(features, centre)))
+def _squared_distances(centres: np.ndarray) -> Column:
+    """The centres enter as one value instead of as numbers in the code, so passes need no new compilation."""
 
-    return F.array(*map(to, centres))
+    def to(centre: Column) -> Column:
+        squares = F.zip_with("_point", centre, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
+    return F.transform(F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>"), to)
 
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(features, centres)
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _weighted_draw(
-    points: DataFrame, key: str, features: Sequence[str], size: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_draw(points: DataFrame, key: str, dimensions: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``size`` points, favouring remote ones, and how many points each stands for."""
-    importance = 1 + _squared_distances(features, np.zeros((1, len(features))))[0] / len(features)
+    importance = 1 + _squared_distances(np.zeros((1, dimensions)))[0] / dimensions
     chance = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) + 1) / (1 << 52)
-    ranked = points.select(
-        key, F.array(*features).alias("point"), importance.alias("importance"), (importance / chance).alias("priority")
-    )
-    drawn = ranked.orderBy(F.desc("priority"), key).take(size + 1)
+    ranked = points.select(key, F.col("_point").alias("point"), importance.alias("importance"))
+    drawn = ranked.withColumn("priority", F.col("importance") / chance).orderBy(F.desc("priority"), key).take(size + 1)
     threshold = drawn.pop().priority if len(drawn) > size else 0.0
     return np.array([row.point for row in drawn]), np.array([max(1.0, threshold / row.importance) for row in drawn])
 
@@ -103,33 +104,29 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
     return np.unique(best, axis=0)
 
 
-def _refine(
-    points: DataFrame, key: str, features: Sequence[str], centres: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, list[int]]:
+def _refine(points: DataFrame, key: str, centres: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Lloyd's passes. Returns the centres that define the clusters, and the clusters' means and sizes."""
+    mean = F.array(*(F.avg(F.col("_point")[place]) for place in range(centres.shape[1]))).alias("mean")
     previous, sizes = None, []
     for _ in range(_MAX_PASSES):
-        nearest = _nearest(features, centres)
-        moved = F.lit(True) if previous is None else F.col("cluster_id") != _nearest(features, previous)
-        clusters = points.withColumn("cluster_id", nearest).groupBy("cluster_id").agg(
-            F.count("*").alias("size"), F.count_if(moved).alias("moved"), F.array(*map(F.avg, features)).alias("mean")
+        moved = F.lit(True) if previous is None else F.col("cluster_id") != _nearest(previous)
+        clusters = sorted(
+            points.withColumn("cluster_id", _nearest(centres))
+            .groupBy("cluster_id")
+            .agg(F.count("*").alias("size"), F.count_if(moved).alias("moved"), mean)
+            .collect()
         )
-        clusters = sorted(clusters.collect())
-        if not clusters:
-            return centres, centres, []
         if sum(row.moved for row in clusters) <= _SETTLED * sum(sizes):
-            break
+            return previous, centres, sizes
         previous, sizes = centres[[row.cluster_id for row in clusters]], [row.size for row in clusters]
         centres = np.array([row.mean for row in clusters])
-        if len(centres) < k and (remote := _farthest(points, key, features, centres)):
+        if len(centres) < k and (remote := _farthest(points, key, centres)):
             previous, centres = None, np.vstack([centres, remote])
-    else:
-        raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
-    return previous, centres, sizes
+    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
-def _farthest(points: DataFrame, key: str, features: Sequence[str], centres: np.ndarray) -> list[float] | None:
+def _farthest(points: DataFrame, key: str, centres: np.ndarray) -> list[float] | None:
     """The point to found a missing cluster on; none if every point lies on a centre."""
-    gap = F.array_min(_squared_distances(features, centres))
-    remote = points.where(gap > 1e-20).orderBy(gap.desc(), key).select(F.array(*features)).first()
+    gap = F.array_min(_squared_distances(centres))
+    remote = points.where(gap > 1e-20).orderBy(gap.desc(), key).select("_point").first()
     return remote and remote[0]

@@ -1,6 +1,6 @@
 """Exact ranks, percentiles and top lists within groups of any size.
 
-A window sorts each group in one task. Once the input outgrows a task, its values are instead cut
+A window sorts each group in one task. Once a group outgrows a task, the values are instead cut
 into bands of about equal size. Bands are sorted independently, and a table of band sizes says how
 many rows lie before each. The cut points only spread the work; results do not depend on them.
 
@@ -39,8 +39,8 @@ def with_ranks(
     """
     # Each rank column holds the value to rank by until the rank takes its place.
     rows = checkpoint(rows.withColumns(dict(orders)).withColumn("_row", F.monotonically_increasing_id()))
-    row_count = rows.count()
-    if row_count <= rows_per_task:
+    row_count, largest_group = _sizes(rows, by)
+    if largest_group <= rows_per_task:
         ranks = {name: F.rank().over(Window.partitionBy(*by).orderBy(name)) for name in orders}
         return rows.withColumns(ranks).drop("_row")
 
@@ -68,8 +68,8 @@ def with_percentiles(
     Null values are ignored. Without group keys the percentile is taken over all rows.
     """
     result = rows = checkpoint(rows)
-    row_count = rows.count()
-    if row_count <= rows_per_task:
+    row_count, largest_group = _sizes(rows, by)
+    if largest_group <= rows_per_task:
         tables = [rows.groupBy(*by).agg(*(F.percentile(*wanted).alias(name) for name, wanted in percentiles.items()))]
     else:
         cuts_per_row = _band_count(row_count, rows_per_task) / row_count
@@ -103,6 +103,11 @@ def _banded_percentile(
     return values.groupBy(*by).agg((low + F.max(position % 1) * (high - low)).alias(name))
 
 
+def _sizes(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """The number of rows in all, and in the largest group."""
+    return rows.groupBy(*by).count().agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+
+
 def _band_count(row_count: int, rows_per_task: int) -> int:
     return min(ceil(row_count / rows_per_task), _MAX_BANDS)
 

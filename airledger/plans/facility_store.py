@@ -4,6 +4,7 @@ A report is a facility's figure for one gas and period. The table is split by th
 period starts in. That year follows from a report's key, so a delivery touches only its own years.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from airledger.functions.periods import emission_year, in_years
 from airledger.functions.values import filled
+from airledger.ingest.sector_files import RELEASE, load_release
 from airledger.operators.frames import side_by_side, stack
-from airledger.operators.keyed import append_new_keys, in_partitions_of, keep_greatest, upsert
+from airledger.operators.keyed import append_new_keys, keep_greatest, stored_beside, upsert
+from airledger.sources.landing import LandingZone
+from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
 REPORTS = "facility_reports"
@@ -36,22 +40,19 @@ def current_reports(sources: DataFrame, count_as: str | None = None) -> DataFram
     return with_year(keep_greatest(sources.where(filled(*KEY)), KEY, PRECEDENCE, count_as))
 
 
-def store_current(sources: DataFrame, warehouse: Warehouse, table: str = REPORTS, count_as: str | None = None) -> DataFrame:
+def store_current(
+    sources: DataFrame, warehouse: Warehouse, table: str = REPORTS, count_as: str | None = None
+) -> DataFrame:
     """Replace a table with the current reports, and ``<table>_unkeyed`` with the rows that have no key."""
-    current, _ = side_by_side(
-        warehouse.spark,
-        [
-            partial(warehouse.replace, table, current_reports(sources, count_as), YEAR),
-            partial(_set_aside, sources, warehouse, table),
-        ],
-    )
-    return current
+    store = partial(warehouse.replace, table, current_reports(sources, count_as), YEAR)
+    return _setting_aside(sources, warehouse, table, store)
 
 
 def append_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the delivered reports whose key is new. Stored rows never change, so a rerun adds nothing."""
-    _set_aside(delivery, warehouse, "facility_delivery")
-    return append_new_keys(warehouse, REPORTS, with_year(delivery.where(filled(*KEY))), KEY, YEAR, PRECEDENCE)
+    keyed = with_year(delivery.where(filled(*KEY)))
+    append = partial(append_new_keys, warehouse, REPORTS, keyed, KEY, YEAR, PRECEDENCE)
+    return _setting_aside(delivery, warehouse, "facility_delivery", append)
 
 
 def merge_release(release: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -60,21 +61,33 @@ def merge_release(release: DataFrame, warehouse: Warehouse) -> DataFrame:
     A new key is ``inserted``. A known one is ``updated`` unless the release has an older version of
     it, which is ``stale``. Reports that the release does not mention are ``kept``.
     """
-    _set_aside(release, warehouse, "facility_release")
     incoming = current_reports(release)
-    stored = warehouse.read(REPORTS).where(in_partitions_of(with_year(release), YEAR))
+    stored = stored_beside(warehouse, REPORTS, with_year(release), YEAR)
     # Inside a struct a null date compares as the least, and the struct is null only without a match.
-    version = F.struct("modified_date")
-    action = (
-        F.when(F.isnull("stored_version"), "inserted").when(version < F.col("stored_version"), "stale").otherwise("updated")
-    )
+    version, stored_version = F.struct("modified_date"), F.col("stored_version")
+    action = F.when(stored_version.isNull(), "inserted").when(version < stored_version, "stale").otherwise("updated")
     compared = incoming.join(stored.select(*KEY, version.alias("stored_version")), KEY, "left")
-    changes = warehouse.replace(RELEASE_CHANGES, compared.select(*incoming.columns, action.alias("action")))
+    record = partial(warehouse.replace, RELEASE_CHANGES, compared.select(*incoming.columns, action.alias("action")))
+    changes = _setting_aside(release, warehouse, RELEASE, record)
 
     merged = upsert(warehouse, REPORTS, changes.where(F.col("action") != "stale").drop("action"), KEY, YEAR)
     return merged.join(changes.select(*KEY, "action"), KEY, "left").fillna({"action": "kept"})
 
 
+def merge_landed_release(zone: LandingZone, warehouse: Warehouse, raw: RawTables) -> DataFrame:
+    """Merge the good facility files of a landing zone, and report on every file.
+
+    A warehouse without the keyed table first gets it from the raw facility rows.
+    """
+
+    def ensure_table() -> None:
+        if not warehouse.has(REPORTS):
+            store_current(raw["sector_sources"], warehouse)
+
+    _, release = side_by_side(warehouse.spark, [ensure_table, partial(load_release, zone, warehouse)])
+    return merge_release(release, warehouse)
+
+
 def cleaned_rows(sources: DataFrame) -> DataFrame:
     """The distinct facility rows that have a country, a gas, a period and a quantity."""
     return with_year(_complete(sources).distinct())
@@ -118,5 +131,7 @@ def _complete(sources: DataFrame) -> DataFrame:
     return sources.where(filled("iso3_country", "gas", "start_time", "emissions_quantity"))
 
 
-def _set_aside(sources: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.replace(f"{name}_unkeyed", sources.where(~filled(*KEY)))
+def _setting_aside(sources: DataFrame, warehouse: Warehouse, name: str, write: Callable[[], DataFrame]) -> DataFrame:
+    """Run a write of the keyed rows while the others go to ``<name>_unkeyed``."""
+    set_aside = partial(warehouse.replace, f"{name}_unkeyed", sources.where(~filled(*KEY)))
+    return side_by_side(warehouse.spark, [write, set_aside])[0]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from airledger.functions.periods import emission_year
 from airledger.functions.values import filled
 from airledger.operators.frames import stack
-from airledger.operators.joins import lookup, multiplying_join
+from airledger.operators.joins import lookup
+from airledger.operators.products import multiplying_join
 from airledger.plans import staging
 from airledger.quality.checks import require_key
 from airledger.sources.schemas import FACILITY_SECTORS, SECTORS

@@ -2,6 +2,7 @@
 
 ``data_dir`` holds the raw tables, as ``<name>.parquet`` or as a warehouse that the loaders filled.
 Tables are written under ``warehouse_dir``, by default a new folder inside ``spark.checkpoint.dir``.
+With ``facility_tonnes`` a sector's view gains the sum that counts each facility's emissions once.
 """
 
 from collections.abc import Collection, Mapping
@@ -9,7 +10,6 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions.units import WARMING_POTENTIALS
-from airledger.ingest import sector_files
 from airledger.ingest.layout import SectorLayout
 from airledger.plans import build, facility_store, facts, normalize, staging, star
 from airledger.sources.landing import LandingZone
@@ -21,6 +21,14 @@ def _staging_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return staging.publish_view(name, staging.MODELS[name](RawTables.open(spark, data_dir)))
 
 
+def _facility_view(spark: SparkSession, data_dir: str, sector: str, facility_tonnes: bool) -> DataFrame:
+    raw = RawTables.open(spark, data_dir)
+    model = staging.SECTOR_MODELS[sector](raw)
+    if facility_tonnes:
+        model = staging.with_facility_tonnes(model, raw, sector)
+    return staging.publish_view(f"stg_{sector}", model)
+
+
 def stg_national_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of national CO2 totals that have a year, a country and a value."""
     return _staging_view(spark, data_dir, "stg_national_totals")
@@ -46,19 +54,19 @@ def stg_agriculture(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staging_view(spark, data_dir, "stg_agriculture")
 
 
-def stg_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_power(spark: SparkSession, data_dir: str, facility_tonnes: bool = False) -> DataFrame:
     """Publish the view of the power inventory with its plant and owner counts."""
-    return _staging_view(spark, data_dir, "stg_power")
+    return _facility_view(spark, data_dir, "power", facility_tonnes)
 
 
-def stg_transportation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_transportation(spark: SparkSession, data_dir: str, facility_tonnes: bool = False) -> DataFrame:
     """Publish the view of the transport inventory with its facility and operator counts."""
-    return _staging_view(spark, data_dir, "stg_transportation")
+    return _facility_view(spark, data_dir, "transportation", facility_tonnes)
 
 
-def stg_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_waste(spark: SparkSession, data_dir: str, facility_tonnes: bool = False) -> DataFrame:
     """Publish the view of the waste inventory with its facility counts and capacity."""
-    return _staging_view(spark, data_dir, "stg_waste")
+    return _facility_view(spark, data_dir, "waste", facility_tonnes)
 
 
 def fct_emissions_by_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -139,14 +147,8 @@ def upsert_release(
     A warehouse without that table first gets it from the raw facility rows. The release is looked for
     in ``data_dir`` unless ``landing_dir`` is given.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.has(facility_store.REPORTS):
-        facility_store.store_current(RawTables.open(spark, data_dir)["sector_sources"], warehouse)
-    # The release is loaded apart, so that it does not take the place of the warehouse's raw tables.
-    release = sector_files.load_facility_rows(
-        LandingZone.open(spark, landing_dir or data_dir), Warehouse(spark, warehouse.folder / "release")
-    )
-    merged = facility_store.merge_release(release, warehouse)
+    raw, zone = RawTables.open(spark, data_dir), LandingZone.open(spark, landing_dir or data_dir)
+    merged = facility_store.merge_landed_release(zone, Warehouse(spark, warehouse_dir), raw)
     return merged.select(*facility_store.KEY, "emissions_quantity", "modified_date", "action")
 
 

@@ -7,7 +7,7 @@ names suggest, and stay so because reports depend on them:
 * ``sources_emission_tonnes`` of waste is a sum of capacity;
 * ``operator_count`` of transportation counts facility names.
 
-``facility_coverage`` and ``owner_attributed_emissions`` give the sums that count each tonne once.
+:func:`with_facility_tonnes` adds the sum that counts each tonne once, under a name of its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -100,6 +100,12 @@ MODELS = {
 }
 
 
+def with_facility_tonnes(model: DataFrame, raw: RawTables, sector: str) -> DataFrame:
+    """Add ``facility_emission_tonnes`` to a sector's model: the plain sum of its facilities' emissions."""
+    tonnes = F.sum("emissions_quantity").alias("facility_emission_tonnes")
+    return lookup(model, _facility_rows(raw, sector).groupBy(*_FIGURE).agg(tonnes), _FIGURE)
+
+
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make the rows available to SQL in this session under a name, and return that view."""
     rows.createOrReplaceTempView(name)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from airledger.functions.periods import emission_year, month_start
 from airledger.functions.values import filled, folded
 from airledger.ingest.weather import VARIABLES, flatten
-from airledger.operators.joins import join_sizes, lookup, with_group_values
+from airledger.operators.joins import lookup, with_group_values
+from airledger.operators.products import join_sizes
 from airledger.plans import facts
 from airledger.sources.schemas import FACILITY_SECTORS
 from airledger.sources.tables import RawTables

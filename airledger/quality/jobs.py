@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.ingest.layout import SectorLayout
 from airledger.ingest.sector_records import SectorFiles
-from airledger.quality import audits, checks, landed
+from airledger.quality import audits, checks, landed, sensors
 from airledger.sources.landing import LandingZone
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
@@ -73,3 +73,8 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each weather file's time span, absent months, repeats and empty cells."""
     return audits.weather_files(RawTables.open(spark, data_dir)["weather_grids"])
+
+
+def sensor_outages(spark: SparkSession, data_dir: str, min_minutes: float = 60) -> DataFrame:
+    """List the spans in which a sensor fell silent, during which its hourly figures cannot be trusted."""
+    return sensors.outages(RawTables.open(spark, data_dir)["sensor_readings"], min_minutes)

@@ -1,7 +1,6 @@
 """Holding landed sector files to their expected layout, record by record and column by column."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,8 @@ from airledger.functions.cells import parse_cell
 from airledger.functions.values import mapped
 from airledger.ingest.layout import MEASURE_COLUMNS, USUAL_COLUMNS, is_rating
 from airledger.ingest.sector_records import SectorFiles
-from airledger.operators.frames import side_by_side, stack
+from airledger.ingest.sector_validation import Validation
+from airledger.operators.frames import stack
 from airledger.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantined_records"
@@ -27,18 +27,20 @@ def enforce_schema(files: SectorFiles, warehouse: Warehouse) -> DataFrame:
     rejected = F.isnotnull("fault")
     records = files.records.withColumn("fault", F.coalesce("fault", F.when(lacks_key, "missing_key")))
     records = records.withColumn("delivered", F.when(rejected, F.struct("columns", F.col("raw_cells").alias("cells"))))
-    files = replace(files, records=records).staged("kind", keep=["line_no", "delivered"])
 
-    valid = replace(files, headers=files.headers.where(~F.col("bad_header")), records=files.records.where(~rejected))
-    typed = valid.typed_tables("kind", {"_path": F.col("path"), "_line_no": F.col("line_no")})
-    tables = {
-        QUARANTINE: files.records.where(rejected).select("path", "line_no", F.col("fault").alias("reason"), "delivered.*"),
-        **{f"valid_{kind}": rows for kind, rows in typed.items()},
-    }
-    quarantine, *accepted = side_by_side(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])
+    with replace(files, records=records).staged("kind", keep=["line_no", "delivered"]) as staged:
+        valid = Validation.of(replace(staged, records=staged.records.where(~rejected)))
+        typed = valid.typed_tables("kind", {"_path": F.col("path"), "_line_no": F.col("line_no")})
+        tables = {f"valid_{kind}": rows for kind, rows in typed.items()}
+        # A kind that no file supplies any more must not keep the records of an earlier run.
+        stale = {f"valid_{kind}" for kind in files.layout.kinds} - tables.keys()
+        tables |= {name: warehouse.read(name).limit(0) for name in stale if warehouse.has(name)}
+        reason = F.col("fault").alias("reason")
+        tables[QUARANTINE] = staged.records.where(rejected).select("path", "line_no", reason, "delivered.*")
+        written = warehouse.replace_all(tables)
 
-    outcomes = [quarantine.select("path", F.col("reason").alias("outcome"))]
-    outcomes += [rows.select(F.col("_path").alias("path"), F.lit("valid").alias("outcome")) for rows in accepted]
+    outcomes = [written.pop(QUARANTINE).selectExpr("path", "reason AS outcome")]
+    outcomes += [rows.selectExpr("_path AS path", "'valid' AS outcome") for rows in written.values()]
     return stack(outcomes).groupBy("path", "outcome").agg(F.count("*").alias("record_count"))
 
 

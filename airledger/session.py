@@ -9,6 +9,8 @@ SETTINGS = {
     # Joins count on adaptive execution to broadcast sides that prove small and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpoints leave the shared folder once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job here has more generated classes than the default cache holds, and a stream reuses them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,8 +31,8 @@ class Folder:
         """Whether the entry exists; without a name, whether the folder itself does."""
         return self._fs.exists(self._new_path(self / name))
 
-    def entries(self, name: str) -> list[str]:
-        """The names directly inside a subfolder."""
+    def entries(self, name: str = "") -> list[str]:
+        """The names directly inside a subfolder, or inside the folder itself."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._new_path(self / name)))
 
     def read_text(self, name: str) -> str:
@@ -51,3 +53,14 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self / name)
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Make a subfolder under a new, random name, and remove that subfolder when the block ends."""
+        location = self / f"{label}-{uuid4().hex}"
+        made = self._new_path(location)
+        self._fs.mkdirs(made)
+        try:
+            yield location
+        finally:
+            self._fs.delete(made, True)

@@ -1,11 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.sources.folders import escape_glob
+from airledger.sources.folders import Folder, escape_glob
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -34,8 +36,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Like :func:`checkpoint`, for readers that each want only some columns or one partition."""
-    folder = fresh_folder(rows.sparkSession, "stage")
-    rows.write.partitionBy(partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+@contextmanager
+def stage(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """Like :func:`checkpoint`, for large data whose readers each want only some columns or one partition.
+
+    The copy is gone once the block ends, so whatever is made of it must be written by then.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).temporary("stage") as folder:
+        rows.write.partitionBy(partition_by).parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))

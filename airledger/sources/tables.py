@@ -43,11 +43,14 @@ class RawTables:
         """The same tables, except for the given ones."""
         return RawTables(lambda name: tables[name] if name in tables else self[name])
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        """An input table, also given by ``raw[name]``. Raises ``FileNotFoundError`` if there is none."""
         if name not in self._tables:
             self._tables[name] = conform(self._read(name), SCHEMAS[name])
         return self._tables[name]
 
+    __getitem__ = table
+
     def sector(self, kind: str, *sectors: str) -> DataFrame:
         """The rows of the given sectors in the sector table of one kind."""
         return self[f"sector_{kind}"].where(F.col("sector").isin(*sectors))

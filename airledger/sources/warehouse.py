@@ -7,27 +7,36 @@ a new folder, and one small numbered file then says which folders make up the ta
     <table>/_write=<id>/[<column>=<value>/]*.parquet
     <table>/_published/<number>.json
 
-Readers see a write completely or not at all. Nothing is overwritten or deleted, and a table has
-one writer at a time.
+Readers see a write completely or not at all, and a table has one writer at a time. Nothing is
+overwritten or deleted; :meth:`Warehouse.unused_folders` tells an operator what may be cleared.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airledger.functions.values import quoted
+from airledger.operators.frames import side_by_side
 from airledger.sources.folders import Folder, escape_glob
 from airledger.sources.scratch import fresh_folder
 
 Check = Callable[[DataFrame], None]
 
+# Turns the folders of a write into all the folders that the table has afterwards.
+_Arrange = Callable[[list[str]], list[str]]
+
+# What Spark calls the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -70,9 +79,22 @@ class Warehouse:
             raise FileNotFoundError(f"No table {table} in {self.folder.location}")
         return Publication(**json.loads(self.folder.read_text(_publication_file(table, number))))
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        return self._scan(table, self.publication(table))
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        return list(filter(self.has, self.folder.entries())) if self.folder.has() else []
+
+    def unused_folders(self, table: str) -> list[str]:
+        """The writes that were superseded or never published. Only readers and writers still running need them."""
+        used = {folder.split("/")[0] for folder in self.publication(table).folders}
+        writes = [name for name in self.folder.entries(table) if name.startswith("_write=")]
+        return [self.folder / f"{table}/{name}" for name in writes if name not in used]
+
+    def read(self, table: str, partitions: Collection[str | None] | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        Given the values of some ``partitions`` as text, the others are not even listed.
+        """
+        return self._scan(table, self.publication(table), partitions)
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: str | None = None, check: Check | None = None
@@ -80,6 +102,11 @@ class Warehouse:
         """Replace the table in full. ``check`` sees the written rows and may raise to withhold them."""
         return self._write(table, rows, partition_by, lambda written: written, check)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side. Each is published on its own."""
+        written = side_by_side(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
+        return dict(zip(tables, written))
+
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows, matched by column name, creating the table on first use."""
         rows, stored = self._fit_to_table(table, rows, partition_by)
@@ -90,8 +117,8 @@ class Warehouse:
         rows, stored = self._fit_to_table(table, rows, partition_by)
 
         def swap(written: list[str]) -> list[str]:
-            replaced = {folder.split("/")[-1] for folder in written}
-            return [folder for folder in stored if folder.split("/")[-1] not in replaced] + written
+            replaced = set(map(_partition_of, written))
+            return [folder for folder in stored if _partition_of(folder) not in replaced] + written
 
         return self._write(table, rows, partition_by, swap)
 
@@ -101,18 +128,15 @@ class Warehouse:
         rows = self._scan(table, current).hint("rebalance", *filter(None, [current.partition_by]))
         return self.for_run(current.run_id)._publish(table, rows, current.partition_by, lambda written: written)
 
-    def _write(self, table: str, rows: DataFrame, partition_by, arrange, check: Check | None = None) -> DataFrame:
+    def _write(
+        self, table: str, rows: DataFrame, partition_by: str | None, arrange: _Arrange, check: Check | None = None
+    ) -> DataFrame:
         if self.is_done(table):
             return self.read(table)
         return self._publish(table, rows, partition_by, arrange, check)
 
     def _publish(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: str | None,
-        arrange: Callable[[list[str]], list[str]],
-        check: Check | None = None,
+        self, table: str, rows: DataFrame, partition_by: str | None, arrange: _Arrange, check: Check | None = None
     ) -> DataFrame:
         """Write the rows, let ``arrange`` turn their folders into the table's, check and publish."""
         number = self._publication_count(table) + 1
@@ -138,10 +162,11 @@ class Warehouse:
             raise ValueError(f"The rows differ from table {table} in their columns or partitioning")
         return rows.select(*map(quoted, stored)), current.folders
 
-    def _scan(self, table: str, publication: Publication) -> DataFrame:
+    def _scan(self, table: str, publication: Publication, partitions: Collection | None = None) -> DataFrame:
         schema = StructType.fromJson(publication.schema)
         reader = self.spark.read.schema(schema)
-        paths = [escape_glob(self.folder / f"{table}/{folder}") for folder in publication.folders]
+        folders = [name for name in publication.folders if partitions is None or _partition_of(name) in partitions]
+        paths = [escape_glob(self.folder / f"{table}/{folder}") for folder in folders]
         if not publication.partition_by:
             return reader.parquet(*paths)
         return reader.option("basePath", self.folder / table).parquet(*paths).select(*map(quoted, schema.names))
@@ -160,3 +185,8 @@ class Warehouse:
 
 def _publication_file(table: str, number: int) -> str:
     return f"{table}/_published/{number:09d}.json"
+
+
+def _partition_of(folder: str) -> str | None:
+    value = folder.rsplit("=", 1)[1]
+    return None if value == _NULL_PARTITION else unquote(value)

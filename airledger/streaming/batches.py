@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.operators.frames import empty
 from airledger.sources.warehouse import Warehouse
 
-BatchHandler = Callable[[DataFrame, Warehouse], object]
+BatchHandler = Callable[[DataFrame, Warehouse], None]
 
 
 def start(

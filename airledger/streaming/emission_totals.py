@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airledger.functions.values import filled
 from airledger.operators.frames import stack
 from airledger.operators.joins import lookup
-from airledger.operators.keyed import in_partitions_of
+from airledger.operators.keyed import stored_beside
 from airledger.plans.facility_store import KEY, PRECEDENCE, YEAR, with_year
 from airledger.sources.scratch import checkpoint
 from airledger.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def update_totals(batch: DataFrame, warehouse: Warehouse) -> None:
     reports = with_year(batch.where(filled(*KEY)).select(*KEY, F.struct(*PRECEDENCE).alias("report")))
     known = reports.limit(0)
     if warehouse.has(LOG):
-        logged = warehouse.read(LOG).where(in_partitions_of(reports, YEAR))
+        logged = stored_beside(warehouse, LOG, reports, YEAR)
         known = lookup(logged, reports.select(*_FACILITY_YEAR).distinct(), _FACILITY_YEAR, "left_semi")
     versions = stack([reports, known.withColumn("before", F.col("report"))]).groupBy(*KEY, YEAR)
     versions = checkpoint(versions.agg(F.max("before").alias("before"), F.max("report").alias("report")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from airledger.ingest.layout import DEFAULT_LAYOUT, USUAL_COLUMNS, SectorLayout
 from airledger.ingest.sector_records import SectorFiles, source_file
+from airledger.ingest.sector_validation import Validation
 from airledger.operators.frames import side_by_side
 from airledger.sources.landing import LandingFolder
 from airledger.sources.warehouse import Warehouse
@@ -27,7 +28,9 @@ def load_arrivals(
     """Append the records of the good country files among a batch of paths, and the verdict on each file."""
     layout = replace(layout, kinds=("country",))
     paths = [row.path for row in layout.wanted(arrivals).select("path").collect()]
-    good, verdicts = SectorFiles.read(LandingFolder(warehouse.spark, landing_dir, only=paths), layout).validate()
-    columns = [good.stored_column(name) for name in USUAL_COLUMNS["country"] if name != "sector"]
-    tables = {INVENTORY: good.records.select("sector", *columns, source_file()), REPORT: verdicts}
+    files = SectorFiles.read(LandingFolder(warehouse.spark, landing_dir, only=paths), layout)
+    validation = Validation.of(files, profiled=[])
+    columns = [files.stored_column(name) for name in USUAL_COLUMNS["country"] if name != "sector"]
+    records = validation.good_records().select("sector", *columns, source_file())
+    tables = {INVENTORY: records, REPORT: validation.report()}
     side_by_side(warehouse.spark, [partial(warehouse.append, *table) for table in tables.items()])

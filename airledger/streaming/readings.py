@@ -13,7 +13,7 @@ from airledger.functions.periods import hour_start
 from airledger.functions.values import filled
 from airledger.operators.frames import side_by_side
 from airledger.operators.joins import lookup
-from airledger.operators.keyed import append_new_keys, in_partitions_of, upsert
+from airledger.operators.keyed import append_new_keys, stored_beside, upsert
 from airledger.sources.scratch import checkpoint
 from airledger.sources.warehouse import Warehouse
 
@@ -31,29 +31,29 @@ def usable(readings: DataFrame) -> DataFrame:
     return readings.where(filled("iso3_country", "pollutant", "event_time") & (F.col("concentration") >= 0))
 
 
-def land(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the readings not seen before, setting aside those without a time. Returns the landed table."""
+def land(batch: DataFrame, warehouse: Warehouse) -> None:
+    """Append the readings not seen before, setting aside those without a time."""
     timed = filled("event_time")
     parts = {
         LANDED: batch.where(timed).withColumn(DAY, F.to_date("event_time")),
         UNTIMED: batch.where(~timed).withColumn(DAY, F.to_date("sent_time")),
     }
     appends = [partial(append_new_keys, warehouse, table, rows, ["reading_id"], DAY) for table, rows in parts.items()]
-    return side_by_side(warehouse.spark, appends)[0]
+    side_by_side(warehouse.spark, appends)
 
 
-def update_hourly_figures(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+def update_hourly_figures(batch: DataFrame, warehouse: Warehouse) -> None:
     """Land the batch, and work out anew the hours that it has readings for, however long ago they were."""
-    landed = land(batch, warehouse)
+    land(batch, warehouse)
     touched = _with_hour(batch).withColumn(DAY, F.to_date("event_time"))
-    candidates = _with_hour(landed.where(in_partitions_of(touched, DAY)))
+    candidates = _with_hour(stored_beside(warehouse, LANDED, touched, DAY))
     figures = lookup(candidates, touched.select(*_HOUR).distinct(), _HOUR, "left_semi").groupBy(*_HOUR, DAY).agg(
         F.count("*").alias("reading_count"),
         F.count_distinct("sensor_id").alias("sensor_count"),
         F.avg("concentration").alias("mean_concentration"),
         F.max("concentration").alias("max_concentration"),
     )
-    return upsert(warehouse, HOURLY, checkpoint(figures), _HOUR, DAY)
+    upsert(warehouse, HOURLY, checkpoint(figures), _HOUR, DAY)
 
 
 def _with_hour(readings: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ _CHOICES = {
     "source_id": [None, -1, 0, 2**63 - 1, *range(1, 16)],
     "source_name": _NAMES,
     "source_type": [None, "", "grid", "coal"],
+    "activity_units": [None, "", "MWh", "MWh", "MWh"],
     "parent_name": [*_NAMES, *CODES, *(f"Owner {number}" for number in range(25))],
     "parent_entity_type": [None, "state", "private"],
     "overall_share_percent": [None, nan, 0.0, 25.0, 100.0, 140.0],
@@ -96,7 +97,7 @@ def write(folder: Path, seed: int = 0) -> str:
             for row in _sector_rows(random, "sector_confidence", FACILITY_SECTORS, 150)
         ],
         weather_grids=_weather_grids(random),
-        sensor_readings=sensor_readings(random),
+        sensor_readings=sensor_readings(random) + _faltering_sensor(),
     )
 
 
@@ -183,6 +184,13 @@ def facility_reports(random: Random, count: int) -> list[dict]:
     return _sector_rows(random, "sector_sources", FACILITY_SECTORS, count)
 
 
+def _faltering_sensor() -> list[tuple]:
+    """Silences just under, at and just over an hour, and one across the clock change."""
+    seconds = [-15_000, -11_400.5, -7_800.5, -4_200, 0, 1_800, 5_400, 90_000]
+    times = [CLOCK_CHANGE + timedelta(seconds=offset) for offset in seconds]
+    return [(1_000 + number, 9, "AAA", "co2", 400.0, time, time) for number, time in enumerate(times)]
+
+
 def _national_totals(random: Random) -> list[tuple]:
     names = [*CODES, None, "ÎLE GAMMA ", "Beta", "Omega"]
     values = [None, nan, 0.0, -1.5, 2.0, 2.0, 3.25, 10.0, 11.0, 48.5]

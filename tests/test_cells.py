@@ -39,8 +39,9 @@ def test_headers_are_cleaned_without_collapsing_runs(spark):
 
 
 def test_only_exact_markers_are_missing(spark):
-    texts = ["", "NA", "#N/A N/A", " NA", "na", " "]
-    assert apply(spark, cells.null_if_missing, texts) == [None, None, None, " NA", "na", " "]
+    assert set(apply(spark, cells.null_if_missing, ["", "NA", "#N/A N/A", *cells.MISSING_MARKERS])) == {None}
+    texts = [" NA", "na", " ", ",", "NA,N/A", "N"]
+    assert apply(spark, cells.null_if_missing, texts) == texts
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -68,5 +69,5 @@ def test_cells_are_parsed_strictly(spark, configure, ansi, cell_type, fitting, u
 def test_the_common_type_holds_every_cell(spark):
     columns = {"bigint": ["1", "-2"], "double": ["1", "2.5"], "boolean": ["true", "False"], "string": ["1", "true"]}
     rows = spark.createDataFrame([(name, cell) for name in columns for cell in columns[name]], "name string, cell string")
-    found = rows.groupBy("name").agg(cells.common_type(F.col("cell")))
+    found = rows.groupBy("name").agg(cells.common_type(F.bit_or(cells.sort_of(F.col("cell")))))
     assert dict(found.collect()) == {name: name for name in columns}

@@ -5,7 +5,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from airledger.cli import JOBS, main
+from airledger.plans.views import register_views
 from airledger.sources import exports
+from airledger.sources.warehouse import Warehouse
 from tests import builders
 
 
@@ -41,3 +43,37 @@ def test_a_database_export_limits_its_connections(replace, mode):
     rows = Mock()
     exports.to_database(rows, "jdbc:example", "facts", replace, connections=2, batch_size=50)
     rows.write.jdbc.assert_called_once_with("jdbc:example", "facts", mode, {"numPartitions": "2", "batchsize": "50"})
+
+
+def test_sql_reaches_raw_tables_models_and_stored_tables(spark, tables, capsys):
+    folder = tables(national_totals=[(2000, "Alpha", 1.0), (2000, "Alpha", 2.0), (2000, "Alpha", None)])
+    counts = """
+        SELECT (SELECT count(*) FROM national_totals) || '/' || (SELECT count(*) FROM stg_national_totals)
+            || '/' || (SELECT count(*) FROM fct_country_year) AS counts
+    """
+    main(["sql", folder, counts])
+    assert "3/2/1" in capsys.readouterr().out
+
+    Warehouse(spark, folder).replace("fct_country_year", spark.range(7))
+    main(["sql", folder, counts])
+    assert "3/2/7" in capsys.readouterr().out
+
+
+def test_models_whose_inputs_are_absent_get_no_view(spark, tmp_path, warehouse):
+    zone = builders.write_files(tmp_path / "zone", {"totals/a.csv": ["Title", ",Alpha", "2000,1"]})
+    JOBS["load_national_totals"](spark, zone, warehouse.folder.location)
+    assert register_views(spark, warehouse.folder.location) == ["national_totals", "stg_national_totals"]
+
+
+def test_compacting_keeps_the_rows_and_frees_the_earlier_folders(spark, warehouse, capsys):
+    for _ in range(3):
+        warehouse.append("numbers", spark.range(400))
+    main(["tables", warehouse.folder.location])
+    assert capsys.readouterr().out.split() == ["numbers", "1,200", "rows"]
+
+    main(["compact", warehouse.folder.location, "numbers"])
+    main(["tables", warehouse.folder.location])
+    listed, *unused = capsys.readouterr().out.splitlines()
+    assert "1,200 rows" in listed and len(unused) == 3
+    (file,) = warehouse.read("numbers").inputFiles()
+    assert not any(file.split("/")[-2] in line for line in unused)

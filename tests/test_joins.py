@@ -4,7 +4,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import broadcast_if_small, join_sizes, lookup, multiplying_join
+from airledger.operators.joins import broadcast_if_small, lookup
+from airledger.operators.products import join_sizes, multiplying_join
 from airledger.sources.scratch import checkpoint
 from tests.comparison import assert_same_rows, plan_of
 

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from airledger.analytics import jobs as analytics
 from airledger.definitions import definition
 from airledger.ingest import jobs
 from airledger.plans import jobs as plans
@@ -112,6 +113,12 @@ def test_every_record_is_either_valid_or_quarantined(spark, landing, warehouse,
     )
 
 
+def test_valid_records_of_an_earlier_run_do_not_linger(spark, landing, warehouse, store):
+    quality.enforce_schema(spark, landing({sources("a"): ["source_id", "1"]}), store)
+    assert quality.enforce_schema(spark, landing(TOTALS), store).isEmpty()
+    assert warehouse.read("valid_sources").isEmpty()
+
+
 def test_the_latest_record_wins_and_unreadable_pages_are_reported(spark, landing, warehouse, store):
     pages = [
         (1, "country", page({"name": "Alpha", "id": "OLD", "region": {"value": "North"}}, {"name": "Alpha", "id": "AAA"})),
@@ -173,6 +180,18 @@ def test_weather_files_may_be_loaded_again_and_in_any_order(spark, tables, store
     assert_same_rows(table.select("temperature_2m", "total_precipitation"), [(1.0, 0.5), (2.0, 0.5)])
 
 
+def test_both_zeros_of_an_axis_are_one_coordinate(spark, tables):
+    grid = ("gb", datetime(2020, 1, 1), [50.0], [0.0, -0.0], [[1.0, 2.0]], None)
+    cells = jobs.load_weather_grid(spark, tables(weather_grids=[grid]))
+    assert_same_rows(cells.select("id", "temperature_2m"), [("gb_2020-01-01_50.0_0.0", 2.0)])
+
+
+def test_weather_analyses_read_a_loaded_warehouse_as_they_read_grids(spark, tmp_path, store):
+    folder = odd_data.write(tmp_path / "odd")
+    jobs.load_weather_grid(spark, folder, store)
+    assert_same_rows(analytics.weather_country_month(spark, store), analytics.weather_country_month(spark, folder))
+
+
 def test_a_grid_request_may_cross_the_date_line(spark, tables):
     grids = [("fj", datetime(2020, month, 1), [0.0], [170.0, 179.0, -179.0], [[1.0, 2.0, 3.0]], None) for month in (1, 2)]
     request = {"variables": ["t2m"], "years": [2020], "months": [2], "north": 0, "south": 0, "west": 175, "east": -179}

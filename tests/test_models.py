@@ -91,6 +91,14 @@ def test_waste_sums_capacity(spark, case):
     assert_same_rows(jobs.stg_waste(spark, case), [("AAA", "waste", "landfill", 2020, "co2", 4.0, 1, 500.0)])
 
 
+@pytest.mark.parametrize(
+    "job, tonnes", [(jobs.stg_power, [90.0, 45.0, None]), (jobs.stg_transportation, [17.0]), (jobs.stg_waste, [3.0])]
+)
+def test_the_plain_sum_of_the_facilities_is_added_on_request(spark, case, job, tonnes):
+    found = job(spark, case, facility_tonnes=True).select("facility_emission_tonnes")
+    assert_same_rows(found, [(value,) for value in tonnes])
+
+
 def test_the_wide_facts_repeat_a_total_for_every_combination(spark, case):
     repeats = jobs.fct_emissions_by_country(spark, case).groupBy("country_name", "iso3", "emission_year").count()
     expected = [("Alpha", "AAA", 2020, 6), ("Alpha", None, 1989, 1), ("Beta", "BBB", 2020, 1), ("Gamma Rep.", None, 2020, 1)]

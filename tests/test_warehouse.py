@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.quality.checks import DataCheckError, require_key
-from airledger.sources.scratch import shared_folder
+from airledger.sources.folders import Folder
+from airledger.sources.scratch import shared_folder, stage
 from airledger.sources.warehouse import Warehouse
 from tests.builders import Stopped
 from tests.comparison import assert_same_rows
@@ -60,6 +61,24 @@ def test_replacing_a_partition_keeps_the_files_of_the_others(spark, tmp_path, ro
     assert set(before.inputFiles()) - set(after.inputFiles()) == {f for f in before.inputFiles() if "/year=2/" in f}
 
 
+def test_reading_some_partitions_lists_no_other(warehouse, rows):
+    warehouse.append("t", rows((1, "a=b/c"), (2, "plain")), "name")
+    warehouse.append("t", rows((3, "a=b/c"), (4, None)), "name")
+    some = warehouse.read("t", {"a=b/c", None})
+    assert_same_rows(some, [(1, "a=b/c"), (3, "a=b/c"), (4, None)])
+    assert not any("name=plain" in file for file in some.inputFiles())
+    assert warehouse.read("t", set()).dtypes == some.dtypes
+
+
+def test_a_staged_copy_is_removed_even_after_a_failure_and_nothing_beside_it(spark, rows):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.entries()
+    with pytest.raises(Stopped), stage(rows((1, "a")), "year") as staged:
+        assert staged.count() == 1 and shared.entries() != before
+        raise Stopped
+    assert shared.entries() == before
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(warehouse, rows):
     warehouse.replace("t", rows((1, "a")).limit(0), "year")
     assert warehouse.read("t").dtypes == [("year", "int"), ("name", "string")]
