@@ -1,4 +1,6 @@
 import csv
+import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -18,6 +20,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(JOBS)
+
+
 def test_a_loaded_warehouse_can_be_asked_and_exported(spark, tmp_path, capsys):
     zone = builders.write_files(tmp_path / "zone", {"totals/a.csv": ["Title", '," ""A"", Rep."', "2000,1", "2001,2"]})
     warehouse, output = str(tmp_path / "warehouse"), tmp_path / "output"
