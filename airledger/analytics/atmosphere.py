@@ -6,7 +6,7 @@ the weather during the measurements. A country whose air holds far more than the
 inventory may be under-reporting. This says where to look; it does not estimate emissions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.analytics.weather import country_months
@@ -14,7 +14,7 @@ from airledger.functions.periods import emission_year, month_start
 from airledger.functions.statistics import correlation, spread
 from airledger.functions.units import in_tonnes
 from airledger.functions.values import filled, mapped
-from airledger.operators.joins import lookup, with_group_values
+from airledger.operators.joins import broadcast_if_small, lookup, with_group_values
 from airledger.operators.keyed import keep_greatest
 from airledger.operators.regression import least_squares
 from airledger.sources.scratch import checkpoint
@@ -28,6 +28,8 @@ EVIDENCE_OF = {"co2": "co2", "ch4": "ch4", "no2": "co2", "pm25": "co2"}
 MIN_SPARE_COUNTRIES = 3
 
 _PREDICTORS = ["log_tonnes", "warmth", "wetness"]
+_CONDITIONS = ["temperature_k", "precipitation_m"]
+_COUNTRY_GAS = ["iso3_country", "gas"]
 
 
 def validate_inventories(raw: RawTables, cells: DataFrame, limit: float = 2) -> DataFrame:
@@ -38,31 +40,11 @@ def validate_inventories(raw: RawTables, cells: DataFrame, limit: float = 2) ->
     Otherwise it is ``no_inventory`` or ``inconclusive``. ``inventory_correlation`` says how well
     inventories and measurements agree overall for the pollutant, and so how much a verdict is worth.
     """
-    countries = _with_inventory(_measurements(raw, cells), raw["sector_country"])
-    countries = with_group_values(
-        countries.withColumn("log_tonnes", F.log10("reported_tonnes")),
-        ["pollutant"],
-        usual_temperature=F.avg("temperature_k"),
-        usual_precipitation=F.avg("precipitation_m"),
-        scatter=spread(F.when(filled("log_tonnes"), F.col("mean_concentration"))),
-        inventory_correlation=correlation("log_tonnes", F.when(filled("log_tonnes"), F.col("mean_concentration"))),
-    )
-    # A country without a weather box is taken to have had the usual weather.
-    weather = {
-        "warmth": F.zeroifnull(F.col("temperature_k") - F.col("usual_temperature")),
-        "wetness": F.zeroifnull(F.col("precipitation_m") - F.col("usual_precipitation")),
-    }
-    countries = checkpoint(countries.withColumns(weather))
+    weather = _weather_by_code(cells, raw["indicator_emissions"])
+    measured = checkpoint(_measurements(raw["sensor_readings"], weather))
+    countries = _with_predictors(_with_inventory(measured, raw["sector_country"]))
     fits = least_squares(countries, "mean_concentration", _PREDICTORS, ["pollutant"])
 
-    coefficients = F.col("terms.coefficient")
-    expected = F.col("intercept") + sum(F.zeroifnull(coefficients[i]) * F.col(name) for i, name in enumerate(_PREDICTORS))
-    spare = F.col("row_count") - 1 - F.size(F.array_compact(coefficients))
-    unexplained = 1 - F.col("r_squared")
-    error = F.col("scatter") * F.sqrt(F.try_divide(unexplained * (F.col("row_count") - 1), spare))
-    z_score = F.when(
-        (spare >= MIN_SPARE_COUNTRIES) & (unexplained > 1e-9), F.try_divide(F.col("mean_concentration") - expected, error)
-    )
     verdict = (
         F.when(F.isnull("log_tonnes"), "no_inventory")
         .when(F.isnull("z_score"), "inconclusive")
@@ -70,49 +52,101 @@ def validate_inventories(raw: RawTables, cells: DataFrame, limit: float = 2) ->
         .when(F.col("z_score") < -limit, "below_inventory")
         .otherwise("consistent")
     )
-    scored = lookup(countries, fits, ["pollutant"]).withColumns({"expected_concentration": expected, "z_score": z_score})
-    return scored.select(
-        "iso3_country", "pollutant", "sensor_count", "reading_count", "mean_concentration", "temperature_k",
-        "precipitation_m", "gas", "inventory_year", "reported_tonnes", "expected_concentration", "z_score",
-        verdict.alias("verdict"), F.col("row_count").alias("countries_compared"), "inventory_correlation",
+    return (
+        lookup(countries, fits, ["pollutant"])
+        .withColumn("expected_concentration", _expected_concentration())
+        .withColumn("z_score", _z_score())
+        .select(
+            "iso3_country", "pollutant", "sensor_count", "reading_count", "mean_concentration", *_CONDITIONS,
+            "gas", "inventory_year", "reported_tonnes", "expected_concentration", "z_score",
+            verdict.alias("verdict"), F.col("row_count").alias("countries_compared"), "inventory_correlation",
+        )
     )
 
 
-def _measurements(raw: RawTables, cells: DataFrame) -> DataFrame:
+def _weather_by_code(cells: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Monthly weather under the three-letter codes that sensors use."""
+    codes = indicators.where(F.col("iso3_code") != "")
+    boxes = codes.select(F.lower("iso2_code").alias("country"), F.col("iso3_code").alias("iso3_country")).distinct()
+    months = lookup(boxes, country_months(cells), ["country"], "inner")
+    return months.groupBy("iso3_country", "month_start").agg(*(F.avg(name).alias(name) for name in _CONDITIONS))
+
+
+def _measurements(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Mean concentration and weather by country and pollutant.
 
     Every month of a sensor weighs the same, so that one that reports often does not drown the rest.
     """
-    readings = usable(raw["sensor_readings"]).select(
-        "reading_id", "iso3_country", "pollutant", "sensor_id", month_start("event_time").alias("month_start"), "concentration"
+    sensor_month = ["iso3_country", "pollutant", "sensor_id", "month_start"]
+    months = (
+        usable(readings)
+        .withColumn("month_start", month_start("event_time"))
+        .select(*sensor_month, "reading_id", "concentration")
+        .distinct()
+        .groupBy(*sensor_month)
+        .agg(F.count("*").alias("readings"), F.avg("concentration").alias("concentration"))
     )
-    months = readings.distinct().groupBy("iso3_country", "pollutant", "sensor_id", "month_start").agg(
-        F.count("*").alias("readings"), F.avg("concentration").alias("concentration")
-    )
-    codes = raw["indicator_emissions"].where(F.col("iso3_code") != "")
-    boxes = codes.select(F.lower("iso2_code").alias("country"), F.col("iso3_code").alias("iso3_country")).distinct()
-    conditions = [F.avg(name).alias(name) for name in ("temperature_k", "precipitation_m")]
-    weather = lookup(boxes, country_months(cells), ["country"], "inner")
-    weather = weather.groupBy("iso3_country", "month_start").agg(*conditions)
     return lookup(months, weather, ["iso3_country", "month_start"]).groupBy("iso3_country", "pollutant").agg(
+        mapped(F.col("pollutant"), EVIDENCE_OF).alias("gas"),
         F.count_distinct("sensor_id").alias("sensor_count"),
         F.sum("readings").alias("reading_count"),
         F.avg("concentration").alias("mean_concentration"),
         F.year(F.max("month_start")).alias("measured_year"),
-        *conditions,
+        *(F.avg(name).alias(name) for name in _CONDITIONS),
     )
 
 
-def _with_inventory(measurements: DataFrame, inventory: DataFrame) -> DataFrame:
+def _with_inventory(measured: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add the tonnes of the matching gas from the latest inventory that is no later than the measurements."""
+    # Few countries have sensors, so the others are left out before anything is shuffled.
+    rows = inventory.join(broadcast_if_small(measured.select(*_COUNTRY_GAS)), _COUNTRY_GAS, "left_semi")
+    figure = [*_COUNTRY_GAS, "sector", "subsector", "start_time"]
     tonnes = in_tonnes(F.col("emissions_quantity"), F.col("emissions_quantity_units")).alias("tonnes")
-    figure = ["iso3_country", "gas", "sector", "subsector", "start_time"]
-    rows = inventory.where(F.col("gas").isin(*EVIDENCE_OF.values()) & filled("iso3_country", "start_time"))
-    current = keep_greatest(rows.select(*figure, "modified_date", tonnes), figure, ["modified_date"])
-    years = current.where(filled("tonnes")).groupBy("iso3_country", "gas", emission_year())
-    years = years.agg(F.sum("tonnes").alias("tonnes"))
-    histories = years.groupBy("iso3_country", "gas").agg(F.collect_list(F.struct("emission_year", "tonnes")).alias("years"))
-
-    latest = F.array_max(F.filter("years", lambda year: year["emission_year"] <= F.col("measured_year")))
-    matched = lookup(measurements.withColumn("gas", mapped(F.col("pollutant"), EVIDENCE_OF)), histories, ["iso3_country", "gas"])
-    return matched.withColumns({"inventory_year": latest["emission_year"], "reported_tonnes": latest["tonnes"]}).drop("years")
+    in_order = Window.partitionBy(*_COUNTRY_GAS).orderBy("inventory_year")
+    years = (
+        keep_greatest(rows.select(*figure, "modified_date", tonnes), figure, ["modified_date"])
+        .where(filled("start_time", "tonnes"))
+        .groupBy(*_COUNTRY_GAS, emission_year().alias("inventory_year"))
+        .agg(F.sum("tonnes").alias("reported_tonnes"))
+        .withColumn("next_year", F.lead("inventory_year").over(in_order))
+        .withColumnsRenamed({"iso3_country": "inventory_country", "gas": "inventory_gas"})
+    )
+    in_force = [
+        F.col("inventory_country") == F.col("iso3_country"),
+        F.col("inventory_gas") == F.col("gas"),
+        F.col("inventory_year") <= F.col("measured_year"),
+        F.isnull("next_year") | (F.col("measured_year") < F.col("next_year")),
+    ]
+    return measured.join(years, in_force, "left").select(*measured.columns, "inventory_year", "reported_tonnes")
+
+
+def _with_predictors(countries: DataFrame) -> DataFrame:
+    """A country without a weather box is taken to have had the usual weather."""
+    compared = F.when(filled("log_tonnes"), F.col("mean_concentration"))
+    return with_group_values(
+        countries.withColumn("log_tonnes", F.log10("reported_tonnes")),
+        ["pollutant"],
+        usual_temperature=F.avg("temperature_k"),
+        usual_precipitation=F.avg("precipitation_m"),
+        scatter=spread(compared),
+        inventory_correlation=correlation("log_tonnes", compared),
+    ).withColumns(
+        {
+            "warmth": F.zeroifnull(F.col("temperature_k") - F.col("usual_temperature")),
+            "wetness": F.zeroifnull(F.col("precipitation_m") - F.col("usual_precipitation")),
+        }
+    )
+
+
+def _expected_concentration() -> Column:
+    effects = [F.zeroifnull(F.col("terms.coefficient")[place]) * F.col(name) for place, name in enumerate(_PREDICTORS)]
+    return F.col("intercept") + sum(effects)
+
+
+def _z_score() -> Column:
+    """Null where the fit has too few countries to spare, or leaves no scatter to measure by."""
+    countries, unexplained = F.col("row_count"), 1 - F.col("r_squared")
+    spare = countries - 1 - F.size(F.array_compact("terms.coefficient"))
+    standard_error = F.col("scatter") * F.sqrt(F.try_divide(unexplained * (countries - 1), spare))
+    residual = F.col("mean_concentration") - F.col("expected_concentration")
+    return F.when((spare >= MIN_SPARE_COUNTRIES) & (unexplained > 1e-9), F.try_divide(residual, standard_error))

@@ -100,7 +100,7 @@ def by_confidence(sources: DataFrame, confidence: DataFrame) -> DataFrame:
     facility_year = ["sector", "emission_year", "source_id"]
     scale = F.lit(RATINGS)
     ratings = (
-        confidence.select("sector", emission_year(), "source_id", F.array_position(scale, folded("capacity")).alias("level"))
+        confidence.select("*", emission_year(), F.array_position(scale, folded("capacity")).alias("level"))
         .where(F.col("level") > 0)
         .groupBy(*facility_year)
         .agg(F.element_at(scale, F.min("level").cast("int")).alias("rating"))
@@ -135,7 +135,8 @@ def approximate_counts(sources: DataFrame, ownership: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.hll_sketch_agg("source_id", _SKETCH_BITS).alias("facilities")
     )
     # Hashing keeps long names out of the shuffle, and makes the sketch count an empty name too.
-    stakes = ownership.where(filled("parent_name")).select("sector", "source_id", F.xxhash64("parent_name").alias("owner"))
+    owner = F.xxhash64("parent_name").alias("owner")
+    stakes = ownership.where(filled("parent_name")).select("sector", "source_id", owner)
     owners = lookup(rows.distinct(), stakes.distinct(), ["source_id", "sector"], "inner")
     owners = owners.groupBy(*group).agg(F.hll_sketch_agg("owner", _SKETCH_BITS).alias("owners"))
     estimates = [

@@ -1,6 +1,6 @@
 """Straight-line forecasts of national totals, and how far off they would have been."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.statistics import mean, slope
@@ -41,7 +41,7 @@ def backtest(totals: DataFrame, years: int = 5) -> DataFrame:
     )
 
 
-def _line(total: Column, year: Column, window=None) -> Column:
+def _line(total: Column, year: Column, window: WindowSpec | None = None) -> Column:
     """A line as its slope and its centre, which is more precise than an intercept at the year 0."""
     return F.struct(
         slope(total, year, window).alias("slope"), mean(year, window).alias("year"), mean(total, window).alias("total")

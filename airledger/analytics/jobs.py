@@ -145,7 +145,9 @@ def peer_z_scores(spark: SparkSession, data_dir: str, limit: float = 2) -> DataF
     return peers.z_scores(_facts(spark, data_dir, "co2_per_capita"), limit)
 
 
-def climate_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 4) -> DataFrame:
+def climate_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Group the latest year's countries into climate profiles, and store their count by profile and income."""
     raw = RawTables.open(spark, data_dir)
     facts = country_year(raw, ["co2_per_capita", *SECTOR_TONNES.values()])

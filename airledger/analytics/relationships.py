@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.statistics import correlation, slope, t_statistic
@@ -23,7 +23,7 @@ def owners_vs_renewables(facts: DataFrame) -> DataFrame:
 
 
 def renewables_significance(facts: DataFrame) -> DataFrame:
-    """Each year's correlation of renewables and CO2 per head, with its t statistic; beyond about 2 it is hardly chance."""
+    """Each year's correlation of renewables and CO2 per head. With a t beyond about 2 it is hardly chance."""
     years = _across_countries(facts, "renewable_pct", "co2_per_capita")
     return years.withColumn("t_statistic", t_statistic(F.col("correlation"), F.col("country_count")))
 
@@ -72,7 +72,7 @@ def source_discrepancy(facts: DataFrame) -> DataFrame:
     )
 
 
-def _across_countries(facts: DataFrame, x: str, y: str, *extra) -> DataFrame:
+def _across_countries(facts: DataFrame, x: str, y: str, *extra: Column) -> DataFrame:
     return facts.where(filled(x, y)).groupBy("emission_year").agg(
         F.count("*").alias("country_count"), *extra, correlation(x, y).alias("correlation")
     )

@@ -15,9 +15,13 @@ from airledger.plans.facts import KEY, SECTOR_TONNES, TOTAL
 
 def sector_mix(facts: DataFrame) -> DataFrame:
     """A row per country, year and reported sector, with the sector's share of the total."""
-    wide = facts.withColumnsRenamed({tonnes: sector for sector, tonnes in SECTOR_TONNES.items()})
-    long = wide.unpivot([*KEY, TOTAL], list(SECTOR_TONNES), "sector", "emission_tonnes").where(filled("emission_tonnes"))
-    return long.withColumn("share_pct", share_pct(F.col("emission_tonnes"), F.col(TOTAL))).drop(TOTAL)
+    return (
+        facts.withColumnsRenamed({tonnes: sector for sector, tonnes in SECTOR_TONNES.items()})
+        .unpivot([*KEY, TOTAL], list(SECTOR_TONNES), "sector", "emission_tonnes")
+        .where(filled("emission_tonnes"))
+        .withColumn("share_pct", share_pct(F.col("emission_tonnes"), F.col(TOTAL)))
+        .drop(TOTAL)
+    )
 
 
 def dominant_sector(facts: DataFrame) -> DataFrame:
@@ -53,7 +57,8 @@ def agriculture_by_income(facts: DataFrame, heavy_above_pct: float = 25) -> Data
     """Each income level's mean share of agriculture, and the fraction of its countries where that share is heavy."""
     tonnes = SECTOR_TONNES["agriculture"]
     share = share_pct(F.col(tonnes), F.col(TOTAL))
-    return facts.where(filled("income_level", tonnes) & (F.col(TOTAL) != 0)).groupBy("income_level", "emission_year").agg(
+    reported = facts.where(filled("income_level", tonnes) & (F.col(TOTAL) != 0))
+    return reported.groupBy("income_level", "emission_year").agg(
         F.count("*").alias("country_count"),
         F.avg(share).alias("avg_share_pct"),
         F.avg((share > heavy_above_pct).cast("int")).alias("heavy_fraction"),

@@ -10,7 +10,8 @@ WITH years AS (
     WHERE gas = 'co2' AND date_trunc('month', start_time) = date_trunc('month', end_time)
     GROUP BY ALL
 ), months AS (
-    SELECT *, count(*) FILTER (facility_tonnes > 0) OVER (PARTITION BY iso3_country, sector, emission_year) = 12 AS known
+    SELECT *,
+        count(*) FILTER (facility_tonnes > 0) OVER (PARTITION BY iso3_country, sector, emission_year) = 12 AS known
     FROM (SELECT *, make_date(emission_year, unnest(range(1, 13)), 1) AS month_start FROM years)
     LEFT JOIN reported USING (iso3_country, sector, month_start)
 ), weighted AS (

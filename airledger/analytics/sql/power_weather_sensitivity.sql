@@ -11,5 +11,6 @@ SELECT source_id, count(*) AS observation_count, avg(kelvin) AS mean_temperature
 FROM {{ sources.sector_sources }}
 JOIN temperatures ON latitude = floor(lat * 4 + 0.5) / 4 AND longitude = floor(lon * 4 + 0.5) / 4
     AND month = date_trunc('month', start_time) AND month = date_trunc('month', end_time)
-WHERE sector = 'power' AND gas = 'co2' AND source_id IS NOT NULL AND emissions_quantity IS NOT NULL AND kelvin IS NOT NULL
+WHERE sector = 'power' AND gas = 'co2' AND source_id IS NOT NULL AND emissions_quantity IS NOT NULL
+    AND kelvin IS NOT NULL
 GROUP BY ALL

@@ -4,6 +4,8 @@ Spark's CSV reader binds one schema to all files by position. Landed files each
 header, so they are split into arrays here and matched to their header by name afterwards.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,10 +88,11 @@ def parse_cell(cell: Column, cell_type: str) -> Column:
     value = cast_cell(cell, cell_type)
     if cell_type == "string":
         return value
+    fits = cell.rlike(rf"\A *+{_SPELLINGS[cell_type]} *+\z")
     if cell_type == "double":
-        # "1e999" overflows to infinity. The remainder makes that NaN and leaves finite values as they are.
-        value = F.nanvl(value % float("inf"), F.lit(None))
-    return F.when(cell.rlike(rf"\A *+{_SPELLINGS[cell_type]} *+\z"), value)
+        # "1e999" is well spelled, but overflows.
+        fits &= F.abs(value) < math.inf
+    return F.when(fits, value)
 
 
 def sort_of(cell: Column) -> Column:

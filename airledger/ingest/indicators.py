@@ -82,7 +82,8 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
         .when(_record_list().isNull(), "no_record_list")
     )
     # Exploding instead of filtering keeps the optimizer from parsing the body once per condition.
-    return _with_parts(pages).select("page_id", "endpoint", F.explode(F.array_compact(F.array(problem))).alias("problem"))
+    if_any = F.explode(F.array_compact(F.array(problem)))
+    return _with_parts(pages).select("page_id", "endpoint", if_any.alias("problem"))
 
 
 def country_lookup(pages: DataFrame) -> DataFrame:
@@ -104,8 +105,8 @@ def indicator_values(pages: DataFrame, indicators: Mapping[str, str], years: Seq
         "record.value",
         "recency",
     )
-    code = F.col("code")
-    latest = [F.max_by("value", F.when(code == wanted, F.col("recency"))).alias(name) for wanted, name in indicators.items()]
+    code, recency = F.col("code"), F.col("recency")
+    latest = [F.max_by("value", F.when(code == wanted, recency)).alias(name) for wanted, name in indicators.items()]
     return (
         observations.where(F.isnotnull("country") & F.col("year").between(*years) & code.isin(*indicators))
         .groupBy("country", "year")

@@ -1,4 +1 @@
 """DataFrame operators that know nothing about emissions, built for data with very large groups."""
-
-# The rows of one group that a single task may be asked to sort or produce.
-ROWS_PER_TASK = 1_000_000

@@ -5,19 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators import limits
 from airledger.sources.scratch import checkpoint
 
-BROADCAST_BYTES = 64 << 20
-
 _ROW_OVERHEAD_BYTES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split between tasks.
+    """An equi-join in which adaptive execution can always split a hot key of ``rows`` between tasks.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it
     counts on its partitioning. A side just grouped by the join key fails that test. A redundant
     second key gives the join a shuffle of its own; a side that proves small is still broadcast.
+    A hot key of ``table`` is split only in an inner join, so reduce that side first.
 
     The columns of ``rows`` keep their order, and those of ``table`` follow.
     """
@@ -27,13 +27,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns])).drop("_key")
 
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a checkpointed table, and mark it for broadcast if it fits or else for a shuffle join.
 
     Adaptive execution decides the same only after it has shuffled the other side, which this saves.
     """
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return F.broadcast(table) if (size or 0) <= limit else table.hint("merge")
+    return F.broadcast(table) if (size or 0) <= limits.broadcast_bytes(table.sparkSession) else table.hint("merge")
 
 
 def with_group_values(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.values import filled, quoted
-from airledger.operators import ROWS_PER_TASK
+from airledger.operators import limits
 from airledger.operators.frames import stack
 from airledger.operators.joins import broadcast_if_small
 from airledger.sources.scratch import checkpoint
@@ -32,9 +32,7 @@ def join_sizes(inputs: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return _sizes(_tagged(inputs, keys), keys, len(inputs))
 
 
-def multiplying_join(
-    rows: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def multiplying_join(rows: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The same rows as left-joining each of the others in turn: every combination of a row's matches."""
     inputs = [rows, *(other.where(filled(*keys)) for other in others)]
     # Only chance can part exact copies. The checkpoint keeps a retried task from dealing them anew.
@@ -42,6 +40,7 @@ def multiplying_join(
     sizes = _sizes(tagged, keys, len(inputs)).withColumn("load", F.greatest("joined_rows", F.array_max("counts")))
     total, heaviest = sizes.agg(F.zeroifnull(F.sum("load")), F.zeroifnull(F.max("load"))).first()
 
+    rows_per_task = limits.rows_per_task(rows.sparkSession)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total / rows_per_task))
     cell_rows = ceil(rows_per_task / _CELLS_PER_TASK)
     parts = [_part(index) for index in range(len(inputs))]

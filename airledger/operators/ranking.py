@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators import ROWS_PER_TASK
+from airledger.operators import limits
 from airledger.operators.joins import lookup
 from airledger.sources.scratch import checkpoint
 
@@ -30,21 +30,19 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def with_ranks(
-    rows: DataFrame, by: Sequence[str], orders: Mapping[str, Column], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def with_ranks(rows: DataFrame, by: Sequence[str], orders: Mapping[str, Column]) -> DataFrame:
     """Add a rank under each name: 1 plus the number of the group's rows that have a lesser value.
 
     Negate a value to rank it downwards, and make it a struct to break ties. Null comes first.
     """
     # Each rank column holds the value to rank by until the rank takes its place.
     rows = checkpoint(rows.withColumns(dict(orders)).withColumn("_row", F.monotonically_increasing_id()))
-    row_count, largest_group = _sizes(rows, by)
-    if largest_group <= rows_per_task:
+    row_count, band_count = _measure(rows, by)
+    if band_count == 1:
         ranks = {name: F.rank().over(Window.partitionBy(*by).orderBy(name)) for name in orders}
         return rows.withColumns(ranks).drop("_row")
 
-    ranked, band_count = rows, _band_count(row_count, rows_per_task)
+    ranked = rows
     for name in orders:
         band = _band(rows, name, band_count / row_count)
         starts = _band_starts(rows.withColumn("_band", band), by).select(*by, "_band", "_before")
@@ -57,22 +55,17 @@ def with_ranks(
     return ranked.drop("_row")
 
 
-def with_percentiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    percentiles: Mapping[str, tuple[str, float]],
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def with_percentiles(rows: DataFrame, by: Sequence[str], percentiles: Mapping[str, tuple[str, float]]) -> DataFrame:
     """Add under each name the group's exact, interpolated percentile, given as column and fraction.
 
     Null values are ignored. Without group keys the percentile is taken over all rows.
     """
     result = rows = checkpoint(rows)
-    row_count, largest_group = _sizes(rows, by)
-    if largest_group <= rows_per_task:
+    row_count, band_count = _measure(rows, by)
+    if band_count == 1:
         tables = [rows.groupBy(*by).agg(*(F.percentile(*wanted).alias(name) for name, wanted in percentiles.items()))]
     else:
-        cuts_per_row = _band_count(row_count, rows_per_task) / row_count
+        cuts_per_row = band_count / row_count
         tables = [_banded_percentile(rows, by, name, *wanted, cuts_per_row) for name, wanted in percentiles.items()]
     for table in tables:
         if by:
@@ -103,13 +96,13 @@ def _banded_percentile(
     return values.groupBy(*by).agg((low + F.max(position % 1) * (high - low)).alias(name))
 
 
-def _sizes(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
-    """The number of rows in all, and in the largest group."""
-    return rows.groupBy(*by).count().agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-
-
-def _band_count(row_count: int, rows_per_task: int) -> int:
-    return min(ceil(row_count / rows_per_task), _MAX_BANDS)
+def _measure(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and of the bands to cut them into: one, as long as every group fits in a task."""
+    row_count, largest_group = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    rows_per_task = limits.rows_per_task(rows.sparkSession)
+    if not row_count or largest_group <= rows_per_task:
+        return row_count or 0, 1
+    return row_count, min(ceil(row_count / rows_per_task), _MAX_BANDS)
 
 
 def _band(rows: DataFrame, column: str, cuts_per_row: float) -> Column:

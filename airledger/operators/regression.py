@@ -1,6 +1,6 @@
 """Ordinary least squares for every group of a table, from one aggregation over its rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,11 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str], by: S
         F.array(*(F.array(*(F.covar_samp(*sorted((a, b))) for b in names)) for a in names)).alias("covariances"),
     )
     means, spreads, solved = F.col("means"), F.col("spreads"), F.col("solved")
-    correlations = _map_entries(F.col("covariances"), lambda value, i, j: F.zeroifnull(F.try_divide(value, spreads[i] * spreads[j])))
+
+    def correlation(covariance: Column, i: Column, j: Column) -> Column:
+        return F.zeroifnull(F.try_divide(covariance, spreads[i] * spreads[j]))
+
+    correlations = _map_entries(F.col("covariances"), correlation)
     fit = moments.withColumn("solved", F.aggregate(F.lit(list(range(last))), correlations, _eliminate))
 
     def term(name: Column, i: Column) -> Column:
@@ -49,7 +53,7 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str], by: S
     )
 
 
-def _map_entries(matrix: Column, change) -> Column:
+def _map_entries(matrix: Column, change: Callable[[Column, Column, Column], Column]) -> Column:
     return F.transform(matrix, lambda row, i: F.transform(row, lambda value, j: change(value, i, j)))
 
 

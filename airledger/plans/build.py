@@ -45,11 +45,12 @@ def build_and_test_models(raw: RawTables, warehouse: Warehouse) -> DataFrame:
     A failed test is reported and stops nothing.
     """
     spark = warehouse.spark
-    for name, model in staging.MODELS.items():
-        staging.publish_view(name, model(raw))
-    builders = {facts.BY_COUNTRY: facts.publish_emissions_by_country, facts.COUNTRY_YEAR: facts.publish_country_year}
-    tables = side_by_side(spark, [partial(build, raw, warehouse) for build in builders.values()])
-    for name, table in zip(builders, tables):
+    views = {name: staging.publish_view(name, rows) for name, rows in staging.all_models(raw).items()}
+    builders = {
+        facts.BY_COUNTRY: partial(facts.publish_emissions_by_country, views, warehouse),
+        facts.COUNTRY_YEAR: partial(facts.publish_country_year, raw, warehouse),
+    }
+    for name, table in zip(builders, side_by_side(spark, builders.values())):
         staging.publish_view(name, table)
 
     def test(name: str) -> DataFrame:

@@ -117,7 +117,7 @@ def yearly_summary(stored: DataFrame) -> DataFrame:
 def load_summary(before: DataFrame, loaded: DataFrame, final: DataFrame) -> DataFrame:
     """How three states of the table compare, by gas and year: before a load, after it, and in the end."""
     states = {"before": before, "loaded": loaded, "final": final}
-    rows = stack(table.select("gas", YEAR, "emissions_quantity", F.lit(name).alias("state")) for name, table in states.items())
+    rows = stack(table.withColumn("state", F.lit(name)) for name, table in states.items())
     count = {name: F.count_if(F.col("state") == name) for name in states}
     return rows.where(filled("gas", YEAR)).groupBy("gas", YEAR).agg(
         count["before"].alias("rows_before"),

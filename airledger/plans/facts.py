@@ -4,7 +4,7 @@ A total finds its context by the country's exact name, and everything else throu
 context. A total without context therefore keeps only its name, year and value.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from airledger.operators.joins import lookup
 from airledger.operators.products import multiplying_join
 from airledger.plans import staging
 from airledger.quality.checks import require_key
-from airledger.sources.schemas import FACILITY_SECTORS, SECTORS
+from airledger.sources.schemas import SECTORS
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
@@ -54,25 +54,28 @@ SECTOR_TONNES = {sector: f"{sector}_emission_tonnes" for sector in SECTORS}
 CODE_AND_YEAR = ["iso3", "emission_year"]
 
 
-def emissions_by_country(raw: RawTables) -> DataFrame:
-    """Every staged total with every combination of its matches in the other staging models.
+def emissions_by_country(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Every staged total with every combination of its matches in the other staging ``models``.
 
     The sector models have a row per subsector, gas and period, but are matched by country and year
     alone. A total therefore appears many times, and sums over this table are inflated. Analyses
     should use :func:`country_year`.
     """
-    totals, *matches = multiplied_inputs(raw).values()
+    totals, *matches = multiplied_inputs(models).values()
     return multiplying_join(totals, matches, CODE_AND_YEAR).select(*CORE_COLUMNS, *MEASURES)
 
 
-def multiplied_inputs(raw: RawTables) -> dict[str, DataFrame]:
+def multiplied_inputs(models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The totals with their context, the emission indicators and the five sectors, under the facts' names."""
-    totals = _with_context(staging.national_totals(raw).withColumnRenamed("emissions_mtco2", TOTAL), raw)
-    inputs = {"total": totals, "indicator": _indicator_rows(raw)}
-    for sector, model in staging.SECTOR_MODELS.items():
+    totals = models["stg_national_totals"].withColumnRenamed("emissions_mtco2", TOTAL)
+    inputs = {
+        "total": _with_context(totals, models["stg_indicator_context"]),
+        "indicator": _indicator_rows(models["stg_indicator_emissions"]),
+    }
+    for sector in staging.SECTOR_MODELS:
         prefix = f"{sector}_"
         own = [F.col(name.removeprefix(prefix)).alias(name) for name in MEASURES if name.startswith(prefix)]
-        inputs[sector] = model(raw).withColumnsRenamed(staging.SHORT_NAMES).select(*CODE_AND_YEAR, *own)
+        inputs[sector] = models[f"stg_{sector}"].withColumnsRenamed(staging.SHORT_NAMES).select(*CODE_AND_YEAR, *own)
     return inputs
 
 
@@ -102,30 +105,21 @@ def country_year(
     totals = yearly_totals(raw)
     if exclude:
         totals = totals.where(~F.col("country_name").isin(*exclude))
-    facts = _with_context(totals, raw)
-
-    yearly = []
-    if {"wb_co2_kt", "co2_per_capita"} & set(measures):
-        yearly.append(_indicator_rows(raw))
-    if sectors := [sector for sector in SECTORS if SECTOR_TONNES[sector] in measures]:
-        yearly.append(_sector_tonnes(raw, sectors, gas))
-    if sectors := [s for s in FACILITY_SECTORS if {f"{s}_facility_count", f"{s}_operator_count"} & set(measures)]:
-        yearly.append(_facility_counts(raw, sectors, gas))
-    if "power_owner_count" in measures:
-        yearly.append(_power_owner_counts(raw, gas))
-    if yearly:
+    facts = _with_context(totals, staging.indicator_context(raw))
+
+    if parts := list(_yearly_parts(raw, set(measures), gas)):
         # Each part fills its own columns, so one grouping lines them up and one join attaches them all.
-        parts = stack(yearly)
-        merged = parts.groupBy(*CODE_AND_YEAR).agg(*(F.max(name).alias(name) for name in measures if name in parts.columns))
-        facts = lookup(facts, merged, CODE_AND_YEAR)
+        stacked = stack(parts)
+        values = [F.max(name).alias(name) for name in measures if name in stacked.columns]
+        facts = lookup(facts, stacked.groupBy(*CODE_AND_YEAR).agg(*values), CODE_AND_YEAR)
     if "agriculture_facility_count" in measures:
         facts = lookup(facts, _farm_counts(raw), ["iso3"])
     return facts.select(*CORE_COLUMNS, *measures)
 
 
-def publish_emissions_by_country(raw: RawTables, warehouse: Warehouse) -> DataFrame:
+def publish_emissions_by_country(models: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Replace the stored fact table that has every combination of matches."""
-    return warehouse.replace(BY_COUNTRY, emissions_by_country(raw))
+    return warehouse.replace(BY_COUNTRY, emissions_by_country(models))
 
 
 def publish_country_year(
@@ -135,13 +129,27 @@ def publish_country_year(
     return warehouse.replace(table, country_year(raw, gas=gas, exclude=exclude), check=require_key(*KEY))
 
 
-def _with_context(totals: DataFrame, raw: RawTables) -> DataFrame:
-    context = staging.indicator_context(raw).withColumnRenamed("observation_year", "emission_year")
+def _with_context(totals: DataFrame, context: DataFrame) -> DataFrame:
+    context = context.withColumnRenamed("observation_year", "emission_year")
     return totals.join(context, KEY, "left").select(*CORE_COLUMNS)
 
 
-def _indicator_rows(raw: RawTables) -> DataFrame:
-    indicators = staging.indicator_emissions(raw)
+def _yearly_parts(raw: RawTables, wanted: set[str], gas: str) -> Iterator[DataFrame]:
+    """The tables by code and year that supply any of the wanted measures."""
+    if wanted & {"wb_co2_kt", "co2_per_capita"}:
+        yield _indicator_rows(staging.indicator_emissions(raw))
+    if sectors := [sector for sector, tonnes in SECTOR_TONNES.items() if tonnes in wanted]:
+        yield _sector_tonnes(raw, sectors, gas)
+    if wanted & {"power_facility_count", "power_owner_count"}:
+        yield _power_counts(raw, gas, with_owners="power_owner_count" in wanted)
+    if wanted & {"transportation_facility_count", "transportation_operator_count"}:
+        rows = _gas_rows(raw, "sources", ["transportation"], gas)
+        yield _count(rows, transportation_facility_count="source_id", transportation_operator_count="source_name")
+    if "waste_facility_count" in wanted:
+        yield _count(_gas_rows(raw, "sources", ["waste"], gas), waste_facility_count="source_id")
+
+
+def _indicator_rows(indicators: DataFrame) -> DataFrame:
     renamed = indicators.withColumnsRenamed({"observation_year": "emission_year", "co2_kt": "wb_co2_kt"})
     return renamed.select(*CODE_AND_YEAR, "wb_co2_kt", "co2_per_capita")
 
@@ -159,21 +167,18 @@ def _sector_tonnes(raw: RawTables, sectors: Sequence[str], gas: str) -> DataFram
     return _gas_rows(raw, "country", sectors, gas).groupBy(*CODE_AND_YEAR).agg(*tonnes)
 
 
-def _facility_counts(raw: RawTables, sectors: Sequence[str], gas: str) -> DataFrame:
-    """A row per country, year and sector, filled in that sector's columns only."""
-    is_transport = F.col("sector") == "transportation"
-    facilities = F.count_distinct("source_id")
-    counts = [F.when(F.col("sector") == sector, facilities).alias(f"{sector}_facility_count") for sector in sectors]
-    operators = F.when(is_transport, F.count_distinct(F.when(is_transport, F.col("source_name"))))
-    grouped = _gas_rows(raw, "sources", sectors, gas).groupBy(*CODE_AND_YEAR, "sector")
-    return grouped.agg(*counts, operators.alias("transportation_operator_count")).drop("sector")
+def _count(rows: DataFrame, **columns: str) -> DataFrame:
+    """Under each name, the number of a column's distinct values by code and year."""
+    return rows.groupBy(*CODE_AND_YEAR).agg(*(F.count_distinct(column).alias(name) for name, column in columns.items()))
 
 
-def _power_owner_counts(raw: RawTables, gas: str) -> DataFrame:
-    plants = _gas_rows(raw, "sources", ["power"], gas).select(*CODE_AND_YEAR, "source_id").distinct()
-    owners = raw.sector("ownership", "power").select("source_id", "parent_name").distinct()
-    owned = lookup(plants, owners, ["source_id"])
-    return owned.groupBy(*CODE_AND_YEAR).agg(F.count_distinct("parent_name").alias("power_owner_count"))
+def _power_counts(raw: RawTables, gas: str, with_owners: bool) -> DataFrame:
+    plants = _gas_rows(raw, "sources", ["power"], gas).select(*CODE_AND_YEAR, "source_id")
+    if not with_owners:
+        return _count(plants, power_facility_count="source_id")
+    owners = raw.sector("ownership", "power").select("source_id", "parent_name")
+    pairs = lookup(plants.distinct(), owners.distinct(), ["source_id"])
+    return _count(pairs, power_facility_count="source_id", power_owner_count="parent_name")
 
 
 def _farm_counts(raw: RawTables) -> DataFrame:

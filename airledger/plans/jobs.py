@@ -71,11 +71,16 @@ def stg_waste(spark: SparkSession, data_dir: str, facility_tonnes: bool = False)
 
 def fct_emissions_by_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the wide fact table in which a total repeats for every combination of its sector rows."""
-    return facts.publish_emissions_by_country(RawTables.open(spark, data_dir), Warehouse(spark, warehouse_dir))
+    models = staging.all_models(RawTables.open(spark, data_dir))
+    return facts.publish_emissions_by_country(models, Warehouse(spark, warehouse_dir))
 
 
 def fct_country_year(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, gas: str = "co2", exclude: Collection[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    gas: str = "co2",
+    exclude: Collection[str] = (),
 ) -> DataFrame:
     """Store the fact table with one row per country and year, which the analyses assume."""
     return facts.publish_country_year(RawTables.open(spark, data_dir), Warehouse(spark, warehouse_dir), gas, exclude)

@@ -62,7 +62,8 @@ def respell_totals(raw: RawTables) -> DataFrame:
     aliases give it exactly one code, and the indicators have a name for that code.
     """
     totals, context = raw["national_totals"], raw["indicator_context"]
-    unknown = resolve_countries(totals, raw["country_aliases"]).join(context.select("country").distinct(), "country", "left_anti")
+    known = context.select("country").distinct()
+    unknown = resolve_countries(totals, raw["country_aliases"]).join(known, "country", "left_anti")
     spellings = lookup(unknown.where(F.col("iso3") != ""), country_names(context), ["iso3"], "inner")
     respelled = lookup(totals, spellings.select("country", "country_name"), ["country"])
     return respelled.withColumn("country", F.coalesce("country_name", "country")).drop("country_name")

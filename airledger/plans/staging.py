@@ -100,6 +100,11 @@ MODELS = {
 }
 
 
+def all_models(raw: RawTables) -> dict[str, DataFrame]:
+    """Every staging model by its name."""
+    return {name: model(raw) for name, model in MODELS.items()}
+
+
 def with_facility_tonnes(model: DataFrame, raw: RawTables, sector: str) -> DataFrame:
     """Add ``facility_emission_tonnes`` to a sector's model: the plain sum of its facilities' emissions."""
     tonnes = F.sum("emissions_quantity").alias("facility_emission_tonnes")

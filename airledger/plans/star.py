@@ -15,6 +15,7 @@ from airledger.operators.frames import side_by_side, stack
 from airledger.operators.joins import lookup
 from airledger.plans.normalize import country_names
 from airledger.quality.checks import DataCheckError, require_key
+from airledger.sources.scratch import checkpoint
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
@@ -26,34 +27,29 @@ SOURCES = "dim_sources"
 DIMENSION_IDS = {LOCATIONS: "location_id", SOURCES: "source_class_id"}
 
 _SOURCE_CLASS = ("sector", "subsector", "source_type")
+_NATURAL_KEYS = {"location_id": ("iso3_country",), "source_class_id": _SOURCE_CLASS}
 
 
 def publish_star(raw: RawTables, warehouse: Warehouse) -> None:
     """Replace both dimensions and then the events, each only if it passes its checks."""
     rows = raw["sector_sources"].where(filled("start_time", "emissions_quantity"))
-    rows = rows.withColumns(
-        {"location_id": surrogate_key("iso3_country"), "source_class_id": surrogate_key(*_SOURCE_CLASS)}
-    )
-    locations = rows.select("location_id", "iso3_country").distinct()
+    rows = rows.withColumns({id_column: surrogate_key(*key) for id_column, key in _NATURAL_KEYS.items()})
+
+    # One pass over the events finds the rows of both dimensions.
+    seen = checkpoint(rows.select(*_NATURAL_KEYS, "iso3_country", *_SOURCE_CLASS).distinct())
     names = country_names(raw["indicator_context"]).withColumnRenamed("iso3", "iso3_country")
     dimensions = {
-        LOCATIONS: locations.join(names, "iso3_country", "left"),
-        SOURCES: rows.select("source_class_id", *_SOURCE_CLASS).distinct(),
+        LOCATIONS: seen.select("location_id", "iso3_country").distinct().join(names, "iso3_country", "left"),
+        SOURCES: seen.select("source_class_id", *_SOURCE_CLASS).distinct(),
     }
-    side_by_side(
-        warehouse.spark,
-        [partial(warehouse.replace, name, table, check=require_key(DIMENSION_IDS[name])) for name, table in dimensions.items()],
-    )
+    writes = [
+        partial(warehouse.replace, name, dimension, check=require_key(DIMENSION_IDS[name]))
+        for name, dimension in dimensions.items()
+    ]
+    side_by_side(warehouse.spark, writes)
 
-    def require_dimensions(events: DataFrame) -> None:
-        unknown = [
-            events.select(key).distinct().join(warehouse.read(name), key, "left_anti") for name, key in DIMENSION_IDS.items()
-        ]
-        if count := stack(unknown).count():
-            raise DataCheckError(f"{count} ids in {EVENTS} have no dimension row")
-
-    events = rows.select(*DIMENSION_IDS.values(), "source_id", "gas", "start_time", "emissions_quantity", emission_year())
-    warehouse.replace(EVENTS, events, "emission_year", require_dimensions)
+    events = rows.select(*_NATURAL_KEYS, "source_id", "gas", "start_time", "emissions_quantity", emission_year())
+    warehouse.replace(EVENTS, events, "emission_year", check=partial(_require_dimensions, warehouse))
 
 
 def star_report(warehouse: Warehouse) -> DataFrame:
@@ -70,3 +66,12 @@ def star_report(warehouse: Warehouse) -> DataFrame:
         "iso3_country", "country_name", "region_name", *_SOURCE_CLASS, "gas",
         "event_count", "emission_tonnes", "first_start", "last_start",
     )
+
+
+def _require_dimensions(warehouse: Warehouse, events: DataFrame) -> None:
+    unknown = [
+        events.select(key).distinct().join(warehouse.read(name), key, "left_anti")
+        for name, key in DIMENSION_IDS.items()
+    ]
+    if count := stack(unknown).count():
+        raise DataCheckError(f"{count} ids in {EVENTS} have no dimension row")

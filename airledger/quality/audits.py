@@ -8,7 +8,7 @@ from airledger.functions.values import filled, folded
 from airledger.ingest.weather import VARIABLES, flatten
 from airledger.operators.joins import lookup, with_group_values
 from airledger.operators.products import join_sizes
-from airledger.plans import facts
+from airledger.plans import facts, staging
 from airledger.sources.schemas import FACILITY_SECTORS
 from airledger.sources.tables import RawTables
 
@@ -55,8 +55,10 @@ def facility_coverage(raw: RawTables) -> DataFrame:
     facilities = grouped("sources").agg(
         tonnes.alias("facility_tonnes"), F.count_distinct("source_id").alias("facility_count")
     )
-    return countries.join(facilities, keys, "full").withColumns(
-        {"facility_count": F.zeroifnull("facility_count"), "coverage": F.try_divide("facility_tonnes", "country_tonnes")}
+    return (
+        countries.join(facilities, keys, "full")
+        .fillna({"facility_count": 0})
+        .withColumn("coverage", F.try_divide("facility_tonnes", "country_tonnes"))
     )
 
 
@@ -81,7 +83,7 @@ def fact_fan_out(raw: RawTables) -> DataFrame:
 
     Only keys are read, so this tells that table's size at a small part of the cost of building it.
     """
-    inputs = facts.multiplied_inputs(raw)
+    inputs = facts.multiplied_inputs(staging.all_models(raw))
     counts = [F.col("counts")[place].alias(f"{name}_rows") for place, name in enumerate(inputs)]
     return (
         join_sizes(list(inputs.values()), facts.CODE_AND_YEAR)

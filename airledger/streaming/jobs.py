@@ -44,7 +44,8 @@ def stream_emission_totals(
     """Keep yearly emissions per country and gas up to date as facility reports and their revisions come."""
     warehouse = Warehouse(spark, warehouse_dir)
     stream = stream_table(spark, data_dir, "sector_sources").select(*KEY, *PRECEDENCE)
-    return emission_totals.in_tonnes(follow(emission_totals.TOTALS, stream, warehouse, emission_totals.update_totals, every))
+    totals = follow(emission_totals.TOTALS, stream, warehouse, emission_totals.update_totals, every)
+    return emission_totals.in_tonnes(totals)
 
 
 def stream_landing_files(

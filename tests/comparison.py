@@ -35,7 +35,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """The same column names and types, and the same rows in any order. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == [
+            (name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)
+        ]
         rows = expected.fetchall()
     assert_same_rows(result, rows)
     return len(rows)

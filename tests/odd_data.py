@@ -65,7 +65,9 @@ _GOOD_CELLS = {
     "flag": ["true", "FALSE", ""],
     "count": ["1", "-40", "n/a"],
     "nothing": ["", "<NA>"],
-    "text": ["Hub", "007", 'The "Old" Tip, Unit 2', "two\nlines", 'a\n\n"b"\n', "tab\there", "C:\\dir\\", "Ünï 名", " ", ""],
+    "text": [
+        "Hub", "007", 'The "Old" Tip, Unit 2', "two\nlines", 'a\n\n"b"\n', "tab\there", "C:\\dir\\", "Ünï 名", " ", "",
+    ],
 }
 _BAD_CELLS = {
     "source_id": ["1.0", "x", "9223372036854775808", "1\n"],
@@ -143,9 +145,13 @@ def pages(random: Random) -> list[tuple]:
     def observation() -> dict:
         return sparse(
             {
-                "indicator": {"id": random.choice([*(code for table in INDICATORS.values() for code in table), "other"])},
+                "indicator": {
+                    "id": random.choice([*(code for table in INDICATORS.values() for code in table), "other"]),
+                },
                 "country": {"id": "AA", "value": random.choice(list(CODES))},
-                "date": random.choice(["1989", "1990", "2023", "2024", "2024-01", "2025Q1", "2026", "n/a", "202", " 2024"]),
+                "date": random.choice(
+                    ["1989", "1990", "2023", "2024", "2024-01", "2025Q1", "2026", "n/a", "202", " 2024"]
+                ),
                 "value": random.choice([0, -1, 2.5, 0.1, 1e15, 12345678901234567890]),
                 "other": [1, {"name": "x"}],
             }
@@ -226,7 +232,9 @@ def _sector_rows(random: Random, table: str, sectors, count: int) -> list[dict]:
 
 def _weather_grids(random: Random) -> list[tuple]:
     def grid(low: float) -> list:
-        return [[random.choice([nan, None, *(low + step / 4 for step in range(12))]) for _ in range(3)] for _ in range(3)]
+        return [
+            [random.choice([nan, None, *(low + step / 4 for step in range(12))]) for _ in range(3)] for _ in range(3)
+        ]
 
     rows = [
         (file_name, datetime(year, month, 1, hour), [50.25, 50.0, 49.75], [-0.25, zero, 2.25], grid(280), grid(0))
@@ -237,7 +245,14 @@ def _weather_grids(random: Random) -> list[tuple]:
     return [
         *rows,
         *rows[::7],
-        ("dd_odd.nc", datetime(2023, 12, 31, 23), [61.0, None, nan, 61.0], [-8.0, 2.0], [[1.0], None, [], [2.0, 3.0, 4.0]], None),
+        (
+            "dd_odd.nc",
+            datetime(2023, 12, 31, 23),
+            [61.0, None, nan, 61.0],
+            [-8.0, 2.0],
+            [[1.0], None, [], [2.0, 3.0, 4.0]],
+            None,
+        ),
         ("dd_odd.nc", CLOCK_CHANGE, [50.0], [0.0], None, None),
         ("_bare.nc", datetime(2020, 1, 1), [], [0.0], [[1.0]], [[1.0]]),
     ]

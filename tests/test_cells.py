@@ -68,6 +68,8 @@ def test_cells_are_parsed_strictly(spark, configure, ansi, cell_type, fitting, u
 
 def test_the_common_type_holds_every_cell(spark):
     columns = {"bigint": ["1", "-2"], "double": ["1", "2.5"], "boolean": ["true", "False"], "string": ["1", "true"]}
-    rows = spark.createDataFrame([(name, cell) for name in columns for cell in columns[name]], "name string, cell string")
+    rows = spark.createDataFrame(
+        [(name, cell) for name in columns for cell in columns[name]], "name string, cell string"
+    )
     found = rows.groupBy("name").agg(cells.common_type(F.bit_or(cells.sort_of(F.col("cell")))))
     assert dict(found.collect()) == {name: name for name in columns}

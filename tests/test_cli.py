@@ -34,7 +34,8 @@ def test_a_loaded_warehouse_can_be_asked_and_exported(spark, tmp_path, capsys):
     export = ["run", "linear_forecast", warehouse, "--set", "years=1", "--output", str(output), "--format", "csv"]
     main(export)
     rows = [row for file in output.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
-    assert [(row["country_name"], row["forecast_year"], row["forecast_mtco2"]) for row in rows] == [(' "A", Rep.', "2002", "3.0")]
+    forecasts = [(row["country_name"], row["forecast_year"], row["forecast_mtco2"]) for row in rows]
+    assert forecasts == [(' "A", Rep.', "2002", "3.0")]
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         main(export)
 

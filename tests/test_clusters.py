@@ -44,7 +44,9 @@ def assert_good_clustering(points, found, k):
 
 
 def frame(spark, points):
-    return spark.createDataFrame([(key, *map(float, point)) for key, point in enumerate(points)], "key int, x double, y double")
+    return spark.createDataFrame(
+        [(key, *map(float, point)) for key, point in enumerate(points)], "key int, x double, y double"
+    )
 
 
 def test_heavy_tailed_points_are_clustered_well_whatever_their_layout(spark):

@@ -7,6 +7,7 @@ import pytest
 
 from airledger.cli import JOBS
 from airledger.definitions import definition
+from airledger.operators.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from tests import builders, odd_data
 from tests.comparison import assert_matches_sql
 
@@ -39,6 +40,23 @@ def test_job_matches_its_definition(comparisons, job):
     comparisons[job].result()
 
 
+@pytest.mark.parametrize(
+    "job, rows_per_task",
+    [
+        ("per_capita_rank_shift", 2),
+        ("low_income_renewables", 1),
+        ("populous_low_emitters", 2),
+        ("yoy_anomalies", 5),
+        ("fct_emissions_by_country", 8_000),
+        ("infer_column_types", 1),
+    ],
+)
+def test_job_gives_the_same_by_the_strategies_for_large_data(spark, configure, tmp_path, job, rows_per_task):
+    configure({ROWS_PER_TASK: rows_per_task, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    folder = odd_data.write(tmp_path)
+    assert assert_matches_sql(JOBS[job](spark, folder), definition(f"{PACKAGES[job]}.{job}"), folder)
+
+
 def test_jobs_without_a_definition_are_the_ones_tested_by_other_means():
     assert set(JOBS) - set(DEFINED) == {
         "approx_emission_percentiles",

@@ -27,7 +27,9 @@ def test_each_planted_cause_is_named(spark, tables):
     facts = [(name, year, *values) for name, history in histories.items() for year, values in zip(years, history)]
     folder = tables(
         national_totals=[(year, name, total) for name, year, total, _ in facts],
-        indicator_context=[{"country": name, "iso3_code": name, "year": year, "gdp_usd": gdp} for name, year, _, gdp in facts],
+        indicator_context=[
+            {"country": name, "iso3_code": name, "year": year, "gdp_usd": gdp} for name, year, _, gdp in facts
+        ],
         indicator_emissions=[{"country": name, "iso2_code": "AA", "year": year} for name, year, *_ in facts],
         weather_grids=[grid for year, kelvin in zip(years, warmth) for grid in box("aa", year, 280.0 + kelvin)],
     )
@@ -36,7 +38,8 @@ def test_each_planted_cause_is_named(spark, tables):
     for change in changes:
         assert change.main_cause == change.country_name
         if change.country_name == "policy":
-            assert (change.policy_mtco2, change.weather_mtco2) == pytest.approx((-1, -0.1 * change.temperature_change_k))
+            assert change.policy_mtco2 == pytest.approx(-1)
+            assert change.weather_mtco2 == pytest.approx(-0.1 * change.temperature_change_k)
 
 
 def test_the_parts_add_up_to_the_change(spark, sample_dir):
@@ -54,7 +57,11 @@ def test_a_country_that_under_reports_stands_out_and_a_cold_one_does_not(spark,
 
     def inventory(code, year, quantity, modified=None):
         figure = {"iso3_country": code, "sector": "power", "gas": "co2", "start_time": datetime(year, 1, 1)}
-        return figure | {"emissions_quantity": quantity / 1000, "emissions_quantity_units": "kt", "modified_date": modified}
+        return figure | {
+            "emissions_quantity": quantity / 1000,
+            "emissions_quantity_units": "kt",
+            "modified_date": modified,
+        }
 
     readings = [(number, number, code, "co2", air[code], noon, noon) for number, code in enumerate(codes)]
     faulty = [(100, 0, "C0", "co2", -999.0, noon, noon), (101, 0, "C0", "co2", nan, noon, noon)]
@@ -70,7 +77,8 @@ def test_a_country_that_under_reports_stands_out_and_a_cold_one_does_not(spark,
 
     unusual = {key: row.verdict for key, row in found.items() if row.verdict != "consistent"}
     assert unusual == {("C0", "co2"): "above_inventory", ("NEW", "co2"): "no_inventory", ("C2", "no2"): "inconclusive"}
-    terms, measured = np.array([[1, log10(reported[code]), kelvin[code]] for code in codes]), np.array(list(air.values()))
+    terms = np.array([[1, log10(reported[code]), kelvin[code]] for code in codes])
+    measured = np.array(list(air.values()))
     residuals = measured - terms @ np.linalg.lstsq(terms, measured)[0]
     scores = residuals / np.sqrt(residuals @ residuals / (len(codes) - 3))
     assert [found[code, "co2"].z_score for code in codes] == pytest.approx(scores)

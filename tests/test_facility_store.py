@@ -13,7 +13,8 @@ EARLY, LATE = datetime(2024, 1, 1), datetime(2025, 1, 1)
 
 def report(source_id, tonnes, modified=None, year=2020, **others):
     key = {"source_id": source_id, "gas": "co2", "start_time": datetime(year, 1, 1)}
-    return key | {"emissions_quantity": tonnes, "modified_date": modified, "iso3_country": "AAA", "sector": "power"} | others
+    place = {"iso3_country": "AAA", "sector": "power"}
+    return key | place | {"emissions_quantity": tonnes, "modified_date": modified} | others
 
 
 @pytest.fixture
@@ -47,7 +48,9 @@ def test_a_delivery_adds_only_new_keys_however_often_it_is_tried(sources, wareho
 def test_a_release_is_merged_whole_or_not_at_all(sources, warehouse, stop_before):
     held = [report(1, 1, EARLY), report(2, 2, LATE), report(3, 3, EARLY), report(4, 4), report(5, 5, year=2019)]
     before = facility_store.store_current(sources(*held), warehouse)
-    release = sources(report(1, None, EARLY), report(2, 20, EARLY), report(3, 30), report(4, 40), report(6, 60, year=2021))
+    release = sources(
+        report(1, None, EARLY), report(2, 20, EARLY), report(3, 30), report(4, 40), report(6, 60, year=2021)
+    )
     stop_before(REPORTS)
     with pytest.raises(Stopped):
         facility_store.merge_release(release, warehouse)
@@ -56,7 +59,14 @@ def test_a_release_is_merged_whole_or_not_at_all(sources, warehouse, stop_before
     merged = facility_store.merge_release(release, warehouse)
     assert_same_rows(
         merged.select("source_id", "emissions_quantity", "action"),
-        [(1, None, "updated"), (2, 2.0, "stale"), (3, 3.0, "stale"), (4, 40.0, "updated"), (5, 5.0, "kept"), (6, 60.0, "inserted")],
+        [
+            (1, None, "updated"),
+            (2, 2.0, "stale"),
+            (3, 3.0, "stale"),
+            (4, 40.0, "updated"),
+            (5, 5.0, "kept"),
+            (6, 60.0, "inserted"),
+        ],
     )
     assert files_of(warehouse.read(REPORTS), 2019) == files_of(before, 2019)
     assert_same_rows(facility_store.merge_release(release, warehouse).drop("action"), merged.drop("action"))
@@ -64,7 +74,9 @@ def test_a_release_is_merged_whole_or_not_at_all(sources, warehouse, stop_before
 
 def test_refreshing_a_year_touches_no_other(spark, tables, warehouse):
     location = warehouse.folder.location
-    jobs.partitioned_store(spark, tables(sector_sources=[report(1, 1, year=2019), report(1, 2), report(1, 2)]), location)
+    jobs.partitioned_store(
+        spark, tables(sector_sources=[report(1, 1, year=2019), report(1, 2), report(1, 2)]), location
+    )
     before = warehouse.read(CLEANED)
     summary = jobs.partitioned_store(spark, tables(sector_sources=[report(1, 10, year=2019), report(1, 20)]), location)
     assert_same_rows(summary, [(2019, "power", "co2", 1, 1, 1.0), (2020, "power", "co2", 1, 1, 20.0)])

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import broadcast_if_small, lookup
+from airledger.operators.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from airledger.operators.products import join_sizes, multiplying_join
 from airledger.sources.scratch import checkpoint
 from tests.comparison import assert_same_rows, plan_of
@@ -22,7 +23,9 @@ def test_lookup_lets_a_hot_key_be_split_where_a_plain_join_does_not(spark, confi
     configure(AS_IF_LARGE)
     rows = spark.range(0, 90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     sizes = rows.groupBy("key").count()
-    plain, split = (j.agg(F.sum("count"), F.sum("id")) for j in (rows.join(sizes, "key", "left"), lookup(rows, sizes, ["key"])))
+    plain, split = (
+        j.agg(F.sum("count"), F.sum("id")) for j in (rows.join(sizes, "key", "left"), lookup(rows, sizes, ["key"]))
+    )
     assert plain.collect() == split.collect()
     assert "skew=true" in plan_of(split)
     assert "skew=true" not in plan_of(plain)
@@ -36,13 +39,15 @@ def test_lookup_keeps_column_order_and_never_matches_null(spark):
 
 
 @pytest.mark.parametrize("limit, join", [(100_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
-def test_only_a_table_measured_as_small_is_broadcast(spark, limit, join):
-    table = broadcast_if_small(checkpoint(spark.range(100)), limit)
+def test_only_a_table_measured_as_small_is_broadcast(spark, configure, limit, join):
+    configure({BROADCAST_BYTES: limit})
+    table = broadcast_if_small(checkpoint(spark.range(100)))
     assert join in plan_of(spark.range(1_000).join(table, "id"))
 
 
-@pytest.mark.parametrize("rows_per_task", [5, 1_000_000])
-def test_multiplying_join_equals_plain_left_joins(spark, rows_per_task):
+@pytest.mark.parametrize("rows_per_task", [5, 40, 1_000_000])
+def test_multiplying_join_equals_plain_left_joins(spark, configure, rows_per_task):
+    configure({ROWS_PER_TASK: rows_per_task})
     random = Random(0)
 
     def table(name, keys):
@@ -54,20 +59,21 @@ def test_multiplying_join_equals_plain_left_joins(spark, rows_per_task):
         table("c", [1] * 3 + [3] * 8 + [4] * 20),
     ]
     expected = reduce(lambda a, b: a.join(b, "key", "left"), inputs)
-    assert_same_rows(multiplying_join(inputs[0], inputs[1:], ["key"], rows_per_task), expected)
+    assert_same_rows(multiplying_join(inputs[0], inputs[1:], ["key"]), expected)
 
 
 def test_multiplying_join_spreads_one_key_over_the_tasks(spark, configure):
-    configure(AS_IF_LARGE)
+    configure(AS_IF_LARGE | {ROWS_PER_TASK: 2_000})
     first, *others = (spark.range(60).select(F.lit(1).alias("key"), F.lit(0).alias(name)) for name in "abc")
-    joined = multiplying_join(checkpoint(first), list(map(checkpoint, others)), ["key"], rows_per_task=2_000)
+    joined = multiplying_join(checkpoint(first), list(map(checkpoint, others)), ["key"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60**3
     assert max(sizes) < 60**3 / 8
 
 
-def test_a_hot_key_that_matches_nothing_is_not_multiplied(spark):
+def test_a_hot_key_that_matches_nothing_is_not_multiplied(spark, configure):
+    configure({ROWS_PER_TASK: 1_000})
     first, other = spark.range(1).toDF("key"), spark.range(200_000).select(F.expr("least(id, 1) AS key"))
     sizes = join_sizes([first, other, other, other], ["key"]).select("key", "joined_rows")
     assert_same_rows(sizes, [(0, 1.0), (1, 0.0)])
-    assert multiplying_join(first, [other] * 3, ["key"], rows_per_task=1_000).count() == 1
+    assert multiplying_join(first, [other] * 3, ["key"]).count() == 1

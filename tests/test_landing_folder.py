@@ -46,7 +46,9 @@ def test_byte_order_mark_carriage_returns_and_blank_lines_are_dropped(open_folde
 
 
 def test_both_forms_list_sizes_and_skip_large_files(spark, landing):
-    zone = LandingZone.open(spark, landing({"totals/ten": ["1234", "é12"], "totals/eleven": ["1234567890"], "x": ["x"]}))
+    zone = LandingZone.open(
+        spark, landing({"totals/ten": ["1234", "é12"], "totals/eleven": ["1234567890"], "x": ["x"]})
+    )
     assert_same_rows(zone.files("totals/"), [("totals/ten", 10), ("totals/eleven", 11)])
     assert_same_rows(zone.records("totals/", max_file_bytes=10), [("totals/ten", 1, "1234"), ("totals/ten", 2, "é12")])
 

@@ -12,6 +12,7 @@ from airledger.definitions import definition
 from airledger.ingest import jobs
 from airledger.plans import jobs as plans
 from airledger.quality import jobs as quality
+from airledger.sources.schemas import SCHEMAS
 from airledger.sources.tables import RawTables
 from tests import builders, odd_data
 from tests.builders import Stopped
@@ -40,7 +41,9 @@ def store(warehouse):
 def test_totals_are_unpivoted_and_a_rerun_replaces_them(spark, landing, store):
     zone = landing(TOTALS)
     for _ in range(2):
-        assert_same_rows(jobs.load_national_totals(spark, zone, store), [(1990, "Alpha", 1.5), (1991, "Beta, Rep.", 0.0)])
+        assert_same_rows(
+            jobs.load_national_totals(spark, zone, store), [(1990, "Alpha", 1.5), (1991, "Beta, Rep.", 0.0)]
+        )
 
 
 def test_files_are_routed_by_their_name_less_the_version_tag(spark, landing):
@@ -74,7 +77,13 @@ def test_sector_files_are_stacked_by_name_typed_and_kept_whole(spark, landing, w
         ],
     )
     table = warehouse.read("ct_power_sources").drop("_source_file")
-    types = {"capacity": "double", "is_new": "boolean", "runs": "bigint", "source_id": "bigint", "source_name": "string"}
+    types = {
+        "capacity": "double",
+        "is_new": "boolean",
+        "runs": "bigint",
+        "source_id": "bigint",
+        "source_name": "string",
+    }
     assert table.dtypes == list(types.items())
     assert_same_rows(table, [(2.0, None, 3, 1, "007"), (2.5, True, None, 2, None), (None, None, None, 3, None)])
     assert_same_rows(warehouse.read("ct_power_confidence"), [("3", 1, "a_emissions_sources_confidence.csv")])
@@ -83,7 +92,10 @@ def test_sector_files_are_stacked_by_name_typed_and_kept_whole(spark, landing, w
 def test_large_files_are_skipped_on_request(spark, landing):
     zone = landing({sources("ten"): ["gas", "co2", "x"], sources("eleven"): ["gas", "co2", "xx"]})
     report = jobs.load_sector_files(spark, zone, max_file_bytes=10)
-    assert_same_rows(report.select("path", "status", "rows_loaded"), [(sources("ten"), "loaded", 2), (sources("eleven"), "too_large", 0)])
+    assert_same_rows(
+        report.select("path", "status", "rows_loaded"),
+        [(sources("ten"), "loaded", 2), (sources("eleven"), "too_large", 0)],
+    )
 
 
 def test_a_stopped_load_can_be_repeated_and_tables_follow_the_zone(spark, landing, store, stop_before):
@@ -101,7 +113,9 @@ def test_a_stopped_load_can_be_repeated_and_tables_follow_the_zone(spark, landin
 def test_every_record_is_either_valid_or_quarantined(spark, landing, warehouse, store):
     path = sources("a")
     quality.enforce_schema(spark, landing({path: ["Source ID,lat", "1,2.5", "2,north", "NA,1", "3,1,1"]}), store)
-    assert_same_rows(warehouse.read("valid_sources").select("source_id", "lat", "_path", "_line_no"), [(1, 2.5, path, 2)])
+    assert_same_rows(
+        warehouse.read("valid_sources").select("source_id", "lat", "_path", "_line_no"), [(1, 2.5, path, 2)]
+    )
     header = ["source_id", "lat"]
     assert_same_rows(
         warehouse.read("quarantined_records"),
@@ -120,9 +134,11 @@ def test_valid_records_of_an_earlier_run_do_not_linger(spark, landing, warehouse
 
 
 def test_the_latest_record_wins_and_unreadable_pages_are_reported(spark, landing, warehouse, store):
+    countries = [{"name": "Alpha", "id": "OLD", "region": {"value": "North"}}, {"name": "Alpha", "id": "AAA"}]
+    first_fetch = [population("Alpha", "2020", 1), population("Alpha", "2021", 2), population("Alpha", "2022", 3)]
     pages = [
-        (1, "country", page({"name": "Alpha", "id": "OLD", "region": {"value": "North"}}, {"name": "Alpha", "id": "AAA"})),
-        (2, "indicator", page(population("Alpha", "2020", 1), population("Alpha", "2021", 2), population("Alpha", "2022", 3))),
+        (1, "country", page(*countries)),
+        (2, "indicator", page(*first_fetch)),
         (10, "indicator", page(population("Alpha", "2021", None), population("Beta", "2020-06", 5))),
         (11, "indicator", page(population("Alpha", "2020", 9))[:-1]),
     ]
@@ -140,9 +156,15 @@ def test_the_whole_flow_gives_the_same_facts_from_real_files(spark, tmp_path):
     assert assert_matches_sql(facts, definition("plans.landing_to_fact"), builders.write_archive(tmp_path, *content))
 
 
-def test_the_whole_flow_resumes_after_each_stop_and_restarts_on_new_files(spark, tmp_path, warehouse, store, stop_before):
-    files = TOTALS | {"sectors/waste/country_emissions.csv": ["iso3_country,gas,start_time,emissions_quantity", "AAA,co2,1990-01-01,4"]}
-    pages = [(1, "country", page({"name": "Alpha", "id": "AAA"})), (2, "indicator", page(population("Alpha", "1990", 1)))]
+def test_the_whole_flow_resumes_after_each_stop_and_restarts_on_new_files(
+    spark, tmp_path, warehouse, store, stop_before
+):
+    inventory = ["iso3_country,gas,start_time,emissions_quantity", "AAA,co2,1990-01-01,4"]
+    files = TOTALS | {"sectors/waste/country_emissions.csv": inventory}
+    pages = [
+        (1, "country", page({"name": "Alpha", "id": "AAA"})),
+        (2, "indicator", page(population("Alpha", "1990", 1))),
+    ]
     zone = builders.write_files(tmp_path / "zone", files, pages)
     for table in ("ct_waste_country", "quality_report", "fct_country_year"):
         stop_before(table)
@@ -162,7 +184,7 @@ def test_the_whole_flow_resumes_after_each_stop_and_restarts_on_new_files(spark,
 
 def test_a_grid_without_a_variable_is_flattened_with_nulls(spark, tmp_path):
     grid = ("gb_monthly.nc", datetime(2020, 1, 1, 6), [61.0, 50.0], [-8.0, 2.0], [[1.0, 2.0], [3.0, nan]])
-    schema = "file_name string, time timestamp_ntz, latitude array<double>, longitude array<double>, t2m array<array<double>>"
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS["weather_grids"].items() if name != "tp")
     spark.createDataFrame([grid], schema).write.parquet(str(tmp_path / "weather_grids.parquet"))
     cells = [(61.0, -8.0, 1.0), (61.0, 2.0, 2.0), (50.0, -8.0, 3.0), (50.0, 2.0, None)]
     expected = [("gb", date(2020, 1, 1), *cell, None) for cell in cells]
@@ -193,7 +215,11 @@ def test_weather_analyses_read_a_loaded_warehouse_as_they_read_grids(spark, tmp_
 
 
 def test_a_grid_request_may_cross_the_date_line(spark, tables):
-    grids = [("fj", datetime(2020, month, 1), [0.0], [170.0, 179.0, -179.0], [[1.0, 2.0, 3.0]], None) for month in (1, 2)]
+    grids = [
+        ("fj", datetime(2020, month, 1), [0.0], [170.0, 179.0, -179.0], [[1.0, 2.0, 3.0]], None) for month in (1, 2)
+    ]
     request = {"variables": ["t2m"], "years": [2020], "months": [2], "north": 0, "south": 0, "west": 175, "east": -179}
     cells = jobs.grid_subset(spark, tables(weather_grids=grids), **request)
-    assert_same_rows(cells, [("fj", datetime(2020, 2, 1), 0.0, 179.0, 2.0), ("fj", datetime(2020, 2, 1), 0.0, -179.0, 3.0)])
+    assert_same_rows(
+        cells, [("fj", datetime(2020, 2, 1), 0.0, 179.0, 2.0), ("fj", datetime(2020, 2, 1), 0.0, -179.0, 3.0)]
+    )

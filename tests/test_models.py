@@ -84,7 +84,9 @@ def test_power_counts_a_plant_once_per_owner_and_tells_no_owners_from_no_plants(
 
 
 def test_transportation_counts_names_as_operators(spark, case):
-    assert_same_rows(jobs.stg_transportation(spark, case), [("AAA", "transportation", "air", 2020, "co2", 20.0, 2, 1, 17.0)])
+    assert_same_rows(
+        jobs.stg_transportation(spark, case), [("AAA", "transportation", "air", 2020, "co2", 20.0, 2, 1, 17.0)]
+    )
 
 
 def test_waste_sums_capacity(spark, case):
@@ -101,7 +103,12 @@ def test_the_plain_sum_of_the_facilities_is_added_on_request(spark, case, job, t
 
 def test_the_wide_facts_repeat_a_total_for_every_combination(spark, case):
     repeats = jobs.fct_emissions_by_country(spark, case).groupBy("country_name", "iso3", "emission_year").count()
-    expected = [("Alpha", "AAA", 2020, 6), ("Alpha", None, 1989, 1), ("Beta", "BBB", 2020, 1), ("Gamma Rep.", None, 2020, 1)]
+    expected = [
+        ("Alpha", "AAA", 2020, 6),
+        ("Alpha", None, 1989, 1),
+        ("Beta", "BBB", 2020, 1),
+        ("Gamma Rep.", None, 2020, 1),
+    ]
     assert_same_rows(repeats, expected)
 
 

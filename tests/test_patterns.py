@@ -28,7 +28,9 @@ def test_a_year_is_split_by_its_facilities_or_else_by_its_days(spark, tables):
         ],
         sector_sources=[*(report(1, month, 2019, month) for month in range(1, 13)), report(1, 5, 2020)],
     )
-    months = {row.month_start: (row.emission_tonnes, row.basis) for row in jobs.monthly_inventory(spark, folder).collect()}
+    months = {
+        row.month_start: (row.emission_tonnes, row.basis) for row in jobs.monthly_inventory(spark, folder).collect()
+    }
     assert len(months) == 24
     assert months[date(2019, 3, 1)] == (30.0, "facilities")
     assert months[date(2020, 2, 1)] == (29.0, "calendar")
@@ -72,7 +74,9 @@ def test_the_effect_of_rain_is_found_beneath_a_steady_rise_in_renewables(spark,
     folder = tables(
         national_totals=[(year, "Alpha", 1.0) for year in rain],
         indicator_emissions=countries,
-        indicator_context=[row | {"renewable_pct": 5 * (row["year"] - 2010) + 2 * rain[row["year"]]} for row in countries],
+        indicator_context=[
+            row | {"renewable_pct": 5 * (row["year"] - 2010) + 2 * rain[row["year"]]} for row in countries
+        ],
         weather_grids=[grid for year, mm in rain.items() for grid in year_of_weather(year, [280.0], mm / 1000)],
     )
     assert tuple(jobs.renewables_vs_rainfall(spark, folder).first()) == pytest.approx(("Alpha", 3, 2.0, 1.0))

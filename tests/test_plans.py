@@ -39,7 +39,8 @@ def test_a_question_reads_only_the_tables_columns_and_year_that_it_needs(spark,
 
 
 def test_sector_and_gas_filters_reach_the_facility_scan(spark, sample_dir):
-    filters, columns = scans(facts.country_year(RawTables.open(spark, sample_dir), ["waste_facility_count"]))["sector_sources"]
+    raw = RawTables.open(spark, sample_dir)
+    filters, columns = scans(facts.country_year(raw, ["waste_facility_count"]))["sector_sources"]
     assert "EqualTo(sector,waste)" in filters and "EqualTo(gas,co2)" in filters
     assert columns == {"source_id", "iso3_country", "sector", "start_time", "gas"}
 

@@ -4,12 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.operators.limits import ROWS_PER_TASK
 from airledger.operators.ranking import top_per_group, with_percentiles, with_ranks
 from airledger.sources.scratch import checkpoint
 from tests.comparison import assert_same_rows, plan_of
 
-# Small enough to force many bands, and large enough for none.
-TASK_SIZES = [3, 60, 10_000]
+
+@pytest.fixture(params=[3, 60, 10_000])
+def any_task_size(request, configure):
+    """Small enough to force many bands, and large enough for none."""
+    configure({ROWS_PER_TASK: request.param})
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +33,7 @@ def rows(spark, values):
     return checkpoint(spark.createDataFrame(values, "team string, name string, value double"))
 
 
-@pytest.mark.parametrize("rows_per_task", TASK_SIZES)
-def test_ranks_count_the_lesser_rows(rows, values, rows_per_task):
+def test_ranks_count_the_lesser_rows(rows, values, any_task_size):
     def rank(row, key):
         return 1 + sum(other[0] == row[0] and key(other) < key(row) for other in values)
 
@@ -42,14 +45,13 @@ def test_ranks_count_the_lesser_rows(rows, values, rows_per_task):
 
     orders = {"up": F.col("value"), "down": F.struct(F.negative("value"), "name")}
     expected = [(*row, rank(row, rising), rank(row, falling_then_by_name)) for row in values]
-    assert_same_rows(with_ranks(rows, ["team"], orders, rows_per_task), expected)
+    assert_same_rows(with_ranks(rows, ["team"], orders), expected)
 
 
-@pytest.mark.parametrize("rows_per_task", TASK_SIZES)
 @pytest.mark.parametrize("by", [["team"], []])
-def test_percentiles_are_exact(rows, values, by, rows_per_task):
+def test_percentiles_are_exact(rows, values, by, any_task_size):
     fractions = [0.0, 0.05, 0.5, 0.9, 1.0]
-    found = with_percentiles(rows, by, {f"p{n}": ("value", p) for n, p in enumerate(fractions)}, rows_per_task)
+    found = with_percentiles(rows, by, {f"p{n}": ("value", p) for n, p in enumerate(fractions)})
 
     def percentiles(team):
         return np.quantile([v for t, _, v in values if v is not None and (t == team or not by)], fractions).tolist()
@@ -58,9 +60,9 @@ def test_percentiles_are_exact(rows, values, by, rows_per_task):
 
 
 def test_one_group_with_one_frequent_value_is_ranked_by_many_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", ROWS_PER_TASK: 200})
     rows = spark.range(30_000).select(F.lit("all").alias("team"), F.expr("if(id % 2 = 0, 7, id) AS value"))
-    ranked = with_ranks(rows, ["team"], {"rank": F.col("value")}, rows_per_task=200)
+    ranked = with_ranks(rows, ["team"], {"rank": F.col("value")})
     tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("rank") > 0))
     assert max(size for _, size in tasks.collect()) < 30_000 / 4
 

@@ -29,7 +29,9 @@ def test_least_squares_agrees_with_numpy_across_very_different_units(spark):
     standard = random.normal(size=(200, 3)) + random.normal(size=(200, 1))
     y = standard @ [3, -2, 0.5] + 7 + random.normal(size=200)
     records = [(index % 2, *row) for index, row in enumerate(np.column_stack([standard * units, y]).tolist())]
-    rows = spark.createDataFrame([*records, (0, None, 1.0, 1.0, 1e9)], "half int, a double, b double, c double, y double")
+    rows = spark.createDataFrame(
+        [*records, (0, None, 1.0, 1.0, 1e9)], "half int, a double, b double, c double, y double"
+    )
 
     for fit in least_squares(rows, "y", ["a", "b", "c"], ["half"]).collect():
         x, target = standard[fit.half :: 2], y[fit.half :: 2]

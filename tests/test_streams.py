@@ -98,6 +98,8 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, warehouse, stop_before
     streamed = run()
 
     report = ingest.load_sector_files(spark, str(zone), str(tmp_path / "at once"), kinds=["country"])
-    assert_same_rows(streamed, RawTables.open(spark, str(tmp_path / "at once"))["sector_country"].select(*streamed.columns))
+    assert_same_rows(
+        streamed, RawTables.open(spark, str(tmp_path / "at once"))["sector_country"].select(*streamed.columns)
+    )
     assert_same_rows(warehouse.read(landing_files.REPORT), report.drop("rows_loaded"))
     assert_same_rows(run(), streamed)
