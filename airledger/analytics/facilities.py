@@ -105,7 +105,7 @@ def by_confidence(sources: DataFrame, confidence: DataFrame) -> DataFrame:
         .groupBy(*facility_year)
         .agg(F.element_at(scale, F.min("level").cast("int")).alias("rating"))
     )
-    rated = lookup(facility_years(sources.where(filled("gas")), ["sector", "gas"]), ratings, facility_year)
+    rated = facility_years(sources.where(filled("gas")), ["sector", "gas"]).join(ratings, facility_year, "left")
     return rated.fillna({"rating": "unrated"}).groupBy("sector", "gas", "emission_year", "rating").agg(
         F.sum("row_count").alias("row_count"),
         F.count("source_id").alias("facility_count"),

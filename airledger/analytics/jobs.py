@@ -1,7 +1,7 @@
-"""Jobs that answer the analytical questions straight from the raw tables in ``data_dir``.
+"""Jobs that answer the analytical questions from the tables in ``data_dir``.
 
-Each builds only the fact columns that it needs. To ask many questions of the same facts, store those
-once with ``fct_country_year`` and call the functions of the other modules on that table.
+Where ``fct_country_year`` has been stored there, they read it, with the gas and the countries that it
+was built for. Otherwise each builds from the raw tables just the fact columns that it needs.
 """
 
 from collections.abc import Sequence
@@ -25,19 +25,11 @@ from airledger.analytics import (
 )
 from airledger.ingest.weather import open_cells
 from airledger.plans import staging
-from airledger.plans.facts import SECTOR_TONNES, TOTAL, country_year, latest_year, yearly_totals
+from airledger.plans.facts import SECTOR_TONNES, TOTAL, latest_year, open_facts, open_totals
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
 
-def _facts(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
-    return country_year(RawTables.open(spark, data_dir), measures)
-
-
-def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yearly_totals(RawTables.open(spark, data_dir))
-
-
 def _yearly_weather(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
     indicators = RawTables.open(spark, data_dir)["indicator_emissions"]
     return weather.yearly_means(open_cells(spark, data_dir), indicators, measure)
@@ -45,34 +37,35 @@ def _yearly_weather(spark: SparkSession, data_dir: str, measure: str) -> DataFra
 
 def top_emitters(spark: SparkSession, data_dir: str, year: int | None = None, count: int = 10) -> DataFrame:
     """Name the countries with the greatest CO2 totals in a year, by default the latest."""
-    raw = RawTables.open(spark, data_dir)
-    top = rankings.top_emitters(country_year(raw, []), latest_year(raw) if year is None else year, count)
+    if year is None:
+        year = latest_year(open_totals(spark, data_dir))
+    top = rankings.top_emitters(open_facts(spark, data_dir), year, count)
     return top.select("position", "country_name", "iso3", "region_name", "emission_year", TOTAL)
 
 
 def per_capita_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank countries by CO2 per head and by total, and show how far the two ranks differ."""
-    return rankings.per_capita_rank_shift(_facts(spark, data_dir, "co2_per_capita"))
+    return rankings.per_capita_rank_shift(open_facts(spark, data_dir, "co2_per_capita"))
 
 
 def low_income_renewables(spark: SparkSession, data_dir: str, income_level: str = "Low income") -> DataFrame:
     """List each year's low-income countries by their share of renewable electricity."""
-    return rankings.renewables_ranking(_facts(spark, data_dir), income_level)
+    return rankings.renewables_ranking(open_facts(spark, data_dir), income_level)
 
 
 def many_plants_low_renewables(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Find each year's countries that combine many power plants with little renewable electricity."""
-    return rankings.many_plants_low_renewables(_facts(spark, data_dir, "power_facility_count"), count)
+    return rankings.many_plants_low_renewables(open_facts(spark, data_dir, "power_facility_count"), count)
 
 
 def carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank countries by emissions per unit of GDP."""
-    return rankings.carbon_intensity(_facts(spark, data_dir))
+    return rankings.carbon_intensity(open_facts(spark, data_dir))
 
 
 def populous_low_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find countries that emit little per head but have so many people that their total matters."""
-    return rankings.populous_low_emitters(_facts(spark, data_dir, "co2_per_capita"))
+    return rankings.populous_low_emitters(open_facts(spark, data_dir, "co2_per_capita"))
 
 
 def greenhouse_gas_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,98 +75,98 @@ def greenhouse_gas_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emissions_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether each country's total has gone up, gone down or stayed flat."""
-    return trends.emissions_trend(_totals(spark, data_dir))
+    return trends.emissions_trend(open_totals(spark, data_dir))
 
 
 def renewables_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the gap in renewables between high-income and low-income countries."""
-    return trends.renewables_gap(_facts(spark, data_dir))
+    return trends.renewables_gap(open_facts(spark, data_dir))
 
 
 def steepest_yoy(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List each year's steepest rises in CO2 per head."""
-    return trends.steepest_rises(_facts(spark, data_dir, "co2_per_capita"), count)
+    return trends.steepest_rises(open_facts(spark, data_dir, "co2_per_capita"), count)
 
 
 def yoy_anomalies(spark: SparkSession, data_dir: str, tail: float = 0.05) -> DataFrame:
     """Flag the most unusual yearly jumps and drops in CO2 per head."""
-    return trends.anomalies(_facts(spark, data_dir, "co2_per_capita"), tail)
+    return trends.anomalies(open_facts(spark, data_dir, "co2_per_capita"), tail)
 
 
 def decoupling_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the years in which a country's GDP grew while its emissions did not."""
-    return trends.decoupling_years(_facts(spark, data_dir))
+    return trends.decoupling_years(open_facts(spark, data_dir))
 
 
 def compare_countries(spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None) -> DataFrame:
     """Set two countries' totals side by side; by default the two greatest emitters of the latest year."""
-    raw = RawTables.open(spark, data_dir)
-    totals = yearly_totals(raw)
+    totals = open_totals(spark, data_dir)
     if countries is None:
-        leaders = dict(rankings.top_emitters(totals, latest_year(raw), 2).select("position", "country_name").collect())
+        top = rankings.top_emitters(totals, latest_year(totals), 2)
+        leaders = dict(top.select("position", "country_name").collect())
         countries = (leaders[1], leaders[2]) if len(leaders) == 2 else (None, None)
     return trends.compare_countries(totals, countries)
 
 
 def linear_forecast(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
     """Extend each country's linear trend some years ahead."""
-    return forecasts.linear_forecast(_totals(spark, data_dir), years)
+    return forecasts.linear_forecast(open_totals(spark, data_dir), years)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
     """Show how risky the linear forecast is by trying it on each country's last years."""
-    return forecasts.backtest(_totals(spark, data_dir), years)
+    return forecasts.backtest(open_totals(spark, data_dir), years)
 
 
 def region_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean GDP and population of each region's countries."""
-    return peers.region_averages(_facts(spark, data_dir))
+    return peers.region_averages(open_facts(spark, data_dir))
 
 
 def income_tier_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean CO2 per head across income levels."""
-    return peers.income_tier_per_capita(_facts(spark, data_dir, "co2_per_capita"))
+    return peers.income_tier_per_capita(open_facts(spark, data_dir, "co2_per_capita"))
 
 
 def regional_outlier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the country whose renewable share lies furthest from its region's mean."""
-    return peers.regional_outlier(_facts(spark, data_dir))
+    return peers.regional_outlier(open_facts(spark, data_dir))
 
 
 def peer_z_scores(spark: SparkSession, data_dir: str, limit: float = 2) -> DataFrame:
     """Score each country's CO2 per head against its income peers, and flag the extreme ones."""
-    return peers.z_scores(_facts(spark, data_dir, "co2_per_capita"), limit)
+    return peers.z_scores(open_facts(spark, data_dir, "co2_per_capita"), limit)
 
 
 def climate_clusters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 4
 ) -> DataFrame:
     """Group the latest year's countries into climate profiles, and store their count by profile and income."""
-    raw = RawTables.open(spark, data_dir)
-    facts = country_year(raw, ["co2_per_capita", *SECTOR_TONNES.values()])
-    clustered = peers.climate_clusters(facts, latest_year(raw), clusters)
+    facts = open_facts(spark, data_dir, "co2_per_capita", *SECTOR_TONNES.values())
+    clustered = peers.climate_clusters(facts, latest_year(open_totals(spark, data_dir)), clusters)
     Warehouse(spark, warehouse_dir).replace("clusters_by_income", peers.clusters_by_income(clustered))
     return clustered
 
 
 def sector_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sector's share of every country's total, ready for a stacked bar chart."""
-    return sectors.sector_mix(_facts(spark, data_dir, *SECTOR_TONNES.values()))
+    return sectors.sector_mix(open_facts(spark, data_dir, *SECTOR_TONNES.values()))
 
 
 def dominant_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each country's largest sector, beside its income level and region."""
-    return sectors.dominant_sector(_facts(spark, data_dir, *SECTOR_TONNES.values()))
+    return sectors.dominant_sector(open_facts(spark, data_dir, *SECTOR_TONNES.values()))
 
 
 def transport_vs_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare transport and power as shares of each region's total."""
-    return sectors.transport_vs_power(_facts(spark, data_dir, SECTOR_TONNES["transportation"], SECTOR_TONNES["power"]))
+    facts = open_facts(spark, data_dir, SECTOR_TONNES["transportation"], SECTOR_TONNES["power"])
+    return sectors.transport_vs_power(facts)
 
 
 def agriculture_by_income(spark: SparkSession, data_dir: str, heavy_above_pct: float = 25) -> DataFrame:
     """Show at which income levels agriculture makes up much of the total."""
-    return sectors.agriculture_by_income(_facts(spark, data_dir, SECTOR_TONNES["agriculture"]), heavy_above_pct)
+    return sectors.agriculture_by_income(open_facts(spark, data_dir, SECTOR_TONNES["agriculture"]), heavy_above_pct)
 
 
 def agriculture_by_gas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,53 +176,53 @@ def agriculture_by_gas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waste_per_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give waste tonnes per facility, and how strongly facility counts and tonnes go together."""
-    return sectors.waste_per_facility(_facts(spark, data_dir, SECTOR_TONNES["waste"], "waste_facility_count"))
+    return sectors.waste_per_facility(open_facts(spark, data_dir, SECTOR_TONNES["waste"], "waste_facility_count"))
 
 
 def sector_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
     """Audit whether the five sectors add up to roughly the national total."""
-    return sectors.reconciliation(_facts(spark, data_dir, *SECTOR_TONNES.values()), tolerance)
+    return sectors.reconciliation(open_facts(spark, data_dir, *SECTOR_TONNES.values()), tolerance)
 
 
 def gdp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly GDP and total emissions correlate across countries."""
-    return relationships.gdp_correlation(_facts(spark, data_dir))
+    return relationships.gdp_correlation(open_facts(spark, data_dir))
 
 
 def renewables_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the renewable share and CO2 per head correlate beyond chance."""
-    return relationships.renewables_significance(_facts(spark, data_dir, "co2_per_capita"))
+    return relationships.renewables_significance(open_facts(spark, data_dir, "co2_per_capita"))
 
 
 def owners_vs_renewables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the number of power plant owners with the renewable share."""
-    return relationships.owners_vs_renewables(_facts(spark, data_dir, "power_owner_count"))
+    return relationships.owners_vs_renewables(open_facts(spark, data_dir, "power_owner_count"))
 
 
 def power_vs_renewables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each country's power emissions move with its renewable share over the years."""
-    return relationships.power_vs_renewables(_facts(spark, data_dir, SECTOR_TONNES["power"]))
+    return relationships.power_vs_renewables(open_facts(spark, data_dir, SECTOR_TONNES["power"]))
 
 
 def emissions_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit total emissions on population, GDP and renewables, and say which predicts most."""
-    return relationships.emissions_regression(_facts(spark, data_dir))
+    return relationships.emissions_regression(open_facts(spark, data_dir))
 
 
 def source_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the national totals against the indicators' own CO2 figure, to reveal biased inventories."""
-    return relationships.source_discrepancy(_facts(spark, data_dir, "wb_co2_kt"))
+    return relationships.source_discrepancy(open_facts(spark, data_dir, "wb_co2_kt"))
 
 
 def dashboard_heat_map(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the table behind a world heat map of CO2 per head."""
-    table = dashboards.heat_map(_facts(spark, data_dir, "co2_per_capita"))
+    table = dashboards.heat_map(open_facts(spark, data_dir, "co2_per_capita"))
     return Warehouse(spark, warehouse_dir).replace("dashboard_heat_map", table)
 
 
 def dashboard_trend_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the table behind trend lines of industrial against developing nations."""
-    table = dashboards.trend_lines(_facts(spark, data_dir))
+    table = dashboards.trend_lines(open_facts(spark, data_dir))
     return Warehouse(spark, warehouse_dir).replace("dashboard_trend_lines", table)
 
 
@@ -240,7 +233,7 @@ def weather_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the effect of warm and cold years out of the national totals, so that trends compare fairly."""
-    return weather.weather_adjusted(_totals(spark, data_dir), _yearly_weather(spark, data_dir, "temperature_k"))
+    return weather.weather_adjusted(open_totals(spark, data_dir), _yearly_weather(spark, data_dir, "temperature_k"))
 
 
 def degree_days(spark: SparkSession, data_dir: str, base_celsius: float = 18) -> DataFrame:
@@ -250,7 +243,8 @@ def degree_days(spark: SparkSession, data_dir: str, base_celsius: float = 18) ->
 
 def renewables_vs_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each country's swings in renewable electricity go with wet and dry years."""
-    return weather.renewables_vs_rainfall(_facts(spark, data_dir), _yearly_weather(spark, data_dir, "precipitation_m"))
+    precipitation = _yearly_weather(spark, data_dir, "precipitation_m")
+    return weather.renewables_vs_rainfall(open_facts(spark, data_dir), precipitation)
 
 
 def power_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +255,8 @@ def power_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emission_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each country's yearly change in emissions into economic activity, weather and policy."""
-    return attribution.attribute_changes(_facts(spark, data_dir), _yearly_weather(spark, data_dir, "temperature_k"))
+    temperatures = _yearly_weather(spark, data_dir, "temperature_k")
+    return attribution.attribute_changes(open_facts(spark, data_dir), temperatures)
 
 
 def atmospheric_validation(spark: SparkSession, data_dir: str, limit: float = 2) -> DataFrame:

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("airledger").setLevel(logging.INFO)
     try:
         options.command(options)
     except UsageError as error:
@@ -88,6 +90,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         exports.to_database(result, *options.database)
     else:
         result.show(options.rows, truncate=False)
+    if options.fail_if and (failing := result.where(options.fail_if).count()):
+        sys.exit(f"{failing:,} rows meet the condition {options.fail_if}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
     result.add_argument("--format", choices=exports.FILE_FORMATS, default="parquet", help="the format for --output")
+    result.add_argument("--fail-if", metavar="CONDITION", help="exit with status 1 if any row meets this SQL condition")
     target = result.add_mutually_exclusive_group()
     target.add_argument("--output", metavar="FOLDER", help="write the whole result to a new folder")
     target.add_argument("--database", nargs=2, metavar=("URL", "TABLE"), help="append the whole result over JDBC")

@@ -34,7 +34,7 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 20) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(limit) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

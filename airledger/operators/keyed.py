@@ -9,8 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators import limits
 from airledger.sources.warehouse import Warehouse
 
+# What one 64-bit hash takes up in a broadcast hash table.
+_BYTES_PER_HASH = 64
+
 
 def keep_greatest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), count_as: str | None = None
@@ -26,10 +30,20 @@ def keep_greatest(
     return winners.select(*columns, *([F.col("_count").alias(count_as)] if count_as else []))
 
 
-def stored_beside(warehouse: Warehouse, table: str, delivery: DataFrame, partition_by: str) -> DataFrame:
-    """A table's rows in the years or days that occur in a delivery. Only the list of those is collected."""
-    values = delivery.select(partition_by).distinct().select(F.col(partition_by).cast("string")).collect()
-    return warehouse.read(table, {value for (value,) in values})
+def stored_beside(
+    warehouse: Warehouse, table: str, delivery: DataFrame, partition_by: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """A table's rows in the years or days that occur in a delivery. Only the list of those is collected.
+
+    With ``keys``, rows that share no key with the delivery may be left out too. They are when the
+    delivery is small enough to broadcast a hash per row, so that it does not make the table shuffle.
+    """
+    sizes = dict(delivery.groupBy(partition_by).count().select(F.col(partition_by).cast("string"), "count").collect())
+    stored = warehouse.read(table, sizes.keys())
+    if keys and sum(sizes.values()) * _BYTES_PER_HASH <= limits.broadcast_bytes(warehouse.spark):
+        hashes = F.broadcast(delivery.select(F.xxhash64(*keys).alias("_hash")))
+        return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return stored
 
 
 def append_new_keys(
@@ -43,7 +57,7 @@ def append_new_keys(
     """Append one row for each delivered key that the table lacks. Doing it again adds nothing."""
     new = keep_greatest(delivery, keys, order)
     if warehouse.has(table):
-        stored = stored_beside(warehouse, table, delivery, partition_by)
+        stored = stored_beside(warehouse, table, delivery, partition_by, keys)
         new = new.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*delivery.columns)
     return warehouse.append(table, new, partition_by)
 

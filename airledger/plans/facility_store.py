@@ -62,7 +62,7 @@ def merge_release(release: DataFrame, warehouse: Warehouse) -> DataFrame:
     it, which is ``stale``. Reports that the release does not mention are ``kept``.
     """
     incoming = current_reports(release)
-    stored = stored_beside(warehouse, REPORTS, with_year(release), YEAR)
+    stored = stored_beside(warehouse, REPORTS, with_year(release), YEAR, KEY)
     # Inside a struct a null date compares as the least, and the struct is null only without a match.
     version, stored_version = F.struct("modified_date"), F.col("stored_version")
     action = F.when(stored_version.isNull(), "inserted").when(version < stored_version, "stale").otherwise("updated")

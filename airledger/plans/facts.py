@@ -6,7 +6,7 @@ context. A total without context therefore keeps only its name, year and value.
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.periods import emission_year
@@ -84,9 +84,9 @@ def yearly_totals(raw: RawTables) -> DataFrame:
     return staging.national_totals(raw).groupBy(*KEY).agg(F.max("emissions_mtco2").alias(TOTAL))
 
 
-def latest_year(raw: RawTables) -> int | None:
-    """The greatest year that has a fact. Filtering by its value lets every scan skip the other years."""
-    return staging.national_totals(raw).agg(F.max("emission_year")).first()[0]
+def latest_year(totals: DataFrame) -> int | None:
+    """The greatest year that has a total. Filtering by its value lets every scan skip the other years."""
+    return totals.agg(F.max("emission_year")).first()[0]
 
 
 def country_year(
@@ -117,6 +117,22 @@ def country_year(
     return facts.select(*CORE_COLUMNS, *measures)
 
 
+def open_facts(spark: SparkSession, location: str, *measures: str) -> DataFrame:
+    """A folder's facts with at least the given measures: those stored there, or else built from its raw tables."""
+    warehouse = Warehouse(spark, location)
+    if warehouse.has(COUNTRY_YEAR):
+        return warehouse.read(COUNTRY_YEAR)
+    return country_year(RawTables.open(spark, location), measures)
+
+
+def open_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Like :func:`open_facts`, for questions that need only the name, the year and the total."""
+    warehouse = Warehouse(spark, location)
+    if warehouse.has(COUNTRY_YEAR):
+        return warehouse.read(COUNTRY_YEAR).select(*KEY, TOTAL)
+    return yearly_totals(RawTables.open(spark, location))
+
+
 def publish_emissions_by_country(models: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Replace the stored fact table that has every combination of matches."""
     return warehouse.replace(BY_COUNTRY, emissions_by_country(models))

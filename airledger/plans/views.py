@@ -1,31 +1,33 @@
-"""Making a folder's tables and models available to Spark SQL."""
+"""A folder's tables and models by name, for data tests and for Spark SQL."""
 
 from contextlib import suppress
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airledger.plans import facts, staging
 from airledger.sources.schemas import SCHEMAS
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
+# The models that can be read without having been stored.
+_MODELS = {**staging.MODELS, facts.COUNTRY_YEAR: facts.country_year}
 
-def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Create a temporary view for everything that the folder can supply, and return the views' names.
 
-    These are the raw tables, the staging models whose inputs are there, and every stored table. Where
-    ``fct_country_year`` has not been stored, its view computes it.
-    """
-    raw, warehouse = RawTables.open(spark, data_dir), Warehouse(spark, data_dir)
-    models = {**staging.MODELS, facts.COUNTRY_YEAR: facts.country_year}
-    readers = {name: partial(raw.table, name) for name in SCHEMAS}
-    readers |= {name: partial(model, raw) for name, model in models.items()}
-    readers |= {name: partial(warehouse.read, name) for name in warehouse.tables()}
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table, a stored table or else a model. Raises ``FileNotFoundError`` if it or an input is absent."""
+    if name in SCHEMAS:
+        return RawTables.open(spark, data_dir)[name]
+    warehouse = Warehouse(spark, data_dir)
+    if name in _MODELS and not warehouse.has(name):
+        return _MODELS[name](RawTables.open(spark, data_dir))
+    return warehouse.read(name)
+
 
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Create a temporary view for everything that :func:`open_table` finds, and return the views' names."""
     registered = []
-    for name, read in readers.items():
+    for name in dict.fromkeys([*SCHEMAS, *_MODELS, *Warehouse(spark, data_dir).tables()]):
         with suppress(FileNotFoundError):
-            read().createOrReplaceTempView(name)
+            open_table(spark, data_dir, name).createOrReplaceTempView(name)
             registered.append(name)
     return registered

@@ -1,27 +1,41 @@
 """Jobs that test and audit the data. Each returns its findings; none fails because of them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.ingest.layout import SectorLayout
 from airledger.ingest.sector_records import SectorFiles
+from airledger.plans.views import open_table
 from airledger.quality import audits, checks, landed, sensors
 from airledger.sources.landing import LandingZone
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every key that repeats in a raw table. A table without rows here passes."""
-    raw = RawTables.open(spark, data_dir)
-    found = checks.by_table({name: checks.repeated_keys(raw[name], keys) for name, keys in checks.RAW_KEYS.items()})
+def check_unique(spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]] = checks.RAW_KEYS) -> DataFrame:
+    """List every key that repeats in a raw table. A table without rows here passes.
+
+    ``keys`` may instead name any other tables or models, each with its key.
+    """
+    repeats = {name: checks.repeated_keys(open_table(spark, data_dir, name), key) for name, key in keys.items()}
+    found = checks.by_table(repeats)
     return found.select(*(name for name in found.columns if name != "occurrences"), "occurrences")
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the facility rows that lack a required value, with the file each came from."""
-    required = checks.REQUIRED_FACILITY_COLUMNS
-    sources = RawTables.open(spark, data_dir)["sector_sources"]
-    return checks.rows_with_nulls(sources.select(*required, "sector", "_source_file"), required)
+def check_not_null(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "sector_sources",
+    required: Sequence[str] = checks.REQUIRED_FACILITY_COLUMNS,
+) -> DataFrame:
+    """List the facility rows that lack a required value, with the file each came from.
+
+    ``table`` and ``required`` may instead name any other table or model and its columns.
+    """
+    rows = open_table(spark, data_dir, table)
+    origin = [name for name in ("sector", "_source_file") if name in rows.columns and name not in required]
+    return checks.rows_with_nulls(rows.select(*required, *origin), required)
 
 
 def quality_report(spark: SparkSession, data_dir: str, max_null_pct: float = 5) -> DataFrame:

@@ -16,7 +16,10 @@ SECTOR_LOAD_REPORT = "sector_load_report"
 
 
 class RawTables:
-    """Hands out each input table in its stated schema, with NaN turned into null."""
+    """Hands out each input table, as ``raw[name]``, in its stated schema and with NaN turned into null.
+
+    ``read`` finds a table by its name, so ``RawTables(spark.table)`` takes them from Spark's catalog.
+    """
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
@@ -43,14 +46,11 @@ class RawTables:
         """The same tables, except for the given ones."""
         return RawTables(lambda name: tables[name] if name in tables else self[name])
 
-    def table(self, name: str) -> DataFrame:
-        """An input table, also given by ``raw[name]``. Raises ``FileNotFoundError`` if there is none."""
+    def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = conform(self._read(name), SCHEMAS[name])
         return self._tables[name]
 
-    __getitem__ = table
-
     def sector(self, kind: str, *sectors: str) -> DataFrame:
         """The rows of the given sectors in the sector table of one kind."""
         return self[f"sector_{kind}"].where(F.col("sector").isin(*sectors))

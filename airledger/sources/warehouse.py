@@ -14,6 +14,7 @@ overwritten or deleted; :meth:`Warehouse.unused_folders` tells an operator what
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
@@ -29,6 +30,8 @@ from airledger.operators.frames import side_by_side
 from airledger.sources.folders import Folder, escape_glob
 from airledger.sources.scratch import fresh_folder
 
+log = logging.getLogger(__name__)
+
 Check = Callable[[DataFrame], None]
 
 # Turns the folders of a write into all the folders that the table has afterwards.
@@ -81,7 +84,8 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of the published tables."""
-        return list(filter(self.has, self.folder.entries())) if self.folder.has() else []
+        names = self.folder.entries() if self.folder.has() else []
+        return [name for name in names if name.isidentifier() and self.has(name)]
 
     def unused_folders(self, table: str) -> list[str]:
         """The writes that were superseded or never published. Only readers and writers still running need them."""
@@ -150,6 +154,7 @@ class Warehouse:
         if check:
             check(result)
         self.folder.create_text(_publication_file(table, number), json.dumps(asdict(publication)))
+        log.info("Published %s", self.folder / table)
         return result
 
     def _fit_to_table(self, table: str, rows: DataFrame, partition_by: str | None) -> tuple[DataFrame, list[str]]:

@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections import Counter
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -45,18 +46,22 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """The same rows in any order. Doubles may differ by what the order of a sum can cause."""
-    actual, expected = (_in_order(rows) for rows in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for found, wanted in zip(actual, expected):
+    actual, expected = _counted(actual), _counted(expected)
+    assert actual.total() == expected.total(), f"{actual.total()} rows instead of {expected.total()}"
+    for found, wanted in zip(_in_order(actual - expected), _in_order(expected - actual), strict=True):
         assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} instead of {wanted}"
 
 
-def _in_order(rows: DataFrame | list) -> list[tuple]:
+def _counted(rows: DataFrame | list) -> Counter:
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+def _in_order(rows: Counter) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(value is None, "" if isinstance(value, float) else str(value)) for value in row]
         return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
 
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
+    return sorted(rows.elements(), key=key)
 
 
 def _same_value(found, wanted) -> bool:

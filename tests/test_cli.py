@@ -1,4 +1,5 @@
 import csv
+import json
 import re
 from pathlib import Path
 from unittest.mock import Mock
@@ -85,3 +86,17 @@ def test_compacting_keeps_the_rows_and_frees_the_earlier_folders(spark, warehous
     assert "1,200 rows" in listed and len(unused) == 3
     (file,) = warehouse.read("numbers").inputFiles()
     assert not any(file.split("/")[-2] in line for line in unused)
+
+
+def test_a_model_can_be_tested_and_its_findings_fail_the_run(spark, tables):
+    folder = tables(national_totals=[(2000, "Alpha", 1.0), (2000, "Alpha", 2.0)])
+
+    def check_unique(model):
+        keys = json.dumps({model: ["country_name", "emission_year"]})
+        main(["run", "check_unique", folder, "--set", f"keys={keys}", "--fail-if", "true"])
+
+    check_unique("fct_country_year")
+    with pytest.raises(SystemExit, match="1 rows meet"):
+        check_unique("stg_national_totals")
+    lacking = JOBS["check_not_null"](spark, folder, "fct_country_year", ["country_name", "iso3"])
+    assert lacking.collect() == [("Alpha", None, "iso3")]

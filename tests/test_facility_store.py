@@ -2,8 +2,10 @@ from datetime import datetime
 
 import pytest
 
+from airledger.operators.keyed import stored_beside
+from airledger.operators.limits import BROADCAST_BYTES
 from airledger.plans import facility_store, jobs
-from airledger.plans.facility_store import CLEANED, REPORTS
+from airledger.plans.facility_store import CLEANED, KEY, REPORTS, YEAR
 from airledger.sources.tables import RawTables
 from tests.builders import Stopped
 from tests.comparison import assert_same_rows, plan_of
@@ -45,6 +47,18 @@ def test_a_delivery_adds_only_new_keys_however_often_it_is_tried(sources, wareho
     assert warehouse.read("facility_delivery_unkeyed").count() == 1
 
 
+@pytest.mark.parametrize("broadcast_bytes, compared", [(1_000, [1]), (0, [1, 2])])
+def test_a_delivery_is_compared_with_its_own_years_and_a_small_one_with_its_own_keys(
+    sources, warehouse, configure, broadcast_bytes, compared
+):
+    configure({BROADCAST_BYTES: broadcast_bytes})
+    facility_store.store_current(sources(report(1, 1), report(2, 2), report(3, 3, year=2019)), warehouse)
+    delivery = sources(report(1, 10), report(4, 40))
+    stored = stored_beside(warehouse, REPORTS, facility_store.with_year(delivery), YEAR, KEY)
+    assert sorted(row.source_id for row in stored.collect()) == compared
+    assert facility_store.append_delivery(delivery, warehouse).count() == 4
+
+
 def test_a_release_is_merged_whole_or_not_at_all(sources, warehouse, stop_before):
     held = [report(1, 1, EARLY), report(2, 2, LATE), report(3, 3, EARLY), report(4, 4), report(5, 5, year=2019)]
     before = facility_store.store_current(sources(*held), warehouse)

@@ -150,6 +150,20 @@ def test_the_latest_year_is_the_latest_with_a_value(spark, case):
     assert_same_rows(top, [(1, "Alpha"), (2, "Gamma Rep."), (3, "Beta")])
 
 
+def test_analyses_read_stored_facts_instead_of_raw_tables(spark, case, warehouse):
+    stored = warehouse.folder.location
+    jobs.fct_country_year(spark, case, stored, exclude=["Gamma Rep."])
+    assert_same_rows(analytics.top_emitters(spark, stored).select("country_name"), [("Alpha",), ("Beta",)])
+    assert_same_rows(analytics.sector_mix(spark, stored), analytics.sector_mix(spark, case))
+
+
+def test_raw_tables_may_come_from_the_catalog(spark):
+    session = spark.newSession()
+    totals = "VALUES (2020L, 'Alpha', 1.5D), (2021L, 'Alpha', double('nan')) AS t(year, country, emissions_mtco2)"
+    session.sql(totals).createTempView("national_totals")
+    assert_same_rows(facts.yearly_totals(RawTables(session.table)), [("Alpha", 2020, 1.5)])
+
+
 def test_any_two_countries_can_be_compared(spark, case):
     compared = analytics.compare_countries(spark, case, ["Beta", "Alpha"])
     assert_same_rows(compared, [(1989, "Beta", "Alpha", None, 8.0, None), (2020, "Beta", "Alpha", 0.0, 10.0, -10.0)])
