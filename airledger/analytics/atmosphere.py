@@ -14,7 +14,7 @@ from airledger.functions.periods import emission_year, month_start
 from airledger.functions.statistics import correlation, spread
 from airledger.functions.units import in_tonnes
 from airledger.functions.values import filled, mapped
-from airledger.operators.joins import broadcast_if_small, lookup, with_group_values
+from airledger.operators.joins import lookup, measured_lookup, with_group_values
 from airledger.operators.keyed import keep_greatest
 from airledger.operators.regression import least_squares
 from airledger.sources.scratch import checkpoint
@@ -99,7 +99,7 @@ def _measurements(readings: DataFrame, weather: DataFrame) -> DataFrame:
 def _with_inventory(measured: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add the tonnes of the matching gas from the latest inventory that is no later than the measurements."""
     # Few countries have sensors, so the others are left out before anything is shuffled.
-    rows = inventory.join(broadcast_if_small(measured.select(*_COUNTRY_GAS)), _COUNTRY_GAS, "left_semi")
+    rows = measured_lookup(inventory, measured.select(*_COUNTRY_GAS), _COUNTRY_GAS, "left_semi")
     figure = [*_COUNTRY_GAS, "sector", "subsector", "start_time"]
     tonnes = in_tonnes(F.col("emissions_quantity"), F.col("emissions_quantity_units")).alias("tonnes")
     in_order = Window.partitionBy(*_COUNTRY_GAS).orderBy("inventory_year")

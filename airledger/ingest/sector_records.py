@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import cells
 from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import measured_lookup
 from airledger.sources.landing import SECTORS_FOLDER, LandingZone
 from airledger.sources.scratch import checkpoint, stage
 
@@ -54,10 +54,9 @@ class SectorFiles:
         names = sorted(name for (name,) in headers.select(F.explode("columns")).distinct().collect())
 
         places = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("columns", name) - 1)
-        located = broadcast_if_small(headers.withColumn("places", places.cast("array<int>")))
+        located = headers.withColumn("places", places.cast("array<int>"))
         records = (
-            lines.where(F.col("line_no") > 1)
-            .join(located, "path")
+            measured_lookup(lines.where(F.col("line_no") > 1), located, ["path"], "inner")
             .withColumn("raw_cells", cells.split_cells(F.col("line")))
             .withColumn("cells", F.transform("places", lambda place: cells.null_if_missing(F.get("raw_cells", place))))
         )

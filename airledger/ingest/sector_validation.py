@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airledger.functions import cells
 from airledger.ingest.layout import LABEL_COLUMNS
 from airledger.ingest.sector_records import SectorFiles, source_file
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import measured_lookup
 from airledger.sources.scratch import checkpoint
 
 LOADED = "loaded"
@@ -57,7 +57,7 @@ class Validation:
     def good_records(self) -> DataFrame:
         """The records of the files without any fault."""
         failed = self.profiles.where(F.col("status") != LOADED).select("path")
-        return self.files.records.join(broadcast_if_small(failed), "path", "left_anti")
+        return measured_lookup(self.files.records, failed, ["path"], "left_anti")
 
     def column_types(self, by: str = "target_table") -> DataFrame:
         """The type of each table's columns: the declared one, or else the narrowest that the good files' cells fit."""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions.periods import in_years
 from airledger.functions.values import filled
-from airledger.operators.joins import lookup
-from airledger.operators.keyed import merge_partitions
+from airledger.operators.joins import lookup, measured_lookup
+from airledger.operators.keyed import stored_beside
+from airledger.sources.scratch import checkpoint
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
@@ -113,12 +114,15 @@ def load_weather_grid(grids: DataFrame, warehouse: Warehouse) -> DataFrame:
     Loading files again, or in another order, gives the same table. A cell's ``id`` spells out its
     key, so it is unique and the same in every run.
     """
-
-    def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return _with_id(_greatest_values(stored.unionByName(delivered).drop("id"), [*CELL_KEY, "year"]))
-
-    delivered = _with_id(country_cells(grids)).withColumn("year", F.year("time"))
-    return merge_partitions(warehouse, TABLE, delivered, "year", combine).drop("year")
+    cells = _as_stored(country_cells(grids))
+    if warehouse.has(TABLE):
+        # Only stored cells of a delivered box and date can change. The rest of their years is copied as it is.
+        steps = checkpoint(_by_box_and_date(grids).select(*_STEP, F.year("time").alias("year")).distinct())
+        stored = stored_beside(warehouse, TABLE, steps, "year")
+        restated = measured_lookup(stored, steps, _STEP, "left_semi")
+        merged = _greatest_values(cells.unionByName(restated).drop("id", "year"), CELL_KEY)
+        cells = _as_stored(merged).unionByName(measured_lookup(stored, steps, _STEP, "left_anti"))
+    return warehouse.replace_partitions(TABLE, cells, "year").drop("year")
 
 
 def _by_box_and_date(grids: DataFrame) -> DataFrame:
@@ -126,8 +130,8 @@ def _by_box_and_date(grids: DataFrame) -> DataFrame:
     return grids.where(filled("file_name", "time")).withColumns(step)
 
 
-def _with_id(cells: DataFrame) -> DataFrame:
-    return cells.select(F.concat_ws("_", *CELL_KEY).alias("id"), "*")
+def _as_stored(cells: DataFrame) -> DataFrame:
+    return cells.select(F.concat_ws("_", *CELL_KEY).alias("id"), "*", F.year("time").alias("year"))
 
 
 def _repeats_a_coordinate(axis: str) -> Column:

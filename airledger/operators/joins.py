@@ -17,7 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it
     counts on its partitioning. A side just grouped by the join key fails that test. A redundant
     second key gives the join a shuffle of its own; a side that proves small is still broadcast.
-    A hot key of ``table`` is split only in an inner join, so reduce that side first.
+    A hot key of ``table`` is split only in an inner join; for any other, give it one row per key.
 
     The columns of ``rows`` keep their order, and those of ``table`` follow.
     """
@@ -27,13 +27,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns])).drop("_key")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a checkpointed table, and mark it for broadcast if it fits or else for a shuffle join.
+def measured_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a checkpointed table: by broadcast if it measures small enough, and else like :func:`lookup`.
 
-    Adaptive execution decides the same only after it has shuffled the other side, which this saves.
+    Adaptive execution decides the same only after it has shuffled ``rows``, which this saves.
     """
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return F.broadcast(table) if (size or 0) <= limits.broadcast_bytes(table.sparkSession) else table.hint("merge")
+    fits = (size or 0) <= limits.broadcast_bytes(table.sparkSession)
+    return lookup(rows, F.broadcast(table) if fits else table.hint("merge"), keys, how)
 
 
 def with_group_values(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

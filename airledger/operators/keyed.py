@@ -4,12 +4,13 @@ The table operators take a partition column whose value follows from the key. On
 that a delivery falls in are read or rewritten, so their cost does not grow with the table's history.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators import limits
+from airledger.operators.joins import lookup
 from airledger.sources.warehouse import Warehouse
 
 # What one 64-bit hash takes up in a broadcast hash table.
@@ -62,26 +63,9 @@ def append_new_keys(
     return warehouse.append(table, new, partition_by)
 
 
-def merge_partitions(
-    warehouse: Warehouse,
-    table: str,
-    delivery: DataFrame,
-    partition_by: str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Replace the partitions that a delivery falls in by ``combine(their stored rows, delivery)``.
-
-    An absent table is created from the delivery as it is.
-    """
+def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:
+    """Store the delivered rows, one per key, in place of any stored rows with the same key."""
     if warehouse.has(table):
-        delivery = combine(stored_beside(warehouse, table, delivery, partition_by), delivery)
+        stored = stored_beside(warehouse, table, delivery, partition_by)
+        delivery = delivery.unionByName(lookup(stored, delivery.select(*keys), keys, "left_anti"))
     return warehouse.replace_partitions(table, delivery, partition_by)
-
-
-def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:
-    """Store the delivered rows in place of any stored rows with the same key."""
-
-    def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return delivered.unionByName(stored.join(delivered.select(*keys), list(keys), "left_anti"))
-
-    return merge_partitions(warehouse, table, delivery, partition_by, combine)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airledger.functions.values import filled, quoted
 from airledger.operators import limits
 from airledger.operators.frames import stack
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import measured_lookup
 from airledger.sources.scratch import checkpoint
 
 # Cells are hashed to tasks, which come out even only if each has several.
@@ -108,8 +108,7 @@ def _slicing(oversized: DataFrame, keys: Sequence[str], cell_rows: int) -> DataF
 def _deal(tagged: DataFrame, slicing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row a slice, and copy it to every ``_cell`` that includes the slice."""
     rows = (
-        tagged.withColumn("_group", F.struct(*keys))
-        .join(broadcast_if_small(checkpoint(slicing)), ["_group", "_input"], "left")
+        measured_lookup(tagged.withColumn("_group", F.struct(*keys)), checkpoint(slicing), ["_group", "_input"])
         .fillna({"_slices": 1, "_copies": 1, "_stride": 1, "_inputs_needed": 0})
         .where(F.col("_copies") > 0)
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))

@@ -157,7 +157,12 @@ def _yearly_parts(raw: RawTables, wanted: set[str], gas: str) -> Iterator[DataFr
     if sectors := [sector for sector, tonnes in SECTOR_TONNES.items() if tonnes in wanted]:
         yield _sector_tonnes(raw, sectors, gas)
     if wanted & {"power_facility_count", "power_owner_count"}:
-        yield _power_counts(raw, gas, with_owners="power_owner_count" in wanted)
+        plants = _gas_rows(raw, "sources", ["power"], gas).select(*CODE_AND_YEAR, "source_id")
+        # Wherever there are plants the count of owners is at least 0.
+        yield _count(plants, power_facility_count="source_id").withColumn("power_owner_count", F.lit(0))
+        if "power_owner_count" in wanted:
+            owners = raw.sector("ownership", "power").select("source_id", "parent_name")
+            yield _count(staging.facility_owner_pairs(plants, owners), power_owner_count="parent_name")
     if wanted & {"transportation_facility_count", "transportation_operator_count"}:
         rows = _gas_rows(raw, "sources", ["transportation"], gas)
         yield _count(rows, transportation_facility_count="source_id", transportation_operator_count="source_name")
@@ -188,15 +193,6 @@ def _count(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.groupBy(*CODE_AND_YEAR).agg(*(F.count_distinct(column).alias(name) for name, column in columns.items()))
 
 
-def _power_counts(raw: RawTables, gas: str, with_owners: bool) -> DataFrame:
-    plants = _gas_rows(raw, "sources", ["power"], gas).select(*CODE_AND_YEAR, "source_id")
-    if not with_owners:
-        return _count(plants, power_facility_count="source_id")
-    owners = raw.sector("ownership", "power").select("source_id", "parent_name")
-    pairs = lookup(plants.distinct(), owners.distinct(), ["source_id"])
-    return _count(pairs, power_facility_count="source_id", power_owner_count="parent_name")
-
-
 def _farm_counts(raw: RawTables) -> DataFrame:
     by_country = raw.sector("ownership", "agriculture").groupBy(F.col("iso3_country").alias("iso3"))
     return by_country.agg(F.count_distinct("source_name").alias("agriculture_facility_count"))

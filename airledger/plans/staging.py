@@ -10,7 +10,7 @@ names suggest, and stay so because reports depend on them:
 :func:`with_facility_tonnes` adds the sum that counts each tonne once, under a name of its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.periods import emission_year
@@ -132,22 +132,27 @@ def farm_summary(raw: RawTables) -> DataFrame:
 
 def power_summary(raw: RawTables) -> DataFrame:
     """Plants, owners, types of owner and tonnes by inventory figure."""
-    pairs = _facility_owner_pairs(raw, "power", facility=[], owner=["parent_name", "parent_entity_type"])
-    return pairs.groupBy(*_FIGURE).agg(
-        F.count_distinct("source_id").alias("facility_count"),
+    plants = _tonnes_per_ownership_row(raw, "power").groupBy(*_FIGURE).agg(
+        F.count("source_id").alias("facility_count"), F.sum("tonnes").alias("sources_emission_tonnes")
+    )
+    pairs = facility_owner_pairs(
+        _facility_rows(raw, "power").select(*_FIGURE, "source_id"),
+        raw.sector("ownership", "power").select("source_id", "parent_name", "parent_entity_type"),
+    )
+    owners = pairs.groupBy(*_FIGURE).agg(
         F.count_distinct("parent_name").alias("owner_count"),
         F.count_distinct("parent_entity_type").alias("entity_types"),
-        _tonnes_per_ownership_row(),
     )
+    summary = plants.join(owners, _FIGURE, "left").fillna({"owner_count": 0, "entity_types": 0})
+    return summary.select(*_FIGURE, "facility_count", "owner_count", "entity_types", "sources_emission_tonnes")
 
 
 def transportation_summary(raw: RawTables) -> DataFrame:
     """Facilities, facility names and tonnes by inventory figure."""
-    pairs = _facility_owner_pairs(raw, "transportation", facility=["source_name"], owner=[])
-    return pairs.groupBy(*_FIGURE).agg(
+    return _tonnes_per_ownership_row(raw, "transportation", "source_name").groupBy(*_FIGURE).agg(
         F.count_distinct("source_id").alias("facility_count"),
         F.count_distinct("source_name").alias("operator_count"),
-        _tonnes_per_ownership_row(),
+        F.sum("tonnes").alias("sources_emission_tonnes"),
     )
 
 
@@ -158,6 +163,14 @@ def waste_summary(raw: RawTables) -> DataFrame:
     )
 
 
+def facility_owner_pairs(facilities: DataFrame, owners: DataFrame) -> DataFrame:
+    """The distinct rows of owned facilities, each beside every distinct row of its owners.
+
+    Facilities without owners are left out, since only an inner join can split a facility with very many.
+    """
+    return lookup(facilities.distinct(), owners.distinct(), ["source_id"], "inner")
+
+
 def _coded(indicators: DataFrame) -> DataFrame:
     return indicators.where(filled("country", "year", "iso3_code")).withColumnsRenamed(_INDICATOR_NAMES)
 
@@ -167,20 +180,12 @@ def _facility_rows(raw: RawTables, sector: str) -> DataFrame:
     return rows.select("*", emission_year())
 
 
-def _facility_owner_pairs(raw: RawTables, sector: str, facility: list[str], owner: list[str]) -> DataFrame:
-    """Facilities beside their owners, both first reduced to the given columns.
+def _tonnes_per_ownership_row(raw: RawTables, sector: str, *columns: str) -> DataFrame:
+    """Each facility's ``tonnes`` by figure, counted once for each of its ownership rows and at least once.
 
-    The join thus multiplies neither monthly rows nor repeated ownership rows; those are kept as a
-    sum of ``tonnes`` and a count of ``ownership_rows``.
+    Multiplying by a count gives what joining the rows would, without making the pairs.
     """
-    facilities = _facility_rows(raw, sector).groupBy(*_FIGURE, "source_id", *facility)
-    owners = raw.sector("ownership", sector).groupBy("source_id", *owner)
-    return lookup(
-        facilities.agg(F.sum("emissions_quantity").alias("tonnes")),
-        owners.agg(F.count("*").alias("ownership_rows")),
-        ["source_id"],
-    )
-
-
-def _tonnes_per_ownership_row() -> Column:
-    return F.sum(F.col("tonnes") * F.coalesce("ownership_rows", F.lit(1))).alias("sources_emission_tonnes")
+    facilities = _facility_rows(raw, sector).groupBy(*_FIGURE, "source_id", *columns)
+    ownership_rows = raw.sector("ownership", sector).groupBy("source_id").count()
+    counted = lookup(facilities.agg(F.sum("emissions_quantity").alias("tonnes")), ownership_rows, ["source_id"])
+    return counted.withColumn("tonnes", F.col("tonnes") * F.coalesce("count", F.lit(1)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.cells import ends_inside_quotes, split_records
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import measured_lookup
 from airledger.sources.scratch import checkpoint
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -33,7 +33,7 @@ def records_of_blocks(lines: DataFrame) -> DataFrame:
     summary row per block then settles which state that is, and how many records came before.
     """
     lines = checkpoint(_number_within_blocks(lines))
-    lines = lines.join(broadcast_if_small(checkpoint(_block_starts(lines))), ["path", "block"])
+    lines = measured_lookup(lines, checkpoint(_block_starts(lines)), ["path", "block"], "inner")
     lines = lines.select(
         "path",
         (F.col("records_before") + F.get("records", "start")).alias("line_no"),

@@ -23,9 +23,11 @@ def start(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch lives in a session of its own, in which Spark turns adaptive execution off.
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        # A stream whose progress was cleared counts its batches from 0 again, but under a new id.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch.persist()
         try:
-            handle(batch, Warehouse(batch.sparkSession, warehouse.folder.location, f"{name} batch {batch_id}"))
+            handle(batch, Warehouse(batch.sparkSession, warehouse.folder.location, f"{name} {stream_id} {batch_id}"))
         finally:
             batch.unpersist()
 

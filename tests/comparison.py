@@ -53,7 +53,8 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
 
 
 def _counted(rows: DataFrame | list) -> Counter:
-    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
 def _in_order(rows: Counter) -> list[tuple]:

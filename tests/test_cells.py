@@ -1,3 +1,5 @@
+"""Splitting and typing cells, on well-formed and deliberately corrupted text made up for the tests."""
+
 import csv
 import io
 from datetime import datetime

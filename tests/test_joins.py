@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import broadcast_if_small, lookup
+from airledger.operators.joins import lookup, measured_lookup
 from airledger.operators.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from airledger.operators.products import join_sizes, multiplying_join
 from airledger.sources.scratch import checkpoint
@@ -41,8 +41,16 @@ def test_lookup_keeps_column_order_and_never_matches_null(spark):
 @pytest.mark.parametrize("limit, join", [(100_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
 def test_only_a_table_measured_as_small_is_broadcast(spark, configure, limit, join):
     configure({BROADCAST_BYTES: limit})
-    table = broadcast_if_small(checkpoint(spark.range(100)))
-    assert join in plan_of(spark.range(1_000).join(table, "id"))
+    assert join in plan_of(measured_lookup(spark.range(1_000), checkpoint(spark.range(100)), ["id"]))
+
+
+def test_a_table_too_large_to_broadcast_leaves_a_hot_key_splittable(spark, configure):
+    configure(AS_IF_LARGE | {BROADCAST_BYTES: 0})
+    rows = spark.range(0, 90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    joined = measured_lookup(rows, checkpoint(spark.range(90_000).toDF("key")), ["key"], "inner")
+    largest = joined.groupBy("key").agg(F.sum("id").alias("ids")).agg(F.max("ids"))
+    assert largest.collect() == [(sum(range(0, 90_000, 3)),)]
+    assert "skew=true" in plan_of(largest)
 
 
 @pytest.mark.parametrize("rows_per_task", [5, 40, 1_000_000])

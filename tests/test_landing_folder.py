@@ -1,3 +1,5 @@
+"""Reading a landing zone, on awkward files that are made up for the tests."""
+
 from random import Random
 
 import pytest

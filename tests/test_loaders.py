@@ -195,11 +195,12 @@ def test_weather_files_may_be_loaded_again_and_in_any_order(spark, tables, store
     def grid(name, year, temperature, rain):
         return name, datetime(year, 1, 1), [50.0], [0.0], [[temperature]], [[rain]]
 
-    first, second = [grid("gb_a", 2020, 1.0, 0.5), grid("gb_a", 2021, 1.0, 0.5)], [grid("gb_b", 2021, 2.0, nan)]
+    first = [grid("gb_a", 2020, 1.0, 0.5), grid("gb_a", 2021, 1.0, 0.5), grid("fr_a", 2021, 7.0, 0.25)]
+    second = [grid("gb_b", 2021, 2.0, nan)]
     for delivery in (second, first, second):
         table = jobs.load_weather_grid(spark, tables(weather_grids=delivery), store)
     assert_same_rows(table, jobs.load_weather_grid(spark, tables(weather_grids=first + second)))
-    assert_same_rows(table.select("temperature_2m", "total_precipitation"), [(1.0, 0.5), (2.0, 0.5)])
+    assert_same_rows(table.select("temperature_2m", "total_precipitation"), [(1.0, 0.5), (2.0, 0.5), (7.0, 0.25)])
 
 
 def test_both_zeros_of_an_axis_are_one_coordinate(spark, tables):

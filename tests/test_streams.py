@@ -1,6 +1,7 @@
 """Streams fed in several batches, with a stop in the middle of a batch, against the one-off result."""
 
 import os
+import shutil
 from datetime import datetime
 from random import Random
 
@@ -61,6 +62,15 @@ def test_a_revision_takes_back_its_figure_without_a_trace(spark, tmp_path, wareh
     assert deliver(1, (1, "BBB", 77.0)) == expected
 
 
+def test_a_stream_whose_progress_was_cleared_skips_nothing(spark, tmp_path, warehouse):
+    for reading_id in (1, 2):
+        reading = (reading_id, 1, "AAA", "co2", 400.0, datetime(2024, 1, 1), datetime(2024, 1, 1))
+        builders.write_rows(tmp_path / f"sensor_readings.parquet/{reading_id}.parquet", "sensor_readings", [reading])
+        landed = jobs.stream_ingest(spark, str(tmp_path), warehouse.folder.location)
+        shutil.rmtree(tmp_path / "warehouse" / "_streams")
+    assert_same_rows(landed.select("reading_id"), [(1,), (2,)])
+
+
 def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path, warehouse):
     def deliver(name, *ids):
         rows = [(reading_id, 1, "AAA", "co2", 400.0, datetime(2024, 1, 1), datetime(2024, 1, 1)) for reading_id in ids]
