@@ -14,6 +14,7 @@ from airledger.ingest import jobs as ingest
 from airledger.plans import jobs as plans
 from airledger.plans.views import register_views
 from airledger.quality import jobs as quality
+from airledger.quality.checks import DataCheckError
 from airledger.session import build_session
 from airledger.sources import exports
 from airledger.sources.warehouse import Warehouse
@@ -42,6 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except UsageError as error:
         parser.error(str(error))
+    except (FileNotFoundError, DataCheckError) as error:
+        sys.exit(str(error))
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
 from airledger.ingest.sector_records import SectorFiles, source_file
 from airledger.ingest.sector_validation import Validation
-from airledger.operators.frames import conform, empty, stack
-from airledger.sources.landing import SECTORS_FOLDER, LandingZone
-from airledger.sources.schemas import SCHEMAS, SECTORS, sector_table
+from airledger.operators.frames import empty, stack
+from airledger.sources.landing import LandingZone
+from airledger.sources.schemas import SECTORS, sector_table
 from airledger.sources.tables import SECTOR_LOAD_REPORT, RawTables
 from airledger.sources.warehouse import Warehouse
 
@@ -34,12 +34,7 @@ def load_sector_files(zone: LandingZone, warehouse: Warehouse, layout: SectorLay
                 log.warning("No landed file supplies %s any more, so it is now empty", name)
                 tables[name] = empty(zone.spark, {"_source_file": "string"})
         written = warehouse.replace_all(tables)
-
-    verdicts = validation.report()
-    if layout.max_file_bytes is not None:
-        skipped = layout.wanted(zone.files(SECTORS_FOLDER).where(F.col("size_bytes") > layout.max_file_bytes))
-        verdicts = stack([verdicts, skipped.select("path", "target_table", F.lit("too_large").alias("status"))])
-    return warehouse.replace(SECTOR_LOAD_REPORT, _with_rows_loaded(verdicts, written))
+    return warehouse.replace(SECTOR_LOAD_REPORT, _with_rows_loaded(validation.report(), written))
 
 
 def load_facility_rows(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -50,12 +45,10 @@ def load_facility_rows(zone: LandingZone, warehouse: Warehouse, layout: SectorLa
 
 def load_release(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Load the good facility files of all sectors into one table, leaving the raw tables as they are."""
-    schema = SCHEMAS["sector_sources"]
     with SectorFiles.read(zone, replace(layout, kinds=("sources",))).staged("sector") as files:
         validation = Validation.of(files, profiled=[])
-        columns = [files.stored_column(name) for name in schema if name not in ("sector", "_source_file")]
-        rows = conform(validation.good_records().select("sector", source_file(), *columns), schema)
-        return warehouse.replace_all({RELEASE: rows, RELEASE_REPORT: validation.report()})[RELEASE]
+        tables = {RELEASE: validation.raw_rows("sources"), RELEASE_REPORT: validation.report()}
+        return warehouse.replace_all(tables)[RELEASE]
 
 
 def _with_rows_loaded(verdicts: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:

@@ -39,12 +39,14 @@ class SectorFiles:
             its ``fault``, which is ``bad_header``, ``extra_fields``, ``bad_type`` or null. Headers come
             from the data and may be anything, so the content lies in numbered columns, which
             :meth:`cell` and :meth:`value` find by name.
+        too_large: If the layout limits a file's size, the ``path`` and ``target_table`` of those not read.
     """
 
     layout: SectorLayout
     names: list[str]
     headers: DataFrame
     records: DataFrame
+    too_large: DataFrame | None
 
     @classmethod
     def read(cls, zone: LandingZone, layout: SectorLayout = DEFAULT_LAYOUT) -> SectorFiles:
@@ -60,7 +62,7 @@ class SectorFiles:
             .withColumn("raw_cells", cells.split_cells(F.col("line")))
             .withColumn("cells", F.transform("places", lambda place: cells.null_if_missing(F.get("raw_cells", place))))
         )
-        return cls(layout, names, headers, records)._judged()
+        return cls(layout, names, headers, records, _too_large(zone, layout))._judged()
 
     def cell(self, name: str) -> Column:
         """A record's text under a cleaned header; null if it is missing or the file lacks the column."""
@@ -117,3 +119,10 @@ def _read_headers(lines: DataFrame, layout: SectorLayout) -> DataFrame:
     )
     # Filtered any earlier, the optimizer would repeat the routing of the path for every record joined to it.
     return headers.where(F.col("kind").isin(*layout.kinds))
+
+
+def _too_large(zone: LandingZone, layout: SectorLayout) -> DataFrame | None:
+    if layout.max_file_bytes is None:
+        return None
+    files = zone.files(SECTORS_FOLDER).where(F.col("size_bytes") > layout.max_file_bytes)
+    return layout.wanted(files).select("path", "target_table")

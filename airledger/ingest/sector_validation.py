@@ -5,6 +5,7 @@ Both follow from a profile of each file, which takes a single pass over the reco
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,9 +17,13 @@ from pyspark.sql import functions as F
 from airledger.functions import cells
 from airledger.ingest.layout import LABEL_COLUMNS
 from airledger.ingest.sector_records import SectorFiles, source_file
+from airledger.operators.frames import conform, stack
 from airledger.operators.joins import measured_lookup
+from airledger.sources.schemas import SCHEMAS
 from airledger.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 LOADED = "loaded"
 
 
@@ -51,14 +56,25 @@ class Validation:
         return cls(files, checkpoint(profiles))
 
     def report(self) -> DataFrame:
-        """Each file's table and ``status``, with its ``records`` and ``bad_records``."""
-        return self.profiles.select("path", "target_table", "status", "records", "bad_records")
+        """Each file's table and ``status``, with its ``records`` and ``bad_records``. Warns of files left out."""
+        verdicts = self.profiles.select("path", "target_table", "status", "records", "bad_records")
+        if self.files.too_large is not None:
+            verdicts = stack([verdicts, self.files.too_large.withColumn("status", F.lit("too_large"))])
+        for status, count in verdicts.where(F.col("status") != LOADED).groupBy("status").count().collect():
+            log.warning("Sector files left out as %s: %d", status, count)
+        return verdicts
 
     def good_records(self) -> DataFrame:
         """The records of the files without any fault."""
         failed = self.profiles.where(F.col("status") != LOADED).select("path")
         return measured_lookup(self.files.records, failed, ["path"], "left_anti")
 
+    def raw_rows(self, kind: str) -> DataFrame:
+        """The good records, which must all be of one kind, in the stated columns of that kind's raw table."""
+        schema = SCHEMAS[f"sector_{kind}"]
+        columns = [self.files.stored_column(name) for name in schema if name not in ("sector", "_source_file")]
+        return conform(self.good_records().select("sector", source_file(), *columns), schema)
+
     def column_types(self, by: str = "target_table") -> DataFrame:
         """The type of each table's columns: the declared one, or else the narrowest that the good files' cells fit."""
         name = F.col("column_name")

@@ -68,18 +68,23 @@ def flatten(grids: DataFrame, carry: Sequence[Column | str], variables: Sequence
     return cells.withColumns({VARIABLES[name]: F.nanvl(name, F.lit(None)) for name in variables}).drop(*variables)
 
 
-def country_cells(grids: DataFrame) -> DataFrame:
+def country_cells(grids: DataFrame, by_year: bool = False) -> DataFrame:
     """One row per country box, date and cell, with each variable's greatest delivered value, if any.
 
     Cells outnumber grids by far, and few can collide: those of grids that share a box and date, or
     that repeat a coordinate. Only these are shuffled and merged. All others are simply unpacked.
+
+    With ``by_year`` those are first sorted into tasks by year, so that writing them makes few, large files.
     """
     grids = _by_box_and_date(grids)
     shared = grids.groupBy(*_STEP).count().where(F.col("count") > 1)
     grids = lookup(grids, shared, _STEP)
     may_collide = F.isnotnull("count") | _repeats_a_coordinate("latitude") | _repeats_a_coordinate("longitude")
     merged = _greatest_values(flatten(grids.where(may_collide), _STEP), CELL_KEY)
-    return flatten(grids.where(~may_collide), _STEP).unionByName(merged)
+    others = grids.where(~may_collide)
+    if by_year:
+        others = others.withColumn("year", F.year("time")).hint("rebalance", "year")
+    return flatten(others, _STEP).unionByName(merged)
 
 
 def open_cells(spark: SparkSession, location: str, distinct: bool = True) -> DataFrame:
@@ -114,7 +119,7 @@ def load_weather_grid(grids: DataFrame, warehouse: Warehouse) -> DataFrame:
     Loading files again, or in another order, gives the same table. A cell's ``id`` spells out its
     key, so it is unique and the same in every run.
     """
-    cells = _as_stored(country_cells(grids))
+    cells = _as_stored(country_cells(grids, by_year=True))
     if warehouse.has(TABLE):
         # Only stored cells of a delivered box and date can change. The rest of their years is copied as it is.
         steps = checkpoint(_by_box_and_date(grids).select(*_STEP, F.year("time").alias("year")).distinct())

@@ -8,7 +8,7 @@ All inputs share a single shuffle, and rows multiply only after it.
 """
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,13 +77,13 @@ def _tagged(inputs: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 
 def _product(numbers: Column | str) -> Column:
-    return F.aggregate(numbers, F.lit(1.0), lambda product, number: product * F.greatest(number, F.lit(1)))
+    return F.aggregate(numbers, F.lit(1.0), lambda product, number: product * number)
 
 
 def _sizes(tagged: DataFrame, keys: Sequence[str], input_count: int) -> DataFrame:
-    counts = F.array(*(F.count_if(F.col("_input") == index) for index in range(input_count)))
-    sizes = tagged.groupBy(*keys).agg(counts.alias("counts"))
-    return sizes.withColumn("joined_rows", F.signum(F.col("counts")[0]) * _product("counts"))
+    first, *others = counts = [F.count_if(F.col("_input") == index) for index in range(input_count)]
+    joined_rows = prod((F.greatest(count, F.lit(1)) for count in others), start=first.cast("double"))
+    return tagged.groupBy(*keys).agg(F.array(*counts).alias("counts"), joined_rows.alias("joined_rows"))
 
 
 def _slicing(oversized: DataFrame, keys: Sequence[str], cell_rows: int) -> DataFrame:

@@ -111,12 +111,13 @@ class LandingFolder(LandingZone):
     def files(self, subfolder: str = "") -> DataFrame:
         return self._read("binaryFile", subfolder).select("path", "size_bytes")
 
-    def arrivals(self, max_files_per_batch: int) -> DataFrame:
-        """A stream with the ``path`` of each file that lands."""
+    def arrivals(self, subfolder: str, max_files_per_batch: int) -> DataFrame:
+        """A stream with the ``path`` of each file that lands in a subfolder, which need not exist yet."""
         reader = self.spark.readStream.format("binaryFile").schema(self._load("binaryFile", []).schema)
         # Without an age limit out of reach, files that keep an old modification time would be missed.
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-        return reader.load(escape_glob(self.folder.location)).select(self._relative_path().alias("path"))
+        pattern = f"{escape_glob(self.folder.location)}/{{{subfolder.rstrip('/')}}}"
+        return reader.load(pattern).select(self._relative_path().alias("path"))
 
     def records(self, subfolder: str, max_file_bytes: int | None = None) -> DataFrame:
         wanted = F.lit(True) if max_file_bytes is None else F.col("size_bytes") <= max_file_bytes

@@ -8,9 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.ingest.layout import SectorLayout
+from airledger.ingest.layout import USUAL_COLUMNS, SectorLayout
 from airledger.plans.facility_store import KEY, PRECEDENCE
-from airledger.sources.landing import LandingFolder
+from airledger.sources.landing import SECTORS_FOLDER, LandingFolder
 from airledger.sources.tables import stream_table
 from airledger.sources.warehouse import Warehouse
 from airledger.streaming import emission_totals, landing_files, readings
@@ -49,9 +49,19 @@ def stream_emission_totals(
 
 
 def stream_landing_files(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, every: str | None = None, **layout
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    every: str | None = None,
+    kind: str = "country",
+    **layout,
 ) -> DataFrame:
-    """Load country inventory files as they arrive in a landing folder, each exactly once."""
-    arrivals = LandingFolder(spark, landing_dir).arrivals(landing_files.MAX_FILES_PER_BATCH)
-    load = partial(landing_files.load_arrivals, landing_dir=landing_dir, layout=SectorLayout(**layout))
-    return follow(landing_files.INVENTORY, arrivals, Warehouse(spark, warehouse_dir), load, every)
+    """Load country inventory files as they arrive in a landing folder, each exactly once.
+
+    Another ``kind`` of sector file may be named instead. Returns the columns that its files usually have.
+    """
+    arrivals = LandingFolder(spark, landing_dir).arrivals(SECTORS_FOLDER, landing_files.MAX_FILES_PER_BATCH)
+    load = partial(landing_files.load_arrivals, landing_dir=landing_dir, kind=kind, layout=SectorLayout(**layout))
+    rows = follow(landing_files.rows_table(kind), arrivals, Warehouse(spark, warehouse_dir), load, every)
+    usual = [name for name in USUAL_COLUMNS[kind] if name in rows.columns and name != "sector"]
+    return rows.select("sector", *usual, "_source_file")

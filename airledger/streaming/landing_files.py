@@ -1,4 +1,4 @@
-"""Loading country inventory files as they land.
+"""Loading sector files of one kind as they land.
 
 The stream carries only the files' paths. Their content is read by the batch loader's means, so a
 large file is shared between tasks and every file is judged by the same rules.
@@ -9,28 +9,34 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from airledger.ingest.layout import DEFAULT_LAYOUT, USUAL_COLUMNS, SectorLayout
-from airledger.ingest.sector_records import SectorFiles, source_file
+from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
+from airledger.ingest.sector_records import SectorFiles
 from airledger.ingest.sector_validation import Validation
 from airledger.operators.frames import side_by_side
 from airledger.sources.landing import LandingFolder
 from airledger.sources.warehouse import Warehouse
 
-INVENTORY = "landed_country_inventory"
-REPORT = "landed_file_report"
-
+# This bounds the list of paths that a batch collects.
 MAX_FILES_PER_BATCH = 10_000
 
 
+def rows_table(kind: str) -> str:
+    """The table of the landed records of a kind. It has the columns of the raw table ``sector_<kind>``."""
+    return f"landed_{kind}_rows"
+
+
+def report_table(kind: str) -> str:
+    """The table with the verdict on each landed file of a kind."""
+    return f"landed_{kind}_report"
+
+
 def load_arrivals(
-    arrivals: DataFrame, warehouse: Warehouse, landing_dir: str, layout: SectorLayout = DEFAULT_LAYOUT
+    arrivals: DataFrame, warehouse: Warehouse, landing_dir: str, kind: str, layout: SectorLayout = DEFAULT_LAYOUT
 ) -> None:
-    """Append the records of the good country files among a batch of paths, and the verdict on each file."""
-    layout = replace(layout, kinds=("country",))
+    """Append the records of the good files of a kind among a batch of paths, and the verdict on each file."""
+    layout = replace(layout, kinds=(kind,))
     paths = [row.path for row in layout.wanted(arrivals).select("path").collect()]
     files = SectorFiles.read(LandingFolder(warehouse.spark, landing_dir, only=paths), layout)
     validation = Validation.of(files, profiled=[])
-    columns = [files.stored_column(name) for name in USUAL_COLUMNS["country"] if name != "sector"]
-    records = validation.good_records().select("sector", *columns, source_file())
-    tables = {INVENTORY: records, REPORT: validation.report()}
-    side_by_side(warehouse.spark, [partial(warehouse.append, *table) for table in tables.items()])
+    tables = {rows_table(kind): validation.raw_rows(kind), report_table(kind): validation.report()}
+    side_by_side(warehouse.spark, [partial(warehouse.append, name, rows) for name, rows in tables.items()])

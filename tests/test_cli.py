@@ -41,6 +41,11 @@ def test_a_loaded_warehouse_can_be_asked_and_exported(spark, tmp_path, capsys):
         main(export)
 
 
+def test_an_absent_table_is_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No table national_totals"):
+        main(["run", "top_emitters", str(tmp_path)])
+
+
 def test_a_parameter_that_the_job_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "top_emitters", "anywhere", "--set", "colour=red"])

@@ -89,9 +89,10 @@ def test_sector_files_are_stacked_by_name_typed_and_kept_whole(spark, landing, w
     assert_same_rows(warehouse.read("ct_power_confidence"), [("3", 1, "a_emissions_sources_confidence.csv")])
 
 
-def test_large_files_are_skipped_on_request(spark, landing):
+def test_large_files_are_skipped_on_request(spark, landing, caplog):
     zone = landing({sources("ten"): ["gas", "co2", "x"], sources("eleven"): ["gas", "co2", "xx"]})
     report = jobs.load_sector_files(spark, zone, max_file_bytes=10)
+    assert "left out as too_large: 1" in caplog.text
     assert_same_rows(
         report.select("path", "status", "rows_loaded"),
         [(sources("ten"), "loaded", 2), (sources("eleven"), "too_large", 0)],

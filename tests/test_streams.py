@@ -89,16 +89,17 @@ def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path, warehouse
     assert_same_rows(warehouse.read(readings.LANDED).select("reading_id"), [(1,), (2,), (3,)])
 
 
-def test_each_landed_file_is_loaded_once(spark, tmp_path, warehouse, stop_before):
+@pytest.mark.parametrize("kind", ["country", "sources"])
+def test_each_landed_file_is_loaded_once(spark, tmp_path, warehouse, stop_before, kind):
     files, zone = list(odd_data.landed_files(Random(4)).items()), tmp_path / "zone"
 
     def run():
-        return jobs.stream_landing_files(spark, str(zone), warehouse.folder.location)
+        return jobs.stream_landing_files(spark, str(zone), warehouse.folder.location, kind=kind)
 
     zone.mkdir()
     assert run().isEmpty()
     builders.write_files(zone, dict(files[::2]))
-    stop_before(landing_files.REPORT)
+    stop_before(landing_files.report_table(kind))
     with pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     builders.write_files(zone, dict(files[1::2]))
@@ -107,9 +108,9 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, warehouse, stop_before
         os.utime(zone / path, (1e9, 1e9))
     streamed = run()
 
-    report = ingest.load_sector_files(spark, str(zone), str(tmp_path / "at once"), kinds=["country"])
+    report = ingest.load_sector_files(spark, str(zone), str(tmp_path / "at once"), kinds=[kind])
     assert_same_rows(
-        streamed, RawTables.open(spark, str(tmp_path / "at once"))["sector_country"].select(*streamed.columns)
+        streamed, RawTables.open(spark, str(tmp_path / "at once"))[f"sector_{kind}"].select(*streamed.columns)
     )
-    assert_same_rows(warehouse.read(landing_files.REPORT), report.drop("rows_loaded"))
+    assert_same_rows(warehouse.read(landing_files.report_table(kind)), report.drop("rows_loaded"))
     assert_same_rows(run(), streamed)
