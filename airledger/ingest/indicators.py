@@ -67,10 +67,12 @@ def _record_list() -> Column:
 def page_records(pages: DataFrame, endpoint: str, record_type: str) -> DataFrame:
     """Each ``record`` on the good pages of an endpoint, with a ``recency`` that is greater for later ones."""
     records = F.from_json(_record_list(), f"array<{record_type}>", _STRICT_JSON)
+    # As one number instead of a pair, it lets Spark find the latest value by hashing instead of sorting.
+    recency = F.col("page_id").cast("decimal(19, 0)") * (1 << 31) + F.col("position")
     return (
         _with_parts(pages.where(F.col("endpoint") == endpoint))
         .select("page_id", F.posexplode(records).alias("position", "record"))
-        .select("record", F.struct("page_id", "position").alias("recency"))
+        .select("record", recency.alias("recency"))
     )
 
 

@@ -25,15 +25,17 @@ def unpivot_totals(lines: DataFrame) -> DataFrame:
         .select("names", split_cells(F.col("line")).alias("cells"))
         .withColumn("year", parse_cell(F.get("cells", 0), "double").try_cast("int"))
     )
+    # A filter on the year would be pushed down and split each line again, so lines without one just give no pairs.
+    pairs = F.when(F.isnotnull("year"), F.arrays_zip("names", "cells"))
     return (
-        years.select("year", F.posexplode(F.arrays_zip("names", "cells")))
+        years.select("year", F.posexplode(pairs))
         .where((F.col("pos") > 0) & (F.col("col.names") != ""))
         .select(
             "year",
             F.col("col.names").alias("country"),
             parse_cell(F.col("col.cells"), "double").alias("emissions_mtco2"),
         )
-        .where(filled("year", "emissions_mtco2"))
+        .where(filled("emissions_mtco2"))
     )
 
 

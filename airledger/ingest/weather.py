@@ -74,7 +74,7 @@ def country_cells(grids: DataFrame, by_year: bool = False) -> DataFrame:
     Cells outnumber grids by far, and few can collide: those of grids that share a box and date, or
     that repeat a coordinate. Only these are shuffled and merged. All others are simply unpacked.
 
-    With ``by_year`` those are first sorted into tasks by year, so that writing them makes few, large files.
+    With ``by_year`` the other grids are first dealt to tasks by year, so that their cells make few, large files.
     """
     grids = _by_box_and_date(grids)
     shared = grids.groupBy(*_STEP).count().where(F.col("count") > 1)

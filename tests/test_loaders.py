@@ -151,6 +151,15 @@ def test_the_latest_record_wins_and_unreadable_pages_are_reported(spark, landing
     assert_same_rows(warehouse.read("unreadable_pages"), [(11, "indicator", "not_a_json_array")])
 
 
+def test_page_ids_of_any_size_keep_their_order(spark, tables):
+    values = {-(2**63): [1, 2], 2**63 - 2: [3, 4, 5], 2**63 - 1: [6, 7]}
+    pages = [
+        (page_id, "indicator", None, page(*(population("Alpha", "2020", value) for value in on_page)))
+        for page_id, on_page in values.items()
+    ]
+    assert_same_rows(jobs.load_indicator_context(spark, tables(indicator_pages=pages)).select("population"), [(7.0,)])
+
+
 def test_the_whole_flow_gives_the_same_facts_from_real_files(spark, tmp_path):
     content = odd_data.landed_files(Random(2)), odd_data.pages(Random(2))
     facts = plans.landing_to_fact(spark, builders.write_files(tmp_path / "files", *content))

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from airledger.cli import JOBS
-from airledger.plans import facts
+from airledger.ingest.national_totals import unpivot_totals
+from airledger.ingest.sector_records import SectorFiles
+from airledger.plans import facts, staging
+from airledger.sources.landing import TOTALS_FOLDER, LandingZone
 from airledger.sources.tables import RawTables
 from tests.comparison import plan_of
 
@@ -49,3 +52,20 @@ def test_a_grid_request_skips_other_years_and_variables(spark, sample_dir):
     filters, columns = scans(JOBS["grid_subset"](spark, sample_dir, variables=["tp"], years=[2021]))["weather_grids"]
     assert "GreaterThanOrEqual(time,2021-01-01" in filters and "LessThan(time,2022-01-01" in filters
     assert "t2m" not in columns
+
+
+def test_a_line_of_totals_is_split_once(spark, sample_dir):
+    plan = plan_of(unpivot_totals(LandingZone.open(spark, sample_dir).records(TOTALS_FOLDER)), "formatted")
+    assert plan.count("split(") == 2, "once for the headers and once for the other lines"
+
+
+def test_a_path_is_routed_per_file_and_a_record_is_split_once(spark, sample_dir):
+    plan = plan_of(SectorFiles.read(LandingZone.open(spark, sample_dir)).records, "formatted")
+    assert "regexp_extract(" not in plan
+    assert plan.count("split(") == 1
+
+
+def test_every_fact_input_is_shuffled_once_and_multiplied_only_afterwards(spark, sample_dir):
+    plan = plan_of(facts.emissions_by_country(staging.all_models(RawTables.open(spark, sample_dir))))
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Generate") < plan.index("Exchange")
