@@ -158,11 +158,11 @@ def _yearly_parts(raw: RawTables, wanted: set[str], gas: str) -> Iterator[DataFr
         yield _sector_tonnes(raw, sectors, gas)
     if wanted & {"power_facility_count", "power_owner_count"}:
         plants = _gas_rows(raw, "sources", ["power"], gas).select(*CODE_AND_YEAR, "source_id")
-        # Wherever there are plants the count of owners is at least 0.
-        yield _count(plants, power_facility_count="source_id").withColumn("power_owner_count", F.lit(0))
         if "power_owner_count" in wanted:
-            owners = raw.sector("ownership", "power").select("source_id", "parent_name")
-            yield _count(staging.facility_owner_pairs(plants, owners), power_owner_count="parent_name")
+            pairs = staging.with_plant_owners(plants.distinct(), raw, "parent_name")
+            yield _count(pairs, power_facility_count="source_id", power_owner_count="parent_name")
+        else:
+            yield _count(plants, power_facility_count="source_id")
     if wanted & {"transportation_facility_count", "transportation_operator_count"}:
         rows = _gas_rows(raw, "sources", ["transportation"], gas)
         yield _count(rows, transportation_facility_count="source_id", transportation_operator_count="source_name")

@@ -10,11 +10,12 @@ names suggest, and stay so because reports depend on them:
 :func:`with_facility_tonnes` adds the sum that counts each tonne once, under a name of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.periods import emission_year
 from airledger.functions.values import filled
+from airledger.operators.frames import stack
 from airledger.operators.joins import lookup
 from airledger.sources.tables import RawTables
 
@@ -132,27 +133,22 @@ def farm_summary(raw: RawTables) -> DataFrame:
 
 def power_summary(raw: RawTables) -> DataFrame:
     """Plants, owners, types of owner and tonnes by inventory figure."""
-    plants = _tonnes_per_ownership_row(raw, "power").groupBy(*_FIGURE).agg(
-        F.count("source_id").alias("facility_count"), F.sum("tonnes").alias("sources_emission_tonnes")
-    )
-    pairs = facility_owner_pairs(
-        _facility_rows(raw, "power").select(*_FIGURE, "source_id"),
-        raw.sector("ownership", "power").select("source_id", "parent_name", "parent_entity_type"),
-    )
-    owners = pairs.groupBy(*_FIGURE).agg(
+    pairs = with_plant_owners(_facility_tonnes(raw, "power"), raw, "parent_name", "parent_entity_type")
+    return pairs.groupBy(*_FIGURE).agg(
+        F.count_distinct("source_id").alias("facility_count"),
         F.count_distinct("parent_name").alias("owner_count"),
         F.count_distinct("parent_entity_type").alias("entity_types"),
+        _tonnes_per_ownership_row(),
     )
-    summary = plants.join(owners, _FIGURE, "left").fillna({"owner_count": 0, "entity_types": 0})
-    return summary.select(*_FIGURE, "facility_count", "owner_count", "entity_types", "sources_emission_tonnes")
 
 
 def transportation_summary(raw: RawTables) -> DataFrame:
     """Facilities, facility names and tonnes by inventory figure."""
-    return _tonnes_per_ownership_row(raw, "transportation", "source_name").groupBy(*_FIGURE).agg(
+    facilities = _facility_tonnes(raw, "transportation", "source_name")
+    return lookup(facilities, _ownership_rows(raw, "transportation"), ["source_id"]).groupBy(*_FIGURE).agg(
         F.count_distinct("source_id").alias("facility_count"),
         F.count_distinct("source_name").alias("operator_count"),
-        F.sum("tonnes").alias("sources_emission_tonnes"),
+        _tonnes_per_ownership_row(),
     )
 
 
@@ -163,12 +159,17 @@ def waste_summary(raw: RawTables) -> DataFrame:
     )
 
 
-def facility_owner_pairs(facilities: DataFrame, owners: DataFrame) -> DataFrame:
-    """The distinct rows of owned facilities, each beside every distinct row of its owners.
+def with_plant_owners(plants: DataFrame, raw: RawTables, *columns: str) -> DataFrame:
+    """Each row of a power plant once per distinct value of its owners' columns, or once with nulls.
 
-    Facilities without owners are left out, since only an inner join can split a facility with very many.
+    That is a left join, but only an inner join can split a plant with very many owners between tasks.
+    So the plants without any get a blank owner.
     """
-    return lookup(facilities.distinct(), owners.distinct(), ["source_id"], "inner")
+    owners = _ownership_rows(raw, "power", *columns)
+    known = raw.sector("sources", "power").select("source_id").distinct()
+    unowned = known.join(owners.select("source_id").distinct(), "source_id", "left_anti")
+    owners = stack([owners, unowned]).withColumnRenamed("source_id", "owned_id")
+    return plants.join(owners, F.col("source_id").eqNullSafe(F.col("owned_id"))).drop("owned_id")
 
 
 def _coded(indicators: DataFrame) -> DataFrame:
@@ -180,12 +181,16 @@ def _facility_rows(raw: RawTables, sector: str) -> DataFrame:
     return rows.select("*", emission_year())
 
 
-def _tonnes_per_ownership_row(raw: RawTables, sector: str, *columns: str) -> DataFrame:
-    """Each facility's ``tonnes`` by figure, counted once for each of its ownership rows and at least once.
-
-    Multiplying by a count gives what joining the rows would, without making the pairs.
-    """
+def _facility_tonnes(raw: RawTables, sector: str, *columns: str) -> DataFrame:
+    """Summing a facility's periods first keeps a join with its owners from multiplying them."""
     facilities = _facility_rows(raw, sector).groupBy(*_FIGURE, "source_id", *columns)
-    ownership_rows = raw.sector("ownership", sector).groupBy("source_id").count()
-    counted = lookup(facilities.agg(F.sum("emissions_quantity").alias("tonnes")), ownership_rows, ["source_id"])
-    return counted.withColumn("tonnes", F.col("tonnes") * F.coalesce("count", F.lit(1)))
+    return facilities.agg(F.sum("emissions_quantity").alias("tonnes"))
+
+
+def _ownership_rows(raw: RawTables, sector: str, *columns: str) -> DataFrame:
+    owners = raw.sector("ownership", sector).where(filled("source_id")).groupBy("source_id", *columns)
+    return owners.agg(F.count("*").alias("ownership_rows"))
+
+
+def _tonnes_per_ownership_row() -> Column:
+    return F.sum(F.col("tonnes") * F.coalesce("ownership_rows", F.lit(1))).alias("sources_emission_tonnes")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from airledger.operators.joins import lookup, measured_lookup
 from airledger.operators.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from airledger.operators.products import join_sizes, multiplying_join
+from airledger.plans.staging import with_plant_owners
 from airledger.sources.scratch import checkpoint
+from airledger.sources.tables import RawTables
 from tests.comparison import assert_same_rows, plan_of
 
 # With these, small inputs are treated as large ones would be.
@@ -85,3 +87,23 @@ def test_a_hot_key_that_matches_nothing_is_not_multiplied(spark, configure):
     sizes = join_sizes([first, other, other, other], ["key"]).select("key", "joined_rows")
     assert_same_rows(sizes, [(0, 1.0), (1, 0.0)])
     assert multiplying_join(first, [other] * 3, ["key"]).count() == 1
+
+
+def test_a_plant_with_a_third_of_all_owners_is_split_between_tasks(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"})
+    numbers = spark.range(0, 30_000, numPartitions=8).withColumn("sector", F.lit("power"))
+    tables = {
+        "sector_sources": numbers.selectExpr("sector", "nullif(id, 1) AS source_id"),
+        "sector_ownership": numbers.selectExpr(
+            "sector", "if(id % 3 = 0, 0, id) AS source_id", "md5(string(id)) AS parent_name"
+        ),
+    }
+    raw = RawTables(tables.get)
+    plants, owners = raw["sector_sources"].select("source_id").distinct(), tables["sector_ownership"].distinct()
+    plain, split = (
+        pairs.agg(F.count("parent_name"), F.count_if(F.isnull("parent_name")))
+        for pairs in (lookup(plants, owners, ["source_id"]), with_plant_owners(plants, raw, "parent_name"))
+    )
+    assert plain.collect() == split.collect() == [(29_999, 10_000)]
+    assert "skew=true" in plan_of(split)
+    assert "skew=true" not in plan_of(plain)
