@@ -44,11 +44,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like :meth:`create`, in UTF-8."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if the name is taken."""
         draft, target = self._new_path(self / f"{name}.{uuid4().hex}.draft"), self._new_path(self / name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

@@ -36,6 +36,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for the passes of a loop and the phases of a long job.
+
+    The shuffles that made the rows are released at once, so passes do not add up on disk. Spark's estimate of
+    the size is dropped too: each pass's joins would multiply it, until planning costs more than the work.
+    """
+    spark, kept = rows.sparkSession, checkpoint(rows)._jdf
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    fresh = spark._jsparkSession.internalCreateDataFrame(kept.queryExecution().toRdd(), kept.schema(), False)
+    return DataFrame(fresh, spark)
+
+
 @contextmanager
 def stage(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`checkpoint`, for large data whose readers each want only some columns or one partition.
