@@ -1,6 +1,7 @@
 """Small expressions for missing values, fixed lookups and keys."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def filled(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
+def texts(values: Iterable[str]) -> Column:
+    """A fixed array of texts, handed to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def mapped(key: Column, values: Mapping) -> Column:
     """The entry of a small fixed table for the key; null for any other key."""
     table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))

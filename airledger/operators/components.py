@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
-from airledger.sources.scratch import checkpoint
+from airledger.sources.scratch import settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     while True:
-        links = checkpoint(links.where(F.col("node") != F.col("root")).distinct())
+        links = settle(links.where(F.col("node") != F.col("root")).distinct())
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))

@@ -6,7 +6,8 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.functions.values import quoted
 
@@ -29,11 +30,26 @@ def empty(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
     return conform(spark.range(0).limit(0), schema)
 
 
+def listed(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
+    """A row for each of a few texts."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias(column))
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def fork(shuffled: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows for which a condition is true and those for which it is false, both read from one shuffle.
+
+    Plain filters would be pushed below the shuffle, giving each side a scan of its own.
+    """
+    # Always true, in a form that the optimizer does not move.
+    true = F.spark_partition_id() >= 0
+    return shuffled.where(condition == true), shuffled.where(condition != true)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 20) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(limit) as pool:

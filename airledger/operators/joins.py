@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The columns of ``rows`` keep their order, and those of ``table`` follow.
     """
     # Always 0, in a form that the optimizer does not fold away.
-    redundant = F.hash(keys[0]) % 1
+    redundant = F.hash(keys[0]).bitwiseAND(0)
     joined = rows.withColumn("_key", redundant).join(table.withColumn("_key", redundant), [*keys, "_key"], how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns])).drop("_key")
 

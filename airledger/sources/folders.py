@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def escape_glob(path: str) -> str:
@@ -20,6 +21,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(path).toString().rstrip("/")
@@ -31,9 +33,15 @@ class Folder:
         """Whether the entry exists; without a name, whether the folder itself does."""
         return self._fs.exists(self._new_path(self / name))
 
-    def entries(self, name: str = "") -> list[str]:
-        """The names directly inside a subfolder, or inside the folder itself."""
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._new_path(self / name)))
+    def entries(self, name: str = "", pattern: str = "*") -> list[str]:
+        """The names that match a glob pattern directly inside a subfolder, or inside the folder itself."""
+        found = self._fs.listStatus(self._new_path(self / name), self._new_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in found)
+
+    def path_of_row(self) -> Column:
+        """In a scan of files under this folder, the path from here to each row's file."""
+        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return F.substr(location, F.lit(len(self.location) + 2))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -49,14 +57,20 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if the name is taken."""
-        draft, target = self._new_path(self / f"{name}.{uuid4().hex}.draft"), self._new_path(self / name)
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._new_path(self / draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(self / name)
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a finished file its name. Fails if the name is taken."""
+        target = self._new_path(self / new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._new_path(self / name), target):
+            raise FileExistsError(self / new_name)
 
     @contextmanager
     def temporary(self, label: str) -> Iterator[str]:

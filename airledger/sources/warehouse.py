@@ -4,20 +4,22 @@ Spark's overwrite mode deletes a table before it writes, and its append mode sho
 so a job that stops halfway leaves neither the old table nor the new one. Here every write goes to
 a new folder, and one small numbered file then says which folders make up the table::
 
-    <table>/_write=<id>/[<column>=<value>/]*.parquet
+    <table>/write-<id>/[<column>=<value>/]*.parquet
     <table>/_published/<number>.json
 
 Readers see a write completely or not at all, and a table has one writer at a time. Nothing is
-overwritten or deleted; :meth:`Warehouse.unused_folders` tells an operator what may be cleared.
+overwritten or deleted; :meth:`Warehouse.unused_folders` tells an operator what may be cleared. Read a table
+through :meth:`Warehouse.read`: Spark refuses to read a table's folder with several writes in it as a whole.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import time
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
@@ -49,11 +51,15 @@ class Publication:
     partition_by: str | None
     folders: list[str]
     run_id: str | None
+    published_at: float
 
 
 class Warehouse:
     """The tables under one folder; by default a new one in the cluster's shared folder.
 
+    Rows are dealt to tasks by their partition before a write, or every task would add a file to every partition.
+    Callers that have done so themselves pass ``clustered``.
+
     With a ``run_id``, each table is written at most once: a write to a table whose latest write
     belongs to the same run is skipped. That makes it safe to repeat a stopped run or micro-batch.
     """
@@ -80,7 +86,7 @@ class Warehouse:
         number = self._publication_count(table)
         if number == 0:
             raise FileNotFoundError(f"No table {table} in {self.folder.location}")
-        return Publication(**json.loads(self.folder.read_text(_publication_file(table, number))))
+        return self._read_publication(table, number)
 
     def tables(self) -> list[str]:
         """The names of the published tables."""
@@ -90,7 +96,7 @@ class Warehouse:
     def unused_folders(self, table: str) -> list[str]:
         """The writes that were superseded or never published. Only readers and writers still running need them."""
         used = {folder.split("/")[0] for folder in self.publication(table).folders}
-        writes = [name for name in self.folder.entries(table) if name.startswith("_write=")]
+        writes = self.folder.entries(table, "write-*")
         return [self.folder / f"{table}/{name}" for name in writes if name not in used]
 
     def read(self, table: str, partitions: Collection[str | None] | None = None) -> DataFrame:
@@ -104,21 +110,23 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: str | None = None, check: Check | None = None
     ) -> DataFrame:
         """Replace the table in full. ``check`` sees the written rows and may raise to withhold them."""
-        return self._write(table, rows, partition_by, lambda written: written, check)
+        return self._write(table, _clustered(rows, partition_by), partition_by, lambda written: written, check)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side. Each is published on its own."""
         written = side_by_side(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
         return dict(zip(tables, written))
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, clustered: bool = False
+    ) -> DataFrame:
         """Add rows, matched by column name, creating the table on first use."""
-        rows, stored = self._fit_to_table(table, rows, partition_by)
+        rows, stored = self._fit_to_table(table, rows if clustered else _clustered(rows, partition_by), partition_by)
         return self._write(table, rows, partition_by, lambda written: stored + written)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, clustered: bool = False) -> DataFrame:
         """Replace the partitions that the rows fall in. The others keep their files."""
-        rows, stored = self._fit_to_table(table, rows, partition_by)
+        rows, stored = self._fit_to_table(table, rows if clustered else _clustered(rows, partition_by), partition_by)
 
         def swap(written: list[str]) -> list[str]:
             replaced = set(map(_partition_of, written))
@@ -144,19 +152,37 @@ class Warehouse:
     ) -> DataFrame:
         """Write the rows, let ``arrange`` turn their folders into the table's, check and publish."""
         number = self._publication_count(table) + 1
-        write = f"_write={number}-{uuid4().hex[:12]}"
+        write = f"write-{number}-{uuid4().hex[:12]}"
         rows.write.parquet(self.folder / f"{table}/{write}", partitionBy=partition_by)
         written = [write]
         if partition_by:
-            written = [f"{write}/{name}" for name in self.folder.entries(f"{table}/{write}") if "=" in name]
-        publication = Publication(rows.schema.jsonValue(), partition_by, arrange(written), self.run_id)
+            written = [f"{write}/{name}" for name in self.folder.entries(f"{table}/{write}", "*=*")]
+        publication = Publication(rows.schema.jsonValue(), partition_by, arrange(written), self.run_id, time.time())
         result = self._scan(table, publication)
         if check:
             check(result)
-        self.folder.create_text(_publication_file(table, number), json.dumps(asdict(publication)))
+        self._write_publication(table, number, publication)
         log.info("Published %s", self.folder / table)
         return result
 
+    def _write_publication(self, table: str, number: int, publication: Publication) -> None:
+        """After appends, only the folders added since an earlier publication are listed.
+
+        That one has the same number less its lowest bit, so n appends store n log n names, read from log n files.
+        """
+        base = number & number - 1
+        earlier = self._read_publication(table, base).folders if base else []
+        if not earlier or publication.folders[: len(earlier)] != earlier:
+            base, earlier = 0, []
+        content = asdict(replace(publication, folders=publication.folders[len(earlier) :]))
+        self.folder.create_text(_publication_file(table, number), json.dumps(content | {"extends": base}))
+
+    def _read_publication(self, table: str, number: int) -> Publication:
+        content = json.loads(self.folder.read_text(_publication_file(table, number)))
+        if base := content.pop("extends"):
+            content["folders"][:0] = self._read_publication(table, base).folders
+        return Publication(**content)
+
     def _fit_to_table(self, table: str, rows: DataFrame, partition_by: str | None) -> tuple[DataFrame, list[str]]:
         """The rows in the table's column order, and the folders that the table has so far."""
         if not self.has(table):
@@ -174,7 +200,8 @@ class Warehouse:
         paths = [escape_glob(self.folder / f"{table}/{folder}") for folder in folders]
         if not publication.partition_by:
             return reader.parquet(*paths)
-        return reader.option("basePath", self.folder / table).parquet(*paths).select(*map(quoted, schema.names))
+        reader = reader.options(basePath=self.folder / table, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
 
     def _publication_count(self, table: str) -> int:
         """Found by bisection, since a stream can publish more often than is worth listing."""
@@ -188,6 +215,11 @@ class Warehouse:
         return bisect_left(range(1, limit), True, lo=limit // 2, key=absent)
 
 
+def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Adaptive execution splits a large partition between tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 def _publication_file(table: str, number: int) -> str:
     return f"{table}/_published/{number:09d}.json"
 

@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from airledger.quality.checks import DataCheckError, require_key
@@ -94,6 +95,26 @@ def test_a_run_writes_a_table_once_even_across_a_compaction(warehouse, rows):
     assert_same_rows(replayed, [(1, str(run)) for run in range(9)])
 
 
+def test_many_tasks_do_not_make_many_files_per_partition(spark, warehouse):
+    numbers = spark.range(0, 3200, numPartitions=32).withColumn("year", F.col("id") % 10)
+    assert len(warehouse.replace("t", numbers, "year").inputFiles()) == 10
+    assert len(warehouse.append("t", numbers, "year").inputFiles()) == 20
+
+
+def test_an_append_does_not_list_all_earlier_folders_again(warehouse, rows, tmp_path):
+    for number in range(15):
+        table = warehouse.append("t", rows((number, "a")))
+    assert table.count() == warehouse.read("t").count() == 15
+    assert sum(file.read_text().count("write-") for file in tmp_path.glob("warehouse/t/_published/*.json")) == 32
+
+
+def test_a_plain_read_cannot_mix_a_replaced_partition_with_its_successor(spark, warehouse, rows):
+    warehouse.replace("t", rows((1, "old"), (2, "kept")), "year")
+    warehouse.replace_partitions("t", rows((1, "new")), "year")
+    with pytest.raises(PySparkException, match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(warehouse.folder / "t")
+
+
 def test_the_slower_of_two_writers_fails(warehouse, rows):
     with pytest.raises(FileExistsError):
         warehouse.replace("t", rows((1, "slow")), check=lambda _: warehouse.replace("t", rows((1, "fast"))))
