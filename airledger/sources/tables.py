@@ -14,6 +14,9 @@ from airledger.sources.warehouse import Warehouse
 
 SECTOR_LOAD_REPORT = "sector_load_report"
 
+# By default a stream skips files dated a week before the newest that it has seen, as backfills and copies can be.
+ANY_FILE_AGE = "36500d"
+
 
 class RawTables:
     """Hands out each input table, as ``raw[name]``, in its stated schema and with NaN turned into null.
@@ -71,6 +74,6 @@ def _loaded_table(warehouse: Warehouse, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, location: str, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
     """``<name>.parquet`` as a stream that grows with every file added to it."""
-    reader = spark.readStream.schema(ddl(name)).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = spark.readStream.schema(ddl(name)).options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=ANY_FILE_AGE)
     # As a pattern the path may also name a single file, which a stream otherwise refuses.
     return conform(reader.parquet(f"{escape_glob(str(location))}/{{{name}.parquet}}"), SCHEMAS[name])

@@ -2,6 +2,7 @@
 
 A log holds every report that was current when it came. A batch looks up only the facility-years that
 it mentions, takes back what they contributed to the totals, and adds what they contribute now.
+Both tables are split by year, and the log is sorted by facility, so a batch skips what lies outside its range.
 """
 
 from pyspark.sql import DataFrame
@@ -34,24 +35,28 @@ def update_totals(batch: DataFrame, warehouse: Warehouse) -> None:
     reports = with_year(batch.where(filled(*KEY)).select(*KEY, F.struct(*PRECEDENCE).alias("report")))
     known = reports.limit(0)
     if warehouse.has(LOG):
-        logged = stored_beside(warehouse, LOG, reports, YEAR)
+        least, greatest = reports.agg(F.min("source_id"), F.max("source_id")).first()
+        logged = stored_beside(warehouse, LOG, reports, YEAR).where(F.col("source_id").between(least, greatest))
         known = lookup(logged, reports.select(*_FACILITY_YEAR).distinct(), _FACILITY_YEAR, "left_semi")
     versions = stack([reports, known.withColumn("before", F.col("report"))]).groupBy(*KEY, YEAR)
     versions = checkpoint(versions.agg(F.max("before").alias("before"), F.max("report").alias("report")))
 
     changes = [_contribution(versions, "report", 1), _contribution(versions, "before", -1)]
     if warehouse.has(TOTALS):
-        changes.append(warehouse.read(TOTALS))
+        changes.append(stored_beside(warehouse, TOTALS, reports, YEAR))
     sums = [F.sum(name).alias(name) for name in changes[0].columns if name not in _GROUP]
     # The log goes last: until it is published, a replayed batch finds it as it was and reaches the same result.
-    warehouse.replace(TOTALS, stack(changes).groupBy(*_GROUP).agg(*sums).where(F.col("report_count") > 0))
-    warehouse.append(LOG, versions.where(~F.col("report").eqNullSafe(F.col("before"))).drop("before"), YEAR)
+    warehouse.replace_partitions(TOTALS, stack(changes).groupBy(*_GROUP).agg(*sums), YEAR)
+    changed = versions.where(~F.col("report").eqNullSafe(F.col("before"))).drop("before")
+    in_order = changed.repartitionByRange(YEAR, "source_id").sortWithinPartitions(YEAR, "source_id")
+    warehouse.append(LOG, in_order, YEAR, clustered=True)
 
 
 def in_tonnes(totals: DataFrame) -> DataFrame:
     """The stored totals as current reports, facilities and tonnes by country, gas and year."""
     tonnes = F.when(F.col("figure_count") > 0, F.col("exact_tonnes").cast("double") + F.col("other_tonnes"))
-    return totals.select(*_GROUP, "report_count", "facility_count", tonnes.alias("emission_tonnes"))
+    current = totals.where(F.col("report_count") > 0)
+    return current.select(*_GROUP, "report_count", "facility_count", tonnes.alias("emission_tonnes"))
 
 
 def _contribution(versions: DataFrame, version: str, sign: int) -> DataFrame:

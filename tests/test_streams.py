@@ -35,7 +35,10 @@ def test_batch_cuts_and_stops_do_not_change_the_result(spark, tmp_path, warehous
         return getattr(jobs, job)(spark, str(tmp_path), warehouse.folder.location)
 
     for batch in range(3):
-        builders.write_rows(tmp_path / f"{table}.parquet" / f"{batch}.parquet", table, rows[batch::3])
+        file = tmp_path / f"{table}.parquet" / f"{batch}.parquet"
+        builders.write_rows(file, table, rows[batch::3])
+        # Each delivery is dated a year before the last, as a backfill can be.
+        os.utime(file, (file.stat().st_mtime - batch * 366 * 86_400,) * 2)
         if batch == 1:
             stop_before(stop_at)
             with pytest.raises(StreamingQueryException, match="Stopped"):
