@@ -1,50 +1,43 @@
 """k-means clustering that gives the same groups in every run.
 
-MLlib's k-means draws its start per partition, so its result changes with the layout of the input,
-and it makes one attempt, which on heavy-tailed data often ends in a poor optimum. Here many starts
-are tried on a small weighted draw of points, picked by hash (Bachem et al., "Scalable k-Means
-Clustering via Lightweight Coresets", 2018). The best start is then refined over all points, with
-one aggregation per pass.
+MLlib's k-means draws its start per partition, so its result changes with the layout of the input, and it
+makes one attempt, which on heavy-tailed data often ends in a poor optimum. Here many k-means++ starts,
+drawn by hash, run side by side over all points. A pass is one aggregation by start and cluster, and only
+the clusters' means are collected.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import groupby
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airledger.functions.statistics import spread
 from airledger.sources.scratch import checkpoint
 
-_STARTS = 100
-_MAX_PASSES = 300
+Centres = list[list[float]]
 
-# Refinement ends when no more than this share of the points would change cluster.
-_SETTLED = 0.002
 
-
-def cluster(rows: DataFrame, key: str, features: Sequence[str], k: int, seed: int = 0, draw: int = 256) -> DataFrame:
+def cluster(rows: DataFrame, key: str, features: Sequence[str], k: int, seed: int = 0, starts: int = 40) -> DataFrame:
     """Add ``cluster_id``, ``cluster_size`` and the ``distance`` to the mean of the row's cluster.
 
     The features must be filled. They count by their z-scores, and a constant one not at all. There
     are ``k`` non-empty clusters, or as many as there are distinct points. ``key`` names each row.
     """
-    points = _with_point(checkpoint(rows), features)
-    drawn, weights = _weighted_draw(points, key, len(features), draw, seed)
-    if len(drawn):
-        start = _best_start(drawn, weights, k, np.random.default_rng(seed))
-        assigned_by, means, sizes = _refine(points, key, start, k)
-    else:
-        assigned_by, means, sizes = drawn, drawn, []
-
-    members = points.withColumn("cluster_id", _nearest(assigned_by))
-    return members.withColumns(
-        {
-            "cluster_size": F.get(F.lit(sizes).cast("array<bigint>"), "cluster_id"),
-            "distance": F.sqrt(F.get(_squared_distances(means), "cluster_id")),
-        }
-    ).drop("_point")
+    points = checkpoint(_with_point(checkpoint(rows), features))
+    runs = _converge(points, key, _draw_starts(points, key, k, seed, starts))
+
+    def badness(start: int) -> tuple:
+        """Costs are rounded, so that the order of a sum cannot decide between equal runs."""
+        clusters = runs[start][1]
+        return -len(clusters), float(f"{sum(row.cost for row in clusters):.9g}"), start
+
+    centres, clusters = runs[min(runs, key=badness)] if runs else ([[0.0] * len(features)], [])
+    members = _assign(points, {0: centres})
+    sizes = F.lit([row.size for row in clusters]).cast("array<bigint>")
+    measures = {"cluster_size": F.get(sizes, "cluster_id"), "distance": F.sqrt("_squared")}
+    return members.withColumns(measures).select(*rows.columns, "cluster_id", *measures)
 
 
 def _with_point(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -56,77 +49,63 @@ def _with_point(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("_point", F.array(*scores))
 
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    """The centres enter as one value instead of as numbers in the code, so passes need no new compilation."""
-
-    def to(centre: Column) -> Column:
-        squares = F.zip_with("_point", centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    return F.transform(F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>"), to)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _weighted_draw(points: DataFrame, key: str, dimensions: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` points, favouring remote ones, and how many points each stands for."""
-    importance = 1 + _squared_distances(np.zeros((1, dimensions)))[0] / dimensions
-    chance = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) + 1) / (1 << 52)
-    ranked = points.select(key, F.col("_point").alias("point"), importance.alias("importance"))
-    drawn = ranked.withColumn("priority", F.col("importance") / chance).orderBy(F.desc("priority"), key).take(size + 1)
-    threshold = drawn.pop().priority if len(drawn) > size else 0.0
-    return np.array([row.point for row in drawn]), np.array([max(1.0, threshold / row.importance) for row in drawn])
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of many k-means++ runs over the drawn points."""
+def _draw_starts(points: DataFrame, key: str, k: int, seed: int, starts: int) -> dict[int, Centres]:
+    """Up to ``k`` centres per start. A point's odds of being the next are its squared distance from the others."""
+    drawn, weighted = {}, points.select("*", F.explode(F.lit(list(range(starts)))).alias("_start"))
+    weighted = weighted.withColumn("_squared", F.lit(1.0))
+    for step in range(k):
+        chance = (F.pmod(F.xxhash64(key, "_start", F.lit(step), F.lit(seed)), F.lit(1 << 52)) + 1) / (1 << 52)
+        pick = F.max_by("_point", F.log(chance) / F.col("_squared"))
+        picks = weighted.where(F.col("_squared") > 0).groupBy("_start").agg(pick).collect()
+        if not picks:
+            break
+        drawn = {start: [*drawn.get(start, []), point] for start, point in picks}
+        weighted = _assign(points, drawn)
+    return drawn
+
+
+def _converge(points: DataFrame, key: str, moving: Mapping[int, Centres]) -> dict[int, tuple[Centres, list[Row]]]:
+    """Lloyd's passes. A start ends when it comes back to a grouping, which is known by hashes of its clusters' keys."""
+    ended, seen = {}, set()
+    while moving:
+        mean = F.expr(f"array({', '.join(f'avg(_point[{axis}])' for axis in range(_shape(moving)[1]))})")
+        found = _assign(points, moving).groupBy("_start", "cluster_id").agg(
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64(key)).alias("members"),
+            F.sum("_squared").alias("cost"),
+            mean.alias("mean"),
+        )
+        centres, moving = moving, {}
+        for start, group in groupby(sorted(found.collect()), lambda row: row["_start"]):
+            clusters = {row.cluster_id: row for row in group}
+            grouping = start, *(row.members for row in clusters.values())
+            if grouping in seen:
+                ended[start] = [centres[start][place] for place in clusters], list(clusters.values())
+            else:
+                seen.add(grouping)
+                moving[start] = [clusters[at].mean if at in clusters else old for at, old in enumerate(centres[start])]
+    return ended
+
+
+def _assign(points: DataFrame, starts: Mapping[int, Centres]) -> DataFrame:
+    """Each point once per ``_start``, with the ``cluster_id`` of its nearest centre and the ``_squared`` distance.
+
+    The centres enter as one value instead of as numbers in the code, so passes need no new compilation.
+    """
+    listed = json.dumps([{"_start": start, "_centres": centres} for start, centres in starts.items()])
+    each = F.inline(F.from_json(F.lit(listed), "array<struct<_start: int, _centres: array<array<double>>>>"))
+    paired = points.select("*", each).withColumn("_nearest", _nearest(*_shape(starts)))
+    return paired.select(*points.columns, "_start", "_nearest.*")
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    def attempt() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < k and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            members = (np.unique(nearest)[:, None] == nearest) * weights
-            previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
+def _nearest(count: int, dimensions: int) -> Column:
+    def candidate(place: int) -> str:
+        squared = " + ".join(f"pow(_point[{axis}] - _centres[{place}][{axis}], 2)" for axis in range(dimensions))
+        return f"struct({squared} AS _squared, {place} AS cluster_id)"
 
-    best = min((attempt() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-    return np.unique(best, axis=0)
+    return F.expr(f"least(NULL, {', '.join(map(candidate, range(count)))})")
 
 
-def _refine(points: DataFrame, key: str, centres: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Lloyd's passes. Returns the centres that define the clusters, and the clusters' means and sizes."""
-    mean = F.array(*(F.avg(F.col("_point")[place]) for place in range(centres.shape[1]))).alias("mean")
-    previous, sizes = None, []
-    for _ in range(_MAX_PASSES):
-        moved = F.lit(True) if previous is None else F.col("cluster_id") != _nearest(previous)
-        clusters = sorted(
-            points.withColumn("cluster_id", _nearest(centres))
-            .groupBy("cluster_id")
-            .agg(F.count("*").alias("size"), F.count_if(moved).alias("moved"), mean)
-            .collect()
-        )
-        if sum(row.moved for row in clusters) <= _SETTLED * sum(sizes):
-            return previous, centres, sizes
-        previous, sizes = centres[[row.cluster_id for row in clusters]], [row.size for row in clusters]
-        centres = np.array([row.mean for row in clusters])
-        if len(centres) < k and (remote := _farthest(points, key, centres)):
-            previous, centres = None, np.vstack([centres, remote])
-    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
-
-
-def _farthest(points: DataFrame, key: str, centres: np.ndarray) -> list[float] | None:
-    """The point to found a missing cluster on; none if every point lies on a centre."""
-    gap = F.array_min(_squared_distances(centres))
-    remote = points.where(gap > 1e-20).orderBy(gap.desc(), key).select("_point").first()
-    return remote and remote[0]
+def _shape(starts: Mapping[int, Centres]) -> tuple[int, int]:
+    centres = next(iter(starts.values()))
+    return len(centres), len(centres[0])

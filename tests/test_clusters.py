@@ -39,7 +39,7 @@ def assert_good_clustering(points, found, k):
     own = to_means[np.arange(len(points)), labels]
     assert [row.cluster_size for row in found] == np.bincount(labels)[labels].tolist()
     assert [row.distance for row in found] == pytest.approx(np.sqrt(own), abs=1e-9)
-    assert (own <= to_means.min(axis=1)).mean() >= 0.99
+    assert (own <= to_means.min(axis=1)).all()
     assert own.sum() <= 1.1 * best_of_many_runs(points, k)
 
 
@@ -58,8 +58,8 @@ def test_heavy_tailed_points_are_clustered_well_whatever_their_layout(spark):
     assert [row.cluster_id for row in again] == [row.cluster_id for row in found]
 
 
-def test_clusters_that_the_draw_missed_are_still_formed(spark):
-    found = cluster(frame(spark, [(0, 5)] * 300 + [(1, 5), (2, 5), (3, 5)]), "key", ["x", "y"], 4, draw=2)
+def test_rare_points_beside_many_equal_ones_get_clusters_of_their_own(spark):
+    found = cluster(frame(spark, [(0, 5)] * 300 + [(1, 5), (2, 5), (3, 5)]), "key", ["x", "y"], 4)
     assert sorted(found.select("cluster_size", "cluster_id").distinct().collect())[-1][0] == 300
     assert found.select("cluster_id").distinct().count() == 4
 
