@@ -16,7 +16,7 @@ from airledger.functions.units import in_tonnes
 from airledger.functions.values import filled, mapped
 from airledger.operators.joins import lookup, measured_lookup, with_group_values
 from airledger.operators.keyed import keep_greatest
-from airledger.operators.regression import least_squares
+from airledger.operators.regression import least_squares, leverage
 from airledger.sources.scratch import checkpoint
 from airledger.sources.tables import RawTables
 from airledger.streaming.readings import usable
@@ -27,6 +27,8 @@ EVIDENCE_OF = {"co2": "co2", "ch4": "ch4", "no2": "co2", "pm25": "co2"}
 # A fit is trusted only if it has this many more countries than terms.
 MIN_SPARE_COUNTRIES = 3
 
+_ROUNDING = 1e-9
+
 _PREDICTORS = ["log_tonnes", "warmth", "wetness"]
 _CONDITIONS = ["temperature_k", "precipitation_m"]
 _COUNTRY_GAS = ["iso3_country", "gas"]
@@ -35,27 +37,32 @@ _COUNTRY_GAS = ["iso3_country", "gas"]
 def validate_inventories(raw: RawTables, cells: DataFrame, limit: float = 2) -> DataFrame:
     """A row per country and measured pollutant, with the expected concentration and a ``verdict``.
 
-    ``z_score`` is the measured minus the expected concentration, in residual standard errors. Beyond
-    the limit the verdict is ``above_inventory`` or ``below_inventory``, and within it ``consistent``.
-    Otherwise it is ``no_inventory`` or ``inconclusive``. ``inventory_correlation`` says how well
-    inventories and measurements agree overall for the pollutant, and so how much a verdict is worth.
+    Each country is held against the fit of all the others, so that it cannot explain itself away. ``z_score`` is
+    its deviation from that, as the normal score that is equally unlikely given how few countries there are.
+    ``limit`` applies to a pollutant's countries together: it is raised so that testing many of them raises
+    no more false alarms than testing one. Beyond it the verdict is ``above_inventory`` or ``below_inventory``.
+
+    A country is ``consistent`` only if twice the expected concentration would have been flagged, and otherwise
+    ``inconclusive``, or ``no_inventory``. ``inventory_correlation`` says how well inventories and measurements
+    agree overall for the pollutant, and so how much a verdict is worth.
     """
     weather = _weather_by_code(cells, raw["indicator_emissions"])
     measured = checkpoint(_measurements(raw["sensor_readings"], weather))
     countries = _with_predictors(_with_inventory(measured, raw["sector_country"]))
     fits = least_squares(countries, "mean_concentration", _PREDICTORS, ["pollutant"])
 
+    expected, z_score = F.col("expected_concentration"), F.col("z_score")
+    raised_limit = F.sqrt(limit**2 + 2 * F.log("row_count"))
     verdict = (
         F.when(F.isnull("log_tonnes"), "no_inventory")
-        .when(F.isnull("z_score"), "inconclusive")
-        .when(F.col("z_score") > limit, "above_inventory")
-        .when(F.col("z_score") < -limit, "below_inventory")
-        .otherwise("consistent")
+        .when(z_score > raised_limit, "above_inventory")
+        .when(z_score < -raised_limit, "below_inventory")
+        .when(_normal_score(expected) > raised_limit, "consistent")
+        .otherwise("inconclusive")
     )
     return (
-        lookup(countries, fits, ["pollutant"])
-        .withColumn("expected_concentration", _expected_concentration())
-        .withColumn("z_score", _z_score())
+        _with_fit_of_others(checkpoint(lookup(countries, fits, ["pollutant"])))
+        .withColumn("z_score", _normal_score(F.col("mean_concentration") - expected))
         .select(
             "iso3_country", "pollutant", "sensor_count", "reading_count", "mean_concentration", *_CONDITIONS,
             "gas", "inventory_year", "reported_tonnes", "expected_concentration", "z_score",
@@ -138,15 +145,35 @@ def _with_predictors(countries: DataFrame) -> DataFrame:
     )
 
 
-def _expected_concentration() -> Column:
+def _with_fit_of_others(countries: DataFrame) -> DataFrame:
+    """Add what a fit without the country expects of it, the ``standard_error`` of that, and its ``freedom``.
+
+    All follow from the one fit and the country's leverage. They are null where too few countries are to spare,
+    where nothing scatters, or where a term of the fit rests on this country alone.
+    """
+    count, own_share, residual = F.col("row_count"), F.col("own_share"), F.col("residual")
     effects = [F.zeroifnull(F.col("terms.coefficient")[place]) * F.col(name) for place, name in enumerate(_PREDICTORS)]
-    return F.col("intercept") + sum(effects)
+    countries = countries.withColumns(
+        {
+            "residual": F.col("mean_concentration") - F.col("intercept") - sum(effects),
+            "own_share": 1 - leverage(_PREDICTORS),
+            "freedom": count - 2 - F.size(F.array_compact("terms.coefficient")),
+        }
+    )
+    unexplained, freedom = 1 - F.col("r_squared"), F.col("freedom")
+    testable = (freedom + 1 >= MIN_SPARE_COUNTRIES) & (unexplained > _ROUNDING) & (own_share > _ROUNDING)
+    squares = unexplained * (count - 1) * F.col("scatter") ** 2
+    squares_of_others = F.greatest(squares - F.try_divide(residual**2, own_share), squares * _ROUNDING)
+    expected = F.col("mean_concentration") - F.try_divide(residual, own_share)
+    return countries.withColumns(
+        {
+            "expected_concentration": F.when(testable, expected),
+            "standard_error": F.when(testable, F.sqrt(F.try_divide(squares_of_others, freedom * own_share))),
+        }
+    )
 
 
-def _z_score() -> Column:
-    """Null where the fit has too few countries to spare, or leaves no scatter to measure by."""
-    countries, unexplained = F.col("row_count"), 1 - F.col("r_squared")
-    spare = countries - 1 - F.size(F.array_compact("terms.coefficient"))
-    standard_error = F.col("scatter") * F.sqrt(F.try_divide(unexplained * (countries - 1), spare))
-    residual = F.col("mean_concentration") - F.col("expected_concentration")
-    return F.when((spare >= MIN_SPARE_COUNTRIES) & (unexplained > 1e-9), F.try_divide(residual, standard_error))
+def _normal_score(deviation: Column) -> Column:
+    """A deviation follows Student's t. This is Wallace's (1959) approximation of the normal score with its tail."""
+    t, freedom = F.try_divide(deviation, "standard_error"), F.col("freedom")
+    return F.signum(t) * (8 * freedom + 1) / (8 * freedom + 3) * F.sqrt(freedom * F.log1p(F.try_divide(t * t, freedom)))

@@ -18,7 +18,7 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str], by: S
     Each group gives ``row_count``, ``intercept``, ``r_squared`` and ``terms``, an array with the
     ``term``, ``coefficient`` and ``standardized`` coefficient of each predictor. A predictor that is
     constant or follows from earlier ones is left out of the fit and has nulls. A constant target has
-    coefficients of 0 and no ``r_squared``.
+    coefficients of 0 and no ``r_squared``. ``design`` is for :func:`leverage`.
 
     The normal equations are solved on the correlation matrix, where the units of the columns cannot
     hurt precision.
@@ -36,7 +36,10 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str], by: S
         return F.zeroifnull(F.try_divide(covariance, spreads[i] * spreads[j]))
 
     correlations = _map_entries(F.col("covariances"), correlation)
-    fit = moments.withColumn("solved", F.aggregate(F.lit(list(range(last))), correlations, _eliminate))
+    # Elimination turns a unit matrix beside the correlations into their inverse.
+    unit = _map_entries(F.col("covariances"), lambda _, i, j: (i == j).cast("double"))
+    beside = F.zip_with(correlations, unit, lambda row, added: F.concat(row, added))
+    fit = moments.withColumn("solved", F.aggregate(F.lit(list(range(last))), beside, _eliminate))
 
     def term(name: Column, i: Column) -> Column:
         standardized = F.when(solved[i][i] == 1, solved[i][last])
@@ -50,9 +53,21 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str], by: S
         F.aggregate(at_means, means[last], lambda rest, part: rest - part).alias("intercept"),
         F.when(spreads[last].isNotNull(), 1 - solved[last][last]).alias("r_squared"),
         "terms",
+        F.struct(means, spreads, solved).alias("design"),
     )
 
 
+def leverage(predictors: Sequence[str]) -> Column:
+    """For a row beside the fit that it took part in: how far it pulls its own fitted value, from 0 to 1."""
+    design, count, places = F.col("design"), F.col("row_count"), range(len(predictors))
+    scores = [
+        F.when(F.col("terms.coefficient")[i].isNotNull(), (F.col(name) - design["means"][i]) / design["spreads"][i])
+        for i, name in enumerate(predictors)
+    ]
+    parts = (scores[i] * scores[j] * design["solved"][i][len(predictors) + 1 + j] for i in places for j in places)
+    return 1 / count + F.try_divide(sum(map(F.zeroifnull, parts)), count - 1)
+
+
 def _map_entries(matrix: Column, change: Callable[[Column, Column, Column], Column]) -> Column:
     return F.transform(matrix, lambda row, i: F.transform(row, lambda value, j: change(value, i, j)))
 

@@ -79,12 +79,42 @@ def test_a_country_that_under_reports_stands_out_and_a_cold_one_does_not(spark,
     assert unusual == {("C0", "co2"): "above_inventory", ("NEW", "co2"): "no_inventory", ("C2", "no2"): "inconclusive"}
     terms = np.array([[1, log10(reported[code]), kelvin[code]] for code in codes])
     measured = np.array(list(air.values()))
-    residuals = measured - terms @ np.linalg.lstsq(terms, measured)[0]
-    scores = residuals / np.sqrt(residuals @ residuals / (len(codes) - 3))
-    assert [found[code, "co2"].z_score for code in codes] == pytest.approx(scores)
+    freedom = len(codes) - 4
+    for place, code in enumerate(codes):
+        others, their_air = np.delete(terms, place, 0), np.delete(measured, place)
+        coefficients, (squares,), *_ = np.linalg.lstsq(others, their_air)
+        expected = terms[place] @ coefficients
+        variance = squares / freedom * (1 + terms[place] @ np.linalg.solve(others.T @ others, terms[place]))
+        t = (measured[place] - expected) / np.sqrt(variance)
+        score = np.sign(t) * (8 * freedom + 1) / (8 * freedom + 3) * np.sqrt(freedom * np.log1p(t * t / freedom))
+        assert found[code, "co2"].expected_concentration == pytest.approx(expected)
+        assert found[code, "co2"].z_score == pytest.approx(score)
     assert {(found[code, "co2"].reading_count, found[code, "co2"].inventory_year) for code in codes} == {(1, 2023)}
 
 
+@pytest.mark.parametrize("count", [5, 6, 8])
+def test_a_gross_outlier_among_few_countries_is_never_consistent(spark, tables, count):
+    random, noon = Random(count), datetime(2024, 1, 5, 12)
+    outliers = {"co2": [], "no2": [0], "pm25": [1, 3]}
+    readings = [
+        (pollutant, number, 400_000.0 if number in gross else 400 + 3 * number + random.uniform(-2, 2))
+        for pollutant, gross in outliers.items()
+        for number in range(count)
+    ]
+    folder = tables(
+        sensor_readings=[(key, key, f"C{n}", what, level, noon, noon) for key, (what, n, level) in enumerate(readings)],
+        sector_country=[
+            {"iso3_country": f"C{number}", "gas": "co2", "start_time": noon, "emissions_quantity": 10.0 ** (4 + number)}
+            for number in range(count)
+        ],
+    )
+    rows = jobs.atmospheric_validation(spark, folder).collect()
+    found = {(row.pollutant, row.iso3_country): row.verdict for row in rows}
+    assert {found["co2", f"C{number}"] for number in range(count)} == {"consistent"}
+    assert found["no2", "C0"] == "above_inventory"
+    assert found["pm25", "C1"] == found["pm25", "C3"] == "inconclusive", "two outliers hide each other"
+
+
 def test_validation_judges_nothing_on_too_little_evidence(spark, tmp_path, tables):
     verdicts = {row.verdict for row in jobs.atmospheric_validation(spark, odd_data.write(tmp_path)).collect()}
     assert verdicts == {"inconclusive", "no_inventory"}
