@@ -1,6 +1,6 @@
 """Jobs that answer the analytical questions from the tables in ``data_dir``.
 
-Where ``fct_country_year`` has been stored there, they read it, with the gas and the countries that it
+Where ``fct_country_year`` has been stored there, they read it, with the countries that it
 was built for. Otherwise each builds from the raw tables just the fact columns that it needs.
 """
 
@@ -24,7 +24,7 @@ from airledger.analytics import (
     weather,
 )
 from airledger.ingest.weather import open_cells
-from airledger.plans import staging
+from airledger.plans import facility_store, staging
 from airledger.plans.facts import SECTOR_TONNES, TOTAL, latest_year, open_facts, open_totals
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
@@ -35,6 +35,13 @@ def _yearly_weather(spark: SparkSession, data_dir: str, measure: str) -> DataFra
     return weather.yearly_means(open_cells(spark, data_dir), indicators, measure)
 
 
+def _current_reports(raw: RawTables) -> DataFrame:
+    """Each facility report once, in its latest version, with the columns that the analyses use."""
+    described = "sector", "subsector", "source_type", "activity_units", "activity", "end_time"
+    rows = raw["sector_sources"].select(*facility_store.KEY, *facility_store.PRECEDENCE, *described)
+    return facility_store.current_reports(rows).drop(facility_store.YEAR)
+
+
 def top_emitters(spark: SparkSession, data_dir: str, year: int | None = None, count: int = 10) -> DataFrame:
     """Name the countries with the greatest CO2 totals in a year, by default the latest."""
     if year is None:
@@ -277,17 +284,17 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_inventory(spark: SparkSession, data_dir: str, gas: str = "co2") -> DataFrame:
     """Split each yearly sector inventory into months, following the monthly reports of its facilities."""
     raw = RawTables.open(spark, data_dir)
-    return seasons.monthly_inventory(raw["sector_country"], raw["sector_sources"], gas)
+    return seasons.monthly_inventory(raw["sector_country"], _current_reports(raw), gas)
 
 
 def facility_turnover(spark: SparkSession, data_dir: str, gas: str = "co2") -> DataFrame:
     """Tell yearly changes at continuing facilities apart from facilities entering and leaving the data."""
-    return facilities.turnover(RawTables.open(spark, data_dir)["sector_sources"], gas)
+    return facilities.turnover(_current_reports(RawTables.open(spark, data_dir)), gas)
 
 
 def facility_intensity(spark: SparkSession, data_dir: str, gas: str = "co2", factor: float = 1.25) -> DataFrame:
     """Find the facilities that emit much more per unit of output than others of their kind."""
-    return facilities.intensity_outliers(RawTables.open(spark, data_dir)["sector_sources"], gas, factor)
+    return facilities.intensity_outliers(_current_reports(RawTables.open(spark, data_dir)), gas, factor)
 
 
 def emissions_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +323,7 @@ def owner_attributed_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_concentration(spark: SparkSession, data_dir: str, gas: str = "co2") -> DataFrame:
     """Measure in how few hands each country's sector emissions lie."""
     raw = RawTables.open(spark, data_dir)
-    return owners.concentration(raw["sector_sources"], raw["sector_ownership"], gas)
+    return owners.concentration(_current_reports(raw), raw["sector_ownership"], gas)
 
 
 def owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.periods import emission_year, is_monthly_period
+from airledger.functions.units import in_tonnes
 from airledger.functions.values import filled
+from airledger.operators.keyed import keep_greatest
 
 
 def seasonal_profile(sources: DataFrame) -> DataFrame:
@@ -24,13 +26,15 @@ def seasonal_profile(sources: DataFrame) -> DataFrame:
 def monthly_inventory(inventory: DataFrame, sources: DataFrame, gas: str = "co2") -> DataFrame:
     """Each country's yearly sector figure split into twelve months that add up to it.
 
+    Of each inventory figure only the latest version counts, converted to tonnes; one in an unknown unit is left out.
     The ``basis`` of the split is ``facilities`` where their monthly reports are positive in all twelve
     months of that year. Elsewhere it is ``calendar``: the lengths of the months.
     """
     figure = ["iso3_country", "sector", "emission_year"]
-    wanted = (F.col("gas") == gas) & filled("iso3_country", "start_time", "emissions_quantity")
-    quantity = F.col("emissions_quantity")
-    years = inventory.where(wanted).groupBy(*figure[:2], emission_year()).agg(F.sum(quantity).alias("tonnes"))
+    wanted, quantity = (F.col("gas") == gas) & filled("iso3_country", "start_time"), F.col("emissions_quantity")
+    period, tonnes = [*figure[:2], "subsector", "start_time"], in_tonnes(quantity, F.col("emissions_quantity_units"))
+    current = keep_greatest(inventory.where(wanted).select(*period, "modified_date", tonnes.alias("tonnes")), period)
+    years = current.where(filled("tonnes")).groupBy(*figure[:2], emission_year()).agg(F.sum("tonnes").alias("tonnes"))
     by_month = [F.sum(F.when(F.month("start_time") == month, quantity)) for month in range(1, 13)]
     patterns = (
         sources.where(wanted & is_monthly_period())

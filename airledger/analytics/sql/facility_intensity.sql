@@ -1,7 +1,7 @@
 WITH facilities AS (
     SELECT sector, subsector, source_type, activity_units, emission_year, source_id,
         sum(emissions_quantity) AS emission_tonnes, sum(activity) AS activity
-    FROM {{ sources.sector_sources }}
+    FROM {{ analytics.current_reports }}
     WHERE gas = 'co2' AND activity > 0 AND emissions_quantity IS NOT NULL AND source_id IS NOT NULL
         AND subsector IS NOT NULL AND source_type IS NOT NULL AND activity_units IS NOT NULL AND start_time IS NOT NULL
     GROUP BY ALL

@@ -1,6 +1,6 @@
 WITH facilities AS (
     SELECT iso3_country, sector, source_id, emission_year, sum(emissions_quantity) AS tonnes
-    FROM {{ sources.sector_sources }}
+    FROM {{ analytics.current_reports }}
     WHERE gas = 'co2' AND source_id IS NOT NULL AND iso3_country IS NOT NULL AND start_time IS NOT NULL
         AND emissions_quantity IS NOT NULL
     GROUP BY ALL

@@ -1,12 +1,14 @@
-WITH years AS (
-    SELECT iso3_country, sector, emission_year, sum(emissions_quantity) AS tonnes
-    FROM {{ sources.sector_country }}
-    WHERE gas = 'co2' AND iso3_country IS NOT NULL AND start_time IS NOT NULL AND emissions_quantity IS NOT NULL
-    GROUP BY ALL
+WITH figures AS (
+    SELECT DISTINCT ON (iso3_country, sector, subsector, start_time) *
+    FROM {{ sources.inventory_tonnes }}
+    WHERE gas = 'co2' AND iso3_country IS NOT NULL AND start_time IS NOT NULL
+    ORDER BY modified_date DESC, tonnes DESC
+), years AS (
+    SELECT iso3_country, sector, emission_year, sum(tonnes) AS tonnes FROM figures WHERE tonnes IS NOT NULL GROUP BY ALL
 ), reported AS (
     SELECT iso3_country, sector, date_trunc('month', start_time)::DATE AS month_start,
         sum(emissions_quantity) AS facility_tonnes
-    FROM {{ sources.sector_sources }}
+    FROM {{ analytics.current_reports }}
     WHERE gas = 'co2' AND date_trunc('month', start_time) = date_trunc('month', end_time)
     GROUP BY ALL
 ), months AS (

@@ -5,7 +5,7 @@ WITH stakes AS (
     GROUP BY ALL
 ), owners AS (
     SELECT iso3_country, sector, emission_year, parent_name, sum(emissions_quantity * share / 100) AS tonnes
-    FROM {{ sources.sector_sources }} JOIN stakes USING (sector, source_id)
+    FROM {{ analytics.current_reports }} JOIN stakes USING (sector, source_id)
     WHERE gas = 'co2' AND iso3_country IS NOT NULL AND start_time IS NOT NULL AND emissions_quantity > 0 AND share > 0
     GROUP BY ALL
 ), shares AS (

@@ -8,22 +8,27 @@ from airledger.functions.values import filled
 
 
 def outages(readings: DataFrame, min_minutes: float = 60) -> DataFrame:
-    """Each span between two readings of a sensor that is longer than ``min_minutes``.
+    """Each span of over ``min_minutes`` after a reading in which its sensor measured nothing.
+
+    A sensor that has not come back is ``still_silent``, and its span runs to the last reading of any sensor.
 
     Time is cut into slots of that length, inside which no outage can lie. Only a slot's first and last
     reading are kept, so a sensor's window has at most a row per slot, however much the sensor sends.
     """
     limit = 60 * min_minutes
     slot = F.floor(seconds_between(F.lit("1970").cast("timestamp_ntz"), F.col("event_time")) / limit)
-    slots = (
-        readings.where(filled("sensor_id", "event_time"))
-        .groupBy("sensor_id", slot.alias("slot"))
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    timed = readings.where(filled("sensor_id", "event_time"))
+    slots = timed.groupBy("sensor_id", slot.alias("slot")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
     )
+    # As text, the time reaches the plan without passing through a time zone.
+    feed_end = F.lit(timed.agg(F.max("event_time").cast("string")).first()[0]).cast("timestamp_ntz")
+    resumed = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("slot"))
     gaps = slots.select(
         "sensor_id",
-        F.lag("last").over(Window.partitionBy("sensor_id").orderBy("slot")).alias("silent_from"),
-        F.col("first").alias("silent_until"),
+        F.col("last").alias("silent_from"),
+        F.coalesce(resumed, feed_end).alias("silent_until"),
+        resumed.isNull().alias("still_silent"),
     )
     seconds = seconds_between(F.col("silent_from"), F.col("silent_until"))
     return gaps.where(seconds > limit).withColumn("minutes", seconds / 60)

@@ -14,6 +14,12 @@ def report(source_id, tonnes, year=2020, month=1, **others):
     return period | place | {"emissions_quantity": tonnes} | others
 
 
+def with_noise(reports):
+    """Each report twice, and once more in an older version with another figure. None of that may count."""
+    current = [row | {"modified_date": datetime(2025, 1, 1)} for row in reports]
+    return current * 2 + [row | {"modified_date": datetime(2024, 1, 1), "emissions_quantity": 999} for row in reports]
+
+
 def year_of_weather(year, kelvins, rain):
     longitudes = [step / 4 for step in range(len(kelvins))]
     return [("aa", datetime(year, month, 1), [50.0], longitudes, [kelvins], [[rain]]) for month in range(1, 13)]
@@ -21,24 +27,27 @@ def year_of_weather(year, kelvins, rain):
 
 def test_a_year_is_split_by_its_facilities_or_else_by_its_days(spark, tables):
     figure = {"iso3_country": "AAA", "sector": "power", "gas": "co2"}
+    kilotonnes = figure | {"emissions_quantity_units": "kt"}
     folder = tables(
-        sector_country=[
-            figure | {"start_time": datetime(2019, 1, 1), "emissions_quantity": 780.0},
-            figure | {"start_time": datetime(2020, 1, 1), "emissions_quantity": 366.0},
-        ],
-        sector_sources=[*(report(1, month, 2019, month) for month in range(1, 13)), report(1, 5, 2020)],
+        sector_country=with_noise(
+            [
+                figure | {"start_time": datetime(2019, 1, 1), "emissions_quantity": 780.0},
+                kilotonnes | {"start_time": datetime(2020, 1, 1), "emissions_quantity": 366.0},
+            ]
+        ),
+        sector_sources=with_noise([*(report(1, month, 2019, month) for month in range(1, 13)), report(1, 5, 2020)]),
     )
     months = {
         row.month_start: (row.emission_tonnes, row.basis) for row in jobs.monthly_inventory(spark, folder).collect()
     }
     assert len(months) == 24
     assert months[date(2019, 3, 1)] == (30.0, "facilities")
-    assert months[date(2020, 2, 1)] == (29.0, "calendar")
+    assert months[date(2020, 2, 1)] == (29_000.0, "calendar")
 
 
 def test_a_rise_that_comes_from_a_new_facility_is_not_put_down_to_the_old_ones(spark, tables):
     reports = [report(1, 10), report(1, 8, 2021), report(2, 5), report(3, 50, 2021), report(1, 7, 2023)]
-    changes = jobs.facility_turnover(spark, tables(sector_sources=reports))
+    changes = jobs.facility_turnover(spark, tables(sector_sources=with_noise(reports)))
     assert_same_rows(changes, [("AAA", "power", 2021, 1, 1, 50.0, 5.0, -2.0, 43.0)])
 
 
@@ -47,14 +56,14 @@ def test_a_facility_is_compared_only_with_its_own_kind(spark, tables):
         return report(source_id, tonnes, subsector="grid", source_type=fuel, activity=10, activity_units="MWh")
 
     plants = [plant(1, 4, "gas"), plant(2, 4, "gas"), plant(3, 10, "gas"), plant(4, 30, "coal")]
-    found = jobs.facility_intensity(spark, tables(sector_sources=plants))
+    found = jobs.facility_intensity(spark, tables(sector_sources=with_noise(plants)))
     assert_same_rows(found.select("source_id", "intensity", "peer_intensity", "excess_tonnes"), [(3, 1.0, 0.6, 4.0)])
 
 
 def test_concentration_follows_tonnes_and_stakes(spark, tables):
     stakes = [(1, "Big", 100), (2, "Big", 50), (2, "Small", 50), (2, "Small", 50), (2, "Silent", 0)]
     folder = tables(
-        sector_sources=[report(1, 60), report(2, 40)],
+        sector_sources=with_noise([report(1, 60), report(2, 40)]),
         sector_ownership=[
             {"sector": "power", "source_id": source_id, "parent_name": owner, "overall_share_percent": share}
             for source_id, owner, share in stakes
