@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.ingest import indicators, landing_zone, national_totals, sector_files, weather
 from airledger.ingest.layout import SectorLayout, manifest
+from airledger.ingest.refresh import refresh
 from airledger.ingest.sector_records import SectorFiles
 from airledger.ingest.sector_validation import Validation
 from airledger.sources.landing import LandingZone
@@ -83,7 +84,14 @@ def unreadable_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def load_weather_grid(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the decoded weather files to the table with a row per country box, date and grid cell."""
-    return weather.load_weather_grid(RawTables.open(spark, data_dir)["weather_grids"], Warehouse(spark, warehouse_dir))
+    files, warehouse = weather.WeatherFiles(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return files.attempt(lambda: weather.load_weather_grid(files.rows(), warehouse))
+
+
+def refresh_raw_store(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **layout) -> DataFrame:
+    """Load a partial release, keep the tables that it does not supply, and report on each file, folder and table."""
+    zone, grids = LandingZone.open(spark, landing_dir), weather.WeatherFiles(spark, landing_dir)
+    return refresh(zone, grids if grids.exist() else None, Warehouse(spark, warehouse_dir), SectorLayout(**layout))
 
 
 def grid_subset(spark: SparkSession, data_dir: str, **request) -> DataFrame:

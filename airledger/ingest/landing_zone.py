@@ -19,14 +19,9 @@ def load_landing_zone(zone: LandingZone, warehouse: Warehouse, layout: SectorLay
 
     ``emissions_sum`` adds up all gases and units. It is a control total for comparing loads, and nothing more.
     """
-    _, totals_files, report = side_by_side(
-        zone.spark,
-        [
-            partial(national_totals.load_national_totals, zone, warehouse),
-            zone.files(TOTALS_FOLDER).count,
-            partial(load_sector_files, zone, warehouse, layout),
-        ],
-    )
+    load_totals = partial(national_totals.load_national_totals, zone, warehouse)
+    _, report = side_by_side(zone.spark, [load_totals, partial(load_sector_files, zone, warehouse, layout)])
+    totals_files = zone.files(TOTALS_FOLDER).where(~F.col("path").isin(zone.unreadable)).count()
     sector_files = report.where(F.col("status") == LOADED).groupBy("target_table").count().collect()
     totals = _describe(warehouse, national_totals.TABLE, totals_files, "emissions_mtco2")
     return stack([totals, *(_describe(warehouse, name, files, "emissions_quantity") for name, files in sector_files)])

@@ -1,6 +1,6 @@
 """What sector files are expected to look like, and which raw table each belongs in."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.values import mapped
 from airledger.sources.landing import SECTORS_FOLDER
-from airledger.sources.schemas import KINDS, SECTORS
+from airledger.sources.schemas import KINDS, SCHEMAS, SECTORS
 
 # The size above which a file is flagged in the manifest, and a usual value for ``max_file_bytes``.
 LARGE_FILE_BYTES = 500 * 1024 * 1024
@@ -55,7 +55,7 @@ USUAL_COLUMNS = {
 # Usual columns without a declared type that are expected to hold numbers.
 MEASURE_COLUMNS = ("capacity", "overall_share_percent")
 
-# Usual columns that hold names and codes. They are stored as text even if all read like "007".
+# Usual columns that hold names and codes. Jobs that go on to use them keep them as text, even if all read like "007".
 LABEL_COLUMNS = (
     "iso3_country", "sector", "subsector", "gas", "source_name", "source_type", "source_subsector", "parent_name",
     "parent_entity_type",
@@ -76,12 +76,18 @@ class SectorLayout:
         kinds: The kinds of file to take.
         declared_types: The cell type of each column whose type is fixed.
         max_file_bytes: If set, larger files are reported and skipped.
+        text_columns: Columns to store as text instead of inferring their type.
     """
 
     version_tag: str = "_v5_6_0"
     kinds: tuple[str, ...] = KINDS
     declared_types: Mapping[str, str] = field(default_factory=DECLARED_TYPES.copy)
     max_file_bytes: int | None = None
+    text_columns: Sequence[str] = ()
+
+    def known_columns(self) -> list[str]:
+        """The columns that jobs refer to by name. Files may have any others besides."""
+        return sorted({*self.declared_types, *(name for kind in self.kinds for name in SCHEMAS[f"sector_{kind}"])})
 
     def route(self, files: DataFrame) -> DataFrame:
         """Add ``sector``, ``kind`` and ``target_table`` as told by ``path``; null for stray files."""

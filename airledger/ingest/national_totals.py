@@ -41,4 +41,4 @@ def unpivot_totals(lines: DataFrame) -> DataFrame:
 
 def load_national_totals(zone: LandingZone, warehouse: Warehouse) -> DataFrame:
     """Replace the raw table of national totals with the content of all totals files."""
-    return warehouse.replace(TABLE, unpivot_totals(zone.records(TOTALS_FOLDER)))
+    return zone.attempt(lambda: warehouse.replace(TABLE, unpivot_totals(zone.records(TOTALS_FOLDER))))

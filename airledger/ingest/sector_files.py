@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
+from airledger.ingest.layout import DEFAULT_LAYOUT, LABEL_COLUMNS, SectorLayout
 from airledger.ingest.sector_records import SectorFiles, source_file
-from airledger.ingest.sector_validation import Validation
+from airledger.ingest.sector_validation import LOADED, Validation
 from airledger.operators.frames import empty, stack
 from airledger.sources.landing import LandingZone
 from airledger.sources.schemas import SECTORS, sector_table
@@ -21,34 +21,57 @@ log = logging.getLogger(__name__)
 RELEASE = "facility_release"
 RELEASE_REPORT = "facility_release_report"
 
+_LATEST = "from_latest_load"
 
-def load_sector_files(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Replace the raw sector tables with the good files of the zone, and return the load report."""
-    if warehouse.is_done(SECTOR_LOAD_REPORT):
-        return warehouse.read(SECTOR_LOAD_REPORT)
-    with SectorFiles.read(zone, layout).staged() as files:
-        validation = Validation.of(files)
-        tables = validation.typed_tables()
-        for name in (sector_table(sector, kind) for sector in SECTORS for kind in layout.kinds):
-            if name not in tables and warehouse.has(name):
-                log.warning("No landed file supplies %s any more, so it is now empty", name)
-                tables[name] = empty(zone.spark, {"_source_file": "string"})
-        written = warehouse.replace_all(tables)
-    return warehouse.replace(SECTOR_LOAD_REPORT, _with_rows_loaded(validation.report(), written))
+
+def load_sector_files(
+    zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT, keep_unsupplied: bool = False
+) -> DataFrame:
+    """Replace the raw sector tables of the layout's kinds with the zone's good files, and report on its files.
+
+    A table that no good file supplies is emptied, unless ``keep_unsupplied`` says that the release is partial.
+    The stored report keeps its rows on the tables that stay as they are.
+    """
+    covered = [sector_table(sector, kind) for sector in SECTORS for kind in layout.kinds]
+
+    def load() -> None:
+        with SectorFiles.read(zone, layout).staged() as files:
+            validation = Validation.of(files)
+            tables = validation.typed_tables()
+            replaced = list(tables) if keep_unsupplied else covered
+            for name in replaced:
+                if name not in tables and warehouse.has(name):
+                    log.warning("No good file with a known name supplies %s any more, so it is now empty", name)
+                    tables[name] = empty(zone.spark, {"_source_file": "string"})
+            written = warehouse.replace_all(tables)
+        report = _with_rows_loaded(validation.report(), written).withColumn(_LATEST, F.lit(True))
+        if warehouse.has(SECTOR_LOAD_REPORT):
+            table, loaded = F.col("target_table"), F.col("status") == LOADED
+            earlier = warehouse.read(SECTOR_LOAD_REPORT).where(~table.isin(covered) | loaded & ~table.isin(replaced))
+            report = stack([report, earlier.withColumn(_LATEST, F.lit(False))])
+        warehouse.replace(SECTOR_LOAD_REPORT, report)
+
+    if not warehouse.is_done(SECTOR_LOAD_REPORT):
+        zone.attempt(load)
+    return warehouse.read(SECTOR_LOAD_REPORT).where(_LATEST).drop(_LATEST)
 
 
 def load_facility_rows(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Load only the facility emission files, and return the written rows of all sectors as one table."""
-    load_sector_files(zone, warehouse, replace(layout, kinds=("sources",)))
+    load_sector_files(zone, warehouse, replace(layout, kinds=("sources",), text_columns=LABEL_COLUMNS))
     return RawTables.loaded(warehouse)["sector_sources"]
 
 
 def load_release(zone: LandingZone, warehouse: Warehouse, layout: SectorLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Load the good facility files of all sectors into one table, leaving the raw tables as they are."""
-    with SectorFiles.read(zone, replace(layout, kinds=("sources",))).staged("sector") as files:
-        validation = Validation.of(files, profiled=[])
-        tables = {RELEASE: validation.raw_rows("sources"), RELEASE_REPORT: validation.report()}
-        return warehouse.replace_all(tables)[RELEASE]
+
+    def load() -> DataFrame:
+        with SectorFiles.read(zone, replace(layout, kinds=("sources",))).staged("sector") as files:
+            validation = Validation.of(files, profiled=[])
+            tables = {RELEASE: validation.raw_rows("sources"), RELEASE_REPORT: validation.report()}
+            return warehouse.replace_all(tables)[RELEASE]
+
+    return zone.attempt(load)
 
 
 def _with_rows_loaded(verdicts: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Files differ in the spelling, order and number of their columns. Each record is therefore joined to
 a note of where its own file keeps each column. One scan serves any mix of layouts that way, and
-many tasks can share one large file.
+many tasks can share one large file. Only the layout's known columns get columns of their own; the rest
+stay in a list, so what a record costs does not depend on the headers of other files.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -15,57 +17,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import cells
+from airledger.functions.values import texts
 from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
+from airledger.operators.frames import listed
 from airledger.operators.joins import measured_lookup
 from airledger.sources.landing import SECTORS_FOLDER, LandingZone
+from airledger.sources.recovery import UNREADABLE
+from airledger.sources.schemas import SECTORS
 from airledger.sources.scratch import checkpoint, stage
 
+log = logging.getLogger(__name__)
+
+# A warning names at most this many files. The manifest and the load report have them all.
+NAMED_FILES = 20
+
 
 def source_file() -> Column:
     """The base name of a record's file, by which every stored row can be traced back."""
     return F.substring_index("path", "/", -1).alias("_source_file")
 
 
+def warn_of_strays(routed: DataFrame) -> None:
+    """Name the routed files that belong in no table."""
+    for (path,) in routed.where(F.isnull("kind")).select("path").orderBy("path").take(NAMED_FILES):
+        log.warning("Skipped %s, which is not named like a sector file of this release", path)
+
+
+def places_in(columns: str, names: Column | str) -> Column:
+    """The index of each name in a list of columns, or -1."""
+    return F.transform(names, lambda name: F.array_position(columns, name).cast("int") - 1)
+
+
 @dataclass(frozen=True)
 class SectorFiles:
     """Parsed sector files.
 
     Attributes:
         layout: The rules that they were read by.
-        names: Every cleaned header that occurs in them.
+        names: The layout's known columns that occur in them.
         headers: A row per file: ``path``, ``sector``, ``kind``, ``target_table``, its cleaned
-            ``columns``, and ``bad_header`` if two of those are equal.
+            ``columns``, the ``other_columns`` among those, and ``bad_header`` if two are equal.
         records: A row per record after the header: the same, with ``line_no``, its ``raw_cells`` and
-            its ``fault``, which is ``bad_header``, ``extra_fields``, ``bad_type`` or null. Headers come
-            from the data and may be anything, so the content lies in numbered columns, which
-            :meth:`cell` and :meth:`value` find by name.
-        too_large: If the layout limits a file's size, the ``path`` and ``target_table`` of those not read.
+            its ``fault``, which is ``bad_header``, ``too_long``, ``extra_fields``, ``bad_type`` or null.
+            :meth:`cell` and :meth:`value` find the known columns, and ``other_cells`` has the rest.
+        unread: For each reason why files were not read, their ``path``, ``target_table`` and ``status``.
     """
 
     layout: SectorLayout
     names: list[str]
     headers: DataFrame
     records: DataFrame
-    too_large: DataFrame | None
+    unread: list[DataFrame]
 
     @classmethod
     def read(cls, zone: LandingZone, layout: SectorLayout = DEFAULT_LAYOUT) -> SectorFiles:
         """Find the sector files in a landing zone, and split and judge their records."""
-        lines = zone.records(SECTORS_FOLDER, layout.max_file_bytes)
-        headers = _read_headers(lines, layout)
-        names = sorted(name for (name,) in headers.select(F.explode("columns")).distinct().collect())
+        lines, known = zone.records(SECTORS_FOLDER, layout.max_file_bytes), texts(layout.known_columns())
+        routed = _read_headers(lines, layout, known)
+        names = _survey(routed, known, warn=not zone.is_partial)
+        # Filtered any earlier, the optimizer would repeat the routing of the path for every record joined to it.
+        headers = routed.where(F.col("kind").isin(*layout.kinds))
 
-        places = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("columns", name) - 1)
-        located = headers.withColumn("places", places.cast("array<int>"))
+        def cells_at(places: str) -> Column:
+            return F.transform(places, lambda place: cells.null_if_missing(F.get("raw_cells", place)))
+
+        located = headers.withColumns(
+            {"places": places_in("columns", texts(names)), "other_places": places_in("columns", "other_columns")}
+        )
         records = (
             measured_lookup(lines.where(F.col("line_no") > 1), located, ["path"], "inner")
             .withColumn("raw_cells", cells.split_cells(F.col("line")))
-            .withColumn("cells", F.transform("places", lambda place: cells.null_if_missing(F.get("raw_cells", place))))
+            .withColumns({"cells": cells_at("places"), "other_cells": cells_at("other_places")})
         )
-        return cls(layout, names, headers, records, _too_large(zone, layout))._judged()
+        return cls(layout, names, headers, records, _unread(zone, layout))._judged()
 
     def cell(self, name: str) -> Column:
-        """A record's text under a cleaned header; null if it is missing or the file lacks the column."""
+        """A record's text in a known column; null if it is missing or the file lacks the column."""
         return F.get("cells", self.names.index(name) if name in self.names else -1)
 
     def value(self, name: str) -> Column:
@@ -86,7 +113,7 @@ class SectorFiles:
         Judging, typing and writing then all see the same data even if files change meanwhile, and each
         reads only the columns and the table that it needs.
         """
-        columns = ["path", "fault", *keep, *map(self._value_column, self.names), by]
+        columns = ["path", "fault", "other_cells", *keep, *map(self._value_column, self.names), by]
         with stage(self.records.select(*columns), by) as records:
             yield replace(self, records=records)
 
@@ -103,26 +130,43 @@ class SectorFiles:
             values[self._value_column(name)] = value
         fault = (
             F.when(F.col("bad_header"), "bad_header")
+            .when(F.isnull("line"), "too_long")
             .when(F.size("raw_cells") > F.size("columns"), "extra_fields")
             .when(unfit, "bad_type")
         )
         return replace(self, records=self.records.withColumns(values).withColumn("fault", fault))
 
 
-def _read_headers(lines: DataFrame, layout: SectorLayout) -> DataFrame:
-    headers = checkpoint(
+def _read_headers(lines: DataFrame, layout: SectorLayout, known: Column) -> DataFrame:
+    return checkpoint(
         layout.route(lines.where(F.col("line_no") == 1))
         .withColumn("columns", F.transform(cells.split_cells(F.col("line")), cells.clean_header))
-        .withColumn("bad_header", F.size(F.array_distinct("columns")) < F.size("columns"))
+        .withColumn("other_columns", F.array_except("columns", known))
+        .withColumn("bad_header", F.isnull("line") | (F.size(F.array_distinct("columns")) < F.size("columns")))
         .drop("line_no", "line")
         .hint("rebalance")
     )
-    # Filtered any earlier, the optimizer would repeat the routing of the path for every record joined to it.
-    return headers.where(F.col("kind").isin(*layout.kinds))
 
 
-def _too_large(zone: LandingZone, layout: SectorLayout) -> DataFrame | None:
-    if layout.max_file_bytes is None:
-        return None
-    files = zone.files(SECTORS_FOLDER).where(F.col("size_bytes") > layout.max_file_bytes)
-    return layout.wanted(files).select("path", "target_table")
+def _survey(routed: DataFrame, known: Column, warn: bool) -> list[str]:
+    """The known columns that occur. Warns of files that are no sector files and of sectors without any."""
+    present = F.explode_outer(F.array_intersect("columns", known)).alias("name")
+    names, sectors, strays = routed.select("sector", "kind", present).agg(
+        F.collect_set("name"), F.collect_set("sector"), F.bool_or(F.isnull("kind"))
+    ).first()
+    if strays:
+        warn_of_strays(routed)
+    if warn and (absent := [sector for sector in SECTORS if sector not in sectors]):
+        log.warning("No files for the sectors %s", ", ".join(absent))
+    return sorted(names)
+
+
+def _unread(zone: LandingZone, layout: SectorLayout) -> list[DataFrame]:
+    files = {UNREADABLE: listed(zone.spark, "path", zone.unreadable)} if zone.unreadable else {}
+    if layout.max_file_bytes is not None:
+        readable = zone.files(SECTORS_FOLDER).where(~F.col("path").isin(zone.unreadable))
+        files["too_large"] = readable.where(F.col("size_bytes") > layout.max_file_bytes)
+    return [
+        layout.wanted(paths).select("path", "target_table", F.lit(status).alias("status"))
+        for status, paths in files.items()
+    ]

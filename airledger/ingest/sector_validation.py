@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import cells
-from airledger.ingest.layout import LABEL_COLUMNS
-from airledger.ingest.sector_records import SectorFiles, source_file
+from airledger.functions.values import mapped
+from airledger.ingest.sector_records import NAMED_FILES, SectorFiles, places_in, source_file
 from airledger.operators.frames import conform, stack
 from airledger.operators.joins import measured_lookup
 from airledger.sources.schemas import SCHEMAS
@@ -34,7 +34,7 @@ class Validation:
     Attributes:
         files: All the files, good and bad.
         profiles: Their headers, with ``status``, ``records``, ``bad_records`` and ``contents``, which
-            maps a column's name to the number and the sorts of its filled cells.
+            maps a known column's name to the number and the sorts of its filled cells.
     """
 
     files: SectorFiles
@@ -44,7 +44,8 @@ class Validation:
     def of(cls, files: SectorFiles, profiled: Sequence[str] | None = None) -> Validation:
         """Judge the files. The ``profiled`` columns are by default those whose stored type depends on their cells."""
         if profiled is None:
-            profiled = [name for name in files.names if name not in {*files.layout.declared_types, *LABEL_COLUMNS}]
+            fixed = {*files.layout.declared_types, *files.layout.text_columns}
+            profiled = [name for name in files.names if name not in fixed]
         bad_header, bad_records = F.col("bad_header"), F.zeroifnull("bad_records")
         profiles = files.headers.join(_count_by_file(files, profiled), "path", "left").withColumns(
             {
@@ -58,10 +59,9 @@ class Validation:
     def report(self) -> DataFrame:
         """Each file's table and ``status``, with its ``records`` and ``bad_records``. Warns of files left out."""
         verdicts = self.profiles.select("path", "target_table", "status", "records", "bad_records")
-        if self.files.too_large is not None:
-            verdicts = stack([verdicts, self.files.too_large.withColumn("status", F.lit("too_large"))])
-        for status, count in verdicts.where(F.col("status") != LOADED).groupBy("status").count().collect():
-            log.warning("Sector files left out as %s: %d", status, count)
+        verdicts = stack([verdicts, *self.files.unread])
+        for failed in verdicts.where(F.col("status") != LOADED).orderBy("path").take(NAMED_FILES):
+            log.warning("%s is left out as %s", failed.path, failed.status)
         return verdicts
 
     def good_records(self) -> DataFrame:
@@ -77,35 +77,53 @@ class Validation:
 
     def column_types(self, by: str = "target_table") -> DataFrame:
         """The type of each table's columns: the declared one, or else the narrowest that the good files' cells fit."""
-        name = F.col("column_name")
-        content = F.try_element_at("contents", name)
-        declared_type = self.files.layout.declared_type(F.col("kind"), name)
-        return (
-            self.profiles.where(F.col("status") == LOADED)
-            .withColumn("column_name", F.explode("columns"))
-            .groupBy(by, name)
-            .agg(
-                F.coalesce(F.max(declared_type), cells.common_type(F.bit_or(content["sorts"]))).alias("data_type"),
-                F.max(declared_type).isNotNull().alias("declared"),
-                F.count("*").alias("file_count"),
-                F.zeroifnull(F.sum(content["filled"])).alias("filled_cells"),
-            )
+        name, loaded = F.col("column_name"), self.profiles.where(F.col("status") == LOADED)
+        declared = self.files.layout.declared_type(F.col("kind"), name).alias("declared_type")
+        columns = loaded.withColumn("column_name", F.explode("columns"))
+        columns = columns.select(by, "path", name, declared, F.try_element_at("contents", name).alias("content"))
+        others = loaded.select(by, "path", F.posexplode("other_columns").alias("pos", "column_name"))
+        others = others.join(_count_other_cells(self.files), ["path", "pos"]).select(by, name, "content")
+        return stack([columns, others]).groupBy(by, name).agg(
+            F.coalesce(F.max("declared_type"), cells.common_type(F.bit_or("content.sorts"))).alias("data_type"),
+            F.max("declared_type").isNotNull().alias("declared"),
+            F.count("path").alias("file_count"),
+            F.zeroifnull(F.sum("content.filled")).alias("filled_cells"),
         )
 
     def typed_tables(
         self, by: str = "target_table", origin: Mapping[str, Column] | None = None
     ) -> dict[str, DataFrame]:
-        """The good records as one typed DataFrame per table, with ``_source_file`` and any ``origin`` columns."""
-        origin = {"_source_file": source_file(), **(origin or {})}
-        stored_column, columns = cache(self.files.stored_column), defaultdict(list)
+        """The good records as one typed DataFrame per table, with ``_source_file`` and any ``origin`` columns.
+
+        A table has the columns of its own good files and no others.
+        """
+        origin, layout = {"_source_file": source_file(), **(origin or {})}, self.files.layout
+        stored_column, columns, others = cache(self.files.stored_column), defaultdict(list), defaultdict(list)
         for table, name, data_type in sorted(self.column_types(by).select(by, "column_name", "data_type").collect()):
-            own = columns[table]
-            if name not in origin:
-                own.append(stored_column(name, "string" if name in LABEL_COLUMNS else data_type))
-        records, added = self.good_records(), [value.alias(name) for name, value in origin.items()]
+            own, cell_type = columns[table], "string" if name in layout.text_columns else data_type
+            if name in origin:
+                continue
+            if name in self.files.names:
+                own.append(stored_column(name, cell_type))
+            else:
+                cell = F.get("other_cells", F.get("other_places", len(others[table])))
+                own.append(cells.cast_cell(cell, cell_type).alias(name))
+                others[table].append(name)
+        names = mapped(F.col(by), others) if others else F.col("other_columns")
+        loaded = self.profiles.where(F.col("status") == LOADED)
+        located = loaded.select("path", places_in("other_columns", names).alias("other_places"))
+        records = measured_lookup(self.files.records.drop("other_places"), located, ["path"], "inner")
+        added = [value.alias(name) for name, value in origin.items()]
         return {table: records.where(F.col(by) == table).select(*own, *added) for table, own in columns.items()}
 
 
+def _count_other_cells(files: SectorFiles) -> DataFrame:
+    """The number and the sorts of the filled cells in each of a file's other columns."""
+    content = F.struct(F.count("col").alias("filled"), F.bit_or(cells.sort_of(F.col("col"))).alias("sorts"))
+    by_cell = files.records.select("path", F.posexplode("other_cells"))
+    return by_cell.groupBy("path", "pos").agg(content.alias("content"))
+
+
 def _count_by_file(files: SectorFiles, profiled: Sequence[str]) -> DataFrame:
     """Only columns without a declared type need the sorts of their cells."""
     open_typed = [name for name in profiled if name not in files.layout.declared_types]

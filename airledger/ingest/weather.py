@@ -4,7 +4,7 @@ A grid row is one time step of one file: two axes, and variables indexed ``[lati
 A file covers a box around one country, whose code starts the file's name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from airledger.functions.periods import in_years
 from airledger.functions.values import filled
-from airledger.operators.joins import lookup, measured_lookup
+from airledger.operators.frames import fork
+from airledger.operators.joins import measured_lookup
 from airledger.operators.keyed import stored_beside
+from airledger.sources.folders import Folder, escape_glob
+from airledger.sources.recovery import T, retry_without_unreadable, unread_paths
+from airledger.sources.schemas import SCHEMAS, ddl
 from airledger.sources.scratch import checkpoint
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
-TABLE = "weather_cells"
+TABLE = "weather"
+GRIDS = "weather_grids"
 
 # The variables of a weather file, and their column names: kelvin, and metres a day.
 VARIABLES = {"t2m": "temperature_2m", "tp": "total_precipitation"}
@@ -53,6 +58,41 @@ class GridRequest:
         return (longitude >= self.west) | (longitude <= self.east)
 
 
+class WeatherFiles:
+    """The decoded weather files in a folder's ``weather_grids.parquet``. Those in ``unreadable`` give no rows."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._folder = spark, Folder(spark, location)
+        self._pattern = escape_glob(self._folder / f"{GRIDS}.parquet")
+        self.unreadable: list[str] = []
+
+    def exist(self) -> bool:
+        """Whether the folder has weather at all."""
+        return self._folder.has(f"{GRIDS}.parquet")
+
+    def rows(self) -> DataFrame:
+        """The grids."""
+        return self._scan().where(~F.col("path").isin(self.unreadable)).drop("path")
+
+    def attempt(self, load: Callable[[], T]) -> T:
+        """Run a load of these files, going on without any that turn out to be unreadable."""
+        return retry_without_unreadable(load, self._find_unreadable)
+
+    def _scan(self, **options) -> DataFrame:
+        if not self.exist():
+            raise FileNotFoundError(f"No table {GRIDS} in {self._folder.location}")
+        grids = self._spark.read.load(self._pattern, "parquet", ddl(GRIDS), **options)
+        return grids.withColumn("path", self._folder.path_of_row())
+
+    def _find_unreadable(self) -> None:
+        """A file is whole if as many rows can be decoded as its footer promises."""
+        grids = self._scan(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        decoded = grids.where(F.hash(*SCHEMAS[GRIDS]) % 1 == 0)
+        whole = grids.groupBy("path").count().intersect(decoded.groupBy("path").count())
+        files = self._spark.read.load(self._pattern, "binaryFile").select(self._folder.path_of_row().alias("path"))
+        self.unreadable = unread_paths(files, whole)
+
+
 def flatten(grids: DataFrame, carry: Sequence[Column | str], variables: Sequence[str] = tuple(VARIABLES)) -> DataFrame:
     """A row per cell that has both coordinates, with the ``carry`` columns of its grid. Repeats stay.
 
@@ -74,16 +114,17 @@ def country_cells(grids: DataFrame, by_year: bool = False) -> DataFrame:
     Cells outnumber grids by far, and few can collide: those of grids that share a box and date, or
     that repeat a coordinate. Only these are shuffled and merged. All others are simply unpacked.
 
-    With ``by_year`` the other grids are first dealt to tasks by year, so that their cells make few, large files.
+    The arrays are decoded once, into a shuffle that both ways read. With ``by_year`` it deals the grids to
+    tasks by year, so that their cells make few, large files.
     """
-    grids = _by_box_and_date(grids)
-    shared = grids.groupBy(*_STEP).count().where(F.col("count") > 1)
-    grids = lookup(grids, shared, _STEP)
+    grids, year = _by_box_and_date(grids), ["year"] if by_year else []
+    shared = checkpoint(grids.groupBy(*_STEP).count().where(F.col("count") > 1))
     may_collide = F.isnotnull("count") | _repeats_a_coordinate("latitude") | _repeats_a_coordinate("longitude")
-    merged = _greatest_values(flatten(grids.where(may_collide), _STEP), CELL_KEY)
-    others = grids.where(~may_collide)
+    marked = measured_lookup(grids, shared, _STEP).withColumns({"may_collide": may_collide, "year": F.year("time")})
+    colliding, others = fork(marked.hint("rebalance", *year), F.col("may_collide"))
+    merged = _greatest_values(flatten(colliding, _STEP), CELL_KEY)
     if by_year:
-        others = others.withColumn("year", F.year("time")).hint("rebalance", "year")
+        merged = _dealt_by_year(merged)
     return flatten(others, _STEP).unionByName(merged)
 
 
@@ -126,8 +167,8 @@ def load_weather_grid(grids: DataFrame, warehouse: Warehouse) -> DataFrame:
         stored = stored_beside(warehouse, TABLE, steps, "year")
         restated = measured_lookup(stored, steps, _STEP, "left_semi")
         merged = _greatest_values(cells.unionByName(restated).drop("id", "year"), CELL_KEY)
-        cells = _as_stored(merged).unionByName(measured_lookup(stored, steps, _STEP, "left_anti"))
-    return warehouse.replace_partitions(TABLE, cells, "year").drop("year")
+        cells = _as_stored(_dealt_by_year(merged)).unionByName(measured_lookup(stored, steps, _STEP, "left_anti"))
+    return warehouse.replace_partitions(TABLE, cells, "year", clustered=True).drop("year")
 
 
 def _by_box_and_date(grids: DataFrame) -> DataFrame:
@@ -135,6 +176,10 @@ def _by_box_and_date(grids: DataFrame) -> DataFrame:
     return grids.where(filled("file_name", "time")).withColumns(step)
 
 
+def _dealt_by_year(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("year", F.year("time")).hint("rebalance", "year").drop("year")
+
+
 def _as_stored(cells: DataFrame) -> DataFrame:
     return cells.select(F.concat_ws("_", *CELL_KEY).alias("id"), "*", F.year("time").alias("year"))
 

@@ -1,13 +1,14 @@
 """The runs that build several tables in order."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.ingest.indicators import load_indicators
-from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
+from airledger.ingest.layout import DEFAULT_LAYOUT, LABEL_COLUMNS, SectorLayout
 from airledger.ingest.national_totals import load_national_totals
 from airledger.ingest.sector_files import load_sector_files
 from airledger.operators.frames import side_by_side, stack
@@ -81,7 +82,7 @@ def landing_to_fact(
     side_by_side(
         spark,
         [
-            partial(load_sector_files, zone, run, layout),
+            partial(load_sector_files, zone, run, replace(layout, text_columns=LABEL_COLUMNS)),
             partial(load_national_totals, zone, run),
             partial(load_indicators, zone, run),
         ],

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.ingest.layout import SectorLayout
+from airledger.ingest.layout import LABEL_COLUMNS, SectorLayout
 from airledger.ingest.sector_records import SectorFiles
 from airledger.plans.views import open_table
 from airledger.quality import audits, checks, landed, sensors
@@ -45,6 +45,7 @@ def quality_report(spark: SparkSession, data_dir: str, max_null_pct: float = 5)
 
 def enforce_schema(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **layout) -> DataFrame:
     """Split the landed sector records into valid rows and a quarantine, and count both by file."""
+    layout.setdefault("text_columns", LABEL_COLUMNS)
     files = SectorFiles.read(LandingZone.open(spark, landing_dir), SectorLayout(**layout))
     return landed.enforce_schema(files, Warehouse(spark, warehouse_dir))
 

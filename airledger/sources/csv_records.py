@@ -5,13 +5,18 @@ Spark's ``multiLine`` option answers that by giving each file to a single task.
 small files; large ones are read block by block here and stitched together.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.cells import ends_inside_quotes, split_records
+from airledger.operators.frames import stack
 from airledger.operators.joins import measured_lookup
 from airledger.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 # Reading is in one of two states between lines: outside a quoted field, or inside one.
@@ -26,11 +31,14 @@ def records_of_files(files: DataFrame) -> DataFrame:
     )
 
 
-def records_of_blocks(lines: DataFrame) -> DataFrame:
+def records_of_blocks(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """The records of files given as a text scan with ``path``, ``block`` offset and line ``value``.
 
     Each block is numbered on its own for both states that it might start in. A pass over one
     summary row per block then settles which state that is, and how many records came before.
+
+    One unclosed quote can make a single record of the rest of a file. Records of several lines are therefore
+    measured first, and one over ``max_record_bytes`` is not put together: its ``line`` is null.
     """
     lines = checkpoint(_number_within_blocks(lines))
     lines = measured_lookup(lines, checkpoint(_block_starts(lines)), ["path", "block"], "inner")
@@ -41,11 +49,14 @@ def records_of_blocks(lines: DataFrame) -> DataFrame:
         ((F.get("before", "start") == _OUTSIDE) & (F.get("after", "start") == _OUTSIDE)).alias("whole"),
     )
     whole = lines.where(F.col("whole") & ~_is_blank(F.col("piece.value")))
-    pieces = lines.where(~F.col("whole")).groupBy("path", "line_no")
+    record, pieces = ["path", "line_no"], lines.where(~F.col("whole"))
+    sizes = pieces.groupBy(*record).agg(F.sum(F.octet_length("piece.value") + 1).alias("size"))
+    overlong = checkpoint(sizes.where(F.col("size") > max_record_bytes).drop("size"))
+    if example := overlong.first():
+        log.warning("Some records are too long to read, such as record %d of %s", example.line_no, example.path)
     text = F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n")
-    return whole.select("path", "line_no", _without_return(F.col("piece.value"))).unionByName(
-        pieces.agg(_without_return(text))
-    )
+    joined = measured_lookup(pieces, overlong, record, "left_anti").groupBy(*record).agg(_without_return(text))
+    return stack([whole.select(*record, _without_return(F.col("piece.value"))), joined, overlong])
 
 
 def _number_within_blocks(lines: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ A zone comes in one of two forms, and every loader takes either:
 
 from __future__ import annotations
 
+import logging
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,11 @@ from pyspark.sql import functions as F
 from airledger.operators.joins import lookup
 from airledger.sources.csv_records import records_of_blocks, records_of_files
 from airledger.sources.folders import Folder, escape_glob
-from airledger.sources.tables import RawTables
+from airledger.sources.recovery import T, retry_without_unreadable, unread_paths
+from airledger.sources.schemas import SECTORS
+from airledger.sources.tables import ANY_FILE_AGE, RawTables
+
+log = logging.getLogger(__name__)
 
 TOTALS_FOLDER = "totals/"
 SECTORS_FOLDER = "sectors/"
@@ -29,13 +35,26 @@ WHOLE_FILE_BYTES = 16 << 20
 
 _ARCHIVE_TABLES = ("landing_lines.parquet", "indicator_pages.parquet")
 
+# The characters that a stored name may have in escaped form. The percent sign must be restored last.
+_ESCAPES = {"_": "%5F", ".": "%2E", ":": "%3A", "%": "%25"}
+
+
+def stored_path(path: str) -> str:
+    """The name under which to put a delivered file into a landing folder. Loaders report the original one.
+
+    Spark does not see names that start with ``_`` or ``.`` or end in ``._COPYING_``, and Hadoop takes no ``:``.
+    """
+    return re.sub(r"[%:]|(?<![^/])[_.]|\.(?=_COPYING_)", lambda match: _ESCAPES[match[0]], path)
+
 
 class LandingZone(ABC):
-    """Delivered files. Paths are relative to the zone."""
+    """Delivered files. Paths are relative to the zone, and those in ``unreadable`` give no content."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self.unreadable: list[str] = []
+        self.is_partial = False
         if not self.folder.has():
             raise FileNotFoundError(f"No landing zone at {self.folder.location}")
 
@@ -57,6 +76,10 @@ class LandingZone(ABC):
     def pages(self) -> DataFrame:
         """``page_id``, ``endpoint`` and ``body`` of each reply of the statistics service."""
 
+    def attempt(self, load: Callable[[], T]) -> T:
+        """Run a load from this zone, going on without any files that turn out to be unreadable."""
+        return load()
+
     def fingerprint(self) -> str:
         """A label that changes whenever a file is added, removed or rewritten. Reads no content."""
         entries = (*_ARCHIVE_TABLES, TOTALS_FOLDER, SECTORS_FOLDER, PAGES_FOLDER)
@@ -70,31 +93,33 @@ class LandingZone(ABC):
 
 
 class LandingArchive(LandingZone):
-    """A zone whose records and pages are rows of two Parquet tables."""
+    """A zone whose records and pages are rows of two tables: the location's, or the given ones."""
+
+    def __init__(self, spark: SparkSession, location: str, tables: RawTables | None = None):
+        super().__init__(spark, location)
+        self._tables = tables or RawTables.open(spark, self.folder.location)
 
     def files(self, subfolder: str = "") -> DataFrame:
         size = F.sum(F.octet_length("line") + 1)
         return self.records(subfolder).groupBy("path").agg(size.alias("size_bytes"))
 
     def records(self, subfolder: str, max_file_bytes: int | None = None) -> DataFrame:
-        lines = self._table("landing_lines").where(F.col("path").startswith(subfolder))
+        lines = self._tables["landing_lines"].where(F.col("path").startswith(subfolder))
         if max_file_bytes is None:
             return lines
         too_large = self.files(subfolder).where(F.col("size_bytes") > max_file_bytes)
         return lookup(lines, too_large, ["path"], "left_anti")
 
     def pages(self) -> DataFrame:
-        return self._table("indicator_pages").select("page_id", "endpoint", "body")
-
-    def _table(self, name: str) -> DataFrame:
-        return RawTables.open(self.spark, self.folder.location)[name]
+        return self._tables["indicator_pages"].select("page_id", "endpoint", "body")
 
 
 class LandingFolder(LandingZone):
-    """A zone of plain files, or just the files named in ``only``.
+    """A zone of plain files, or just those stored under the names in ``only``.
 
-    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen, so
-    a file can be uploaded under such a name and renamed once it is whole.
+    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen, so a file can be
+    uploaded under such a name and renamed once it is whole. Loads warn of those names. To have a file of such
+    a name loaded, store it under its :func:`stored_path`.
     """
 
     def __init__(
@@ -103,36 +128,41 @@ class LandingFolder(LandingZone):
         location: str,
         only: Sequence[str] | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
+        max_record_bytes: int = WHOLE_FILE_BYTES,
     ):
         super().__init__(spark, location)
-        self._only = only
-        self._whole_file_bytes = whole_file_bytes
+        self.is_partial, self._only = only is not None, only
+        self._small = F.col("size_bytes") <= whole_file_bytes
+        self._max_record_bytes = max_record_bytes
 
     def files(self, subfolder: str = "") -> DataFrame:
         return self._read("binaryFile", subfolder).select("path", "size_bytes")
 
     def arrivals(self, subfolder: str, max_files_per_batch: int) -> DataFrame:
-        """A stream with the ``path`` of each file that lands in a subfolder, which need not exist yet."""
+        """A stream with the ``path`` and ``stored_path`` of each file that lands in a subfolder, once that exists."""
+        self._warn_of_hidden_files(subfolder)
         reader = self.spark.readStream.format("binaryFile").schema(self._load("binaryFile", []).schema)
-        # Without an age limit out of reach, files that keep an old modification time would be missed.
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": ANY_FILE_AGE}
         pattern = f"{escape_glob(self.folder.location)}/{{{subfolder.rstrip('/')}}}"
-        return reader.load(pattern).select(self._relative_path().alias("path"))
+        return self._with_paths(reader.load(pattern, **options)).select("path", "stored_path")
 
     def records(self, subfolder: str, max_file_bytes: int | None = None) -> DataFrame:
+        if not self.is_partial:
+            self._warn_of_hidden_files(subfolder)
         wanted = F.lit(True) if max_file_bytes is None else F.col("size_bytes") <= max_file_bytes
-        small = F.col("size_bytes") <= self._whole_file_bytes
-        texts = self._read("text", subfolder, wholetext=True).where(wanted & small)
-        records = records_of_files(texts)
-        if self.files(subfolder).where(wanted & ~small).isEmpty():
+        records = records_of_files(self._texts(subfolder, wholetext=True).where(wanted & self._small))
+        if self.files(subfolder).where(wanted & ~self._small).isEmpty():
             return records
-        lines = self._read("text", subfolder, lineSep="\n").where(wanted & ~small)
-        return records.unionByName(records_of_blocks(lines))
+        lines = self._texts(subfolder, lineSep="\n").where(wanted & ~self._small)
+        return records.unionByName(records_of_blocks(lines, self._max_record_bytes))
+
+    def attempt(self, load: Callable[[], T]) -> T:
+        return retry_without_unreadable(load, self._find_unreadable)
 
     def pages(self) -> DataFrame:
         name = rf"\A{PAGES_FOLDER}([^/]+)/(\d{{1,18}})\.json\z"
         return (
-            self._read("text", PAGES_FOLDER, wholetext=True)
+            self._texts(PAGES_FOLDER, wholetext=True)
             .where(F.col("path").rlike(name))
             .select(
                 F.regexp_extract("path", name, 2).try_cast("bigint").alias("page_id"),
@@ -141,20 +171,36 @@ class LandingFolder(LandingZone):
             )
         )
 
+    def _warn_of_hidden_files(self, subfolder: str) -> None:
+        for folder in (TOTALS_FOLDER, *(f"{SECTORS_FOLDER}{sector}/" for sector in SECTORS)):
+            if folder.startswith(subfolder) and self.folder.has(folder):
+                for name in self.folder.entries(folder, "[_.]*"):
+                    log.warning("%s is hidden; to have it read, name it %s", folder + name, stored_path(name))
+
+    def _find_unreadable(self) -> None:
+        """A small file is read whole or not at all. The lines of a large one must add up to its size."""
+        tolerant = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+        small = self._read("text", "", wholetext=True, **tolerant).where(self._small & F.isnotnull("value"))
+        lines = self._read("text", "", lineSep="\n", **tolerant).where(~self._small)
+        # Three bytes may be a byte order mark, which the reader drops.
+        missing = F.col("size_bytes") - F.sum(F.octet_length("value") + 1) - 3
+        large = lines.groupBy("path", "size_bytes").agg(missing.alias("missing")).where("missing <= 0")
+        self.unreadable = unread_paths(self.files(), small.select("path").union(large.select("path")))
+
+    def _texts(self, subfolder: str, **options) -> DataFrame:
+        return self._read("text", subfolder, **options).where(~F.col("path").isin(self.unreadable))
+
     def _read(self, source: str, subfolder: str, **options) -> DataFrame:
         """Filters on the added columns are applied to the listing, so that skipped files stay unread."""
         if self._only is None:
             entries = [subfolder] if self.folder.has(subfolder) else []
         else:
             entries = [path for path in self._only if path.startswith(subfolder)]
-        return self._load(source, entries, **options).withColumns(
-            {
-                "path": self._relative_path(),
-                "size_bytes": F.col("_metadata.file_size"),
-                "block": F.col("_metadata.file_block_start"),
-            }
-        )
-
-    def _relative_path(self) -> Column:
-        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return F.substr(location, F.lit(len(self.folder.location) + 2))
+        added = {"size_bytes": F.col("_metadata.file_size"), "block": F.col("_metadata.file_block_start")}
+        return self._with_paths(self._load(source, entries, **options).withColumns(added))
+
+    def _with_paths(self, files: DataFrame) -> DataFrame:
+        path = stored = self.folder.path_of_row()
+        for character, escaped in _ESCAPES.items():
+            path = F.replace(path, F.lit(escaped), F.lit(character))
+        return files.withColumns({"path": path, "stored_path": stored})

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from airledger.ingest.layout import DEFAULT_LAYOUT, SectorLayout
-from airledger.ingest.sector_records import SectorFiles
+from airledger.ingest.sector_records import SectorFiles, warn_of_strays
 from airledger.ingest.sector_validation import Validation
 from airledger.operators.frames import side_by_side
 from airledger.sources.landing import LandingFolder
@@ -35,8 +35,14 @@ def load_arrivals(
 ) -> None:
     """Append the records of the good files of a kind among a batch of paths, and the verdict on each file."""
     layout = replace(layout, kinds=(kind,))
-    paths = [row.path for row in layout.wanted(arrivals).select("path").collect()]
-    files = SectorFiles.read(LandingFolder(warehouse.spark, landing_dir, only=paths), layout)
-    validation = Validation.of(files, profiled=[])
-    tables = {rows_table(kind): validation.raw_rows(kind), report_table(kind): validation.report()}
-    side_by_side(warehouse.spark, [partial(warehouse.append, name, rows) for name, rows in tables.items()])
+    paths = [path for (path,) in layout.wanted(arrivals).select("stored_path").collect()]
+    zone = LandingFolder(warehouse.spark, landing_dir, only=paths)
+
+    def load() -> None:
+        with SectorFiles.read(zone, layout).staged("sector") as files:
+            validation = Validation.of(files, profiled=[])
+            tables = {rows_table(kind): validation.raw_rows(kind), report_table(kind): validation.report()}
+            side_by_side(warehouse.spark, [partial(warehouse.append, name, rows) for name, rows in tables.items()])
+
+    warn_of_strays(layout.route(arrivals))
+    zone.attempt(load)
