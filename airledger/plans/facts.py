@@ -4,6 +4,8 @@ A total finds its context by the country's exact name, and everything else throu
 context. A total without context therefore keeps only its name, year and value.
 """
 
+import logging
+import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,12 @@ from airledger.operators.joins import lookup
 from airledger.operators.products import multiplying_join
 from airledger.plans import staging
 from airledger.quality.checks import require_key
-from airledger.sources.schemas import SECTORS
+from airledger.sources.schemas import SCHEMAS, SECTORS
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 BY_COUNTRY = "fct_emissions_by_country"
 COUNTRY_YEAR = "fct_country_year"
 
@@ -53,6 +57,15 @@ SECTOR_TONNES = {sector: f"{sector}_emission_tonnes" for sector in SECTORS}
 
 CODE_AND_YEAR = ["iso3", "emission_year"]
 
+# The sector of each count, and whether it is of facilities or of the names of their owners or operators.
+_FACILITY_COUNTS = {
+    "power_facility_count": ("power", "facility"),
+    "power_owner_count": ("power", "name"),
+    "transportation_facility_count": ("transportation", "facility"),
+    "transportation_operator_count": ("transportation", "name"),
+    "waste_facility_count": ("waste", "facility"),
+}
+
 
 def emissions_by_country(models: Mapping[str, DataFrame]) -> DataFrame:
     """Every staged total with every combination of its matches in the other staging ``models``.
@@ -121,7 +134,7 @@ def open_facts(spark: SparkSession, location: str, *measures: str) -> DataFrame:
     """A folder's facts with at least the given measures: those stored there, or else built from its raw tables."""
     warehouse = Warehouse(spark, location)
     if warehouse.has(COUNTRY_YEAR):
-        return warehouse.read(COUNTRY_YEAR)
+        return _stored_facts(warehouse)
     return country_year(RawTables.open(spark, location), measures)
 
 
@@ -129,7 +142,7 @@ def open_totals(spark: SparkSession, location: str) -> DataFrame:
     """Like :func:`open_facts`, for questions that need only the name, the year and the total."""
     warehouse = Warehouse(spark, location)
     if warehouse.has(COUNTRY_YEAR):
-        return warehouse.read(COUNTRY_YEAR).select(*KEY, TOTAL)
+        return _stored_facts(warehouse).select(*KEY, TOTAL)
     return yearly_totals(RawTables.open(spark, location))
 
 
@@ -141,8 +154,21 @@ def publish_emissions_by_country(models: Mapping[str, DataFrame], warehouse: War
 def publish_country_year(
     raw: RawTables, warehouse: Warehouse, gas: str = "co2", exclude: Collection[str] = (), table: str = COUNTRY_YEAR
 ) -> DataFrame:
-    """Replace the stored country-and-year facts, provided that their key proves filled and unique."""
-    return warehouse.replace(table, country_year(raw, gas=gas, exclude=exclude), check=require_key(*KEY))
+    """Replace the stored country-and-year facts, provided that their key proves filled and unique.
+
+    The analyses take that table to be about CO2, so the facts of another gas go to ``<table>_<gas>``.
+    """
+    name = table if gas == "co2" else re.sub(r"\W", "_", f"{table}_{gas}")
+    return warehouse.replace(name, country_year(raw, gas=gas, exclude=exclude), check=require_key(*KEY))
+
+
+def _stored_facts(warehouse: Warehouse) -> DataFrame:
+    """Warns if a raw table has been loaded since the facts were built."""
+    built = warehouse.publication(COUNTRY_YEAR).published_at
+    inputs = [name for name in warehouse.tables() if name in SCHEMAS or name.startswith("ct_")]
+    if newer := [name for name in inputs if warehouse.publication(name).published_at > built]:
+        log.warning("%s is older than %s; run that job again to bring it up to date", COUNTRY_YEAR, ", ".join(newer))
+    return warehouse.read(COUNTRY_YEAR)
 
 
 def _with_context(totals: DataFrame, context: DataFrame) -> DataFrame:
@@ -156,18 +182,8 @@ def _yearly_parts(raw: RawTables, wanted: set[str], gas: str) -> Iterator[DataFr
         yield _indicator_rows(staging.indicator_emissions(raw))
     if sectors := [sector for sector, tonnes in SECTOR_TONNES.items() if tonnes in wanted]:
         yield _sector_tonnes(raw, sectors, gas)
-    if wanted & {"power_facility_count", "power_owner_count"}:
-        plants = _gas_rows(raw, "sources", ["power"], gas).select(*CODE_AND_YEAR, "source_id")
-        if "power_owner_count" in wanted:
-            pairs = staging.with_plant_owners(plants.distinct(), raw, "parent_name")
-            yield _count(pairs, power_facility_count="source_id", power_owner_count="parent_name")
-        else:
-            yield _count(plants, power_facility_count="source_id")
-    if wanted & {"transportation_facility_count", "transportation_operator_count"}:
-        rows = _gas_rows(raw, "sources", ["transportation"], gas)
-        yield _count(rows, transportation_facility_count="source_id", transportation_operator_count="source_name")
-    if "waste_facility_count" in wanted:
-        yield _count(_gas_rows(raw, "sources", ["waste"], gas), waste_facility_count="source_id")
+    if counts := {name: count for name, count in _FACILITY_COUNTS.items() if name in wanted}:
+        yield _facility_counts(raw, counts, gas)
 
 
 def _indicator_rows(indicators: DataFrame) -> DataFrame:
@@ -188,9 +204,20 @@ def _sector_tonnes(raw: RawTables, sectors: Sequence[str], gas: str) -> DataFram
     return _gas_rows(raw, "country", sectors, gas).groupBy(*CODE_AND_YEAR).agg(*tonnes)
 
 
-def _count(rows: DataFrame, **columns: str) -> DataFrame:
-    """Under each name, the number of a column's distinct values by code and year."""
-    return rows.groupBy(*CODE_AND_YEAR).agg(*(F.count_distinct(column).alias(name) for name, column in columns.items()))
+def _facility_counts(raw: RawTables, counts: Mapping[str, tuple[str, str]], gas: str) -> DataFrame:
+    """The wanted counts from one scan of the facility rows, which are first reduced to facility-years."""
+    sector, sectors = F.col("sector"), sorted({sector for sector, _ in counts.values()})
+    named = F.lit("transportation_operator_count" in counts) & (sector == "transportation")
+    rows = _gas_rows(raw, "sources", sectors, gas).select(
+        *CODE_AND_YEAR, sector, F.col("source_id").alias("facility"), F.when(named, F.col("source_name")).alias("name")
+    )
+    rows = rows.distinct()
+    if "power_owner_count" in counts:
+        plants = rows.withColumn("source_id", F.when(sector == "power", F.col("facility")))
+        rows = staging.with_plant_owners(plants, raw, "parent_name")
+        rows = rows.withColumn("name", F.coalesce("name", "parent_name"))
+    values = [F.when(sector == own, F.count_distinct(column)).alias(name) for name, (own, column) in counts.items()]
+    return rows.groupBy(*CODE_AND_YEAR, sector).agg(*values).drop("sector")
 
 
 def _farm_counts(raw: RawTables) -> DataFrame:

@@ -22,6 +22,8 @@ from airledger.sources.tables import RawTables
 # What ties facility rows to an inventory figure.
 _FIGURE = ["iso3_country", "subsector", "gas", "emission_year"]
 
+_BLANK_OWNERS = 10_000
+
 _INDICATOR_NAMES = {
     "country": "country_name",
     "iso2_code": "iso2",
@@ -163,13 +165,15 @@ def with_plant_owners(plants: DataFrame, raw: RawTables, *columns: str) -> DataF
     """Each row of a power plant once per distinct value of its owners' columns, or once with nulls.
 
     That is a left join, but only an inner join can split a plant with very many owners between tasks.
-    So the plants without any get a blank owner.
+    So the rows without any are joined to blank owners, of which there are enough to spread them out.
     """
     owners = _ownership_rows(raw, "power", *columns)
-    known = raw.sector("sources", "power").select("source_id").distinct()
-    unowned = known.join(owners.select("source_id").distinct(), "source_id", "left_anti")
-    owners = stack([owners, unowned]).withColumnRenamed("source_id", "owned_id")
-    return plants.join(owners, F.col("source_id").eqNullSafe(F.col("owned_id"))).drop("owned_id")
+    owned = _ownership_rows(raw, "power").select("source_id", F.lit(True).alias("owned"))
+    blank = F.pmod(F.xxhash64(*plants.columns), F.lit(_BLANK_OWNERS))
+    keys = {"owned": F.isnotnull("owned"), "owners_of": F.when(F.col("owned"), F.col("source_id")).otherwise(blank)}
+    owners = owners.withColumnRenamed("source_id", "owners_of").withColumn("owned", F.lit(True))
+    blanks = plants.sparkSession.range(_BLANK_OWNERS, numPartitions=1).selectExpr("id AS owners_of", "false AS owned")
+    return lookup(plants, owned, ["source_id"]).withColumns(keys).join(stack([owners, blanks]), list(keys)).drop(*keys)
 
 
 def _coded(indicators: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from airledger.cli import JOBS
 from airledger.ingest.national_totals import unpivot_totals
 from airledger.ingest.sector_records import SectorFiles
+from airledger.ingest.weather import country_cells
 from airledger.plans import facts, staging
 from airledger.sources.landing import TOTALS_FOLDER, LandingZone
 from airledger.sources.tables import RawTables
@@ -69,3 +70,23 @@ def test_every_fact_input_is_shuffled_once_and_multiplied_only_afterwards(spark,
     plan = plan_of(facts.emissions_by_country(staging.all_models(RawTables.open(spark, sample_dir))))
     assert plan.count("Exchange") == 1
     assert plan.rindex("Generate") < plan.index("Exchange")
+
+
+def scans_run(rows, column):
+    """How many scans read a column, once Spark has had the chance to reuse shuffles."""
+    rows.collect()
+    final = plan_of(rows).split("== Initial Plan ==")[0]
+    return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", final))
+
+
+@pytest.mark.parametrize("model", [staging.power, facts.country_year])
+def test_the_facility_rows_are_scanned_once(spark, sample_dir, configure, model):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = model(RawTables.open(spark, sample_dir))
+    assert scans_run(rows, "gas") == 2, "the country inventory and the facilities"
+    assert scans_run(rows, "parent_name") == 1
+
+
+@pytest.mark.parametrize("by_year", [False, True])
+def test_the_weather_arrays_are_decoded_once(spark, sample_dir, by_year):
+    assert scans_run(country_cells(RawTables.open(spark, sample_dir)["weather_grids"], by_year), "t2m") == 1
