@@ -37,6 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if getattr(options, "replace", False) and not options.database:
+        parser.error("--replace needs --database")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
     try:
@@ -90,7 +92,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         exports.to_files(result, options.output, options.format)
     elif options.database:
-        exports.to_database(result, *options.database)
+        exports.to_database(result, *options.database, replace=options.replace)
     else:
         result.show(options.rows, truncate=False)
     if options.fail_if and (failing := result.where(options.fail_if).count()):
@@ -108,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     target = result.add_mutually_exclusive_group()
     target.add_argument("--output", metavar="FOLDER", help="write the whole result to a new folder")
     target.add_argument("--database", nargs=2, metavar=("URL", "TABLE"), help="append the whole result over JDBC")
+    result.add_argument("--replace", action="store_true", help="replace the table of --database instead of appending")
 
     parser = argparse.ArgumentParser("airledger", description="Load, model, check and analyse greenhouse-gas data.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -59,6 +59,14 @@ def test_a_database_export_limits_its_connections(replace, mode):
     rows.write.jdbc.assert_called_once_with("jdbc:example", "facts", mode, {"numPartitions": "2", "batchsize": "50"})
 
 
+@pytest.mark.parametrize("flags", [[], ["--replace"]])
+def test_a_database_table_is_replaced_only_on_request(spark, tables, monkeypatch, flags):
+    monkeypatch.setattr(exports, "to_database", export := Mock())
+    main(["run", "stg_national_totals", tables(), "--database", "jdbc:example", "totals", *flags])
+    assert export.call_args.args[1:] == ("jdbc:example", "totals")
+    assert export.call_args.kwargs == {"replace": bool(flags)}
+
+
 def test_sql_reaches_raw_tables_models_and_stored_tables(spark, tables, capsys):
     folder = tables(national_totals=[(2000, "Alpha", 1.0), (2000, "Alpha", 2.0), (2000, "Alpha", None)])
     counts = """
