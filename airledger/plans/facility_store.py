@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from airledger.functions.periods import emission_year, in_years
 from airledger.functions.values import filled
 from airledger.ingest.sector_files import RELEASE, load_release
-from airledger.operators.frames import side_by_side, stack
+from airledger.operators.frames import conform, side_by_side, stack
 from airledger.operators.keyed import append_new_keys, keep_greatest, stored_beside, upsert
 from airledger.sources.landing import LandingZone
+from airledger.sources.schemas import SCHEMAS
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 
@@ -48,11 +49,38 @@ def store_current(
     return _setting_aside(sources, warehouse, table, store)
 
 
-def append_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
+def append_delivery(delivery: DataFrame, warehouse: Warehouse, name: str = "facility_delivery") -> DataFrame:
     """Append the delivered reports whose key is new. Stored rows never change, so a rerun adds nothing."""
     keyed = with_year(delivery.where(filled(*KEY)))
     append = partial(append_new_keys, warehouse, REPORTS, keyed, KEY, YEAR, PRECEDENCE)
-    return _setting_aside(delivery, warehouse, "facility_delivery", append)
+    return _setting_aside(delivery, warehouse, name, append)
+
+
+def deliver(delivery: DataFrame, warehouse: Warehouse, name: str = "facility_delivery") -> DataFrame:
+    """Append a delivery, creating the table on first use, and say by gas and year what became of its rows.
+
+    Columns are matched by name, and those that it lacks are null. Rows with a null in the key are set aside
+    in ``<name>_unkeyed``. What was added is counted in the table, before and after.
+    """
+    delivery = conform(delivery, SCHEMAS["sector_sources"])
+    states = {"delivered": with_year(delivery)}
+    if warehouse.has(REPORTS):
+        states["before"] = stored_beside(warehouse, REPORTS, states["delivered"], YEAR)
+    append_delivery(delivery, warehouse, name)
+    states["after"] = stored_beside(warehouse, REPORTS, states["delivered"], YEAR)
+
+    rows, state = stack(rows.withColumn("state", F.lit(state)) for state, rows in states.items()), F.col("state")
+    delivered, before, after = (F.count_if(state == value) for value in ("delivered", "before", "after"))
+    set_aside = F.count_if((state == "delivered") & ~filled(*KEY))
+    summary = rows.groupBy("gas", YEAR).agg(
+        delivered.alias("rows_delivered"),
+        set_aside.alias("rows_set_aside"),
+        (after - before).alias("rows_added"),
+        (delivered - set_aside - (after - before)).alias("rows_skipped"),
+        after.alias("rows_after"),
+        F.sum(F.when(state == "after", F.col("emissions_quantity"))).alias("emission_tonnes"),
+    )
+    return summary.where(F.col("rows_delivered") > 0)
 
 
 def merge_release(release: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -8,10 +8,13 @@ With ``facility_tonnes`` a sector's view gains the sum that counts each facility
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.functions.units import WARMING_POTENTIALS
 from airledger.ingest.layout import SectorLayout
-from airledger.plans import build, facility_store, facts, normalize, staging, star
+from airledger.ingest.sector_files import load_release
+from airledger.operators.frames import stack
+from airledger.plans import build, facility_store, facts, harmonize, normalize, staging, star
 from airledger.sources.landing import LandingZone
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
@@ -131,6 +134,12 @@ def resolve_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.resolve_countries(raw["national_totals"], raw["country_aliases"])
 
 
+def harmonize_emissions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the three country-level sources as one table of current figures in CO2-equivalent, and total it."""
+    stored = harmonize.harmonize(RawTables.open(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return harmonize.yearly_figures(stored)
+
+
 def deduplicate_facility_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the newest report per facility, gas and period, and say how many rows each stood for."""
     sources, warehouse = RawTables.open(spark, data_dir)["sector_sources"], Warehouse(spark, warehouse_dir)
@@ -138,10 +147,20 @@ def deduplicate_facility_rows(spark: SparkSession, data_dir: str, warehouse_dir:
     return stored.select(*facility_store.KEY, "iso3_country", "emissions_quantity", "modified_date", "row_count")
 
 
-def append_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append the facility reports that the warehouse lacks, so that a rerun adds none, and summarise the table."""
-    delivery = RawTables.open(spark, data_dir)["sector_sources"]
-    return facility_store.yearly_summary(facility_store.append_delivery(delivery, Warehouse(spark, warehouse_dir)))
+def append_delivery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Append the raw facility rows and then the landed ones to the facility table, and account for every row.
+
+    Only keys that the table lacks are added, so a rerun adds nothing. The landed files are looked for in
+    ``data_dir`` unless ``landing_dir`` is given.
+    """
+    warehouse, zone = Warehouse(spark, warehouse_dir), LandingZone.open(spark, landing_dir or data_dir)
+    deliveries = RawTables.open(spark, data_dir)["sector_sources"], load_release(zone, warehouse)
+    return stack(
+        facility_store.deliver(rows, warehouse, f"delivery_{number}").select(F.lit(number).alias("delivery"), "*")
+        for number, rows in enumerate(deliveries, 1)
+    )
 
 
 def upsert_release(

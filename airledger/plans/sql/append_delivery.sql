@@ -1,11 +1,23 @@
--- The summary after a delivery to an empty warehouse.
-SELECT emission_year, sector, gas, count(*) AS row_count, count(DISTINCT source_id) AS facility_count,
-    sum(emissions_quantity) AS emission_tonnes
-FROM (
-    SELECT DISTINCT ON (source_id, gas, start_time) *
+-- Two deliveries to an empty warehouse.
+WITH delivered AS (
+    SELECT 1 AS delivery, source_id, gas, start_time, modified_date, emissions_quantity
     FROM {{ sources.sector_sources }}
-    WHERE source_id IS NOT NULL AND gas IS NOT NULL AND start_time IS NOT NULL
-    ORDER BY modified_date DESC NULLS LAST, emissions_quantity DESC NULLS LAST, iso3_country DESC NULLS LAST,
-        source_name DESC NULLS LAST, source_type DESC NULLS LAST, sector DESC
+    UNION ALL
+    SELECT 2, source_id, gas, start_time, modified_date, emissions_quantity FROM {{ ingest.load_facility_rows }}
+), judged AS (
+    SELECT *, source_id IS NULL OR gas IS NULL OR start_time IS NULL AS set_aside,
+        NOT set_aside AND row_number() OVER (
+            PARTITION BY source_id, gas, start_time ORDER BY delivery, modified_date DESC, emissions_quantity DESC
+        ) = 1 AS added
+    FROM delivered
+), counted AS (
+    SELECT delivery, gas, year(start_time)::INT AS emission_year, count(*) AS rows_delivered,
+        count(*) FILTER (set_aside) AS rows_set_aside, count(*) FILTER (added) AS rows_added,
+        count(*) FILTER (NOT set_aside AND NOT added) AS rows_skipped, sum(emissions_quantity) FILTER (added) AS tonnes
+    FROM judged
+    GROUP BY ALL
 )
-GROUP BY ALL
+SELECT * EXCLUDE (tonnes), (sum(rows_added) OVER so_far)::BIGINT AS rows_after,
+    sum(tonnes) OVER so_far AS emission_tonnes
+FROM counted
+WINDOW so_far AS (PARTITION BY gas, emission_year ORDER BY delivery)

@@ -47,6 +47,15 @@ def test_a_delivery_adds_only_new_keys_however_often_it_is_tried(sources, wareho
     assert warehouse.read("facility_delivery_unkeyed").count() == 1
 
 
+def test_every_delivered_row_is_accounted_for(sources, warehouse):
+    first = facility_store.deliver(sources(report(1, 1), report(9, 9, year=2019)), warehouse)
+    delivery = sources(report(1, 50, LATE), report(2, 2, LATE), report(2, 60), report(None, 7), report(3, 8, gas=None))
+    second, again = (facility_store.deliver(delivery.drop("lat", "capacity"), warehouse) for _ in range(2))
+    assert_same_rows(first, [("co2", 2020, 1, 0, 1, 0, 1, 1.0), ("co2", 2019, 1, 0, 1, 0, 1, 9.0)])
+    assert_same_rows(second, [("co2", 2020, 4, 1, 1, 2, 2, 3.0), (None, 2020, 1, 1, 0, 0, 0, None)])
+    assert_same_rows(again, [("co2", 2020, 4, 1, 0, 3, 2, 3.0), (None, 2020, 1, 1, 0, 0, 0, None)])
+
+
 @pytest.mark.parametrize("broadcast_bytes, compared", [(1_000, [1]), (0, [1, 2])])
 def test_a_delivery_is_compared_with_its_own_years_and_a_small_one_with_its_own_keys(
     sources, warehouse, configure, broadcast_bytes, compared
