@@ -66,7 +66,7 @@ def test_sector_files_are_stacked_by_name_typed_and_kept_whole(spark, landing, w
         sources("d"): ["source_id,Source ID", "5,5"],
         "sectors/power/a_emissions_sources_confidence.csv": ["source_id,capacity", "1,3"],
     }
-    report = jobs.load_sector_files(spark, landing(files), store)
+    report = jobs.load_sector_files(spark, landing(files), store, text_columns=["source_name"])
     assert_same_rows(
         report.where("target_table = 'ct_power_sources'").drop("target_table"),
         [
@@ -92,7 +92,7 @@ def test_sector_files_are_stacked_by_name_typed_and_kept_whole(spark, landing, w
 def test_large_files_are_skipped_on_request(spark, landing, caplog):
     zone = landing({sources("ten"): ["gas", "co2", "x"], sources("eleven"): ["gas", "co2", "xx"]})
     report = jobs.load_sector_files(spark, zone, max_file_bytes=10)
-    assert "left out as too_large: 1" in caplog.text
+    assert f"{sources('eleven')} is left out as too_large" in caplog.text
     assert_same_rows(
         report.select("path", "status", "rows_loaded"),
         [(sources("ten"), "loaded", 2), (sources("eleven"), "too_large", 0)],
