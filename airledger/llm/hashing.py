@@ -25,13 +25,15 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
 
 
 def karp_rabin(values: np.ndarray, length: int) -> np.ndarray:
-    """The polynomial hash of every run of ``length`` hashes, from running sums, so at one cost for any length."""
-    count = len(values) - length + 1
-    if count <= 0:
-        return values[:0]
+    """The :func:`range_hashes` of every run of ``length`` values."""
+    return range_hashes(values, slice(max(len(values) - length + 1, 0)), slice(length, None))
+
+
+def range_hashes(values: np.ndarray, firsts: np.ndarray | slice, stops: np.ndarray | slice) -> np.ndarray:
+    """The polynomial hash of each range of values. Taken from running sums, it costs the same for any length."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(GOLDEN_RATIO, len(values)), out=sums[1:])
-    return (sums[length:] - sums[:count]) * _powers(_INVERSE_BASE, count)
+    return (sums[stops] - sums[firsts]) * _powers(_INVERSE_BASE, len(sums))[firsts]
 
 
 def eight_bytes_at(data: bytes) -> np.ndarray:

@@ -138,9 +138,8 @@ def plan_slots(counts: Mapping[int, int], window: int, max_slack: int) -> list[S
 
 
 def _cut_pieces(vocabulary: Vocabulary, window: int, end_id: int, docs: Iterator[tuple]) -> Iterator[tuple]:
-    encode, size = vocabulary.encoder(end_id), vocabulary.id_bytes
-    for doc_id, text in docs:
-        ids = encode(text)
+    size = vocabulary.id_bytes
+    for doc_id, ids in vocabulary.encode(docs, end_id):
         total = len(ids) // size
         for start in range(0, total, window):
             yield doc_id, start, min(window, total - start), ids[start * size : (start + window) * size], total

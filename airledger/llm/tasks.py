@@ -19,6 +19,7 @@ from airledger.sources.scratch import shared_folder
 _ROWS_IN = 512
 _ROWS_OUT = 8192
 _ELEMENTS_OUT = 1 << 20
+_ROW_OVERHEAD = 32
 
 _supplied = WeakSet()
 
@@ -49,6 +50,19 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return map_partitions(rows, run, schema)
 
 
+def in_batches(rows: Iterable[tuple], characters: int) -> Iterator[list[tuple]]:
+    """Consecutive rows whose last values, which are texts, just reach so many characters together."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row[-1]) + _ROW_OVERHEAD
+        if size >= characters:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _as_tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_IN):

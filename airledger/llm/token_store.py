@@ -192,12 +192,11 @@ def _pick_entries(content: bytes, kind: np.dtype, origin: int, places: np.ndarra
 
 
 def _write_shards(files: _Files, vocabulary: Vocabulary, end_id: int, docs: Iterator[tuple]) -> Iterator[tuple]:
-    encode = vocabulary.encoder(end_id)
-    for shard, group in groupby(docs, itemgetter(0)):
+    for shard, group in groupby(vocabulary.encode(docs, end_id), itemgetter(0)):
         with files.create(_shard_name(shard)) as file:
             offset = 0
-            for _, fingerprint, text in group:
-                length = file.write(encode(text)) // vocabulary.id_bytes
+            for _, fingerprint, ids in group:
+                length = file.write(ids) // vocabulary.id_bytes
                 yield fingerprint, shard, offset, length
                 offset += length
 

@@ -1,25 +1,37 @@
-"""Token ids from a ``tokenizers`` file."""
+"""Token ids from a ``tokenizers`` file.
+
+Most of a corpus is the same words over again. Where the tokenizer allows it, texts are therefore cut at places
+that no token spans, and each distinct piece is put to the tokenizer only once. The ids are the same.
+"""
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Callable
+import string
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
-from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from airledger.llm.hashing import range_hashes
+from airledger.llm.tasks import in_batches
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED = 48
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_CHARACTERS_AT_ONCE = 4 << 20
+_PIECES_AT_ONCE = 256
+_REMEMBERED_BYTES = 40 << 20
+
+_GRAPHIC = np.isin(np.arange(256), range(0x21, 0x7F))
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# The first bytes of characters that cannot be white space.
+_NO_SPACE = _GRAPHIC | np.isin(np.arange(256), [*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 class Vocabulary:
@@ -34,10 +46,12 @@ class Vocabulary:
         self.id_bytes = 2 if max(Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
         self._definition = spark.sparkContext.broadcast(definition)
 
-    def encoder(self, end_id: int) -> Callable[[str], bytes]:
-        """A function from a text to its ids, without added special tokens, followed by ``end_id``."""
-        encode, end = _load(self._definition.value, self.id_bytes).encode, end_id.to_bytes(self.id_bytes, "little")
-        return lambda text: encode(text) + end
+    def encode(self, rows: Iterator[tuple], end_id: int) -> Iterator[tuple]:
+        """The rows with ids in place of their last value, a text. No special token is added but ``end_id``."""
+        encoder, end = _load(self._definition.value, self.id_bytes), end_id.to_bytes(self.id_bytes, "little")
+        for batch in in_batches(rows, _CHARACTERS_AT_ONCE):
+            for row, ids in zip(batch, encoder.encode([row[-1] for row in batch])):
+                yield *row[:-1], ids + end
 
 
 def id_array(ids: bytes, id_bytes: int) -> np.ndarray:
@@ -46,39 +60,86 @@ def id_array(ids: bytes, id_bytes: int) -> np.ndarray:
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but asks it about each frequent word only once."""
+    """Remembers pieces and their ids in two Arrow arrays, with their hashes sorted beside their places there."""
 
     def __init__(self, definition: str, id_bytes: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._code = "H" if id_bytes == 2 else "I"
-        self._by_word = _encodes_words_alone(json.loads(definition))
-        self._words: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        if not self._by_word:
-            return self._ask([text])[0]
-        head, *words = _SPACE_AFTER_WORD.split(text)
-        known = self._words
-        new = list(set(words).difference(known))
-        head_ids, *new_ids = self._ask([head, *(f" {word}" for word in new)])
-        known.update(zip(new, new_ids))
-        ids = head_ids + b"".join(map(known.__getitem__, words))
-        self._forget(new)
-        return ids
-
-    def _ask(self, pieces: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}{self._code}", *encoding.ids) for encoding in encodings]
-
-    def _forget(self, new: list[str]) -> None:
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del self._words[word]
-        # Frequent words turn up early, so the newer half goes.
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words = dict(islice(self._words.items(), _REMEMBERED_WORDS // 2))
+        self._id_bytes = id_bytes
+        self._in_pieces = _is_plain_byte_level(json.loads(definition))
+        self._forget()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if not self._in_pieces:
+            return self._ask(texts).to_pylist()
+        pieces, firsts, stops = _cut(texts)
+        coded = pieces.dictionary_encode()
+        offsets, data = _parts_of(self._recall(coded.dictionary).take(coded.indices))
+        return [data[first:stop].tobytes() for first, stop in zip(offsets[firsts], offsets[stops])]
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. A hash only says where to look; the piece there must be equal."""
+        if self._pieces.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        offsets, data = _parts_of(pieces)
+        hashes = range_hashes(data, offsets[:-1], offsets[1:])
+        order, places = np.argsort(hashes), np.empty(len(pieces), np.int64)
+        slots = self._hashes.searchsorted(hashes[order])
+        places[order] = self._places.take(slots, mode="clip")
+        unknown = pc.not_equal(self._pieces.take(places), pieces).to_numpy(zero_copy_only=False)[order]
+        new, slots = order[unknown], slots[unknown]
+        added, places[new] = pieces.take(new), len(self._pieces) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._ask(added.to_numpy(zero_copy_only=False).tolist())])
+        self._pieces = pa.concat_arrays([self._pieces, added])
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        self._pieces, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def _ask(self, texts: list[str]) -> pa.Array:
+        ids, offsets = [], [0]
+        for start in range(0, len(texts), _PIECES_AT_ONCE):
+            some = texts[start : start + _PIECES_AT_ONCE]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                offsets.append(len(ids) * self._id_bytes)
+        return _from_parts(pa.large_binary(), np.array(offsets), np.array(ids, f"<u{self._id_bytes}").tobytes())
+
+
+def _parts_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the bytes behind an array."""
+    _, offsets, data = values.buffers()
+    return np.frombuffer(offsets, np.int64, len(values) + 1), np.frombuffer(data, np.uint8)
+
+
+def _from_parts(kind: pa.DataType, offsets: np.ndarray, data: bytes) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _cut(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The pieces of all texts, and which range of them each text has.
+
+    Byte-level tokenizers always cut before the space that starts a word, between a letter and a full stop or
+    a comma, and after a lone line feed.
+    """
+    encoded = [text.encode() for text in texts]
+    # The spaces keep the rules from looking into a neighbouring text.
+    data = b" ".join([b"", *encoded, b""])
+    codes, sizes = np.frombuffer(data, np.uint8), np.fromiter(map(len, encoded), np.int64)
+    ends = np.cumsum(sizes + 1)
+    spaces, feeds = np.flatnonzero(codes[:-1] == ord(" ")), np.flatnonzero(codes == ord("\n"))
+    marks = np.flatnonzero((codes == ord(".")) | (codes == ord(",")))
+    cuts = np.zeros(len(data), bool)
+    cuts[ends] = cuts[ends - sizes] = True
+    cuts[spaces[_NO_SPACE[codes[spaces + 1]]]] = True
+    cuts[marks[_LETTER[codes[marks - 1]]]] = True
+    cuts[feeds[_GRAPHIC[codes[feeds - 1]] & _NO_SPACE[codes[feeds + 1]]] + 1] = True
+    offsets = np.flatnonzero(cuts)
+    return _from_parts(pa.large_string(), offsets, data), offsets.searchsorted(ends - sizes), offsets.searchsorted(ends)
 
 
 @lru_cache(maxsize=1)
@@ -88,8 +149,8 @@ def _load(definition: str, id_bytes: int) -> _Encoder:
     return _Encoder(definition, id_bytes)
 
 
-def _encodes_words_alone(settings: dict) -> bool:
-    """Whether no token can reach from a word into the space after it, as in plain byte-level BPE."""
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether no token can span a place where :func:`_cut` cuts."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -97,5 +158,8 @@ def _encodes_words_alone(settings: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
         and not settings["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in settings.get("added_tokens", []))
+        and not any(
+            set(token["content"]) & set(" .,\n") or token["lstrip"] or token["rstrip"]
+            for token in settings.get("added_tokens", [])
+        )
     )

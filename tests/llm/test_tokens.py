@@ -14,25 +14,30 @@ from airledger.llm.token_store import TokenStore, write_token_store
 from airledger.llm.tokens import Vocabulary, id_array
 from tests.llm.samples import as_documents, by_id, patchwork, prose, sample_texts
 
-AWKWARD = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "a", "the", "'s", "'", "12", ".", "é", "😀"]
+SPACES = [" ", " ", "  ", "\n", "\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2028", "\u3000"]
+AWKWARD = st.sampled_from([*SPACES, "a", "the", "'s", "'", "12", ".", ",", "é", "漢", "😀", "<|endoftext|>"])
+
+
+def encoded(vocabulary: Vocabulary, texts: list[str], end_id: int) -> list[list[int]]:
+    return [id_array(ids, 2).tolist() for (ids,) in vocabulary.encode(zip(texts), end_id)]
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*AWKWARD, "<|endoftext|>", "x" * 60]), max_size=12).map("".join))
-def test_remembering_words_does_not_change_the_ids(vocabulary, token_ids, text):
-    assert id_array(vocabulary.encoder(7)(text), 2).tolist() == [*token_ids(text), 7]
+@given(st.lists(st.lists(AWKWARD, max_size=20).map("".join), max_size=8))
+def test_encoding_in_pieces_does_not_change_the_ids(vocabulary, token_ids, texts):
+    assert encoded(vocabulary, texts, 7) == [[*token_ids(text), 7] for text in texts]
 
 
-def test_forgetting_words_does_not_change_the_ids(vocabulary, token_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 10)
+def test_forgetting_pieces_does_not_change_the_ids(vocabulary, token_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 600)
     for text in (prose(seed, 40) for seed in range(5)):
-        assert id_array(vocabulary.encoder(0)(text), 2).tolist() == [*token_ids(text), 0]
+        assert encoded(vocabulary, [text], 0) == [[*token_ids(text), 0]]
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts(spark):
     path, text = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), "It's  A Test.\nÉté 12"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert id_array(Vocabulary(spark, path).encoder(1)(text), 2).tolist() == [*expected, 1]
+    assert encoded(Vocabulary(spark, path), [text], 1) == [[*expected, 1]]
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 5, 8, 100, 30_000])
