@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.corpus import texts
-from airledger.llm.tasks import map_partitions, map_rows
+from airledger.llm.tasks import in_batches, map_partitions, map_rows
 
 UNDETERMINED = "und"
 MAX_PROFILE_ROWS = 2_000_000
@@ -111,14 +111,9 @@ def _count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_by_language(docs: Iterator[tuple]) -> Iterator[tuple]:
-    while True:
-        held, characters = defaultdict(list), 0
-        for lang, text in docs:
+    for batch in in_batches(docs, _CHARACTERS_AT_ONCE):
+        held = defaultdict(list)
+        for lang, text in batch:
             held[lang].append(text)
-            characters += len(text) + 1
-            if characters >= _CHARACTERS_AT_ONCE:
-                break
-        if not held:
-            return
         for lang, parts in held.items():
             yield lang, *_count_ngrams(" ".join(parts))
