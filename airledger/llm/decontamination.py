@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.corpus import readable, texts, without
@@ -28,6 +28,7 @@ _SEPARATORS = re.compile(r"[^\w ]+")
 _UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 # A seed that the benchmark has more often than this is likely a stock phrase.
 _COMMON = 8
+_ITEMS_AT_ONCE = 1000
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.5) -> DataFrame:
@@ -48,8 +49,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, thresh
     hits = measured_lookup(seeds, _item_seeds(items, min_match, threshold), ["seed"], "inner")
     candidates = hits.groupBy("doc_id", "item", "needed").count().where("count >= needed").select("doc_id", "item")
 
-    pairs = measured_lookup(corpus, settle(candidates), ["doc_id"], "inner")
-    pairs = measured_lookup(pairs, items, ["item"], "inner").select("doc_id", "text", "item", "item_text")
+    # A document that holds a whole benchmark is read once per batch of items, not once per item.
+    batch = F.floor(F.row_number().over(Window.partitionBy("doc_id").orderBy("item")) / _ITEMS_AT_ONCE)
+    candidates = lookup(candidates.withColumn("batch", batch), items, ["item"], "inner").groupBy("doc_id", "batch")
+    batches = settle(candidates.agg(F.collect_list(F.struct("item", "item_text")).alias("items")))
+    pairs = measured_lookup(corpus, batches, ["doc_id"], "inner")
+    pairs = pairs.select("doc_id", "text", "items.item", "items.item_text")
     schema = "doc_id long, item long, coverage double, item_start array<int>, doc_start array<int>, length array<int>"
     leaks = map_rows(pairs, partial(_tile, min_match, threshold), schema)
     return lookup(leaks, items.select("item", "item_id"), ["item"]).select(
@@ -97,16 +102,16 @@ def _item_seeds(items: DataFrame, min_match: int, threshold: float) -> DataFrame
     return settle(map_rows(lists, partial(_telling_seeds, min_match, threshold), "seed long, item long, needed int"))
 
 
-def _seeds(text: str, min_match: int) -> np.ndarray:
-    return karp_rabin(word_hashes(tokens_of(text)), min_match).view(np.int64)
+def _seeds(tokens: list[bytes], min_match: int) -> np.ndarray:
+    return karp_rabin(word_hashes(tokens), min_match).view(np.int64)
 
 
 def _all_seeds(min_match: int, item: int, text: str) -> Iterator[tuple]:
-    yield item, _seeds(text, min_match)
+    yield item, _seeds(tokens_of(text), min_match)
 
 
 def _distinct_seeds(min_match: int, doc_id: int, text: str) -> Iterator[tuple]:
-    if len(seeds := np.sort(_seeds(text, min_match))):
+    if len(seeds := np.sort(_seeds(tokens_of(text), min_match))):
         yield doc_id, seeds[np.append(True, seeds[1:] != seeds[:-1])]
 
 
@@ -126,8 +131,22 @@ def _telling_seeds(
         yield seed, item, math.ceil(missing / min_match)
 
 
-def _tile(min_match: int, threshold: float, doc_id: int, text: str, item: int, item_text: str) -> Iterator[tuple]:
-    pattern = tokens_of(item_text)
-    tiles = greedy_tiles(pattern, tokens_of(text), min_match)
-    if (tiled := sum(tile.length for tile in tiles)) >= _tokens_needed(len(pattern), threshold):
-        yield doc_id, item, tiled / len(pattern), *zip(*tiles)
+def _tile(
+    min_match: int, threshold: float, doc_id: int, text: str, items: np.ndarray, item_texts: np.ndarray
+) -> Iterator[tuple]:
+    """Tiles consist of shared seeds, so each item is tiled against just those parts of the document."""
+    tokens = tokens_of(text)
+    seeds = _seeds(tokens, min_match)
+    order = np.argsort(seeds)
+    seeds = seeds[order]
+    for item, pattern in zip(items, map(tokens_of, item_texts)):
+        wanted = np.unique(_seeds(pattern, min_match))
+        ranges = zip(seeds.searchsorted(wanted), seeds.searchsorted(wanted, "right"))
+        starts = np.concatenate([order[first:stop] for first, stop in ranges])
+        shared = np.unique(starts[:, None] + np.arange(min_match))
+        # An empty token after each part keeps tiles from running on into the next.
+        places = np.union1d(shared, shared + 1)
+        excerpt = [tokens[place] if is_shared else b"" for place, is_shared in zip(places, np.isin(places, shared))]
+        tiles = [(here, places[there], length) for here, there, length in greedy_tiles(pattern, excerpt, min_match)]
+        if (tiled := sum(length for _, _, length in tiles)) >= _tokens_needed(len(pattern), threshold):
+            yield doc_id, item, tiled / len(pattern), *zip(*tiles)

@@ -62,6 +62,13 @@ def test_no_leak_is_lost_to_stock_phrases_or_without_a_broadcast(spark, configur
     assert 0 < len(leaks) == len(expected) < len(items) * len(texts)
 
 
+def test_a_document_that_holds_the_whole_benchmark_leaks_every_item(spark):
+    items = [(item_id, prose(item_id, 25)) for item_id in range(2500)]
+    dump = as_documents(spark, {1: "\n".join(text for _, text in items)})
+    leaks = find_leaks(dump, as_benchmark(spark, items)).collect()
+    assert sorted(leaks) == [(1, item_id, 1.0, [(0, 25 * item_id, 25)]) for item_id, _ in items]
+
+
 def test_the_sample_s_leaks_are_found_and_little_else(spark, sample_dir):
     items = [row["text"] for row in sample_rows(sample_dir, "benchmark")]
     verbatim = {doc_id for doc_id, text in sample_texts(sample_dir).items() if any(item in text for item in items)}
