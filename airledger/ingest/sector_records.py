@@ -74,7 +74,7 @@ class SectorFiles:
         """Find the sector files in a landing zone, and split and judge their records."""
         lines, known = zone.records(SECTORS_FOLDER, layout.max_file_bytes), texts(layout.known_columns())
         routed = _read_headers(lines, layout, known)
-        names = _survey(routed, known, warn=not zone.is_partial)
+        names = _take_stock(routed, known, warn=not zone.is_partial)
         # Filtered any earlier, the optimizer would repeat the routing of the path for every record joined to it.
         headers = routed.where(F.col("kind").isin(*layout.kinds))
 
@@ -148,7 +148,7 @@ def _read_headers(lines: DataFrame, layout: SectorLayout, known: Column) -> Data
     )
 
 
-def _survey(routed: DataFrame, known: Column, warn: bool) -> list[str]:
+def _take_stock(routed: DataFrame, known: Column, warn: bool) -> list[str]:
     """The known columns that occur. Warns of files that are no sector files and of sectors without any."""
     present = F.explode_outer(F.array_intersect("columns", known)).alias("name")
     names, sectors, strays = routed.select("sector", "kind", present).agg(
