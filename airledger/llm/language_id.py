@@ -52,7 +52,7 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, size: int = 400) ->
     rows that share one count once with their greatest text, other columns are not read, and an empty table
     gives no rows.
     """
-    rows = profiles.select("ngram", "lang", "rank").orderBy("ngram", "lang").take(MAX_PROFILE_ROWS + 1)
+    rows = sorted(profiles.select("ngram", "lang", "rank").take(MAX_PROFILE_ROWS + 1))
     if len(rows) > MAX_PROFILE_ROWS:
         raise ValueError(f"The profiles have over {MAX_PROFILE_ROWS} rows; is lang really a language?")
     model = docs.sparkSession.sparkContext.broadcast(_Profiles(rows, size))

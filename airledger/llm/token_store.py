@@ -118,8 +118,9 @@ class TokenStore:
         by_part = keys.select(F.pmod(fingerprint, F.lit(len(self._part_keys))).alias("part"), fingerprint, "doc_id")
         schema = "shard int, offset long, length long, doc_id long"
         records = map_partitions(_grouped(by_part, "part"), self._look_up, schema)
-        schema = "doc_id long, start long, n_tokens long, ids binary"
-        return map_partitions(_grouped(records, "shard", "offset"), self._read_shards, schema)
+        # The number of tasks is given, since Spark would judge the work by the size of these short rows.
+        by_shard = records.repartition(len(self._shard_starts), "shard").sortWithinPartitions("shard", "offset")
+        return map_partitions(by_shard, self._read_shards, "doc_id long, start long, n_tokens long, ids binary")
 
     def _find(self, part: int, keys: np.ndarray, entries: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The records in the keys' slots, and whether they are the keys' own. ``entries`` reads the index file."""
@@ -179,8 +180,8 @@ def _index_name(part: int) -> str:
     return f"index-{part:07d}.bin"
 
 
-def _grouped(rows: DataFrame, file: str, *order: str) -> DataFrame:
-    return rows.repartition(file).sortWithinPartitions(file, *order)
+def _grouped(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key)
 
 
 def _read_entry(file: NativeFile, kind: np.dtype, origin: int, place: np.ndarray) -> np.ndarray:
