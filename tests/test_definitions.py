@@ -63,5 +63,6 @@ def test_jobs_without_a_definition_are_the_ones_tested_by_other_means():
         "approx_facility_counts",
         "atmospheric_validation",
         "climate_clusters",
+        "refresh_raw_store",
         "stream_landing_files",
     }
