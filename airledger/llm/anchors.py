@@ -17,15 +17,27 @@ from airledger.llm.tasks import map_rows
 Ranges = tuple[np.ndarray, np.ndarray]
 
 
-def first_anchors(corpus: DataFrame, anchor: Callable[[int, str], Iterable[tuple]]) -> DataFrame:
-    """Per document, the anchors that occur there for the first time in the corpus.
+def anchors_of(corpus: DataFrame, anchor: Callable[[int, str], Iterable[tuple]]) -> DataFrame:
+    """Rows of ``doc_id``, ``anchor``, ``first`` and ``stop``, from a function that gives a text's as three arrays."""
+    arrays = map_rows(corpus, anchor, "doc_id long, anchor array<long>, first array<int>, stop array<int>")
+    return arrays.select("doc_id", F.inline(F.arrays_zip("anchor", "first", "stop")))
+
 
-    ``anchor`` turns an id and a text into ``(doc_id, anchors, firsts, stops)``. In the result, ``firsts`` and
-    ``stops`` are the ranges of the anchors that never occur again, and ``leading`` has the first window of
-    each of the others. This takes one aggregate and no join, so frequent anchors are harmless.
+def lone_ranges(anchors: DataFrame) -> DataFrame:
+    """Per document, the ``firsts`` and ``stops`` of the anchors that occur only once.
+
+    Such an anchor's group is its one row, so this takes no join, and frequent anchors are harmless.
+    """
+    place = (F.min(name).alias(name) for name in ("doc_id", "first", "stop"))
+    lone = anchors.groupBy("anchor").agg(F.count("*").alias("count"), *place).where("count = 1")
+    return lone.groupBy("doc_id").agg(*chained(F.col("first"), F.col("stop")))
+
+
+def first_anchors(anchors: DataFrame) -> DataFrame:
+    """Like :func:`lone_ranges`, plus ``leading``: the first windows of other anchors' earliest occurrences.
+
+    Finding those makes Spark sort the anchors.
     """
-    arrays = map_rows(corpus, anchor, "doc_id long, anchor array<long>, first array<int>, stop array<int>")
-    anchors = arrays.select("doc_id", F.inline(F.arrays_zip("anchor", "first", "stop")))
     earliest = anchors.groupBy("anchor").agg(
         F.min(F.struct("doc_id", "first", "stop")).alias("place"), (F.count("*") == 1).alias("lone")
     )

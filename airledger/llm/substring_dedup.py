@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.anchors import chained, covered, equal_runs, first_anchors, gaps, with_arrays
+from airledger.llm.anchors import anchors_of, chained, covered, equal_runs, first_anchors, gaps, with_arrays
 from airledger.llm.corpus import texts
 from airledger.llm.hashing import karp_rabin, word_hashes
 from airledger.llm.tasks import map_rows
@@ -72,7 +72,7 @@ def _matches(corpus: DataFrame, length: int, seed_words: int) -> DataFrame:
     """Disjoint ranges of repeated windows. Their first occurrences lie ``shift`` words on, in ``source_id``."""
     if not 1 <= seed_words <= length:
         raise ValueError("seed_words must be from 1 to length")
-    firsts = settle(first_anchors(corpus, partial(_anchor_text, length, seed_words)))
+    firsts = settle(first_anchors(anchors_of(corpus, partial(_anchor_text, length, seed_words))))
     schema = "doc_id long, start int, passage binary, leading array<int>"
     passages = settle(map_rows(with_arrays(corpus, firsts), partial(_shared_passages, length), schema))
 

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.anchors import chained, covered, equal_runs, first_anchors, gaps, with_arrays
+from airledger.llm.anchors import anchors_of, chained, covered, equal_runs, gaps, lone_ranges, with_arrays
 from airledger.llm.corpus import texts
 from airledger.llm.hashing import GOLDEN_RATIO, eight_bytes_at
 from airledger.llm.suffix_array import agree_with_previous, sorted_buckets
@@ -29,6 +29,7 @@ from airledger.operators.joins import measured_lookup
 from airledger.sources.scratch import settle
 
 _BLOCK_BYTES = 1 << 20
+_WINDOWS_AT_ONCE = 1 << 16
 _FRAGMENT_WINDOWS = 256
 _PASSAGE = "doc_id long, start int, data binary"
 
@@ -50,7 +51,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, fragments_per_anch
     if not 8 <= length <= 1000 or not 1 <= fragments_per_anchor <= 5000:
         raise ValueError("length must be from 8 to 1000, and fragments_per_anchor from 1 to 5000")
     corpus = texts(docs)
-    unique = settle(first_anchors(corpus, partial(_anchor_text, length)).drop("leading"))
+    unique = settle(lone_ranges(anchors_of(corpus, partial(_anchor_text, length))))
     passages = settle(map_rows(with_arrays(corpus, unique), partial(_shared_passages, length), _PASSAGE))
     fragments = _fragments(passages, length, fragments_per_anchor).repartition("anchor").sortWithinPartitions("anchor")
     earliest = map_partitions(fragments, partial(_sort_blocks, length), "doc_id long, firsts int, stops int")
@@ -95,38 +96,45 @@ def _string_hashes(data: bytes, size: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _anchor_ranges(hashes: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The least of every ``choices`` neighbouring hashes, each with the first and the stop of its range."""
+def _least(hashes: np.ndarray, choices: int) -> np.ndarray:
+    """Each window's anchor: the least of ``choices`` neighbouring hashes."""
     least, reach = hashes, 1
     while step := min(reach, choices - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    firsts, stops = equal_runs(least)
-    return least[firsts], firsts, stops
+    return least
+
+
+def _pieces(data: bytes, length: int, first: int, stop: int, most: int) -> Iterator[tuple[int, bytes]]:
+    """A range of windows in parts of at ``most`` so many: the first window and the bytes of each."""
+    for at in range(first, stop, most):
+        yield at, data[at : min(at + most, stop) + length - 1]
 
 
 def _anchor_text(length: int, doc_id: int, text: str) -> Iterator[tuple]:
-    if len(data := text.encode()) < length:
-        return
-    size = _anchor_sizes(length)[0]
-    hashes = _string_hashes(data, size)
-    anchors, firsts, stops = _anchor_ranges(hashes, length - size + 1)
-    # Periodic text repeats within one range. An anchor that is in the text twice is therefore reported twice.
-    hashes.sort()
-    times = np.minimum(hashes.searchsorted(anchors, "right") - hashes.searchsorted(anchors), 2)
-    yield doc_id, anchors.repeat(times), firsts.repeat(times), stops.repeat(times)
+    data, size = text.encode(), _anchor_sizes(length)[0]
+    for at, piece in _pieces(data, length, 0, len(data) - length + 1, _WINDOWS_AT_ONCE):
+        hashes, choices = _string_hashes(piece, size), length - size + 1
+        anchors = _least(hashes, choices)
+        firsts, stops = equal_runs(anchors)
+        # Periodic text repeats within a range. Its anchor then enters a window that has it already, and is not lone.
+        again = np.unique(stops.searchsorted(np.flatnonzero(hashes[choices:] == anchors[:-1]), "right"))
+        firsts, stops = np.append(firsts, firsts[again]), np.append(stops, stops[again])
+        yield doc_id, anchors[firsts], at + firsts, at + stops
 
 
 def _shared_passages(length: int, doc_id: int, text: str, firsts: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
     data = text.encode()
     for first, stop in zip(*gaps(firsts, stops, len(data) - length + 1)):
-        yield doc_id, first, data[first : stop + length - 1]
+        for at, passage in _pieces(data, length, first, stop, _WINDOWS_AT_ONCE):
+            yield doc_id, at, passage
 
 
 def _cut_fragments(length: int, size: int, doc_id: int, start: int, data: bytes) -> Iterator[tuple]:
-    ranges = _anchor_ranges(_string_hashes(data, size), length - size + 1)
-    for anchor, first, stop in zip(*(values.tolist() for values in ranges)):
-        for at in range(first, stop, _FRAGMENT_WINDOWS):
-            yield anchor, doc_id, start + at, data[at : min(at + _FRAGMENT_WINDOWS, stop) + length - 1]
+    anchors = _least(_string_hashes(data, size), length - size + 1)
+    firsts, stops = equal_runs(anchors)
+    for anchor, first, stop in zip(anchors[firsts].tolist(), firsts.tolist(), stops.tolist()):
+        for at, fragment in _pieces(data, length, first, stop, _FRAGMENT_WINDOWS):
+            yield anchor, doc_id, start + at, fragment
 
 
 def _sort_blocks(length: int, fragments: Iterator[tuple]) -> Iterator[tuple]:
