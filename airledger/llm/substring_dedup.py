@@ -12,9 +12,9 @@ after the first, little text is left.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +27,17 @@ from airledger.operators.joins import lookup
 from airledger.sources.scratch import settle
 
 # An occurrence of a seed. ``context`` has the words of the windows that picked it, and begins at word
-# ``start`` of the document. The seed lies ``seed`` words into it.
+# ``start`` of the document. The seed lies ``seed`` words into it. Periodic text has the same context over and
+# over; only the first is joined, and its row's ``echo`` counts the windows of the others.
 _OCCURRENCE = ("doc_id", "start", "seed", "context")
 
 
 def maximal_repeats(docs: DataFrame, length: int = 20, seed_words: int = 6) -> DataFrame:
-    """The runs of ``length`` words or more that also start earlier, each with the place where they first do.
+    """The runs of ``length`` words or more that also start earlier, each with an earlier place where they do.
 
     Returns ``doc_id``, ``start``, ``end`` (exclusive), ``source_id`` and ``source_start``, in words. A run goes on
-    for as long as its windows have their first occurrences side by side, so runs with different sources may
-    overlap. ``seed_words`` does not change the result: longer seeds meet less often by chance, but more are
+    for as long as its windows' sources lie side by side, so runs with different sources may overlap.
+    ``seed_words`` does not change which words are covered: longer seeds meet less often by chance, but more are
     picked. Odd input is treated as in :func:`remove_repeated_words`.
     """
     matches = _matches(texts(docs), length, seed_words)
@@ -69,7 +70,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 20, seed_words: int = 6
 
 
 def _matches(corpus: DataFrame, length: int, seed_words: int) -> DataFrame:
-    """Disjoint ranges of repeated windows. Their first occurrences lie ``shift`` words on, in ``source_id``."""
+    """Disjoint ranges of repeated windows. Their earlier occurrences lie ``shift`` words on, in ``source_id``."""
     if not 1 <= seed_words <= length:
         raise ValueError("seed_words must be from 1 to length")
     firsts = settle(first_anchors(anchors_of(corpus, partial(_anchor_text, length, seed_words))))
@@ -77,7 +78,7 @@ def _matches(corpus: DataFrame, length: int, seed_words: int) -> DataFrame:
     passages = settle(map_rows(with_arrays(corpus, firsts), partial(_shared_passages, length), schema))
 
     def occurrences(among: DataFrame, leading: bool) -> DataFrame:
-        columns = "anchor long, doc_id long, start int, seed int, context string"
+        columns = "anchor long, doc_id long, start int, seed int, context string, windows int, echo int"
         return map_rows(among, partial(_cut_contexts, length, seed_words, leading), columns)
 
     later = occurrences(passages, leading=False)
@@ -87,7 +88,7 @@ def _matches(corpus: DataFrame, length: int, seed_words: int) -> DataFrame:
     while True:
         pairs = lookup(later, earliest, ["anchor"], "inner").where(F.struct(*_OCCURRENCE) != F.col("source"))
         extended = settle(_extend(pairs, length))
-        found.append(extended.select("match.*").where(F.col("first") < F.col("stop")))
+        found.append(extended.select(F.inline("matches")))
         later = extended.select(F.inline("unmatched"))
         if later.isEmpty():
             return stack(found)
@@ -96,15 +97,21 @@ def _matches(corpus: DataFrame, length: int, seed_words: int) -> DataFrame:
 
 
 def _extend(pairs: DataFrame, length: int) -> DataFrame:
-    """Extend each seed both ways. ``match`` has the windows that this reaches, ``unmatched`` those on either side."""
+    """Extend each seed both ways. ``matches`` has the windows that this reaches, ``unmatched`` those on each side."""
     words, others, seed, other_seed = F.col("words"), F.col("others"), F.col("seed"), F.col("source.seed")
-    start, low, high = F.col("start"), F.col("low"), F.col("high")
+    start, windows, low, high = F.col("start"), F.col("windows"), F.col("low"), F.col("high")
     same = (F.col("context") == F.col("source.context")) & (seed == other_seed)
     leftwards = _common_prefix(F.reverse(F.slice(words, 1, seed)), F.reverse(F.slice(others, 1, other_seed)))
     rightwards = _common_prefix(F.slice(words, seed + 1, length), F.slice(others, other_seed + 1, length))
-    reached = pairs.withColumns({"words": F.split("context", " "), "others": F.split("source.context", " ")})
+    reached = pairs.withColumn("words", F.when(~same, F.split("context", " ")))
+    reached = reached.withColumn("others", F.when(~same, F.split("source.context", " ")))
     reached = reached.withColumn("low", F.when(same, 0).otherwise(seed - leftwards))
-    reached = reached.withColumn("high", F.when(same, F.size(words)).otherwise(seed + rightwards))
+    reached = reached.withColumn("high", F.when(same, windows + (length - 1)).otherwise(seed + rightwards))
+
+    def match(first: Column, stop: Column, source_id: str, shift: Column) -> Column:
+        bounds = (start + first).alias("first"), (start + stop).alias("stop")
+        source = F.col(source_id).alias("source_id"), shift.alias("shift")
+        return F.when(first < stop, F.struct("doc_id", *bounds, *source))
 
     def regrown(mismatch: Column, first: Column, stop: Column) -> Column:
         """The windows from ``first`` to ``stop``, under a seed that takes in the word at ``mismatch``."""
@@ -114,19 +121,18 @@ def _extend(pairs: DataFrame, length: int) -> DataFrame:
             (start + first).alias("start"),
             (seed - first).alias("seed"),
             F.array_join(F.slice(words, first + 1, stop - first + (length - 1)), " ").alias("context"),
+            (stop - first).alias("windows"),
+            F.lit(0).alias("echo"),
         )
         return F.when(first < stop, occurrence)
 
-    window_count, stop = F.size(words) - (length - 1), high - (length - 1)
-    match = F.struct(
-        "doc_id",
-        (start + low).alias("first"),
-        (start + stop).alias("stop"),
-        F.col("source.doc_id").alias("source_id"),
-        (F.col("source.start") + other_seed - start - seed).alias("shift"),
+    stop = high - (length - 1)
+    matches = F.array(
+        match(low, stop, "source.doc_id", F.col("source.start") + other_seed - start - seed),
+        match(windows, windows + F.col("echo"), "doc_id", -windows),
     )
-    sides = regrown(low - 1, F.lit(0), F.least(low, window_count)), regrown(high, F.greatest(low, stop), window_count)
-    return reached.select(match.alias("match"), F.array_compact(F.array(*sides)).alias("unmatched"))
+    sides = F.array(regrown(low - 1, F.lit(0), F.least(low, windows)), regrown(high, F.greatest(low, stop), windows))
+    return reached.select(F.array_compact(matches).alias("matches"), F.array_compact(sides).alias("unmatched"))
 
 
 def _common_prefix(words: Column, others: Column) -> Column:
@@ -137,7 +143,8 @@ def _common_prefix(words: Column, others: Column) -> Column:
 def _winnow(words: list[bytes], length: int, seed_words: int) -> tuple[np.ndarray, ...]:
     """The hash of each picked seed, the first and the stop of the windows that pick it, and its position."""
     seeds = karp_rabin(word_hashes(words), seed_words).view(np.int64)
-    picks = sliding_window_view(seeds, length - seed_words + 1).argmin(axis=1)
+    shape = len(words) - length + 1, length - seed_words + 1
+    picks = np.ndarray(shape, np.int64, seeds, strides=(8, 8)).argmin(axis=1)
     picks += np.arange(len(picks))
     firsts, stops = equal_runs(picks)
     return seeds[picks[firsts]], firsts, stops, picks[firsts]
@@ -161,9 +168,17 @@ def _cut_contexts(
     length: int, seed_words: int, wanted: bool, doc_id: int, start: int, passage: bytes, leading: np.ndarray
 ) -> Iterator[tuple]:
     words, leaders = passage.split(), set(leading.tolist())
-    for anchor, first, stop, at in zip(*(values.tolist() for values in _winnow(words, length, seed_words))):
-        if (start + first in leaders) == wanted:
-            yield anchor, doc_id, start + first, at - first, b" ".join(words[first : stop + length - 1])
+    picked = zip(*(values.tolist() for values in _winnow(words, length, seed_words)))
+    occurrences = (
+        (start + first in leaders, anchor, at - first, words[first : stop + length - 1])
+        for anchor, first, stop, at in picked
+    )
+    position = start
+    for (leads, anchor, seed, context), equal in groupby(occurrences):
+        windows, copies = len(context) - length + 1, sum(1 for _ in equal)
+        if leads == wanted:
+            yield anchor, doc_id, position, seed, b" ".join(context), windows, (copies - 1) * windows
+        position += copies * windows
 
 
 def _cut_repeats(length: int, doc_id: int, text: str, firsts: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:

@@ -31,6 +31,11 @@ def test_repeats_are_maximal_and_name_their_source_even_if_the_seed_came_first_e
     assert sorted(maximal_repeats(as_documents(spark, texts)).collect()) == [(2, 3, 73, 1, 2), (3, 1, 21, 2, 74)]
 
 
+def test_a_periodic_text_is_one_repeat_of_itself(spark):
+    repeats = maximal_repeats(as_documents(spark, {1: "again " * 5000}))
+    assert repeats.collect() == [(1, 1, 5000, 1, 0)]
+
+
 def test_the_report_on_the_sample_matches_brute_force(spark, sample_dir):
     words = {doc_id: brute_force.words(text) for doc_id, text in sample_texts(sample_dir).items()}
     found = by_id(jobs.repeated_words(spark, sample_dir))
