@@ -6,7 +6,7 @@ anchor occurs once in the corpus occurs once too. Neighbouring windows mostly pi
 handled together as a range, from ``first`` up to but excluding ``stop``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,9 +18,17 @@ Ranges = tuple[np.ndarray, np.ndarray]
 
 
 def anchors_of(corpus: DataFrame, anchor: Callable[[int, str], Iterable[tuple]]) -> DataFrame:
-    """Rows of ``doc_id``, ``anchor``, ``first`` and ``stop``, from a function that gives a text's as three arrays."""
-    arrays = map_rows(corpus, anchor, "doc_id long, anchor array<long>, first array<int>, stop array<int>")
-    return arrays.select("doc_id", F.inline(F.arrays_zip("anchor", "first", "stop")))
+    """Rows of ``doc_id``, ``anchor`` and ``range``, from a function that gives a text's anchors, firsts and stops.
+
+    These are the most numerous rows of a search, so a range is one number, with its first in the high half.
+    """
+
+    def packed_anchors(doc_id: int, text: str) -> Iterator[tuple]:
+        for _, anchors, firsts, stops in anchor(doc_id, text):
+            yield doc_id, anchors, firsts.astype(np.int64) << 32 | stops
+
+    arrays = map_rows(corpus, packed_anchors, "doc_id long, anchor array<long>, range array<long>")
+    return arrays.select("doc_id", F.inline(F.arrays_zip("anchor", "range")))
 
 
 def lone_ranges(anchors: DataFrame) -> DataFrame:
@@ -28,9 +36,9 @@ def lone_ranges(anchors: DataFrame) -> DataFrame:
 
     Such an anchor's group is its one row, so this takes no join, and frequent anchors are harmless.
     """
-    place = (F.min(name).alias(name) for name in ("doc_id", "first", "stop"))
+    place = F.min("doc_id").alias("doc_id"), F.min("range").alias("range")
     lone = anchors.groupBy("anchor").agg(F.count("*").alias("count"), *place).where("count = 1")
-    return lone.groupBy("doc_id").agg(*chained(F.col("first"), F.col("stop")))
+    return lone.groupBy("doc_id").agg(*_chained(F.col("range")))
 
 
 def first_anchors(anchors: DataFrame) -> DataFrame:
@@ -38,29 +46,33 @@ def first_anchors(anchors: DataFrame) -> DataFrame:
 
     Finding those makes Spark sort the anchors.
     """
-    earliest = anchors.groupBy("anchor").agg(
-        F.min(F.struct("doc_id", "first", "stop")).alias("place"), (F.count("*") == 1).alias("lone")
-    )
-    lone, first = F.col("lone"), F.col("first")
-    return (
-        earliest.select("place.*", "lone")
-        .groupBy("doc_id")
-        .agg(
-            *chained(F.when(lone, first), F.when(lone, F.col("stop"))),
-            F.sort_array(F.collect_list(F.when(~lone, first))).alias("leading"),
-        )
-    )
+    place, lone = F.min(F.struct("doc_id", "range")).alias("place"), F.col("lone")
+    earliest = anchors.groupBy("anchor").agg(place, (F.count("*") == 1).alias("lone")).select("place.*", "lone")
+    leading = F.sort_array(F.collect_list(F.when(~lone, _first(F.col("range"))))).alias("leading")
+    return earliest.groupBy("doc_id").agg(*_chained(F.when(lone, F.col("range"))), leading)
 
 
 def chained(first: Column, stop: Column) -> list[Column]:
     """Aggregates ``firsts`` and ``stops``: one document's disjoint ranges in order, with those that touch made one."""
-    firsts, stops = F.collect_list(first), F.collect_list(stop)
+    return _chained(F.shiftleft(first.cast("long"), 32) + stop)
+
+
+def _chained(packed: Column) -> list[Column]:
+    firsts, stops = (F.transform(F.collect_list(packed), part) for part in (_first, _stop))
     return [
         F.sort_array(F.array_except(firsts, stops)).alias("firsts"),
         F.sort_array(F.array_except(stops, firsts)).alias("stops"),
     ]
 
 
+def _first(packed: Column) -> Column:
+    return F.shiftright(packed, 32).cast("int")
+
+
+def _stop(packed: Column) -> Column:
+    return packed.bitwiseAND(0xFFFFFFFF).cast("int")
+
+
 def with_arrays(corpus: DataFrame, arrays: DataFrame) -> DataFrame:
     """Each text beside its document's arrays of positions, which are empty where it has no row."""
     filled = {name: F.coalesce(name, F.array().cast("array<int>")) for name in arrays.columns if name != "doc_id"}

@@ -19,10 +19,10 @@ COVER = (0, 1, 6, 8, 18)
 _KEY_BYTES = 5
 MAX_TEXT_BYTES = 1 << (63 - 8 * _KEY_BYTES)
 
-_IN_COVER = np.isin(np.arange(PERIOD), COVER)
+_IN_COVER = np.isin(np.arange(2 * PERIOD) % PERIOD, COVER)
 
 
-def sorted_buckets(text: bytes, positions: np.ndarray, bucket_size: int = 1 << 15) -> Iterator[np.ndarray]:
+def sorted_buckets(text: bytes, positions: np.ndarray, bucket_size: int = 1 << 14) -> Iterator[np.ndarray]:
     """The suffix array of the given positions, in consecutive parts of about ``bucket_size``.
 
     The text is made of pieces of UTF-8. Suffixes that share their first five bytes are in one part.
@@ -61,7 +61,7 @@ def _buckets(words: np.ndarray, positions: np.ndarray, size: int) -> Iterator[np
 
 def _rank_sample(words: np.ndarray, text_length: int) -> np.ndarray:
     """The rank of each suffix whose position is in the cover, in text order, by prefix doubling."""
-    sample = np.flatnonzero(np.tile(_IN_COVER, text_length // PERIOD + 1)[: text_length + 1])
+    sample = np.flatnonzero(np.tile(_IN_COVER, text_length // len(_IN_COVER) + 1)[: text_length + 1])
     ranks, tied = _rank_by_period(words, sample)
     step = len(COVER)
     while len(tied):
@@ -93,7 +93,7 @@ def _break_ties(positions: np.ndarray, ties: np.ndarray, sample_ranks: np.ndarra
     ties_by_residue = ties + _count_less(ties, residues)[0]
     less = (1 - len(COVER)) * _count_less(ties_by_residue, rank_at(positions + -residues % PERIOD))[0]
     for shift in range(PERIOD):
-        met = np.flatnonzero(np.roll(_IN_COVER, -shift)[residues])
+        met = np.flatnonzero(_IN_COVER[shift:][residues])
         less[met] += _count_less(ties[met], rank_at(positions[met] + shift))[0]
     return less
 

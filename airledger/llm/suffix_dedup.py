@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from airledger.llm.anchors import anchors_of, chained, covered, equal_runs, gaps, lone_ranges, with_arrays
 from airledger.llm.corpus import texts
-from airledger.llm.hashing import GOLDEN_RATIO, eight_bytes_at
+from airledger.llm.hashing import GOLDEN_RATIO
 from airledger.llm.suffix_array import agree_with_previous, sorted_buckets
 from airledger.llm.tasks import map_partitions, map_rows
 from airledger.operators.frames import stack
 from airledger.operators.joins import measured_lookup
 from airledger.sources.scratch import settle
 
-_BLOCK_BYTES = 1 << 20
+# Blocks of this size are sorted within the processor's cache.
+_BLOCK_BYTES = 1 << 17
 _WINDOWS_AT_ONCE = 1 << 16
 _FRAGMENT_WINDOWS = 256
 _PASSAGE = "doc_id long, start int, data binary"
@@ -87,13 +88,13 @@ def _anchor_sizes(length: int) -> list[int]:
 
 def _string_hashes(data: bytes, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes at each position."""
-    words, count = eight_bytes_at(data).astype(np.uint64), len(data) - size + 1
-    hashes = np.ones(count, np.uint64)
-    for offset in (*range(0, size - 8, 8), size - 8):
-        hashes ^= hashes >> 32
-        hashes += words[offset : offset + count]
-        hashes *= GOLDEN_RATIO
-    return hashes.view(np.int64)
+    hashes, reach = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy(), 8
+    while True:
+        scrambled = hashes * GOLDEN_RATIO
+        if not (step := min(reach, size - reach)):
+            return scrambled.view(np.int64)
+        scrambled ^= scrambled >> 32
+        hashes, reach = scrambled[:-step] + hashes[step:], reach + step
 
 
 def _least(hashes: np.ndarray, choices: int) -> np.ndarray:
@@ -117,8 +118,9 @@ def _anchor_text(length: int, doc_id: int, text: str) -> Iterator[tuple]:
         anchors = _least(hashes, choices)
         firsts, stops = equal_runs(anchors)
         # Periodic text repeats within a range. Its anchor then enters a window that has it already, and is not lone.
-        again = np.unique(stops.searchsorted(np.flatnonzero(hashes[choices:] == anchors[:-1]), "right"))
-        firsts, stops = np.append(firsts, firsts[again]), np.append(stops, stops[again])
+        if (entering := hashes[choices:] == anchors[:-1]).any():
+            again = np.unique(stops.searchsorted(np.flatnonzero(entering), "right"))
+            firsts, stops = np.append(firsts, firsts[again]), np.append(stops, stops[again])
         yield doc_id, anchors[firsts], at + firsts, at + stops
 
 
