@@ -1,6 +1,7 @@
 """Telling prose from junk, by two fixed rules and a learned decision list. Texts never leave the JVM."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -86,30 +87,46 @@ def _measured(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def _counts(text: Column) -> Column:
-    def outside(characters: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[{characters}]+", ""))
-
     def count(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
+        word_chars = F.length(F.array_join(words, ""))
+
+        def among(characters: str) -> Column:
+            return F.length(unusual) - F.length(F.regexp_replace(unusual, f"[{characters}]+", ""))
+
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.length(text) - outside(SYMBOLS),
+            "word_chars": word_chars,
+            "n_symbols": among(SYMBOLS),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": F.when(_may_repeat(words), _repeated_words(words)).otherwise(0),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_letters": outside(r"^\p{L}\p{M}"),
-            "n_upper_case": F.length(text) - outside(r"\p{Lu}"),
+            "n_letters": word_chars - among(rf"^\p{{L}}\p{{M}}{WHITE_SPACE}"),
+            "n_upper_case": among(r"\p{Lu}"),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    return let(F.struct(words_of(text).alias("words"), lines.alias("lines")), count)
+    # No count is of these characters, which make up most of a text.
+    unusual = F.regexp_replace(text, "[a-z ]+", "")
+    return let(F.struct(words_of(text).alias("words"), lines.alias("lines"), unusual.alias("unusual")), count)
+
+
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows have equal hashes. In most texts none do, and their windows are never spelled out."""
+
+    def widened(step: int, hashes: Column) -> Column:
+        return F.zip_with(hashes, F.slice(hashes, step + 1, F.size(hashes)), lambda one, other: F.xxhash64(one, other))
+
+    hashes, width = words, 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = let(hashes, partial(widened, step)), width + step
+    return (F.size(words) > REPEAT_WINDOW) & (F.size(F.array_distinct(hashes)) < F.size(words))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, which a hash set shows at less cost."""
+    """Sorting brings equal windows together. Each covers its words up to the start of the next repeated one."""
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda at, index: F.least(F.get(starts, index + 1) - at, F.lit(REPEAT_WINDOW)))
@@ -121,11 +138,8 @@ def _repeated_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
+    def window(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)).alias("text"), at.alias("start"))
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), window)
+    return let(let(F.sort_array(windows), repeated_starts), covered)
