@@ -14,6 +14,7 @@ from airledger.llm.frames import let
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
+VARIETY_STRETCH = 100
 SYMBOLS = "#*$%&|<>"
 
 # What a learned rule may test: each statistic is the first count divided by the second.
@@ -33,7 +34,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, the counts of each whole text, the ``RATIOS`` and ``base_failed``, the fixed rules' verdict.
 
     ``word_chars`` counts code points in words, ``n_dup_lines`` the lines with a word that equal an earlier line, and
-    ``n_repeat_words`` the words in runs of eight that the text has twice or more. A ratio over nothing is 0.
+    ``n_repeat_words`` the words in runs of eight that the text has twice or more. ``n_distinct_words`` starts anew
+    every hundred words. A ratio over nothing is 0.
     """
     return _measured(texts(docs), "doc_id")
 
@@ -101,7 +103,7 @@ def _counts(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(_may_repeat(words), _repeated_words(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_distinct_words": _distinct_per_stretch(words),
             "n_letters": word_chars - among(rf"^\p{{L}}\p{{M}}{WHITE_SPACE}"),
             "n_upper_case": among(r"\p{Lu}"),
         }
@@ -113,6 +115,15 @@ def _counts(text: Column) -> Column:
     return let(F.struct(words_of(text).alias("words"), lines.alias("lines"), unusual.alias("unusual")), count)
 
 
+def _distinct_per_stretch(words: Column) -> Column:
+    """Counted over a whole text, the share of distinct words falls with its length, and books would look like spam."""
+
+    def add(total: Column, skipped: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, skipped + 1, VARIETY_STRETCH)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(words), F.lit(VARIETY_STRETCH)), F.lit(0), add)
+
+
 def _may_repeat(words: Column) -> Column:
     """Whether two windows have equal hashes. In most texts none do, and their windows are never spelled out."""
 

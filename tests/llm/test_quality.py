@@ -26,6 +26,11 @@ def test_counts_match_brute_force(spark):
     assert [found[doc_id].base_failed for doc_id in range(1004, 1008)] == [True, False, False, True]
 
 
+def test_a_long_text_has_the_same_variety_as_a_short_one_of_its_kind(spark):
+    found = by_id(quality.text_statistics(as_documents(spark, {1: prose(1, 500), 2: prose(2, 50_000)})))
+    assert abs(found[1].distinct_word_share - found[2].distinct_word_share) < 0.05
+
+
 def test_planted_conjunctions_are_recovered_from_noisy_labels():
     rng = np.random.default_rng(7)
     examples = {name: rng.random(6000) for name in "abcd"}
