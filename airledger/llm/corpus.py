@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.values import quoted
+from airledger.llm.frames import has_repeats
 from airledger.sources.folders import escape_glob
 
 # Words lie between ASCII white space. In Python, ``bytes.split()`` cuts at the same characters.
@@ -22,7 +23,7 @@ def documents(docs: DataFrame) -> DataFrame:
     with the greatest text stands for it. Texts are shuffled only if the ids show that there are such rows.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if not has_repeats(docs, ["doc_id"]):
         return docs
     row = F.struct(*map(quoted, docs.columns))
     return docs.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")

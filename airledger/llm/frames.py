@@ -14,6 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def has_repeats(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key occurs twice. Only the keys are read."""
+    return not rows.groupBy(*keys).count().where("count > 1").isEmpty()
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """The rows as a new Parquet table in the shared folder, whose readers can each take only some columns."""
     spark = rows.sparkSession

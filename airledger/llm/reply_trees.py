@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.corpus import readable
-from airledger.llm.frames import numbered
+from airledger.llm.frames import has_repeats, numbered
 from airledger.operators.frames import stack
 from airledger.operators.joins import lookup
+from airledger.operators.keyed import keep_greatest
 from airledger.sources.scratch import settle
 
 _MESSAGE = ["conv_id", "message_id"]
+_ROWS_PER_TASK = 50_000
 
 
 def as_replies(turns: DataFrame) -> DataFrame:
@@ -39,9 +41,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     columns are not read, and an empty table gives no rows.
     """
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
-    content = F.struct(score, "parent_id", readable("role").alias("role"), readable("text").alias("text"))
-    messages = messages.select(*_MESSAGE, content.alias("content")).dropna(subset=_MESSAGE)
-    messages = settle(messages.groupBy(*_MESSAGE).agg(F.max("content").alias("content")).select(*_MESSAGE, "content.*"))
+    content = score, "parent_id", readable("role").alias("role"), readable("text").alias("text")
+    messages = messages.select(*_MESSAGE, *content).dropna(subset=_MESSAGE)
+    if has_repeats(messages, _MESSAGE):
+        messages = settle(keep_greatest(messages, _MESSAGE))
 
     paths, jumps = _climb(messages)
     parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
@@ -64,12 +67,13 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         F.coalesce("score", F.lit(0.0)).alias("total"),
         F.col("score").isNotNull().cast("long").alias("scored"),
     )
-    sums, whole, jumps, waiting = ("length", "total", "scored"), [], [], None
+    sums, whole, jumps, waiting = ("length", "total", "scored"), [], [], stretches.count()
     while True:
         upper = stack([stretches, *whole]).select(
             "conv_id", F.col("message_id").alias("above"), F.struct("above", *sums).alias("upper")
         )
-        joined = settle(lookup(stretches, upper, ["conv_id", "above"]))
+        # All later passes read this result, and the passes for deep trees have few rows.
+        joined = settle(lookup(stretches, upper, ["conv_id", "above"])).coalesce(waiting // _ROWS_PER_TASK + 1)
         whole.append(joined.where(F.col("upper").isNull()).drop("upper"))
         going_on = joined.where(F.col("upper").isNotNull())
         waited, waiting = waiting, going_on.count()
