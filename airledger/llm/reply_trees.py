@@ -48,7 +48,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     paths, jumps = _climb(messages)
     parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = paths.join(parents, _MESSAGE, "left_anti").withColumn("branch_score", F.try_divide("total", "scored"))
+    leaves = paths.join(messages.select(*_MESSAGE).join(parents, _MESSAGE, "left_anti"), _MESSAGE)
+    leaves = leaves.withColumn("branch_score", F.try_divide("total", "scored"))
     order = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("length"), "message_id")
     chosen = leaves.withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
     turns = _descend(chosen.select(*_MESSAGE, "branch", "branch_score", (F.col("length") - 1).alias("turn")), jumps)
@@ -72,8 +73,9 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         upper = stack([stretches, *whole]).select(
             "conv_id", F.col("message_id").alias("above"), F.struct("above", *sums).alias("upper")
         )
-        # All later passes read this result, and the passes for deep trees have few rows.
-        joined = settle(lookup(stretches, upper, ["conv_id", "above"])).coalesce(waiting // _ROWS_PER_TASK + 1)
+        # All later passes read this result, and the passes for deep trees have few rows. It keeps two partitions
+        # at least, since Spark would bring whatever is joined to a single partition into one task.
+        joined = settle(lookup(stretches, upper, ["conv_id", "above"])).coalesce(waiting // _ROWS_PER_TASK + 2)
         whole.append(joined.where(F.col("upper").isNull()).drop("upper"))
         going_on = joined.where(F.col("upper").isNotNull())
         waited, waiting = waiting, going_on.count()
