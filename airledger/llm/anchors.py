@@ -44,14 +44,24 @@ def lone_ranges(anchors: DataFrame) -> DataFrame:
 def first_anchors(anchors: DataFrame) -> DataFrame:
     """Like :func:`lone_ranges`, plus ``leading``: the first windows of other anchors' earliest occurrences.
 
-    Finding those makes Spark sort the anchors.
+    The anchors must come from :func:`once_per_text`. The least ``doc_id`` then names the earliest occurrence, and
+    Spark can aggregate them in a hash table instead of sorting them.
     """
-    place, lone = F.min(F.struct("doc_id", "range")).alias("place"), F.col("lone")
-    earliest = anchors.groupBy("anchor").agg(place, (F.count("*") == 1).alias("lone")).select("place.*", "lone")
+    place = F.min("doc_id").alias("doc_id"), F.min_by("range", "doc_id").alias("range")
+    earliest = anchors.groupBy("anchor").agg(F.count("*").alias("count"), *place)
+    lone = (F.col("count") == 1) & (_first(F.col("range")) < _stop(F.col("range")))
     leading = F.sort_array(F.collect_list(F.when(~lone, _first(F.col("range"))))).alias("leading")
     return earliest.groupBy("doc_id").agg(*_chained(F.when(lone, F.col("range"))), leading)
 
 
+def once_per_text(anchors: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first occurrence of each of a text's anchors. Its range is left empty if the text has the anchor again."""
+    if len(set(anchors.tolist())) == len(anchors):
+        return anchors, firsts, stops
+    distinct, at, counts = np.unique(anchors, return_index=True, return_counts=True)
+    return distinct, firsts[at], np.where(counts == 1, stops[at], firsts[at])
+
+
 def chained(first: Column, stop: Column) -> list[Column]:
     """Aggregates ``firsts`` and ``stops``: one document's disjoint ranges in order, with those that touch made one."""
     return _chained(F.shiftleft(first.cast("long"), 32) + stop)

@@ -45,6 +45,11 @@ def words_of(text: Column | str) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by one space. Only other spacing is touched, which is cheaper than splitting."""
+    return F.trim(F.regexp_replace(text, rf"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<!\x20))", " "))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The :func:`documents` whose ``doc_id`` is not in ``unwanted``, with their columns as they came."""
     return documents(docs).join(unwanted.select("doc_id"), "doc_id", "left_anti").select(*map(quoted, docs.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm import chat, decontamination, language_id, packing, quality, secrets, simhash
-from airledger.llm.corpus import read_table, words_of
+from airledger.llm.corpus import read_table, single_spaced
 from airledger.llm.reply_trees import as_replies
 from airledger.llm.substring_dedup import remove_repeated_words
 from airledger.llm.suffix_dedup import remove_repeated_bytes
@@ -37,7 +37,7 @@ def repeated_words(spark: SparkSession, folder: str, length: int = 20) -> DataFr
     """How many words of each document repeat an earlier passage, and a checksum of the rest."""
     cut = remove_repeated_words(read_table(spark, folder, "documents"), length)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    kept = F.array_join(words_of("text"), " ")
+    kept = single_spaced("text")
     return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(kept, 256).alias("kept_sha256"))
 
 

@@ -3,6 +3,7 @@
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks one *seed* of a few words in every window, and equal
 windows pick the same. Each occurrence of a seed is joined to the earliest one, and their match is extended
 both ways by comparing words. Matches that continue each other are chained into maximal repeats.
+Of equal passages only the earliest takes part, so a group of copies brings its seeds to the join once.
 
 Joining to the earliest occurrence alone keeps the join linear, but two later ones may share more with each
 other than with it. Both then break off at the same word. So the seed grows to take in that word, and the
@@ -18,7 +19,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.anchors import anchors_of, chained, covered, equal_runs, first_anchors, gaps, with_arrays
+from airledger.llm.anchors import (
+    anchors_of,
+    chained,
+    covered,
+    equal_runs,
+    first_anchors,
+    gaps,
+    once_per_text,
+    with_arrays,
+)
 from airledger.llm.corpus import texts
 from airledger.llm.hashing import karp_rabin, word_hashes
 from airledger.llm.tasks import map_rows
@@ -74,8 +84,8 @@ def _matches(corpus: DataFrame, length: int, seed_words: int) -> DataFrame:
     if not 1 <= seed_words <= length:
         raise ValueError("seed_words must be from 1 to length")
     firsts = settle(first_anchors(anchors_of(corpus, partial(_anchor_text, length, seed_words))))
-    schema = "doc_id long, start int, passage binary, leading array<int>"
-    passages = settle(map_rows(with_arrays(corpus, firsts), partial(_shared_passages, length), schema))
+    schema = "doc_id long, start int, stop int, passage binary, leading array<int>"
+    passages, copies = _without_copies(map_rows(with_arrays(corpus, firsts), partial(_shared_passages, length), schema))
 
     def occurrences(among: DataFrame, leading: bool) -> DataFrame:
         columns = "anchor long, doc_id long, start int, seed int, context string, windows int, echo int"
@@ -84,20 +94,31 @@ def _matches(corpus: DataFrame, length: int, seed_words: int) -> DataFrame:
     later = occurrences(passages, leading=False)
     earliest = occurrences(passages.where(F.size("leading") > 0), leading=True)
     earliest = earliest.select("anchor", F.struct(*_OCCURRENCE).alias("source"))
-    found = []
+    found = [copies]
     while True:
         pairs = lookup(later, earliest, ["anchor"], "inner").where(F.struct(*_OCCURRENCE) != F.col("source"))
         extended = settle(_extend(pairs, length))
-        found.append(extended.select(F.inline("matches")))
-        later = extended.select(F.inline("unmatched"))
+        found.append(_rows_of(extended, "match", "echo"))
+        later = _rows_of(extended, "before", "after")
         if later.isEmpty():
             return stack(found)
         place = F.struct("doc_id", F.col("start") + F.col("seed"), "start")
         earliest = later.groupBy("anchor").agg(F.min_by(F.struct(*_OCCURRENCE), place).alias("source"))
 
 
+def _without_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest of each set of equal passages, and the others as matches of it, which need no seeds."""
+    passages = settle(passages.withColumn("digest", F.unhex(F.sha2("passage", 256))))
+    earliest = F.min(F.struct("doc_id", "start", "passage", "leading")).alias("source")
+    distinct = settle(passages.groupBy("digest").agg(earliest, F.count("*").alias("count")))
+    sources = distinct.where("count > 1").selectExpr("digest", "source.doc_id AS source_id", "source.start AS origin")
+    copies = lookup(passages.select("digest", "doc_id", "start", "stop"), sources, ["digest"], "inner")
+    copies = copies.selectExpr("doc_id", "start AS first", "stop", "source_id", "origin - start AS shift")
+    return distinct.select("source.*"), copies.where("doc_id != source_id OR shift != 0")
+
+
 def _extend(pairs: DataFrame, length: int) -> DataFrame:
-    """Extend each seed both ways. ``matches`` has the windows that this reaches, ``unmatched`` those on each side."""
+    """Extend each seed both ways. ``match`` and ``echo`` have the windows reached, ``before`` and ``after`` the rest."""
     words, others, seed, other_seed = F.col("words"), F.col("others"), F.col("seed"), F.col("source.seed")
     start, windows, low, high = F.col("start"), F.col("windows"), F.col("low"), F.col("high")
     same = (F.col("context") == F.col("source.context")) & (seed == other_seed)
@@ -127,12 +148,16 @@ def _extend(pairs: DataFrame, length: int) -> DataFrame:
         return F.when(first < stop, occurrence)
 
     stop = high - (length - 1)
-    matches = F.array(
-        match(low, stop, "source.doc_id", F.col("source.start") + other_seed - start - seed),
-        match(windows, windows + F.col("echo"), "doc_id", -windows),
+    return reached.select(
+        match(low, stop, "source.doc_id", F.col("source.start") + other_seed - start - seed).alias("match"),
+        match(windows, windows + F.col("echo"), "doc_id", -windows).alias("echo"),
+        regrown(low - 1, F.lit(0), F.least(low, windows)).alias("before"),
+        regrown(high, F.greatest(low, stop), windows).alias("after"),
     )
-    sides = F.array(regrown(low - 1, F.lit(0), F.least(low, windows)), regrown(high, F.greatest(low, stop), windows))
-    return reached.select(F.array_compact(matches).alias("matches"), F.array_compact(sides).alias("unmatched"))
+
+
+def _rows_of(extended: DataFrame, *structs: str) -> DataFrame:
+    return extended.select(F.inline(F.array(*structs))).where(F.col("doc_id").isNotNull())
 
 
 def _common_prefix(words: Column, others: Column) -> Column:
@@ -152,7 +177,7 @@ def _winnow(words: list[bytes], length: int, seed_words: int) -> tuple[np.ndarra
 
 def _anchor_text(length: int, seed_words: int, doc_id: int, text: str) -> Iterator[tuple]:
     if len(words := text.encode().split()) >= length:
-        yield doc_id, *_winnow(words, length, seed_words)[:3]
+        yield doc_id, *once_per_text(*_winnow(words, length, seed_words)[:3])
 
 
 def _shared_passages(
@@ -161,7 +186,7 @@ def _shared_passages(
     words = text.encode().split()
     for first, stop in zip(*gaps(firsts, stops, len(words) - length + 1)):
         inside = leading[slice(*leading.searchsorted([first, stop]))]
-        yield doc_id, first, b" ".join(words[first : stop + length - 1]), inside
+        yield doc_id, first, stop, b" ".join(words[first : stop + length - 1]), inside
 
 
 def _cut_contexts(

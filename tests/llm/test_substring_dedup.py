@@ -3,6 +3,7 @@ from hashlib import sha256
 import pytest
 
 from airledger.llm import jobs
+from airledger.llm.corpus import single_spaced
 from airledger.llm.substring_dedup import maximal_repeats, remove_repeated_words
 from tests.llm import brute_force
 from tests.llm.samples import as_documents, by_id, patchwork, prose, sample_texts
@@ -36,6 +37,24 @@ def test_a_periodic_text_is_one_repeat_of_itself(spark):
     assert repeats.collect() == [(1, 1, 5000, 1, 0)]
 
 
+def test_a_passage_that_only_its_own_text_repeats_is_found(spark):
+    passage = prose(3, 40)
+    repeats = maximal_repeats(as_documents(spark, {1: f"a {passage} b c {passage} d"}))
+    assert repeats.collect() == [(1, 43, 83, 1, 1)]
+
+
+def test_copies_name_the_earliest_and_a_part_of_them_is_still_found(spark):
+    texts = dict.fromkeys(range(2, 200), prose(4, 90)) | {200: f"a {prose(4, 30)} b"}
+    expected = [(doc_id, 0, 90, 2, 0) for doc_id in range(3, 200)] + [(200, 1, 31, 2, 0)]
+    assert sorted(maximal_repeats(as_documents(spark, texts)).collect()) == expected
+
+
+def test_single_spacing_equals_splitting_and_joining(spark):
+    texts = dict(enumerate(["", " ", "\n", " a", "a\t", "a b", "a  b\r\n c \x0b\x0cd", "\0a\xa0 \x1cb\x1f"]))
+    spaced = dict(as_documents(spark, texts).select("doc_id", single_spaced("text")).collect())
+    assert spaced == {doc_id: " ".join(brute_force.words(text)) for doc_id, text in texts.items()}
+
+
 def test_the_report_on_the_sample_matches_brute_force(spark, sample_dir):
     words = {doc_id: brute_force.words(text) for doc_id, text in sample_texts(sample_dir).items()}
     found = by_id(jobs.repeated_words(spark, sample_dir))
