@@ -118,7 +118,7 @@ def _without_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _extend(pairs: DataFrame, length: int) -> DataFrame:
-    """Extend each seed both ways. ``match`` and ``echo`` have the windows reached, ``before`` and ``after`` the rest."""
+    """Extend each seed both ways. ``match`` and ``echo`` are the windows reached, ``before`` and ``after`` the rest."""
     words, others, seed, other_seed = F.col("words"), F.col("others"), F.col("seed"), F.col("source.seed")
     start, windows, low, high = F.col("start"), F.col("windows"), F.col("low"), F.col("high")
     same = (F.col("context") == F.col("source.context")) & (seed == other_seed)
