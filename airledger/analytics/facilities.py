@@ -97,7 +97,7 @@ def intensity_outliers(sources: DataFrame, gas: str = "co2", factor: float = 1.2
 
 def by_confidence(sources: DataFrame, confidence: DataFrame) -> DataFrame:
     """Facility emissions by the lowest rating that the facility was given for the year, or ``unrated``."""
-    facility_year = ["sector", "emission_year", "source_id"]
+    facility_year = ["source_id", "emission_year", "sector"]
     scale = F.lit(RATINGS)
     ratings = (
         confidence.select("*", emission_year(), F.array_position(scale, folded("capacity")).alias("level"))
@@ -105,7 +105,9 @@ def by_confidence(sources: DataFrame, confidence: DataFrame) -> DataFrame:
         .groupBy(*facility_year)
         .agg(F.element_at(scale, F.min("level").cast("int")).alias("rating"))
     )
-    rated = facility_years(sources.where(filled("gas")), ["sector", "gas"]).join(ratings, facility_year, "left")
+    facilities = facility_years(sources.where(filled("gas")), ["sector", "gas"])
+    # Ratings compress so well that Spark would take millions of them for a table small enough to broadcast.
+    rated = facilities.join(ratings.hint("merge"), facility_year, "left")
     return rated.fillna({"rating": "unrated"}).groupBy("sector", "gas", "emission_year", "rating").agg(
         F.sum("row_count").alias("row_count"),
         F.count("source_id").alias("facility_count"),

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -90,3 +91,14 @@ def test_the_facility_rows_are_scanned_once(spark, sample_dir, configure, model)
 @pytest.mark.parametrize("by_year", [False, True])
 def test_the_weather_arrays_are_decoded_once(spark, sample_dir, by_year):
     assert scans_run(country_cells(RawTables.open(spark, sample_dir)["weather_grids"], by_year), "t2m") == 1
+
+
+def test_confidence_ratings_are_not_broadcast_however_small_their_files_are(spark, tables):
+    facility = {"source_id": 1, "sector": "power", "start_time": datetime(2020, 1, 1)}
+    folder = tables(
+        sector_sources=[facility | {"gas": "co2", "emissions_quantity": 2.0}],
+        sector_confidence=[facility | {"capacity": rating} for rating in ("high", "low")],
+    )
+    rated = JOBS["emissions_by_confidence"](spark, folder)
+    assert rated.collect() == [("power", "co2", 2020, "low", 1, 1, 2.0)]
+    assert "Broadcast" not in plan_of(rated)
