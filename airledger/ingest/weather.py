@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.periods import in_years
 from airledger.functions.values import filled
+from airledger.operators.dealing import deal
 from airledger.operators.frames import fork
 from airledger.operators.joins import measured_lookup
 from airledger.operators.keyed import stored_beside
@@ -115,13 +116,15 @@ def country_cells(grids: DataFrame, by_year: bool = False) -> DataFrame:
     that repeat a coordinate. Only these are shuffled and merged. All others are simply unpacked.
 
     The arrays are decoded once, into a shuffle that both ways read. With ``by_year`` it deals the grids to
-    tasks by year, so that their cells make few, large files.
+    tasks by year, so that their cells make few files, and by their number of cells, which a write has to sort.
     """
-    grids, year = _by_box_and_date(grids), ["year"] if by_year else []
+    grids = _by_box_and_date(grids)
     shared = checkpoint(grids.groupBy(*_STEP).count().where(F.col("count") > 1))
     may_collide = F.isnotnull("count") | _repeats_a_coordinate("latitude") | _repeats_a_coordinate("longitude")
     marked = measured_lookup(grids, shared, _STEP).withColumns({"may_collide": may_collide, "year": F.year("time")})
-    colliding, others = fork(marked.hint("rebalance", *year), F.col("may_collide"))
+    cell_count = F.array_size("latitude").cast("bigint") * F.array_size("longitude")
+    dealt = deal(marked, ["file_name", "time"], "year", cell_count) if by_year else marked.hint("rebalance")
+    colliding, others = fork(dealt, F.col("may_collide"))
     merged = _greatest_values(flatten(colliding, _STEP), CELL_KEY)
     if by_year:
         merged = _dealt_by_year(merged)
