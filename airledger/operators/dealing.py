@@ -6,7 +6,7 @@ into tasks of equal size, so a task holds few partitions and a write makes few f
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
@@ -20,6 +20,9 @@ TASK = "_task"
 # A partition is hashed into this many slots, and is cut only between them.
 _SLOTS = 1 << 14
 
+# Takes rows, and the columns that it has to add to any key that it groups them by.
+Reduction = Callable[[DataFrame, list[str]], DataFrame]
+
 
 def deal(rows: DataFrame, by: Sequence[str], partition_by: str, weight: Column) -> DataFrame:
     """Deal rows that will each grow into ``weight`` rows. The columns ``by`` spread a large partition."""
@@ -28,6 +31,39 @@ def deal(rows: DataFrame, by: Sequence[str], partition_by: str, weight: Column)
     return _dealt(rows, part, _slot(by), dict(sorted(sizes))).drop(TASK)
 
 
+def reduce_dealt(
+    rows: DataFrame,
+    by: Sequence[str],
+    partition_by: str | None,
+    reduce: Reduction,
+    reduce_crowded: Reduction | None = None,
+) -> DataFrame:
+    """Reduce groups of rows with a single shuffle, which also leaves them clustered for a partitioned write.
+
+    The rows of a group must agree in ``by`` and in their partition. Rows that agree in these stay side by side,
+    and so compress far better than when a whole key scatters them.
+
+    A slot with too many rows for a task, as under a hot key, is not dealt. Spark shuffles those rows for
+    ``reduce_crowded``, by default the same reduction, and an aggregate shrinks them beforehand.
+    """
+    part, slot, size = _part(partition_by), _slot(by), F.col("count")
+    slot_id, fits = F.xxhash64(part, slot), size <= _share(rows)
+    slots = rows.groupBy(part.alias("part"), slot_id.alias("slot")).count()
+    parts = slots.groupBy("part").agg(
+        F.zeroifnull(F.sum(F.when(fits, size))).alias("size"),
+        F.collect_list(F.when(~fits, F.col("slot"))).alias("crowded"),
+    )
+    measured = sorted(parts.collect())
+    sizes, crowded = {row.part: row.size for row in measured}, [number for row in measured for number in row.crowded]
+
+    partition = [partition_by] if partition_by else []
+    reduced = reduce(_dealt(rows.where(~slot_id.isin(crowded)), part, slot, sizes), [*partition, TASK]).drop(TASK)
+    if not crowded:
+        return reduced
+    rest = (reduce_crowded or reduce)(rows.where(slot_id.isin(crowded)), partition)
+    return reduced.unionByName(rest.hint("rebalance", *partition))
+
+
 def _dealt(rows: DataFrame, part: Column, slot: Column, sizes: Mapping[int, int]) -> DataFrame:
     total = max(sum(sizes.values()), 1)
     tasks = max(ceil(total / _share(rows)), min(len(sizes), rows.sparkSession.sparkContext.defaultParallelism))
@@ -42,9 +78,9 @@ def _share(rows: DataFrame) -> int:
     return ceil(limits.rows_per_task(rows.sparkSession) / 2)
 
 
-def _part(partition_by: str) -> Column:
+def _part(partition_by: str | None) -> Column:
     """A number that stands for a partition, whatever its type and also if it is null."""
-    return F.xxhash64(partition_by)
+    return F.xxhash64(partition_by or F.lit(0))
 
 
 def _slot(by: Sequence[str]) -> Column:

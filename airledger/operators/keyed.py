@@ -2,14 +2,17 @@
 
 The table operators take a partition column whose value follows from the key. Only the partitions
 that a delivery falls in are read or rewritten, so their cost does not grow with the table's history.
+Rows that share the first column of the key, such as a facility's reports, are shuffled and stored together.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.values import filled
 from airledger.operators import limits
+from airledger.operators.dealing import reduce_dealt
 from airledger.operators.joins import lookup
 from airledger.sources.warehouse import Warehouse
 
@@ -31,6 +34,15 @@ def keep_greatest(
     return winners.select(*columns, *([F.col("_count").alias(count_as)] if count_as else []))
 
 
+def keep_greatest_clustered(
+    rows: DataFrame, keys: Sequence[str], partition_by: str, order: Sequence[str] = (), count_as: str | None = None
+) -> DataFrame:
+    """Like :func:`keep_greatest`, but ready to be written by partition without another shuffle."""
+    return reduce_dealt(
+        rows, keys[:1], partition_by, lambda dealt, place: keep_greatest(dealt, [*keys, *place], order, count_as)
+    )
+
+
 def stored_beside(
     warehouse: Warehouse, table: str, delivery: DataFrame, partition_by: str, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,7 +77,19 @@ def append_new_keys(
 
 def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:
     """Store the delivered rows, one per key, in place of any stored rows with the same key."""
-    if warehouse.has(table):
-        stored = stored_beside(warehouse, table, delivery, partition_by)
-        delivery = delivery.unionByName(lookup(stored, delivery.select(*keys), keys, "left_anti"))
-    return warehouse.replace_partitions(table, delivery, partition_by)
+    if not warehouse.has(table):
+        return warehouse.replace_partitions(table, delivery, partition_by)
+    delivered = F.col("_delivered")
+
+    def by_window(rows: DataFrame, place: list[str]) -> DataFrame:
+        replaced = ~delivered & filled(*keys) & F.max(delivered).over(Window.partitionBy(*keys, *place))
+        return rows.withColumn("_replaced", replaced).where(~F.col("_replaced")).drop("_replaced")
+
+    def by_join(rows: DataFrame, _: list[str]) -> DataFrame:
+        new = rows.where(delivered)
+        return new.unionByName(lookup(rows.where(~delivered), new.select(*keys).hint("merge"), keys, "left_anti"))
+
+    stored = stored_beside(warehouse, table, delivery, partition_by)
+    both = delivery.withColumn("_delivered", F.lit(True)).unionByName(stored.withColumn("_delivered", F.lit(False)))
+    merged = reduce_dealt(both, keys[:1], partition_by, by_window, by_join).drop("_delivered")
+    return warehouse.replace_partitions(table, merged, partition_by, clustered=True)

@@ -14,7 +14,8 @@ from airledger.functions.periods import emission_year, in_years
 from airledger.functions.values import filled
 from airledger.ingest.sector_files import RELEASE, load_release
 from airledger.operators.frames import conform, side_by_side, stack
-from airledger.operators.keyed import append_new_keys, keep_greatest, stored_beside, upsert
+from airledger.operators.joins import measured_lookup
+from airledger.operators.keyed import append_new_keys, keep_greatest, keep_greatest_clustered, stored_beside, upsert
 from airledger.sources.landing import LandingZone
 from airledger.sources.schemas import SCHEMAS
 from airledger.sources.tables import RawTables
@@ -45,7 +46,8 @@ def store_current(
     sources: DataFrame, warehouse: Warehouse, table: str = REPORTS, count_as: str | None = None
 ) -> DataFrame:
     """Replace a table with the current reports, and ``<table>_unkeyed`` with the rows that have no key."""
-    store = partial(warehouse.replace, table, current_reports(sources, count_as), YEAR)
+    current = keep_greatest_clustered(with_year(sources.where(filled(*KEY))), KEY, YEAR, PRECEDENCE, count_as)
+    store = partial(warehouse.replace, table, current.select(*current.drop(YEAR).columns, YEAR), YEAR, clustered=True)
     return _setting_aside(sources, warehouse, table, store)
 
 
@@ -94,12 +96,14 @@ def merge_release(release: DataFrame, warehouse: Warehouse) -> DataFrame:
     # Inside a struct a null date compares as the least, and the struct is null only without a match.
     version, stored_version = F.struct("modified_date"), F.col("stored_version")
     action = F.when(stored_version.isNull(), "inserted").when(version < stored_version, "stale").otherwise("updated")
-    compared = incoming.join(stored.select(*KEY, version.alias("stored_version")), KEY, "left")
+    # Stored keys compress so well that Spark would take millions of them for a table small enough to broadcast.
+    compared = incoming.join(stored.select(*KEY, version.alias("stored_version")).hint("merge"), KEY, "left")
     record = partial(warehouse.replace, RELEASE_CHANGES, compared.select(*incoming.columns, action.alias("action")))
     changes = _setting_aside(release, warehouse, RELEASE, record)
 
     merged = upsert(warehouse, REPORTS, changes.where(F.col("action") != "stale").drop("action"), KEY, YEAR)
-    return merged.join(changes.select(*KEY, "action"), KEY, "left").fillna({"action": "kept"})
+    merged = merged.select(*KEY, *merged.drop(*KEY).columns)
+    return measured_lookup(merged, changes.select(*KEY, "action"), KEY).fillna({"action": "kept"})
 
 
 def merge_landed_release(zone: LandingZone, warehouse: Warehouse, raw: RawTables) -> DataFrame:

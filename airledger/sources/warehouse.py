@@ -107,10 +107,16 @@ class Warehouse:
         return self._scan(table, self.publication(table), partitions)
 
     def replace(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, check: Check | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        check: Check | None = None,
+        clustered: bool = False,
     ) -> DataFrame:
         """Replace the table in full. ``check`` sees the written rows and may raise to withhold them."""
-        return self._write(table, _clustered(rows, partition_by), partition_by, lambda written: written, check)
+        rows = rows if clustered else _clustered(rows, partition_by)
+        return self._write(table, rows, partition_by, lambda written: written, check)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side. Each is published on its own."""

@@ -1,13 +1,44 @@
 """Large inputs are cut into tasks of bounded size, and their rows are shuffled as seldom as possible."""
 
+import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from airledger.cli import JOBS
 from airledger.definitions import definition
+from airledger.operators.keyed import upsert
 from airledger.operators.limits import ROWS_PER_TASK
-from tests.comparison import assert_matches_sql
+from airledger.plans import facility_store
+from airledger.plans.facility_store import KEY, REPORTS, YEAR, with_year
+from airledger.sources.tables import RawTables
+from airledger.sources.warehouse import Warehouse
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
+
+
+def report(source_id, tonnes, year=2020):
+    key = {"source_id": source_id, "gas": "co2", "start_time": datetime(year, 1, 1)}
+    return key | {"iso3_country": "AAA", "sector": "power", "emissions_quantity": tonnes}
+
+
+@pytest.fixture
+def sources(spark, tables):
+    return lambda rows: RawTables.open(spark, tables(sector_sources=rows))["sector_sources"]
+
+
+@pytest.fixture
+def wide_shuffles(monkeypatch, configure):
+    """By table, how often its latest write shuffled whole facility rows. A few hundred rows count as many."""
+    configure({ROWS_PER_TASK: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    publish, counts = Warehouse._publish, {}
+
+    def counting(warehouse, table, rows, *others):
+        counts[table] = len(re.findall(r"\) Exchange\nInput [^\n]*\bsource_name#", plan_of(rows, "formatted")))
+        return publish(warehouse, table, rows, *others)
+
+    monkeypatch.setattr(Warehouse, "_publish", counting)
+    return counts
 
 
 def most_rows(rows, place):
@@ -23,3 +54,33 @@ def test_a_year_of_weather_is_written_by_tasks_with_few_cells_each(spark, tables
     cells = JOBS["load_weather_grid"](spark, folder)
     assert assert_matches_sql(cells, definition("ingest.load_weather_grid"), folder) == 18_000
     assert most_rows(cells, F.input_file_name()) <= 5_000
+
+
+def test_storing_and_merging_each_shuffle_the_reports_once(sources, warehouse, wide_shuffles):
+    held = [report(n, tonnes, year) for n in range(150) for tonnes in (1, 2) for year in (2019, 2020)]
+    facility_store.store_current(sources(held), warehouse)
+    assert wide_shuffles.pop(REPORTS) == 1
+    merged = facility_store.merge_release(sources([report(n, 5) for n in range(100, 200)]), warehouse)
+    assert wide_shuffles[REPORTS] == 1
+    assert_same_rows(
+        merged.groupBy("action", "emissions_quantity").count(),
+        [("kept", 2.0, 250), ("updated", 5.0, 50), ("inserted", 5.0, 50)],
+    )
+    assert most_rows(warehouse.read(REPORTS), F.input_file_name()) <= 100
+
+
+@pytest.mark.parametrize("copies", [2, 200])
+def test_an_upsert_keeps_the_repeats_and_null_keys_that_it_does_not_replace(sources, warehouse, configure, copies):
+    configure({ROWS_PER_TASK: 100})
+    held = [report(1, 1), report(2, 2), report(None, 3)] * copies + [report(4, 4)]
+    warehouse.replace(REPORTS, with_year(sources(held)), YEAR)
+    merged = upsert(warehouse, REPORTS, with_year(sources([report(1, 10), report(None, 30), report(4, 40)])), KEY, YEAR)
+    expected = [(1, 10.0), (None, 30.0), (4, 40.0)] + [(2, 2.0), (None, 3.0)] * copies
+    assert_same_rows(merged.select("source_id", "emissions_quantity"), expected)
+
+
+def test_a_report_with_more_versions_than_fit_a_task_is_stored_once(sources, warehouse, configure):
+    configure({ROWS_PER_TASK: 100})
+    rows = sources([report(0, tonnes) for tonnes in range(300)] + [report(n, 1) for n in range(200)])
+    stored = facility_store.store_current(rows, warehouse, count_as="row_count")
+    assert_same_rows(stored, facility_store.current_reports(rows, "row_count"))
