@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airledger.functions.periods import emission_year, in_years
 from airledger.functions.values import filled
 from airledger.ingest.sector_files import RELEASE, load_release
+from airledger.operators.dealing import reduce_dealt
 from airledger.operators.frames import conform, side_by_side, stack
 from airledger.operators.joins import measured_lookup
 from airledger.operators.keyed import append_new_keys, keep_greatest, keep_greatest_clustered, stored_beside, upsert
@@ -121,8 +122,8 @@ def merge_landed_release(zone: LandingZone, warehouse: Warehouse, raw: RawTables
 
 
 def cleaned_rows(sources: DataFrame) -> DataFrame:
-    """The distinct facility rows that have a country, a gas, a period and a quantity."""
-    return with_year(_complete(sources).distinct())
+    """The distinct facility rows that have a country, a gas, a period and a quantity, clustered by year."""
+    return reduce_dealt(with_year(_complete(sources)), ["source_id"], YEAR, lambda rows, _: rows.distinct())
 
 
 def latest_year(sources: DataFrame) -> int | None:
@@ -133,8 +134,9 @@ def latest_year(sources: DataFrame) -> int | None:
 def store_years(sources: DataFrame, warehouse: Warehouse, year: int | None = None) -> DataFrame:
     """Store the cleaned rows with a folder per year: all of them, or one year, leaving the others untouched."""
     if year is None:
-        return warehouse.replace(CLEANED, cleaned_rows(sources), YEAR)
-    return warehouse.replace_partitions(CLEANED, cleaned_rows(sources.where(in_years("start_time", year, year))), YEAR)
+        return warehouse.replace(CLEANED, cleaned_rows(sources), YEAR, clustered=True)
+    rows = cleaned_rows(sources.where(in_years("start_time", year, year)))
+    return warehouse.replace_partitions(CLEANED, rows, YEAR, clustered=True)
 
 
 def yearly_summary(stored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from airledger.definitions import definition
 from airledger.operators.keyed import upsert
 from airledger.operators.limits import ROWS_PER_TASK
 from airledger.plans import facility_store
-from airledger.plans.facility_store import KEY, REPORTS, YEAR, with_year
+from airledger.plans.facility_store import CLEANED, KEY, REPORTS, YEAR, with_year
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
@@ -84,3 +84,12 @@ def test_a_report_with_more_versions_than_fit_a_task_is_stored_once(sources, war
     rows = sources([report(0, tonnes) for tonnes in range(300)] + [report(n, 1) for n in range(200)])
     stored = facility_store.store_current(rows, warehouse, count_as="row_count")
     assert_same_rows(stored, facility_store.current_reports(rows, "row_count"))
+
+
+@pytest.mark.parametrize("year, years", [(None, [2019, 2020]), (2020, [2020])])
+def test_cleaned_rows_are_shuffled_once_on_their_way_into_the_store(sources, warehouse, wide_shuffles, year, years):
+    facilities = [None, *range(150)]
+    rows = sources([report(n, 1, start) for n in facilities for start in (2019, 2020)] * 2)
+    stored = facility_store.store_years(rows, warehouse, year)
+    assert wide_shuffles[CLEANED] == 1
+    assert_same_rows(stored.select("source_id", YEAR), [(n, start) for n in facilities for start in years])
