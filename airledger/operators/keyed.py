@@ -7,12 +7,13 @@ Rows that share the first column of the key, such as a facility's reports, are s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.values import filled
 from airledger.operators import limits
 from airledger.operators.dealing import reduce_dealt
+from airledger.operators.frames import stack
 from airledger.operators.joins import lookup
 from airledger.sources.warehouse import Warehouse
 
@@ -67,12 +68,21 @@ def append_new_keys(
     partition_by: str,
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """Append one row for each delivered key that the table lacks. Doing it again adds nothing."""
-    new = keep_greatest(delivery, keys, order)
+    """Append one row for each delivered key that the table lacks. Doing it again adds nothing.
+
+    The keys are compared first. Whole rows are shuffled only for the partitions that gain any, and only once.
+    """
     if warehouse.has(table):
         stored = stored_beside(warehouse, table, delivery, partition_by, keys)
-        new = new.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*delivery.columns)
-    return warehouse.append(table, new, partition_by)
+        known = stored.select(*keys, partition_by, F.lit(True).alias("_stored"))
+        both = stack([delivery.withColumn("_stored", F.lit(False)), known])
+        both = both.where(_gains_keys(both, keys, partition_by))
+        # A stored key outranks every row delivered for it.
+        winners = keep_greatest_clustered(both, keys, partition_by, ["_stored", *order])
+        new = winners.where(~F.col("_stored")).drop("_stored")
+    else:
+        new = keep_greatest_clustered(delivery, keys, partition_by, order)
+    return warehouse.append(table, new, partition_by, clustered=True)
 
 
 def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:
@@ -93,3 +103,15 @@ def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, keys: Sequence
     both = delivery.withColumn("_delivered", F.lit(True)).unionByName(stored.withColumn("_delivered", F.lit(False)))
     merged = reduce_dealt(both, keys[:1], partition_by, by_window, by_join).drop("_delivered")
     return warehouse.replace_partitions(table, merged, partition_by, clustered=True)
+
+
+def _gains_keys(rows: DataFrame, keys: Sequence[str], partition_by: str) -> Column:
+    """Whether a row's partition has a key none of whose rows is marked ``_stored``."""
+
+    def unknown(dealt: DataFrame, place: list[str]) -> DataFrame:
+        return dealt.groupBy(*keys, *place).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored"))
+
+    partition = F.col(partition_by).cast("string")
+    new = reduce_dealt(rows.select(*keys, partition_by, "_stored"), keys[:1], partition_by, unknown)
+    values = {value for (value,) in new.select(partition).distinct().collect()}
+    return partition.isin(sorted(values - {None})) | (partition.isNull() & F.lit(None in values))

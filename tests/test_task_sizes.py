@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.cli import JOBS
 from airledger.definitions import definition
-from airledger.operators.keyed import upsert
+from airledger.operators.keyed import append_new_keys, upsert
 from airledger.operators.limits import ROWS_PER_TASK
 from airledger.plans import facility_store
 from airledger.plans.facility_store import CLEANED, KEY, REPORTS, YEAR, with_year
@@ -93,3 +93,22 @@ def test_cleaned_rows_are_shuffled_once_on_their_way_into_the_store(sources, war
     stored = facility_store.store_years(rows, warehouse, year)
     assert wide_shuffles[CLEANED] == 1
     assert_same_rows(stored.select("source_id", YEAR), [(n, start) for n in facilities for start in years])
+
+
+def test_a_delivery_is_shuffled_once_and_not_at_all_when_it_is_repeated(sources, warehouse, wide_shuffles):
+    held = [report(n, 1) for n in (None, 0, *range(100))]
+    warehouse.replace(REPORTS, with_year(sources(held)), YEAR)
+    delivery = sources([report(n, tonnes) for n in range(200) for tonnes in (2, 3)])
+    for shuffles in (1, 0):
+        loaded = facility_store.append_delivery(delivery, warehouse)
+        assert wide_shuffles[REPORTS] == shuffles
+        assert_same_rows(loaded.groupBy("emissions_quantity").count(), [(1.0, 102), (3.0, 100)])
+
+
+def test_hot_keys_and_a_null_partition_are_appended_like_any_other(spark, warehouse, configure):
+    configure({ROWS_PER_TASK: 100})
+    schema = "id int, value int, day int"
+    warehouse.replace("t", spark.createDataFrame([(1, 0, 1), (5, 0, 2)], schema), "day")
+    rows = [(key, value, 1) for key in (1, 2) for value in range(200)] + [(3, 7, None), (5, 9, 2)]
+    loaded = append_new_keys(warehouse, "t", spark.createDataFrame(rows, schema), ["id"], "day")
+    assert_same_rows(loaded, [(1, 0, 1), (2, 199, 1), (3, 7, None), (5, 0, 2)])
