@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.values import filled
+from airledger.operators.dealing import reduce_dealt
 from airledger.operators.frames import stack
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Check
@@ -37,9 +38,16 @@ class DataCheckError(Exception):
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key without nulls that occurs more than once, with its ``occurrences``."""
-    counts = rows.where(filled(*keys)).groupBy(*keys).agg(F.count("*").alias("occurrences"))
-    return counts.where(F.col("occurrences") > 1)
+    """Each key without nulls that occurs more than once, with its ``occurrences``.
+
+    Nearly every row has a key of its own to be kept in memory, so the tasks are sized by their number of rows.
+    """
+
+    def repeated(dealt: DataFrame, place: list[str]) -> DataFrame:
+        counts = dealt.groupBy(*keys, *place).agg(F.count("*").alias("occurrences"))
+        return counts.where(F.col("occurrences") > 1)
+
+    return reduce_dealt(rows.where(filled(*keys)), keys, None, repeated)
 
 
 def rows_with_nulls(rows: DataFrame, required: Sequence[str]) -> DataFrame:

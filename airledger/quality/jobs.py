@@ -1,11 +1,13 @@
 """Jobs that test and audit the data. Each returns its findings; none fails because of them."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.ingest.layout import LABEL_COLUMNS, SectorLayout
 from airledger.ingest.sector_records import SectorFiles
+from airledger.operators.frames import side_by_side
 from airledger.plans.views import open_table
 from airledger.quality import audits, checks, landed, sensors
 from airledger.sources.landing import LandingZone
@@ -18,8 +20,8 @@ def check_unique(spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence
 
     ``keys`` may instead name any other tables or models, each with its key.
     """
-    repeats = {name: checks.repeated_keys(open_table(spark, data_dir, name), key) for name, key in keys.items()}
-    found = checks.by_table(repeats)
+    tests = [partial(checks.repeated_keys, open_table(spark, data_dir, name), key) for name, key in keys.items()]
+    found = checks.by_table(dict(zip(keys, side_by_side(spark, tests))))
     return found.select(*(name for name in found.columns if name != "occurrences"), "occurrences")
 
 

@@ -1,6 +1,7 @@
 """Large inputs are cut into tasks of bounded size, and their rows are shuffled as seldom as possible."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -12,6 +13,7 @@ from airledger.operators.keyed import append_new_keys, upsert
 from airledger.operators.limits import ROWS_PER_TASK
 from airledger.plans import facility_store
 from airledger.plans.facility_store import CLEANED, KEY, REPORTS, YEAR, with_year
+from airledger.quality.checks import repeated_keys
 from airledger.sources.tables import RawTables
 from airledger.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
@@ -112,3 +114,13 @@ def test_hot_keys_and_a_null_partition_are_appended_like_any_other(spark, wareho
     rows = [(key, value, 1) for key in (1, 2) for value in range(200)] + [(3, 7, None), (5, 9, 2)]
     loaded = append_new_keys(warehouse, "t", spark.createDataFrame(rows, schema), ["id"], "day")
     assert_same_rows(loaded, [(1, 0, 1), (2, 199, 1), (3, 7, None), (5, 0, 2)])
+
+
+@pytest.mark.parametrize("hot_rows", [0, 5_000])
+def test_keys_are_counted_in_tasks_with_few_rows_each(spark, configure, hot_rows):
+    configure({ROWS_PER_TASK: 1_000})
+    keys = [*range(2_000), *range(2_500), None, None] + [0] * hot_rows
+    repeats = repeated_keys(spark.createDataFrame([(key,) for key in keys], "key int"), ["key"])
+    found = repeats.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in found], [(0, 2 + hot_rows), *((key, 2) for key in range(1, 2_000))])
+    assert max(Counter(row.task for row in found).values()) <= 500
