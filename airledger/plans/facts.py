@@ -8,7 +8,7 @@ import logging
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.periods import emission_year
@@ -213,11 +213,34 @@ def _facility_counts(raw: RawTables, counts: Mapping[str, tuple[str, str]], gas:
     )
     rows = rows.distinct()
     if "power_owner_count" in counts:
-        plants = rows.withColumn("source_id", F.when(sector == "power", F.col("facility")))
-        rows = staging.with_plant_owners(plants, raw, "parent_name")
-        rows = rows.withColumn("name", F.coalesce("name", "parent_name"))
-    values = [F.when(sector == own, F.count_distinct(column)).alias(name) for name, (own, column) in counts.items()]
-    return rows.groupBy(*CODE_AND_YEAR, sector).agg(*values).drop("sector")
+        rows = _named_by_owners(rows, raw)
+    values = [F.when(sector == own, F.sum(column)).alias(name) for name, (own, column) in counts.items()]
+    return _tallies(rows, named).groupBy(*CODE_AND_YEAR, sector).agg(*values).drop("sector")
+
+
+def _named_by_owners(facilities: DataFrame, raw: RawTables) -> DataFrame:
+    """A plant gets a row with each owner's ``name``, of which only one keeps its ``facility``."""
+    # Other sectors' rows join by their own ids too, as a null id would send them all to one task.
+    pairs = staging.with_plant_owners(facilities.withColumnRenamed("facility", "source_id"), raw, "parent_name")
+    facility = F.when(F.col("first_owner"), F.col("source_id"))
+    name = F.when(F.col("sector") == "power", F.col("parent_name")).otherwise(F.col("name"))
+    return pairs.select(*CODE_AND_YEAR, "sector", facility.alias("facility"), name.alias("name"))
+
+
+def _tallies(facilities: DataFrame, named: Column) -> DataFrame:
+    """Numbers in ``facility`` and ``name`` that add up to the distinct ones of each code, year and sector.
+
+    A facility repeats only in the ``named`` rows, once per name. Elsewhere ids are counted without being shuffled.
+    """
+    # A named row is taken twice: once for its id and once for its name.
+    for_id = F.explode(F.when(named, F.lit([True, False])).otherwise(F.lit([False])))
+    rows = facilities.withColumn("for_id", for_id).withColumns(
+        {"id": F.when(F.col("for_id"), F.col("facility")), "name": F.when(~F.col("for_id"), F.col("name"))}
+    )
+    tallies = rows.groupBy(*CODE_AND_YEAR, "sector", "id", "name").agg(
+        F.when(named, F.isnotnull("id").cast("bigint")).otherwise(F.count("facility")).alias("facility")
+    )
+    return tallies.withColumn("name", F.isnotnull("name").cast("bigint"))
 
 
 def _farm_counts(raw: RawTables) -> DataFrame:

@@ -10,7 +10,7 @@ names suggest, and stay so because reports depend on them:
 :func:`with_facility_tonnes` adds the sum that counts each tonne once, under a name of its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.periods import emission_year
@@ -22,6 +22,8 @@ from airledger.sources.tables import RawTables
 # What ties facility rows to an inventory figure.
 _FIGURE = ["iso3_country", "subsector", "gas", "emission_year"]
 
+# With more ownership rows than this, a plant's owners may have to be split between tasks.
+_MANY_OWNERS = 1_000
 _BLANK_OWNERS = 10_000
 
 _INDICATOR_NAMES = {
@@ -137,7 +139,7 @@ def power_summary(raw: RawTables) -> DataFrame:
     """Plants, owners, types of owner and tonnes by inventory figure."""
     pairs = with_plant_owners(_facility_tonnes(raw, "power"), raw, "parent_name", "parent_entity_type")
     return pairs.groupBy(*_FIGURE).agg(
-        F.count_distinct("source_id").alias("facility_count"),
+        F.count_if(F.col("first_owner") & filled("source_id")).alias("facility_count"),
         F.count_distinct("parent_name").alias("owner_count"),
         F.count_distinct("parent_entity_type").alias("entity_types"),
         _tonnes_per_ownership_row(),
@@ -164,11 +166,26 @@ def waste_summary(raw: RawTables) -> DataFrame:
 def with_plant_owners(plants: DataFrame, raw: RawTables, *columns: str) -> DataFrame:
     """Each row of a power plant once per distinct value of its owners' columns, or once with nulls.
 
-    That is a left join, but only an inner join can split a plant with very many owners between tasks.
-    So the rows without any are joined to blank owners, of which there are enough to spread them out.
+    ``first_owner`` is true in exactly one copy of each row, so plants can be counted without a further distinct.
+    The call itself counts the ownership rows: unless some plant has very many, one shuffle of the plants will do.
+    """
+    owners, sizes = _ownership_rows(raw, "power", *columns), _ownership_rows(raw, "power")
+    if sizes.where(F.col("ownership_rows") > _MANY_OWNERS).isEmpty():
+        first = F.row_number().over(Window.partitionBy("source_id").orderBy(*columns)) == 1
+        pairs = lookup(plants, owners.withColumn("first_owner", first), ["source_id"])
+    else:
+        owner = F.struct(*columns)
+        firsts = owners.groupBy("source_id").agg(F.min(owner).alias("first_owner"))
+        owners = lookup(owners, firsts, ["source_id"]).withColumn("first_owner", owner == F.col("first_owner"))
+        pairs = _with_many_owners(plants, owners, sizes.select("source_id", F.lit(True).alias("owned")))
+    return pairs.fillna({"first_owner": True})
+
+
+def _with_many_owners(plants: DataFrame, owners: DataFrame, owned: DataFrame) -> DataFrame:
+    """A left join, written as an inner one, since only that can split a plant with very many owners between tasks.
+
+    The rows without any are joined to blank owners, of which there are enough to spread them out.
     """
-    owners = _ownership_rows(raw, "power", *columns)
-    owned = _ownership_rows(raw, "power").select("source_id", F.lit(True).alias("owned"))
     blank = F.pmod(F.xxhash64(*plants.columns), F.lit(_BLANK_OWNERS))
     keys = {"owned": F.isnotnull("owned"), "owners_of": F.when(F.col("owned"), F.col("source_id")).otherwise(blank)}
     owners = owners.withColumnRenamed("source_id", "owners_of").withColumn("owned", F.lit(True))
