fct_country_year: attach the yearly measures in one grouping and one last join

Symptom: Building the table shuffled 206 MB for 0.07 GB of input.
Evidence: Sector tonnes and facility counts were each grouped and then grouped again to line them up, and the finished 21-column rows were shuffled once more, 28 MB, only to get a farm count.
Fix: Reduce all yearly measures in the grouping that lines them up, and add the farm counts to the narrower context rows beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 478 s, shuffle 2.13 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 503 -> 419 MB; at 6 GB of input CPU 2373 -> 1717 s, shuffle 17.69 -> 13.05 GB, spill 0.21 -> 0.00 GB, read 3.04 -> 3.57 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1208 -> 877 MB; with hot keys, at 1 GB of input CPU 614 -> 555 s, shuffle 2.09 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 503 -> 419 MB.

@@ -57,6 +57,9 @@ SECTOR_TONNES = {sector: f"{sector}_emission_tonnes" for sector in SECTORS}
 
 CODE_AND_YEAR = ["iso3", "emission_year"]
 
+# Of these measures a code and year gets the greatest value. The other yearly ones add up.
+_INDICATORS = ("wb_co2_kt", "co2_per_capita")
+
 # The sector of each count, and whether it is of facilities or of the names of their owners or operators.
 _FACILITY_COUNTS = {
     "power_facility_count": ("power", "facility"),
@@ -118,15 +121,19 @@ def country_year(
     totals = yearly_totals(raw)
     if exclude:
         totals = totals.where(~F.col("country_name").isin(*exclude))
-    facts = _with_context(totals, staging.indicator_context(raw))
+    context = staging.indicator_context(raw)
+    if "agriculture_facility_count" in measures:
+        # Farms have no year and need a shuffle by code alone, which costs least before the rows have grown wide.
+        facts = _with_context(totals, lookup(context, _farm_counts(raw), ["iso3"]), "agriculture_facility_count")
+    else:
+        facts = _with_context(totals, context)
 
     if parts := list(_yearly_parts(raw, set(measures), gas)):
-        # Each part fills its own columns, so one grouping lines them up and one join attaches them all.
+        # Each part fills its own columns, so one grouping reduces them all and one join attaches them all.
         stacked = stack(parts)
-        values = [F.max(name).alias(name) for name in measures if name in stacked.columns]
+        supplied = [name for name in measures if name in stacked.columns]
+        values = [(F.max(name) if name in _INDICATORS else F.sum(name)).alias(name) for name in supplied]
         facts = lookup(facts, stacked.groupBy(*CODE_AND_YEAR).agg(*values), CODE_AND_YEAR)
-    if "agriculture_facility_count" in measures:
-        facts = lookup(facts, _farm_counts(raw), ["iso3"])
     return facts.select(*CORE_COLUMNS, *measures)
 
 
@@ -171,13 +178,13 @@ def _stored_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(COUNTRY_YEAR)
 
 
-def _with_context(totals: DataFrame, context: DataFrame) -> DataFrame:
+def _with_context(totals: DataFrame, context: DataFrame, *further: str) -> DataFrame:
     context = context.withColumnRenamed("observation_year", "emission_year")
-    return totals.join(context, KEY, "left").select(*CORE_COLUMNS)
+    return totals.join(context, KEY, "left").select(*CORE_COLUMNS, *further)
 
 
 def _yearly_parts(raw: RawTables, wanted: set[str], gas: str) -> Iterator[DataFrame]:
-    """The tables by code and year that supply any of the wanted measures."""
+    """The rows that supply any of the wanted measures, still to be grouped by code and year."""
     if wanted & {"wb_co2_kt", "co2_per_capita"}:
         yield _indicator_rows(staging.indicator_emissions(raw))
     if sectors := [sector for sector, tonnes in SECTOR_TONNES.items() if tonnes in wanted]:
@@ -198,14 +205,14 @@ def _gas_rows(raw: RawTables, kind: str, sectors: Sequence[str], gas: str) -> Da
 
 def _sector_tonnes(raw: RawTables, sectors: Sequence[str], gas: str) -> DataFrame:
     tonnes = [
-        F.sum(F.when(F.col("sector") == sector, F.col("emissions_quantity"))).alias(SECTOR_TONNES[sector])
+        F.when(F.col("sector") == sector, F.col("emissions_quantity")).alias(SECTOR_TONNES[sector])
         for sector in sectors
     ]
-    return _gas_rows(raw, "country", sectors, gas).groupBy(*CODE_AND_YEAR).agg(*tonnes)
+    return _gas_rows(raw, "country", sectors, gas).select(*CODE_AND_YEAR, *tonnes)
 
 
 def _facility_counts(raw: RawTables, counts: Mapping[str, tuple[str, str]], gas: str) -> DataFrame:
-    """The wanted counts from one scan of the facility rows, which are first reduced to facility-years."""
+    """Rows that add up to the wanted counts. The facility rows are scanned once and reduced to facility-years."""
     sector, sectors = F.col("sector"), sorted({sector for sector, _ in counts.values()})
     named = F.lit("transportation_operator_count" in counts) & (sector == "transportation")
     rows = _gas_rows(raw, "sources", sectors, gas).select(
@@ -214,8 +221,8 @@ def _facility_counts(raw: RawTables, counts: Mapping[str, tuple[str, str]], gas:
     rows = rows.distinct()
     if "power_owner_count" in counts:
         rows = _named_by_owners(rows, raw)
-    values = [F.when(sector == own, F.sum(column)).alias(name) for name, (own, column) in counts.items()]
-    return _tallies(rows, named).groupBy(*CODE_AND_YEAR, sector).agg(*values).drop("sector")
+    values = [F.when(sector == own, F.col(column)).alias(name) for name, (own, column) in counts.items()]
+    return _tallies(rows, named).select(*CODE_AND_YEAR, *values)
 
 
 def _named_by_owners(facilities: DataFrame, raw: RawTables) -> DataFrame:

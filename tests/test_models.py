@@ -120,6 +120,27 @@ def test_the_country_year_facts_sum_and_recount(spark, case):
     assert_same_rows(sectors.dominant_sector(table), analytics.dominant_sector(spark, case))
 
 
+def test_shared_codes_repeats_and_nulls_leave_each_measure_of_the_facts_as_defined(spark, tables):
+    # Made up for the test: two names share a code, Beta's farm and figure are empty, and Delta has no code.
+    codes = {"Alpha": "AAA", "Alfa": "AAA", "Beta": "BBB", "Delta": None}
+    years = [{"country": name, "iso3_code": codes[name], "year": year} for name in codes for year in (1990, 2020)]
+    unnamed = [farm(None, None, None) | {"iso3_country": code} for code in ("AAA", "BBB", None)]
+    folder = tables(
+        national_totals=[(row["year"], row["country"], 1.0) for row in years] * 2 + [(1989, "Alpha", 1.0)],
+        indicator_context=years,
+        indicator_emissions=[years[1] | {"co2_kt": 3.0}, years[3] | {"co2_kt": 4.0}],
+        sector_country=CASE["sector_country"] * 2,
+        sector_ownership=CASE["sector_ownership"] * 2 + unnamed,
+    )
+    found = jobs.fct_country_year(spark, folder).select(
+        *facts.KEY, "wb_co2_kt", "power_emission_tonnes", "agriculture_facility_count"
+    )
+    expected = [(name, *row) for name in ("Alpha", "Alfa") for row in [(1990, None, None, 2), (2020, 4.0, 310.0, 2)]]
+    for year in (1990, 2020):
+        expected += [("Beta", year, None, None, 0), ("Delta", year, None, None, None)]
+    assert_same_rows(found, [*expected, ("Alpha", 1989, None, None, None)])
+
+
 def test_the_facts_take_another_gas_and_leave_out_names(spark, case):
     table = jobs.fct_country_year(spark, case, gas="ch4", exclude=["Beta", "Gamma Rep."])
     found = table.select("emission_year", "power_emission_tonnes", "power_facility_count")

@@ -73,6 +73,15 @@ def test_every_fact_input_is_shuffled_once_and_multiplied_only_afterwards(spark,
     assert plan.rindex("Generate") < plan.index("Exchange")
 
 
+def test_the_yearly_measures_are_grouped_once_and_not_shuffled_after_their_join(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = facts.country_year(RawTables.open(spark, sample_dir))
+    grouping = r"Exchange hashpartitioning\(iso3#\d+, emission_year#\d+, (?:sector#\d+, )?\d+\)"
+    assert len(re.findall(grouping, plan_of(rows))) == 1
+    shuffled = re.findall(r"\) Exchange\nInput ([^\n]*)", plan_of(rows, "formatted"))
+    assert sum("power_emission_tonnes#" in columns for columns in shuffled) == 1
+
+
 def scans_run(rows, column):
     """How many scans read a column, once Spark has had the chance to reuse shuffles."""
     rows.collect()
