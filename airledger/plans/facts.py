@@ -227,10 +227,11 @@ def _facility_counts(raw: RawTables, counts: Mapping[str, tuple[str, str]], gas:
 
 def _named_by_owners(facilities: DataFrame, raw: RawTables) -> DataFrame:
     """A plant gets a row with each owner's ``name``, of which only one keeps its ``facility``."""
-    # Other sectors' rows join by their own ids too, as a null id would send them all to one task.
-    pairs = staging.with_plant_owners(facilities.withColumnRenamed("facility", "source_id"), raw, "parent_name")
+    # Other sectors' rows keep their ids for the join, as a null id would send them all to one task.
+    rows, is_plant = facilities.withColumnRenamed("facility", "source_id"), F.col("sector") == "power"
+    pairs = staging.with_plant_owners(rows, raw, "parent_name", is_plant=is_plant)
     facility = F.when(F.col("first_owner"), F.col("source_id"))
-    name = F.when(F.col("sector") == "power", F.col("parent_name")).otherwise(F.col("name"))
+    name = F.when(is_plant, F.col("parent_name")).otherwise(F.col("name"))
     return pairs.select(*CODE_AND_YEAR, "sector", facility.alias("facility"), name.alias("name"))
 
 

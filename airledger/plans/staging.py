@@ -22,6 +22,9 @@ from airledger.sources.tables import RawTables
 # What ties facility rows to an inventory figure.
 _FIGURE = ["iso3_country", "subsector", "gas", "emission_year"]
 
+# What ties facility rows to a plant's owners.
+_PLANT = ["source_id", "is_plant"]
+
 # With more ownership rows than this, a plant's owners may have to be split between tasks.
 _MANY_OWNERS = 1_000
 _BLANK_OWNERS = 10_000
@@ -163,22 +166,24 @@ def waste_summary(raw: RawTables) -> DataFrame:
     )
 
 
-def with_plant_owners(plants: DataFrame, raw: RawTables, *columns: str) -> DataFrame:
+def with_plant_owners(plants: DataFrame, raw: RawTables, *columns: str, is_plant: Column | bool = True) -> DataFrame:
     """Each row of a power plant once per distinct value of its owners' columns, or once with nulls.
 
+    A row for which ``is_plant`` is false gets no owners, even if a plant has its id.
     ``first_owner`` is true in exactly one copy of each row, so plants can be counted without a further distinct.
     The call itself counts the ownership rows: unless some plant has very many, one shuffle of the plants will do.
     """
     owners, sizes = _ownership_rows(raw, "power", *columns), _ownership_rows(raw, "power")
+    plants = plants.withColumn("is_plant", F.lit(is_plant))
     if sizes.where(F.col("ownership_rows") > _MANY_OWNERS).isEmpty():
         first = F.row_number().over(Window.partitionBy("source_id").orderBy(*columns)) == 1
-        pairs = lookup(plants, owners.withColumn("first_owner", first), ["source_id"])
+        pairs = lookup(plants, owners.withColumns({"is_plant": F.lit(True), "first_owner": first}), _PLANT)
     else:
         owner = F.struct(*columns)
         firsts = owners.groupBy("source_id").agg(F.min(owner).alias("first_owner"))
         owners = lookup(owners, firsts, ["source_id"]).withColumn("first_owner", owner == F.col("first_owner"))
-        pairs = _with_many_owners(plants, owners, sizes.select("source_id", F.lit(True).alias("owned")))
-    return pairs.fillna({"first_owner": True})
+        pairs = _with_many_owners(plants, owners, sizes.selectExpr("source_id", "true AS is_plant", "true AS owned"))
+    return pairs.fillna({"first_owner": True}).drop("is_plant")
 
 
 def _with_many_owners(plants: DataFrame, owners: DataFrame, owned: DataFrame) -> DataFrame:
@@ -190,7 +195,7 @@ def _with_many_owners(plants: DataFrame, owners: DataFrame, owned: DataFrame) ->
     keys = {"owned": F.isnotnull("owned"), "owners_of": F.when(F.col("owned"), F.col("source_id")).otherwise(blank)}
     owners = owners.withColumnRenamed("source_id", "owners_of").withColumn("owned", F.lit(True))
     blanks = plants.sparkSession.range(_BLANK_OWNERS, numPartitions=1).selectExpr("id AS owners_of", "false AS owned")
-    return lookup(plants, owned, ["source_id"]).withColumns(keys).join(stack([owners, blanks]), list(keys)).drop(*keys)
+    return lookup(plants, owned, _PLANT).withColumns(keys).join(stack([owners, blanks]), list(keys)).drop(*keys)
 
 
 def _coded(indicators: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from airledger.cli import JOBS
 from airledger.definitions import definition
 from airledger.plans import facts, staging
 from airledger.sources.tables import RawTables
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 
 
 def report(sector, source_id, name=None, year=2020):
@@ -53,3 +53,14 @@ def test_plants_meet_their_owners_in_one_join_and_are_not_copied_for_each_count(
     plan = plan_of(model(RawTables.open(spark, sample_dir)))
     assert len(re.findall(r"Join \[[^\]]*\b(?:source_id|owners_of)#", plan)) == 1
     assert "Expand" not in plan
+
+
+@pytest.mark.parametrize("owners", [3, 1_500])
+def test_a_plants_owners_do_not_multiply_other_facilities_with_its_id(spark, tables, owners):
+    raw = RawTables.open(spark, tables(sector_ownership=[stake(1, f"Owner {number}") for number in range(owners)]))
+    facilities = spark.sql(
+        "VALUES ('AAA', 2020, 'power', 1L, NULL), ('AAA', 2020, 'transportation', 1L, 'Hub')"
+        " AS t(iso3, emission_year, sector, facility, name)"
+    )
+    rows = facts._named_by_owners(facilities, raw).groupBy("sector").count()
+    assert_same_rows(rows, [("power", owners), ("transportation", 1)])
